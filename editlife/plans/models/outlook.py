@@ -24,7 +24,9 @@ _OUTCOME = [*REVISION_KEY, "start_epoch", "life", "is_live", "is_short"]
 # Means over few edits are drawn towards these values, as if two typical edits had been seen already.
 _TYPICAL_LOG_LIFE, _TYPICAL_SHORT_SHARE, _PRIOR_EDITS = 11.0, 0.2, 2
 
-_LONGEST_PREDICTION = 1000 * 365 * DAY
+# The survival model counts in years. Its optimiser starts from a life of one unit and diverges if that is a second.
+_YEAR = 365 * DAY
+_LONGEST_PREDICTION = 1000 * _YEAR
 
 
 def edit_features(history: EditHistory) -> DataFrame:
@@ -112,12 +114,12 @@ def predicted_lives(history: EditHistory, model_folder: str, report: RunReport,
     edits, start = materialize(edit_features(history)), F.col("start_epoch")
     seen = edits.where(start < trained_until).withColumns(
         {
-            "observed": F.least("life", trained_until - start) + 1,
+            "observed": (F.least("life", trained_until - start) + 1) / _YEAR,
             "has_ended": ~F.col("is_live") & (start + F.col("life") < trained_until),
         }
     )
     regression = AFTSurvivalRegression(labelCol="observed", censorCol="has_ended", quantileProbabilities=[0.5], quantilesCol="median")
-    anchors = [{"observed": QUICK_SECONDS, "has_ended": 1}, {"observed": 365 * DAY, "has_ended": 1}]
+    anchors = [{"observed": QUICK_SECONDS / _YEAR, "has_ended": 1}, {"observed": 1, "has_ended": 1}]
     with report.stage("fit"):
         model = fit(regression, seen, _feature_names(edits), anchors)
         save_model(edits.sparkSession, model, model_folder)
@@ -128,6 +130,6 @@ def predicted_lives(history: EditHistory, model_folder: str, report: RunReport,
 
 def with_predicted_life(model: PipelineModel, edits: DataFrame) -> DataFrame:
     """Apply a model from ``predicted_lives`` to rows of ``edit_features``."""
-    median = vector_to_array("median")[0] - 1
+    median = vector_to_array("median")[0] * _YEAR - 1
     bounded = F.least(F.greatest(median, F.lit(0.0)), F.lit(float(_LONGEST_PREDICTION)))
     return model.transform(edits).select(*edits.columns, bounded.alias("predicted_life"))

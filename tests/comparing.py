@@ -24,12 +24,14 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
     return sql_result(data_dir, statement(name)).to_arrow_table().to_pylist()
 
 
-def assert_matches_statement(actual: DataFrame, data_dir: str, name: str) -> None:
-    """The same column names, types and rows as the statement of that name."""
+def assert_matches_statement(actual: DataFrame, data_dir: str, name: str) -> int:
+    """The same column names, types and rows as the statement of that name. Returns the number of rows."""
     expected = sql_result(data_dir, statement(name))
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
