@@ -1,19 +1,23 @@
 """What is in a page text: words, linked hosts and a digest."""
 
-import re
-from collections import Counter
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a maximal run of anything but blank, tab, line feed and carriage return.
-_WORD = r"[^ \t\n\r]+"
 _HOST = r"(?i)https?://(?=([a-z0-9.-]+))"
 
 
+def _blank_separated(text: Column) -> Column:
+    for gap in "\t\n\r":
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return text
+
+
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """The maximal runs of anything but blank, tab, line feed and carriage return."""
+    return F.array_remove(F.split(_blank_separated(text), " "), "")
 
 
 def linked_hosts(text: Column) -> Column:
@@ -29,19 +33,19 @@ def text_digest(text: Column) -> Column:
 def word_difference(before: Column, after: Column) -> Column:
     """``{words, words_added, words_removed}`` between two texts as bags of words; a null ``before`` is empty.
 
-    Spark's array functions compare sets, not bags, so this one step runs in Python, a batch at a time.
+    Spark's array functions compare sets, not bags, so this one step runs in Arrow, a batch at a time.
     """
-    find_words = re.compile(_WORD).findall
-
-    def compare(old: str | None, new: str) -> dict[str, int]:
-        old_words, new_words = find_words(old or ""), find_words(new)
-        kept = (Counter(old_words) & Counter(new_words)).total()
-        return {"words": len(new_words), "words_added": len(new_words) - kept, "words_removed": len(old_words) - kept}
-
-    counts = pa.struct({"words": pa.int64(), "words_added": pa.int64(), "words_removed": pa.int64()})
 
     @F.arrow_udf("words long, words_added long, words_removed long")
     def difference(old: pa.Array, new: pa.Array) -> pa.Array:
-        return pa.array(list(map(compare, old.to_pylist(), new.to_pylist())), counts)
-
-    return difference(before, after)
+        pieces = pc.split_pattern(pa.concat_arrays([old, new]), " ")
+        is_new, pair = np.divmod(pc.list_parent_indices(pieces).to_numpy(), len(new))
+        tokens = pa.table({"pair": pair, "word": pieces.flatten(), "is_new": is_new}).filter(pc.field("word") != "")
+        bags = tokens.group_by(["pair", "word"], use_threads=False).aggregate([("is_new", "sum"), ("is_new", "count")])
+        now = bags["is_new_sum"].to_numpy()
+        gain = 2 * now - bags["is_new_count"].to_numpy()
+        counts = {"words": now, "words_added": gain.clip(min=0), "words_removed": (-gain).clip(min=0)}
+        totals = [np.bincount(bags["pair"].to_numpy(), each, len(new)).astype(np.int64) for each in counts.values()]
+        return pa.StructArray.from_arrays(totals, list(counts))
+
+    return difference(_blank_separated(before), _blank_separated(after))

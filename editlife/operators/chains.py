@@ -13,6 +13,8 @@ from editlife.sources.folders import materialize
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
+_NODE = ["tree", "node"]
+
 # A node has come ``depth`` links up to ``reached``, whose parent is ``next``. It has a ``status`` once it is done.
 _STATE = "tree long, node long, reached long, depth long, next long, status string"
 
@@ -23,12 +25,13 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     A chain is ``rooted`` if it ends in a null parent and ``orphaned`` if it ends in a parent that its tree lacks.
     One that never ends is ``cyclic`` and has neither root nor depth.
     """
-    nearby = links.select("tree", "node", "parent").repartitionByRange("tree", "node").sortWithinPartitions("tree", "node")
+    nearby = links.select("tree", "node", "parent").repartitionByRange(*_NODE).sortWithinPartitions(*_NODE)
     state = materialize(_jumped_within_batches(nearby))
     pending = F.col("status").isNull()
 
     # Only the nodes at which chains enter another batch need to jump on; all others then follow in one join.
-    entries = materialize(state.join(state.where(pending).select("tree", F.col("next").alias("node")).distinct(), ["tree", "node"], "semi"))
+    wanted = state.where(pending).select("tree", F.col("next").alias("node")).distinct()
+    entries = materialize(state.join(wanted, _NODE, "semi"))
     left = entries.where(pending).count()
     while left:
         entries = materialize(_jumped(entries, entries))
@@ -48,7 +51,9 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
 
 
 def _jumped(state: DataFrame, targets: DataFrame) -> DataFrame:
-    ahead = targets.select("tree", F.col("node").alias("next"), F.struct("reached", "depth", "next", "status").alias("ahead"))
+    ahead = targets.select(
+        "tree", F.col("node").alias("next"), F.struct("reached", "depth", "next", "status").alias("ahead")
+    )
     joined = salted_join(state.where(F.col("status").isNull()), ahead, ["tree", "next"], "left")
     jumped = joined.select(
         "tree",

@@ -28,7 +28,9 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
         by_node = Groups.measure(graph, "node")
         for sweep in range(_SWEEPS_PER_LEVEL):
             nodes = materialize(_moved(graph, by_node, nodes, total, seed=level * _SWEEPS_PER_LEVEL + sweep))
-        graph = materialize(relabelled(graph, by_node, nodes).groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        graph = materialize(
+            relabelled(graph, by_node, nodes).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+        )
         merged = materialize(_alone(graph))
         gain = _modularity(merged)[1] - quality
         if gain > 0:
@@ -42,7 +44,9 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
 def _alone(graph: DataFrame) -> DataFrame:
     """Every node as a community of its own."""
     loops = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0))
-    return graph.groupBy("node").agg(F.col("node").alias("label"), F.sum("weight").alias("degree"), loops.alias("loops"))
+    return (
+        graph.groupBy("node").agg(F.col("node").alias("label"), F.sum("weight").alias("degree"), loops.alias("loops"))
+    )
 
 
 def _modularity(communities: DataFrame) -> tuple[int, float]:
@@ -54,15 +58,23 @@ def _moved(graph: DataFrame, by_node: Groups, nodes: DataFrame, total: int, seed
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = salted_join(nodes.select("node", "label", "degree"), volumes, ["label"])
     links = graph.where(F.col("node") != F.col("other"))
-    offers = by_node.join(links, placed).select(F.col("other").alias("node"), "label", "volume", "weight", F.lit(False).alias("is_own"))
+    offers = by_node.join(links, placed).select(
+        F.col("other").alias("node"), "label", "volume", "weight", F.lit(False).alias("is_own")
+    )
     own = placed.select("node", "label", "volume", F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
-    options = offers.unionByName(own).groupBy("node", "label", "volume").agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+    options = (
+        offers.unionByName(own)
+        .groupBy("node", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+    )
     options = by_node.join(options, nodes.select("node", "degree"))
 
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
     allowed = options.where(F.col("is_own") | (_lot("node", seed) < _MOVING_SHARE))
-    return allowed.groupBy("node", "degree").agg(F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label"))
+    return allowed.groupBy("node", "degree").agg(
+        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label")
+    )
 
 
 def _lot(name: str, seed: int) -> Column:

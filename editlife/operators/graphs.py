@@ -31,14 +31,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     by_source = Groups.measure(edges, "node")
     ends = edges.select("node", "weight").union(edges.select("other", F.lit(0)))
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    steps = by_source.join(edges, nodes).select("node", "other", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    steps = by_source.join(edges, nodes).select(
+        "node", "other", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
     steps = materialize(steps)
 
     # Ranks are kept at a mean of 1 while iterating.
     state, given = nodes.withColumns({"rank": F.lit(1.0), "moved": F.lit(float("inf"))}), 0.0
     while True:
         size, total, stranded, moved = state.agg(
-            F.count("*"), F.sum("rank"), F.sum(F.when(F.col("outflow") == 0, F.col("rank")).otherwise(0)), F.max("moved")
+            F.count("*"),
+            F.sum("rank"),
+            F.sum(F.when(F.col("outflow") == 0, F.col("rank")).otherwise(0)),
+            F.max("moved"),
         ).first()
         if not size or moved <= given * tolerance / 2:
             return state.select("node", (F.col("rank") / (total or 1)).alias("rank"))
@@ -51,10 +56,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
                 flows.select(F.col("other").alias("node"), (F.col("share") * F.col("rank")).alias("inflow"))
                 .unionByName(before, allowMissingColumns=True)
                 .groupBy("node")
-                .agg(F.max("outflow").alias("outflow"), F.max("before").alias("before"), F.sum("inflow").alias("inflow"))
+                .agg(
+                    F.max("outflow").alias("outflow"), F.max("before").alias("before"), F.sum("inflow").alias("inflow")
+                )
                 .withColumn("rank", given + F.coalesce("inflow", F.lit(0.0)))
             )
-        state = materialize(ranks.select("node", "outflow", "rank", F.abs(F.col("rank") - F.col("before")).alias("moved")))
+        state = materialize(
+            ranks.select("node", "outflow", "rank", F.abs(F.col("rank") - F.col("before")).alias("moved"))
+        )
 
 
 def relabelled(edges: DataFrame, by_node: Groups, labels: DataFrame) -> DataFrame:
@@ -82,7 +91,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for seed in count():
         nearby = edges.select("node", F.explode(F.array("node", "other")).alias("near"))
-        levels.append(materialize(nearby.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("label"))))
+        levels.append(
+            materialize(nearby.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("label")))
+        )
         merged = relabelled(edges, Groups.measure(edges, "node"), levels[-1])
         edges = materialize(merged.where(F.col("node") != F.col("other")).distinct())
         if edges.isEmpty():

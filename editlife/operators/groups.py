@@ -7,12 +7,13 @@ hot, the plan is the plain window or join.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editlife.operators.partitioning import source_bytes
 from editlife.operators.running import AFTER, BEFORE, Frames, Running
 from editlife.sources.folders import materialize
 
@@ -20,6 +21,9 @@ from editlife.sources.folders import materialize
 MIN_HOT_ROWS_SETTING = "spark.editlife.minHotRows"
 _MIN_HOT_ROWS = 20_000
 
+# Files too small to hold a hot group at this many bytes a row are not even sampled.
+_STORED_ROW_BYTES = 32
+
 # A hot group exceeds one task's fair share of the rows. With at most _MAX_SHARES shares there are at most that many
 # hot keys and about _SLICES_PER_SHARE times as many slices, which bounds all that is collected or broadcast here.
 _MIN_SHARES, _MAX_SHARES = 8, 4096
@@ -31,15 +35,20 @@ _KEY, _SLICE, _SIDE, _TIE, _CUTS, _SALT = "_key", "_slice", "_side", "_tie", "_c
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of some rows by ``keys``; ``slices`` says into how many parts each hot key's hash is to be split."""
+    """The groups of some rows by ``keys``. Without further arguments none of them is hot."""
 
     keys: tuple[str, ...]
-    slices: Mapping[int, int]
-    slice_rows: int
+    # Into how many slices, of about ``slice_rows`` rows, the group behind each hot key's hash is to be cut.
+    slices: Mapping[int, int] = field(default_factory=dict)
+    slice_rows: int = 1
+    # The hot keys themselves, if they are ids. A filter on these lets Parquet skip the row groups without them.
+    hot_ids: Sequence[int | None] = ()
+    # Whether the ordinary groups have been taken out of the rows.
+    only_hot: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Groups":
-        """Find the hot keys with one pass over the key columns. No keys make all rows one group.
+        """Find the hot keys with one pass over the key columns. No keys make all rows one group, which is always hot.
 
         The result serves for any rows with the same key columns and no larger groups, so measure the cheapest
         such rows at hand and reuse it.
@@ -47,34 +56,56 @@ class Groups:
         spark = rows.sparkSession
         min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
         shares = _shares(spark)
+        if not keys:
+            count = shares * _SLICES_PER_SHARE
+            return cls(keys, {0: count}, rows.count() // count + 1, only_hot=True)
+        if source_bytes(rows) < min_hot_rows * _STORED_ROW_BYTES:
+            return cls(keys)
+
+        are_ids = [kind for _, kind in rows.select(*keys).dtypes] == ["bigint"]
         rate = min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / min_hot_rows)
         largest = (
-            rows.select(_key_hash(keys).alias(_KEY))
+            rows.select(_key_hash(keys).alias("hash"), (F.col(keys[0]) if are_ids else F.lit(0)).alias("id"))
             .sample(rate, seed=1)
-            .rollup(_KEY)
-            .agg((F.count("*") / rate).alias("size"))
+            .rollup("hash")
+            .agg((F.count("*") / rate).alias("size"), F.first("id").alias("id"))
             .where(F.col("size") > min_hot_rows)
             .orderBy(F.desc("size"))
             .take(shares + 1)
         )
-        sizes = {key: size for key, size in largest}
-        share = max(min_hot_rows, sizes.pop(None, 0) / shares)
+        share = max([min_hot_rows, *(group.size / shares for group in largest if group.hash is None)])
+        hot = [group for group in largest if group.hash is not None and group.size > share]
         slice_rows = math.ceil(share / _SLICES_PER_SHARE)
-        return cls(keys, {key: math.ceil(size / slice_rows) for key, size in sizes.items() if size > share}, slice_rows)
+        slices = {group.hash: math.ceil(group.size / slice_rows) for group in hot}
+        return cls(keys, slices, slice_rows, [group.id for group in hot if are_ids])
+
+    def split(self, rows: DataFrame, step: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+        """Apply ``step``, which must treat each group on its own, to the ordinary and to the hot groups apart.
+
+        However many scans the step makes with the groups that it is given, the ordinary rows are shuffled once.
+        """
+        if not self._is_mixed:
+            return step(rows, self)
+        is_hot = self._is_hot()
+        ordinary = step(rows.where(~is_hot), Groups(self.keys))
+        return ordinary.unionByName(step(rows.where(is_hot), replace(self, only_hot=True)))
 
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         """Add ``columns`` along each group in ascending ``order``, nulls first. Null is a key like any other."""
-        values = {name: column.value for name, column in columns.items()}
-        staged = rows.withColumns(values)
-        if not self.slices:
-            return _windowed(staged, Frames(self.keys, order), columns)
-        is_hot = _key_hash(self.keys).isin(list(self.slices))
-        hot = self._scan_in_slices(staged.where(is_hot), order, columns)
-        if not self.keys:
-            return hot
-        return _windowed(staged.where(~is_hot), Frames(self.keys, order), columns).unionByName(hot)
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: Column | None = None) -> DataFrame:
+        if self._is_mixed:
+            return self.split(rows, lambda part, groups: groups.scan(part, order, **columns))
+        staged = rows.withColumns({name: column.value for name, column in columns.items()})
+        if self.only_hot:
+            return self._scan_in_slices(staged, order, columns)
+        return _windowed(staged, Frames(self.keys, order), columns)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each group into one task unless some are hot, so that finer groupings and scans share a shuffle."""
+        return rows if self.slices else rows.repartition(*self.keys)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: Column | None = None
+    ) -> DataFrame:
         """``rows.join(lookup, keys, how)`` for an inner or left kind of join, with the hot keys of ``rows`` salted.
 
         The salt is a hash of ``spread_by``, by default the whole row, so a task that runs again deals the same way.
@@ -87,6 +118,17 @@ class Groups:
         repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
 
+    @property
+    def _is_mixed(self) -> bool:
+        return bool(self.slices) and not self.only_hot
+
+    def _is_hot(self) -> Column:
+        if not self.hot_ids:
+            return _key_hash(self.keys).isin(list(self.slices))
+        key = F.col(self.keys[0])
+        is_listed = key.isNotNull() & key.isin([each for each in self.hot_ids if each is not None])
+        return is_listed | key.isNull() if None in self.hot_ids else is_listed
+
     def _slice_count(self, key_hash: Column) -> Column:
         counts = F.map_from_arrays(F.lit(list(self.slices)).cast("array<long>"), F.lit(list(self.slices.values())))
         return F.coalesce(F.try_element_at(counts, key_hash), F.lit(1))
@@ -95,36 +137,40 @@ class Groups:
         """Window each slice on its own, between two stand-in rows that sum up the slices before and after it."""
         # The random last sort key lets even exact copies be cut apart; writing it down keeps it the same on retries.
         order = [*order, _TIE]
-        sliced = self._with_slice(materialize(hot.withColumn(_TIE, F.rand())), F.struct(*order))
-        partition = [*self.keys, _SLICE]
-        summaries = sliced.groupBy(*partition).agg(
+        stored = materialize(hot.withColumns({_KEY: _key_hash(self.keys), _TIE: F.rand()}))
+        sliced = self._with_slice(stored, F.struct(*order))
+        group = [_KEY, *self.keys]
+        summaries = sliced.groupBy(*group, _SLICE).agg(
             *(column.summary(F.col(name), F.struct(*order)).alias(name) for name, column in columns.items())
         )
-        across = Frames(self.keys, [_SLICE])
+        across = Frames(group, [_SLICE])
         carried = summaries.withColumns({name: column.carry(F.col(name), across) for name, column in columns.items()})
         stand_ins = carried.withColumn(_SIDE, F.explode(F.lit([BEFORE, AFTER]))).withColumns(
             {name: F.when(F.col(_SIDE) == column.side, F.col(name)) for name, column in columns.items()}
         )
         padded = sliced.withColumn(_SIDE, F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
-        scanned = _windowed(padded, Frames(partition, [_SIDE, *order]), columns)
+        scanned = _windowed(padded, Frames([*group, _SLICE], [_SIDE, *order]), columns)
         return scanned.where(F.col(_SIDE) == 0).select(*hot.columns)
 
     def _with_slice(self, hot: DataFrame, sort_key: Column) -> DataFrame:
         """Number each row's slice by binary search among sampled quantiles of its group's sort keys."""
-        keyed = hot.withColumn(_KEY, _key_hash(self.keys))
-        sample_bound = 4 * _SAMPLES_PER_SLICE * sum(self.slices.values())
-        sample = keyed.sample(min(1.0, _SAMPLES_PER_SLICE / self.slice_rows), seed=1).limit(sample_bound)
+        sample = (
+            hot.select(_KEY, sort_key.alias("point"), F.xxhash64(_TIE).alias("lot"))
+            .where(F.pmod("lot", F.lit(self.slice_rows)) < _SAMPLES_PER_SLICE)
+            .orderBy("lot")
+            .limit(4 * _SAMPLES_PER_SLICE * sum(self.slices.values()))
+        )
         points, parts = F.col(_CUTS), self._slice_count(F.col(_KEY))
         quantiles = F.transform(
             F.sequence(F.lit(1), parts - 1), lambda cut: F.get(points, (cut / parts * F.size(points)).cast("int"))
         )
-        cuts = sample.groupBy(_KEY).agg(F.sort_array(F.collect_list(sort_key)).alias(_CUTS)).withColumn(_CUTS, quantiles)
+        cuts = sample.groupBy(_KEY).agg(F.sort_array(F.collect_list("point")).alias(_CUTS)).withColumn(_CUTS, quantiles)
 
-        sliced = keyed.join(F.broadcast(materialize(cuts)), _KEY, "left").withColumn(_SLICE, F.lit(0))
+        sliced = hot.join(F.broadcast(cuts), _KEY, "left").withColumn(_SLICE, F.lit(0))
         for power in reversed(range(max(self.slices.values()).bit_length())):
             passed = F.get(points, F.col(_SLICE) + (2**power - 1)) <= sort_key
             sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**power).otherwise(0))
-        return sliced.drop(_KEY, _CUTS)
+        return sliced.drop(_CUTS)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:

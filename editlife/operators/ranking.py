@@ -13,11 +13,14 @@ from editlife.sources.folders import materialize
 MAX_LEADERS = 1000
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str], order: Sequence[str], groups: Groups | None = None) -> DataFrame:
+def with_standing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``rows_below``, ``rows_up_to`` (ties included) and ``group_rows``, from which any kind of rank follows."""
-    if groups is None:
-        rows = materialize(rows)
-        groups = Groups.measure(rows, *keys)
+    rows = materialize(rows)
+    return Groups.measure(rows, *keys).split(rows, lambda part, groups: standing_within(part, groups, order))
+
+
+def standing_within(rows: DataFrame, groups: Groups, order: Sequence[str]) -> DataFrame:
+    """``with_standing`` for groups that are measured already."""
     value = F.struct(*order)
     placed = groups.scan(
         rows, order, _place=position(), _before=preceding(value), _after=following(value), group_rows=group_size()

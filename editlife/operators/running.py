@@ -101,6 +101,18 @@ def group_size() -> Running:
     return group_sum(F.lit(1).cast("long"))
 
 
+def least_so_far(value: Column | str) -> Running:
+    """The least value up to and including the row."""
+
+    def least(v: Column, frames: Frames) -> Column:
+        return F.min(v).over(frames.so_far)
+
+    def least_earlier(v: Column, frames: Frames) -> Column:
+        return F.min(v).over(frames.earlier)
+
+    return Running(_column(value), least, lambda v, _: F.min(v), least_earlier, BEFORE)
+
+
 def preceding(value: Column | str) -> Running:
     """The value in the row before; null in the first row."""
 
@@ -134,4 +146,6 @@ def next_known(value: Column | str) -> Running:
     def look_ahead(v: Column, frames: Frames) -> Column:
         return F.last(v, ignorenulls=True).over(frames.later)
 
-    return Running(_column(value), look_ahead, lambda v, key: F.min_by(v, F.when(v.isNotNull(), key)), look_ahead, AFTER)
+    return Running(
+        _column(value), look_ahead, lambda v, key: F.min_by(v, F.when(v.isNotNull(), key)), look_ahead, AFTER
+    )

@@ -10,8 +10,10 @@ from editlife.operators.running import group_size, position
 from editlife.sources.folders import materialize
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1, by_item: Groups | None = None) -> DataFrame:
-    """``owner_a < owner_b``, ``shared`` and ``similarity`` of all pairs of distinct ``(owner, item)`` sets that qualify.
+def similar_sets(
+    members: DataFrame, threshold: Fraction, min_size: int = 1, by_item: Groups | None = None
+) -> DataFrame:
+    """``owner_a < owner_b``, ``shared`` and ``similarity`` of all similar sets among distinct ``(owner, item)`` rows.
 
     Prefix filtering (Xiao et al., 2008): with the items ordered rarest first, two similar sets must share one of
     their first few. Pairs meet only on those, so an item that is in a third of all sets pairs up nobody unless
@@ -27,13 +29,18 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1, by_
     def side(name: str, overlap: Fraction) -> DataFrame:
         from_here = F.col("size") - F.col("place") + 1
         prefix = ranked.where(_at_least(from_here, overlap, F.col("size")))
-        return prefix.select("item", F.col("owner").alias(name), F.col("size").alias(f"{name}_size"), from_here.alias(f"{name}_left"))
+        return prefix.select(
+            "item", F.col("owner").alias(name), F.col("size").alias(f"{name}_size"), from_here.alias(f"{name}_left")
+        )
+
+    def by_size(name: str) -> Column:
+        return F.struct(F.col(f"{name}_size").alias("size"), F.col(name).alias("owner"))
 
     sizes = F.col("small_size") + F.col("large_size")
     needed = threshold / (1 + threshold)
     candidates = materialize(
         salted_join(side("large", threshold), side("small", 2 * needed), ["item"])
-        .where(F.struct("small_size", "small") < F.struct(F.col("large_size").alias("small_size"), F.col("large").alias("small")))
+        .where(by_size("small") < by_size("large"))
         .where(_at_least(F.least("small_left", "large_left"), needed, sizes))
         .select("small", "large", "small_size", "large_size")
         .distinct()

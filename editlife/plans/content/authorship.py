@@ -16,7 +16,7 @@ from editlife.plans.scoring.revisions import REVISION_KEY
 from editlife.sources.folders import materialize
 
 _SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t\r]"
-_PUNCTUATION = r"[^\p{L}\p{M}\p{N}]"
+_PUNCTUATION = r"[^ \p{L}\p{M}\p{N}]"
 
 # Where a context's three words lie, counted from the first.
 _SHAPES = [(0, 1, 2), (0, 1, 3), (0, 2, 3)]
@@ -28,39 +28,49 @@ def passage_authors(history: EditHistory) -> DataFrame:
 
     # Successive versions repeat nearly all their sentences, so these collapse map-side before any context is built.
     current_no = F.when(F.col("is_current"), F.col("sentence_no"))
+    numbered_sentences = F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("sentence_no", "sentence")
     sentences = materialize(
         known_texts(history)
-        .select(*REVISION_KEY, "position", "is_current", F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("sentence_no", "sentence"))
+        .select(*REVISION_KEY, "position", "is_current", numbered_sentences)
         .groupBy("page_id", "sentence", current_no.alias("current_no"))
         .agg(*origin)
+        .withColumn("words", words(F.col("sentence")))
+        .withColumn("tokens", _tokens(F.col("words")))
+        .withColumn("words", F.when(F.col("current_no").isNotNull(), F.col("words")))
+        .drop("sentence")
     )
     first_seen = _contexts(sentences).groupBy("page_id", "context").agg(*origin)
 
-    current = sentences.dropna(subset="current_no").select("page_id", "current_no", "sentence")
     covered = (
-        _contexts(current)
+        _contexts(sentences.dropna(subset="current_no"))
         .withColumn("word_no", F.explode("word_nos"))
         .select("page_id", "context", "current_no", "word_no", F.get("words", F.col("word_no")).alias("word"))
         .dropna(subset="word")
     )
-    attributed = covered.join(first_seen, ["page_id", "context"]).groupBy("page_id", "current_no", "word_no", "word").agg(*origin)
+    # The planner takes the contexts to be no larger than the sentences' files, and would broadcast them.
+    dated = covered.join(first_seen.hint("merge"), ["page_id", "context"])
+    attributed = dated.groupBy("page_id", "current_no", "word_no", "word").agg(*origin)
     passages = _passages(attributed).join(history.copies, REVISION_KEY)
     return passages.select("page_id", "passage_no", "contributor", "revision_id", "start_epoch", "words", "passage")
 
 
-def _contexts(sentences: DataFrame) -> DataFrame:
-    """One row per ``context`` of each sentence, with the sentence's ``words`` and the ``word_nos`` that it covers."""
+def _tokens(written: Column) -> Column:
+    """A hash of each word without case and punctuation, between marks for the sentence's beginning and end."""
+    bare = F.split(F.lower(F.regexp_replace(F.array_join(written, " "), _PUNCTUATION, "")), " ")
+    hashes = F.zip_with(written, bare, lambda word, plain: F.xxhash64(F.when(plain == "", word).otherwise(plain)))
+    edge = F.array(F.lit(0).cast("long"))
+    return F.concat(edge, hashes, edge)
 
-    def token(word: Column) -> Column:
-        return F.xxhash64(F.coalesce(F.nullif(F.lower(F.regexp_replace(word, _PUNCTUATION, "")), F.lit("")), word))
 
-    edge = F.array(F.lit(0).cast("long"))
-    tokenised = sentences.withColumn("words", words(F.col("sentence"))).withColumn("tokens", F.concat(edge, F.transform("words", token), edge))
-    starts = tokenised.select("*", F.posexplode("tokens").alias("start", "token"))
+def _contexts(sentences: DataFrame) -> DataFrame:
+    """One row per ``context`` of each sentence, with the ``word_nos`` that it covers."""
+    starts = sentences.select("*", F.posexplode("tokens").alias("start", "token"))
     shaped = starts.withColumn("shape", F.explode(F.lit([list(shape) for shape in _SHAPES])))
     slots = [F.col("start") + F.col("shape")[index] for index in range(3)]
-    return shaped.where(slots[-1] < F.size("tokens")).withColumns(
-        {"context": F.xxhash64(*(F.get("tokens", slot) for slot in slots)), "word_nos": F.array(*(slot - 1 for slot in slots))}
+    return (
+        shaped.where(slots[-1] < F.size("tokens"))
+        .withColumn("context", F.xxhash64(*(F.get("tokens", slot) for slot in slots)))
+        .withColumn("word_nos", F.array(*(slot - 1 for slot in slots)))
     )
 
 
@@ -68,7 +78,9 @@ def _passages(attributed: DataFrame) -> DataFrame:
     """Runs of words from one edit. A page has only its current text's words here, which one row held before."""
     in_text = Window.partitionBy("page_id").orderBy("current_no", "word_no")
     begins = ~F.col("revision_id").eqNullSafe(F.lag("revision_id").over(in_text))
-    numbered = attributed.withColumn("begins", begins.cast("long")).withColumn("passage_no", F.sum("begins").over(in_text))
+    numbered = (
+        attributed.withColumn("begins", begins.cast("long")).withColumn("passage_no", F.sum("begins").over(in_text))
+    )
     in_order = F.sort_array(F.collect_list(F.struct("current_no", "word_no", "word")))["word"]
     return numbered.groupBy("page_id", "passage_no", "revision_id").agg(
         F.count("*").alias("words"), F.array_join(in_order, " ").alias("passage")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editlife.functions.aggregates import each_between
 from editlife.functions.epochs import floor_div
 from editlife.operators.running import last_known, preceding
-from editlife.plans.history.edits import EDIT_ORDER, EditHistory
+from editlife.plans.history.edits import EDIT_ORDER, EditHistory, Timelines
 
 # A removal leaves at most a fifth of a text of at least 50 characters. A text of half the old length repairs it.
 _MIN_CHARS = 50
@@ -20,28 +20,32 @@ def mass_removals(history: EditHistory) -> DataFrame:
     further removal needs at most half of that. Among removals whose repair lengths have the same number of binary
     digits, then, only the latest can be open, and a growing edit has one removal to check per digit that it gains.
     """
-    history = history.with_features(new_chars=lambda text: F.length(text).cast("long"))
-    edits = history.along_pages(history.copies.dropna(subset="new_chars"), old_chars=preceding("new_chars"))
+    return history.with_features(new_chars=lambda text: F.length(text).cast("long")).per_page(_removals)
+
+
+def _removals(pages: Timelines) -> DataFrame:
+    edits = pages.along(pages.copies.dropna(subset="new_chars"), old_chars=preceding("new_chars"))
     old, new = F.col("old_chars"), F.col("new_chars")
     is_removal = (old >= _MIN_CHARS) & (new * _SHRINK_FACTOR <= old)
     repair_chars = floor_div(old + 1, 2)
-    events = edits.where(is_removal | (new > old)).withColumn(
-        "digits",
-        each_between(_digits(F.when(is_removal, repair_chars).otherwise(old + 1)), _digits(F.when(is_removal, repair_chars).otherwise(new))),
-    )
+    fewest = _digits(F.when(is_removal, repair_chars).otherwise(old + 1))
+    most = _digits(F.when(is_removal, repair_chars).otherwise(new))
+    events = edits.where(is_removal | (new > old)).withColumn("digits", each_between(fewest, most))
     removal = F.when(is_removal, F.struct("digits", "revision_id", repair_chars.alias("repair_chars")))
-    marked = history.by_page.scan(events, ["digits", *EDIT_ORDER], latest=last_known(removal))
+    marked = pages.by_page.scan(events, ["digits", *EDIT_ORDER], latest=last_known(removal))
     repairs = (F.col("latest.digits") == F.col("digits")) & (new >= F.col("latest.repair_chars"))
 
     removal_id = F.when(is_removal, F.col("revision_id")).otherwise(F.col("latest.revision_id"))
+    facts = F.struct("contributor", "old_chars", "new_chars", "start_epoch")
     paired = (
         marked.where(is_removal | repairs)
         .groupBy("page_id", removal_id.alias("removal_id"))
         .agg(
-            F.max(F.when(is_removal, F.struct("contributor", "old_chars", "new_chars", "start_epoch"))).alias("removal"),
+            F.max(F.when(is_removal, facts)).alias("removal"),
             F.min(F.when(~is_removal, F.struct(*EDIT_ORDER))).alias("repair"),
         )
     )
+    repaired_at = F.coalesce("repair.start_epoch", F.lit(pages.dump_time))
     return paired.select(
         "page_id",
         F.col("removal_id").alias("revision_id"),
@@ -49,7 +53,7 @@ def mass_removals(history: EditHistory) -> DataFrame:
         "removal.old_chars",
         "removal.new_chars",
         F.col("repair.revision_id").alias("repair_revision_id"),
-        (F.coalesce("repair.start_epoch", F.lit(history.dump_time)) - F.col("removal.start_epoch")).alias("damage_seconds"),
+        (repaired_at - F.col("removal.start_epoch")).alias("damage_seconds"),
     )
 
 

@@ -7,7 +7,7 @@ from editlife.functions.aggregates import count_where, each_between, ratio
 from editlife.functions.text import text_digest
 from editlife.operators.lookback import BLOCK, IS_OWN, overlapping_blocks
 from editlife.operators.running import preceding
-from editlife.plans.history.edits import EditHistory
+from editlife.plans.history.edits import EditHistory, Timelines
 
 # A revert restores the text of an edit that lies 2 to this many positions back.
 REVERT_REACH = 16
@@ -17,11 +17,18 @@ _EDITS_PER_BLOCK = 4096
 
 def with_reverts(history: EditHistory) -> DataFrame:
     """All edits, with ``previous_contributor``; a revert also has what it ``restored`` and its ``undone_edits``."""
-    history = history.with_features(digest=text_digest)
-    edits = history.placed(history.copies, previous_contributor=preceding("contributor"))
+    return history.with_features(digest=text_digest).per_page(_with_reverts)
+
+
+def _with_reverts(pages: Timelines) -> DataFrame:
+    edits = pages.placed(previous_contributor=preceding("contributor"))
     same_text = Window.partitionBy("page_id", BLOCK, "digest").orderBy("position")
     earlier = F.lag(F.struct("position", "revision_id", "end_epoch")).over(same_text)
-    matched = overlapping_blocks(edits, "position", REVERT_REACH, _EDITS_PER_BLOCK).withColumn("restored", earlier).where(IS_OWN)
+    matched = (
+        overlapping_blocks(edits, "position", REVERT_REACH, _EDITS_PER_BLOCK)
+        .withColumn("restored", earlier)
+        .where(IS_OWN)
+    )
     between = F.col("position") - F.col("restored.position") - 1
     is_revert = F.col("digest").isNotNull() & between.between(1, REVERT_REACH - 1)
     return matched.withColumn("undone_edits", F.when(is_revert, between.cast("int")))
@@ -69,7 +76,11 @@ def edit_wars(history: EditHistory, min_reverts: int = 2) -> DataFrame:
     wars = (
         with_reverts(history)
         .where(F.col("undone_edits").isNotNull() & (reverter != target))
-        .groupBy("page_id", F.least(reverter, target).alias("contributor_a"), F.greatest(reverter, target).alias("contributor_b"))
+        .groupBy(
+            "page_id",
+            F.least(reverter, target).alias("contributor_a"),
+            F.greatest(reverter, target).alias("contributor_b"),
+        )
         .agg(
             count_where(reverter < target).alias("reverts_by_a"),
             count_where(reverter > target).alias("reverts_by_b"),
@@ -86,7 +97,11 @@ def version_scores(history: EditHistory) -> DataFrame:
     versions = (
         history.with_features(digest=text_digest)
         .edits.groupBy("page_id", "digest", unknown_text)
-        .agg(F.min_by("contributor", "position").alias("contributor"), F.count("*").alias("edits"), F.sum("life").alias("life"))
+        .agg(
+            F.min_by("contributor", "position").alias("contributor"),
+            F.count("*").alias("edits"),
+            F.sum("life").alias("life"),
+        )
     )
     return versions.groupBy("contributor").agg(
         F.count("*").alias("versions"),

@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from editlife.functions.aggregates import count_where
 from editlife.functions.text import linked_hosts, word_difference, words
 from editlife.operators.running import group_sum, last_known, preceding, running_count
-from editlife.plans.history.edits import EditHistory
+from editlife.plans.history.edits import EditHistory, Timelines
 from editlife.plans.scoring.revisions import REVISION_KEY
 
 
 def known_texts(history: EditHistory) -> DataFrame:
     """The edits whose ``text`` is known, a page's together and in order; the latest of them ``is_current``."""
     is_known = F.col("text").isNotNull()
-    edits = history.placed(history.texts, known_so_far=running_count(is_known), known=group_sum(is_known.cast("long")))
+    counts = {"known_so_far": running_count(is_known), "known": group_sum(is_known.cast("long"))}
+    edits = history.with_texts().per_page(lambda pages: pages.placed(**counts))
     return edits.where(is_known).withColumn("is_current", F.col("known_so_far") == F.col("known"))
 
 
 def word_changes(history: EditHistory) -> DataFrame:
     """How many words each edit has, and how many it adds to and removes from the latest known text before it."""
-    pairs = history.along_pages(history.texts.dropna(subset="text"), text_before=preceding("text"))
-    changes = pairs.withColumn("change", word_difference(F.col("text_before"), F.col("text")))
+
+    def pairs(pages: Timelines) -> DataFrame:
+        return pages.along(pages.copies.dropna(subset="text"), text_before=preceding("text"))
+
+    change = word_difference(F.col("text_before"), F.col("text"))
+    changes = history.with_texts().per_page(pairs).withColumn("change", change)
     return changes.select(*REVISION_KEY, "contributor", "change.*")
 
 
@@ -50,8 +55,8 @@ def word_persistence(history: EditHistory) -> DataFrame:
 
 def link_spread(history: EditHistory, min_pages: int = 3) -> DataFrame:
     """Web hosts whose links are pushed into several articles, and how often those edits are short-lived."""
-    history = history.with_features(hosts=linked_hosts)
-    edits = history.placed(history.copies, hosts_before=last_known("hosts"))
+    linking = history.with_features(hosts=linked_hosts)
+    edits = linking.per_page(lambda pages: pages.placed(hosts_before=last_known("hosts")))
     added = F.array_except("hosts", F.coalesce("hosts_before", F.array().cast("array<string>")))
     spread = edits.withColumn("host", F.explode(added)).groupBy("host").agg(
         F.count("*").alias("additions"),

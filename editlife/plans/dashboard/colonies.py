@@ -38,13 +38,17 @@ def parse_records(lines: DataFrame) -> DataFrame:
     fields = {name: field(name) for name in _KEYS}
     fields["year"] = field("year").try_cast("int")
     fields["pct"] = F.nullif(field("pct"), F.lit("NaN")).try_cast("double")
-    return parsed.select(*(F.when(is_valid, value).alias(name) for name, value in fields.items()), (~is_valid).alias("is_rejected"))
+    return parsed.select(
+        *(F.when(is_valid, value).alias(name) for name, value in fields.items()), (~is_valid).alias("is_rejected")
+    )
 
 
 def colony_means(lines: DataFrame, report: RunReport) -> DataFrame:
     """The mean percentage per state, cause and year. Reports the number of rejected lines, headers among them."""
     groups = materialize(
-        parse_records(lines).groupBy(*_KEYS, "is_rejected").agg(F.avg("pct").alias("mean_pct"), F.count("*").alias("lines"))
+        parse_records(lines)
+        .groupBy(*_KEYS, "is_rejected")
+        .agg(F.avg("pct").alias("mean_pct"), F.count("*").alias("lines"))
     )
     rejected = groups.where("is_rejected").first()
     report.record({"rejected lines": rejected["lines"] if rejected else 0})

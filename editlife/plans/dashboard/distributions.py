@@ -19,7 +19,11 @@ def histograms(scores: DataFrame, metrics: Sequence[str] = DEFAULT_METRICS, bins
     bounds = F.broadcast(values.groupBy("metric").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
     lo, span = F.col("lo"), F.col("hi") - F.col("lo")
     number = F.when(span == 0, 0).otherwise(F.least(F.lit(bins - 1), F.floor((F.col("value") - lo) * bins / span)))
-    counted = values.join(bounds, "metric").groupBy("metric", "is_registered", number.cast("int").alias("bin"), "lo", "hi").count()
+    counted = (
+        values.join(bounds, "metric")
+        .groupBy("metric", "is_registered", number.cast("int").alias("bin"), "lo", "hi")
+        .count()
+    )
     return counted.select(
         "metric",
         "is_registered",

@@ -24,9 +24,14 @@ def survival_curve(history: EditHistory) -> DataFrame:
             F.count("*").alias("edits"), count_where(~F.col("is_live")).alias("replaced")
         )
     )
-    groups = Groups.measure(lives, "is_registered")
+    return Groups.measure(lives, "is_registered").split(lives, _survival)
+
+
+def _survival(lives: DataFrame, groups: Groups) -> DataFrame:
     counted = groups.scan(lives, ["life"], so_far=running_sum("edits"), in_all=group_sum("edits"))
-    steps = counted.withColumn("at_risk", F.col("in_all") - F.col("so_far") + F.col("edits")).where(F.col("replaced") > 0)
+    steps = (
+        counted.withColumn("at_risk", F.col("in_all") - F.col("so_far") + F.col("edits")).where(F.col("replaced") > 0)
+    )
     is_last = F.col("replaced") == F.col("at_risk")
     log_factor = F.when(~is_last, F.log1p(-F.col("replaced") / F.col("at_risk")))
     curve = groups.scan(steps, ["life"], log_survival=running_sum(log_factor))
@@ -69,16 +74,24 @@ def newcomer_retention(history: EditHistory) -> DataFrame:
     return (
         newcomers.where(joined <= history.dump_time - _RETURN_UNTIL)
         .groupBy(utc_year(joined).alias("cohort_year"), F.col("first.is_short").alias("first_short_lived"))
-        .agg(F.count("*").alias("newcomers"), returned.alias("returned"), ratio(returned, F.count("*")).alias("return_rate"))
+        .agg(
+            F.count("*").alias("newcomers"),
+            returned.alias("returned"),
+            ratio(returned, F.count("*")).alias("return_rate"),
+        )
     )
 
 
 def peak_edit_rates(history: EditHistory, min_edits: int = 5) -> DataFrame:
     """Contributors who edit at machine speed, with their busiest minute."""
-    edits = materialize(history.copies.where(F.col("contributor").isNotNull()).select("contributor", "page_id", "start_epoch"))
+    edits = materialize(
+        history.copies.where(F.col("contributor").isNotNull()).select("contributor", "page_id", "start_epoch")
+    )
     per_second = edits.groupBy("contributor", "start_epoch").agg(F.count("*").alias("edits"))
     next_minute = Window.partitionBy("contributor", BLOCK).orderBy("start_epoch").rangeBetween(0, MINUTE - 1)
-    bursts = overlapping_blocks(per_second, "start_epoch", 1 - MINUTE, HOUR).withColumn("burst", F.sum("edits").over(next_minute))
+    bursts = overlapping_blocks(per_second, "start_epoch", 1 - MINUTE, HOUR).withColumn(
+        "burst", F.sum("edits").over(next_minute)
+    )
     peaks = (
         bursts.where(IS_OWN)
         .groupBy("contributor")

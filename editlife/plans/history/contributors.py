@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from editlife.functions.aggregates import count_where, each_between, ratio, score_columns
 from editlife.functions.contributors import ip_range
 from editlife.functions.epochs import utc_year, year_of, year_start
-from editlife.operators.ranking import exact_quantile, midrank_share, with_places, with_standing
+from editlife.operators.ranking import exact_quantile, midrank_share, standing_within, with_places
 from editlife.operators.running import last_known
-from editlife.plans.history.edits import EditHistory
+from editlife.plans.history.edits import EditHistory, Timelines
 
 
 def clean_scores(history: EditHistory) -> DataFrame:
@@ -26,10 +26,14 @@ def clean_scores(history: EditHistory) -> DataFrame:
 def run_scores(history: EditHistory) -> DataFrame:
     """Scores over runs of consecutive edits by one contributor, so that saving often is not held against them."""
     ends_run = F.col("is_live") | F.col("is_replaced_by_other")
-    marked = history.along_pages(history.edits, previous_end=last_known(F.when(ends_run, F.col("position"))))
     runs = count_where(ends_run)
+
+    def marked(pages: Timelines) -> DataFrame:
+        return pages.along(pages.placed(), previous_end=last_known(F.when(ends_run, F.col("position"))))
+
     return (
-        marked.where(F.col("contributor").isNotNull())
+        history.per_page(marked)
+        .where(F.col("contributor").isNotNull())
         .groupBy("contributor")
         .agg(
             F.count("*").alias("edits"),
@@ -43,12 +47,20 @@ def run_scores(history: EditHistory) -> DataFrame:
 
 def page_relative_scores(history: EditHistory, min_edits: int = 5) -> DataFrame:
     """How contributors' replaced edits rank by life within their pages, so that busy pages are no handicap."""
-    replaced = history.edits.where(~F.col("is_live")).select("page_id", "contributor", "life")
-    standing = with_standing(replaced, ["page_id"], ["life"], history.by_page)
+
+    def ranked(pages: Timelines) -> DataFrame:
+        replaced = pages.placed().where(~F.col("is_live")).select("page_id", "contributor", "life")
+        return standing_within(replaced, pages.by_page, ["life"])
+
     return (
-        standing.where((F.col("group_rows") >= min_edits) & F.col("contributor").isNotNull())
+        history.per_page(ranked)
+        .where((F.col("group_rows") >= min_edits) & F.col("contributor").isNotNull())
         .groupBy("contributor")
-        .agg(F.count("*").alias("edits"), F.count_distinct("page_id").alias("pages"), F.avg(midrank_share()).alias("mean_standing"))
+        .agg(
+            F.count("*").alias("edits"),
+            F.count_distinct("page_id").alias("pages"),
+            F.avg(midrank_share()).alias("mean_standing"),
+        )
     )
 
 

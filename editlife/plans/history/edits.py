@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from editlife.defaults import DUMP_TIME, QUICK_SECONDS
 from editlife.functions.aggregates import fields_of, least_row
 from editlife.operators.groups import Groups
+from editlife.operators.partitioning import spread
 from editlife.operators.running import Running, following, position
 from editlife.plans.scoring.lifetimes import life
 from editlife.plans.scoring.revisions import REVISION_KEY, article_revisions, articles, measure_histories
@@ -25,76 +26,98 @@ EDIT_ORDER = ["start_epoch", "revision_id"]
 # Of the stored copies of one revision the least by these columns is kept, and then the least by text.
 _COPY_ORDER = ["start_epoch", "contributor", "is_registered", "parent_id"]
 
+# Below this Spark cuts a store into fewer splits than half its cores.
+_SCAN_BYTES_PER_CORE = 2 * 1024**2
+
 
 @dataclass(frozen=True)
-class EditHistory:
-    """The article edits in ``pages`` up to ``dump_time``.
+class Timelines:
+    """The whole histories of some pages, for ``EditHistory.per_page``: the kept ``copies`` of their revisions."""
+
+    copies: DataFrame
+    by_page: Groups
+    dump_time: int
+
+    def placed(self, **columns: Running) -> DataFrame:
+        """The copies with their place in the page's history, and with any further running ``columns``.
+
+        ``position`` counts from 1. ``life`` lasts until the next edit, whose id and author are ``next_revision_id``
+        and ``next_contributor``, or until the dump for the one edit that ``is_live``. An edit ``is_short`` if it
+        ``is_replaced_by_other`` within the hour.
+        """
+        placed = self.along(
+            self.copies,
+            position=position(),
+            end_epoch=following("start_epoch"),
+            next_revision_id=following("revision_id"),
+            next_contributor=following("contributor"),
+            **columns,
+        )
+        is_live = F.col("end_epoch").isNull()
+        by_other = ~is_live & ~F.col("contributor").eqNullSafe(F.col("next_contributor"))
+        seconds = life(self.dump_time)
+        derived = {"life": seconds, "is_live": is_live, "is_replaced_by_other": by_other}
+        return placed.withColumns({**derived, "is_short": by_other & (seconds < QUICK_SECONDS)})
+
+    def along(self, edits: DataFrame, **columns: Running) -> DataFrame:
+        """Add running columns to edits of these pages, along each page's history."""
+        return self.by_page.scan(edits, EDIT_ORDER, **columns)
+
 
-    ``text_features`` are columns to compute from each edit's text, such as its length. They are taken while the
-    store is scanned, so that the texts themselves need not be shuffled.
-    """
+@dataclass(frozen=True)
+class EditHistory:
+    """The article edits in ``pages`` up to ``dump_time``. Their texts are not read unless asked for."""
 
     pages: DataFrame
     dump_time: int = DUMP_TIME
     text_features: Mapping[str, TextFeature] | None = None
+    whole_texts: bool = False
 
     def with_features(self, **features: TextFeature) -> "EditHistory":
-        return EditHistory(self.pages, self.dump_time, features)
+        """The history with columns such as a text's length. They are taken in the scan, so no text is shuffled."""
+        return EditHistory(self.pages, self.dump_time, text_features=features)
+
+    def with_texts(self) -> "EditHistory":
+        """The history with each edit's ``text``."""
+        return EditHistory(self.pages, self.dump_time, whole_texts=True)
 
     @cached_property
     def by_page(self) -> Groups:
         return measure_histories(articles(self.pages))
 
+    def per_page(self, step: Callable[[Timelines], DataFrame]) -> DataFrame:
+        """The rows that ``step`` makes of the pages' histories. It has to treat each page on its own.
+
+        Ordinary pages cross a single shuffle, in which their repeats are dropped and the whole step is done.
+        """
+
+        def on_copies(copies: DataFrame, by_page: Groups) -> DataFrame:
+            return step(Timelines(copies, by_page, self.dump_time))
+
+        def on_revisions(revisions: DataFrame, by_page: Groups) -> DataFrame:
+            return on_copies(_least_copies(by_page.gathered(revisions)), by_page)
+
+        if self.text_features:
+            return self.by_page.split(self.copies, on_copies)
+        return self.by_page.split(self._usable(self.pages, self.whole_texts), on_revisions)
+
     @cached_property
     def copies(self) -> DataFrame:
-        """The one kept copy of every usable revision, in no order yet."""
+        """The one kept copy of every usable revision, for work that needs no order within pages."""
         if self.text_features:
             return self._copies_with_features(self.text_features)
-        return _least_copies(self._usable(text=False), _COPY_ORDER)
-
-    @cached_property
-    def texts(self) -> DataFrame:
-        """``copies`` with their ``text``."""
-        return _least_copies(self._usable(text=True), [*_COPY_ORDER, "text"])
+        return _least_copies(self._usable(self.pages, self.whole_texts))
 
     @cached_property
     def edits(self) -> DataFrame:
-        return self.placed(self.copies)
-
-    def placed(self, copies: DataFrame, **columns: Running) -> DataFrame:
-        """``copies`` or ``texts`` with their place in the page's history, and with any further running ``columns``.
-
-        ``position`` counts from 1. ``life`` lasts until the next edit, whose id and author are ``next_revision_id``
-        and ``next_contributor``, or until the dump for the one edit that ``is_live``. An edit ``is_short`` if it
-        ``is_replaced_by_other`` within the hour.
-        """
-        placed = self.along_pages(
-            copies,
-            position=position(),
-            end_epoch=following("start_epoch"),
-            next_revision_id=following("revision_id"),
-            next_contributor=following("contributor"),
-            **columns,
-        )
-        is_live = F.col("end_epoch").isNull()
-        by_other = ~is_live & ~F.col("contributor").eqNullSafe(F.col("next_contributor"))
-        seconds = life(self.dump_time)
-        derived = {"life": seconds, "is_live": is_live, "is_replaced_by_other": by_other}
-        return placed.withColumns({**derived, "is_short": by_other & (seconds < QUICK_SECONDS)})
+        """Every edit with the columns of ``Timelines.placed``."""
+        return self.per_page(Timelines.placed)
 
     @property
     def named_edits(self) -> DataFrame:
         """``edits`` without those whose author is hidden."""
         return self.edits.where(F.col("contributor").isNotNull())
 
-    def along_pages(self, edits: DataFrame, **columns: Running) -> DataFrame:
-        """Add running columns along each page's history."""
-        return self.by_page.scan(edits, EDIT_ORDER, **columns)
-
-    def with_text(self, edits: DataFrame) -> DataFrame:
-        """Add each edit's ``text``. The texts cross one shuffle, on a key that no page can skew."""
-        return edits.join(self.texts.select(*REVISION_KEY, "text"), REVISION_KEY)
-
     def drop_reasons(self) -> DataFrame:
         """How many stored article revisions cannot be used, by ``reason``; the null reason counts the usable ones."""
         return article_revisions(self.pages).groupBy(self._drop_reason().alias("reason")).count()
@@ -107,29 +130,32 @@ class EditHistory:
             .when(F.col("start_epoch") > self.dump_time, "after the dump")
         )
 
-    def _usable(self, text: bool) -> DataFrame:
-        revisions = article_revisions(self.pages, text).drop("title")
+    def _usable(self, pages: DataFrame, text: bool) -> DataFrame:
+        revisions = article_revisions(pages, text).drop("title")
         return revisions.where(F.col("page_id").isNotNull() & self._drop_reason().isNull())
 
     def _copies_with_features(self, features: Mapping[str, TextFeature]) -> DataFrame:
         """Only where copies of a revision differ in a feature are their texts fetched, to see which one is kept."""
-        usable = self._usable(text=True)
         computed = {name: feature(F.col("text")) for name, feature in features.items()}
-        measured = usable.withColumns(computed)
-        fingerprint = F.struct(*features)
+        differs = F.min(F.struct(*features)) != F.max(F.struct(*features))
         kept = materialize(
-            measured.groupBy(*REVISION_KEY)
-            .agg(least_row(_COPY_ORDER, list(features)).alias("copy"), (F.min(fingerprint) != F.max(fingerprint)).alias("differs"))
+            self._usable(spread(self.pages, _SCAN_BYTES_PER_CORE), text=True)
+            .withColumns(computed)
+            .groupBy(*REVISION_KEY)
+            .agg(least_row(_COPY_ORDER, list(features)).alias("copy"), differs.alias("differs"))
             .select(*REVISION_KEY, *fields_of("copy", [*_COPY_ORDER, *features]), "differs")
         )
         agreed, disputed = kept.where(~F.col("differs")).drop("differs"), kept.where("differs")
         if disputed.isEmpty():
             return agreed
-        settled = _least_copies(usable.join(disputed, REVISION_KEY, "semi"), [*_COPY_ORDER, "text"])
+        # Written down, the few disputed keys have a size by which Spark can filter the texts where they lie.
+        keys = materialize(disputed.select(*REVISION_KEY))
+        settled = _least_copies(self._usable(self.pages, text=True).join(keys, REVISION_KEY, "semi"))
         return agreed.unionByName(materialize(settled.withColumns(computed).drop("text")))
 
 
-def _least_copies(revisions: DataFrame, order: list[str]) -> DataFrame:
+def _least_copies(revisions: DataFrame) -> DataFrame:
+    order = [name for name in [*_COPY_ORDER, "text"] if name in revisions.columns]
     kept = revisions.groupBy(*REVISION_KEY).agg(least_row(order).alias("copy"))
     return kept.select(*REVISION_KEY, *fields_of("copy", order))
 
@@ -140,9 +166,9 @@ def read_history(spark: SparkSession, data_dir: str, text: bool = False) -> Edit
 
 def write_clean_edits(history: EditHistory, table: Versions, report: RunReport) -> DataFrame:
     """Replace ``table`` by the cleaned edits with their texts, report what was dropped, and return them as stored."""
-    columns = [*REVISION_KEY, "position", "parent_id", "contributor", "is_registered", "start_epoch", "life", "is_live"]
+    columns = ["position", "parent_id", "contributor", "is_registered", "start_epoch", "life", "is_live", "text"]
     with report.stage("clean and write"):
-        stored = table.replace(history.with_text(history.edits.select(*columns)))
+        stored = table.replace(history.with_texts().edits.select(*REVISION_KEY, *columns))
     with report.stage("count"):
         dropped = dict(history.drop_reasons().collect())
         kept = stored.count()

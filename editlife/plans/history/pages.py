@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from editlife.functions.aggregates import count_where, each_between, ratio
 from editlife.functions.epochs import utc_year, year_of, year_start
 from editlife.operators.ranking import exact_quantile, leaders
-from editlife.operators.running import group_sum, position
-from editlife.plans.history.edits import EditHistory
+from editlife.operators.running import group_sum, least_so_far, position
+from editlife.plans.history.edits import EditHistory, Timelines
+from editlife.plans.scoring.revisions import REVISION_KEY
 from editlife.sources.commits import Versions
 
 
 def page_stability(history: EditHistory) -> DataFrame:
     """How often and how quickly each article is overwritten; the restless ones may need protection."""
+    return history.per_page(_stability)
+
+
+def _stability(pages: Timelines) -> DataFrame:
     is_live = F.col("is_live")
-    placed = history.by_page.scan(
-        history.edits.select("page_id", "contributor", "is_registered", "life", "is_live", "is_short"),
+    placed = pages.by_page.scan(
+        pages.placed().select("page_id", "contributor", "is_registered", "life", "is_live", "is_short"),
         ["is_live", "life"],
         place=position(),
         group_rows=group_sum((~is_live).cast("long")),
@@ -32,15 +37,19 @@ def page_stability(history: EditHistory) -> DataFrame:
 
 def main_holders(history: EditHistory, count: int = 3) -> DataFrame:
     """The contributors whose versions of each article were on display longest, and their share of its time."""
-    timed = history.along_pages(history.edits, page_seconds=group_sum("life"))
-    held = (
-        timed.where(F.col("contributor").isNotNull())
-        .groupBy("page_id", "contributor")
-        .agg(F.sum("life").alias("held_seconds"), F.max("page_seconds").alias("page_seconds"))
-    )
-    return leaders(held, ["page_id"], [F.desc("held_seconds"), "contributor"], count).select(
-        "page_id", "place", "contributor", "held_seconds", ratio("held_seconds", "page_seconds").alias("share")
-    )
+
+    def holders(pages: Timelines) -> DataFrame:
+        # A page's lives add up to the time from its first edit to the dump.
+        held = (
+            pages.placed(created=least_so_far("start_epoch"))
+            .where(F.col("contributor").isNotNull())
+            .groupBy("page_id", "contributor", "created")
+            .agg(F.sum("life").alias("held_seconds"))
+        )
+        return leaders(held, ["page_id"], [F.desc("held_seconds"), "contributor"], count)
+
+    share = ratio("held_seconds", history.dump_time - F.col("created"))
+    return history.per_page(holders).select("page_id", "place", "contributor", "held_seconds", share.alias("share"))
 
 
 def new_year_snapshots(history: EditHistory) -> DataFrame:
@@ -48,9 +57,16 @@ def new_year_snapshots(history: EditHistory) -> DataFrame:
     first_year = utc_year(F.col("start_epoch") - 1) + 1
     last_year = F.coalesce(utc_year(F.col("end_epoch") - 1), F.lit(year_of(history.dump_time)))
     shown = history.edits.select(
-        "page_id", "revision_id", "contributor", "start_epoch", first_year.alias("first_year"), last_year.alias("last_year")
+        "page_id",
+        "revision_id",
+        "contributor",
+        "start_epoch",
+        first_year.alias("first_year"),
+        last_year.alias("last_year"),
     ).where(F.col("first_year") <= F.col("last_year"))
-    yearly = history.with_text(shown).withColumn("year", each_between(F.col("first_year"), F.col("last_year")))
+    # The texts cross one shuffle, on a key that no page can skew, and are never broadcast.
+    texts = history.with_texts().copies.select(*REVISION_KEY, "text").hint("merge")
+    yearly = shown.join(texts, REVISION_KEY).withColumn("year", each_between(F.col("first_year"), F.col("last_year")))
     age = year_start(F.col("year")) - F.col("start_epoch")
     return yearly.select("year", "page_id", "revision_id", "contributor", age.alias("age_seconds"), "text")
 

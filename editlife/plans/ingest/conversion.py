@@ -11,7 +11,7 @@ from editlife.reporting import RunReport
 from editlife.sources.dumps import REVISIONS_PER_PIECE, page_documents, read_dump_lines, standalone_xml
 from editlife.sources.folders import materialize, scratch_scope
 from editlife.sources.page_store import QUARANTINE_SCHEMA, SOURCE, PageStore
-from editlife.sources.page_xml import parse_pages, read_page_files
+from editlife.sources.page_xml import parse_pages, read_page_files, spread_for_parsing
 
 CUT_OFF = "cut_off"
 
@@ -21,10 +21,9 @@ _PARSED = [*schemas.PAGE.names, *QUARANTINE_SCHEMA.names]
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Each page file as a nested page, or with its ``reason`` for rejection and its unchanged ``page_xml``."""
-    parsed = parse_pages(files, F.col("page_xml"))
-    return parsed.withColumns(
-        {SOURCE: F.col("file_name"), "piece_no": F.lit(0), "page_xml": F.when(F.col("reason").isNotNull(), F.col("page_xml"))}
-    ).select(*_PARSED)
+    parsed = parse_pages(spread_for_parsing(files), F.col("page_xml"))
+    raw_text = F.when(F.col("reason").isNotNull(), F.col("page_xml"))
+    return parsed.withColumns({SOURCE: F.col("file_name"), "piece_no": F.lit(0), "page_xml": raw_text}).select(*_PARSED)
 
 
 def parse_dumps(lines: DataFrame, revisions_per_piece: int = REVISIONS_PER_PIECE) -> DataFrame:
@@ -55,12 +54,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def add_files(files: DataFrame, store: PageStore, part: str, report: RunReport, max_files: int | None = None) -> None:
-    """Parse page files a single time and add the pages and the rejects to the store as one part."""
-    with scratch_scope():
-        with report.stage(f"load {part}"):
-            parsed = materialize(parse_files(files))
-        with report.stage(f"write {part}"):
-            store.add(part, accepted(parsed), max_files, quarantine=rejected(parsed))
+    """Add page files to the store as one part. They are read, parsed and written in one pass, rejects included."""
+    parsed = parse_files(files)
+    with report.stage(f"parse and write {part}"):
+        store.add_parsed(part, parsed.repartition(max_files, SOURCE) if max_files else parsed)
 
 
 def add_dumps(
@@ -71,7 +68,7 @@ def add_dumps(
         with report.stage(f"load {part}"):
             parsed = parse_dumps(read_dump_lines(store.spark, *dumps), revisions_per_piece)
         with report.stage(f"write {part}"):
-            store.add(part, accepted(parsed), quarantine=rejected(parsed))
+            store.add_parsed(part, parsed)
 
 
 def convert_page_files(spark: SparkSession, source: str, output: str, max_files: int | None = None) -> RunReport:
@@ -79,12 +76,16 @@ def convert_page_files(spark: SparkSession, source: str, output: str, max_files:
     store = PageStore(spark, output)
     store.require_empty()
     report = RunReport("convert")
-    add_files(read_page_files(spark, source), store, "files", report, max_files)
+    with report.stage("load files"):
+        files = read_page_files(spark, source)
+    add_files(files, store, "files", report, max_files)
     report_contents(store, report)
     return report
 
 
-def ingest_dumps(spark: SparkSession, dumps: Sequence[str], output: str, revisions_per_piece: int = REVISIONS_PER_PIECE) -> RunReport:
+def ingest_dumps(
+    spark: SparkSession, dumps: Sequence[str], output: str, revisions_per_piece: int = REVISIONS_PER_PIECE
+) -> RunReport:
     """Load whole dumps straight into the new store ``output``."""
     store = PageStore(spark, output)
     store.require_empty()
@@ -104,8 +105,12 @@ def report_contents(store: PageStore, report: RunReport) -> None:
 def stored_revisions(pages: DataFrame, first_position: Column | None = None) -> DataFrame:
     """One flat row per stored revision with its ``position`` in the history; a page without any gives one row."""
     first = F.lit(1) if first_position is None else first_position
-    slots = pages.select(F.col("id").alias("page_id"), "ns", "title", first.alias("first"), F.posexplode_outer("revision"))
-    return slots.select("page_id", "ns", "title", (F.col("first") + F.col("pos")).alias("position"), *revision_fields(F.col("col")))
+    slots = pages.select(
+        F.col("id").alias("page_id"), "ns", "title", first.alias("first"), F.posexplode_outer("revision")
+    )
+    return slots.select(
+        "page_id", "ns", "title", (F.col("first") + F.col("pos")).alias("position"), *revision_fields(F.col("col"))
+    )
 
 
 def revision_fields(revision: Column) -> list[Column]:

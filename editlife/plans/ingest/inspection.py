@@ -13,7 +13,7 @@ from editlife.plans.ingest.conversion import parse_files, rejected, revision_fie
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
 from editlife.sources.page_store import SOURCE
-from editlife.sources.page_xml import parse_pages
+from editlife.sources.page_xml import parse_pages, spread_for_parsing
 
 _OPENING, _CLOSING = "<revision>", "</revision>"
 
@@ -39,14 +39,16 @@ def salvage_revisions(faulty: DataFrame) -> DataFrame:
         "file_name", "page_id", F.posexplode(F.split("page_xml", _OPENING)).alias("position", "stretch")
     )
     blocks = stretches.where((F.col("position") > 0) & F.col("stretch").contains(_CLOSING))
-    as_page = F.concat(F.lit(f"<root><page>{_OPENING}"), F.substring_index("stretch", _CLOSING, 1), F.lit(f"{_CLOSING}</page></root>"))
+    as_page = F.concat(
+        F.lit(f"<root><page>{_OPENING}"), F.substring_index("stretch", _CLOSING, 1), F.lit(f"{_CLOSING}</page></root>")
+    )
     sound = parse_pages(blocks, as_page).where(F.array_size("revision") == 1)
     return sound.select("file_name", "position", "page_id", *revision_fields(F.col("revision")[0]))
 
 
 def element_census(files: DataFrame) -> DataFrame:
     """Every element path in the well-formed files, how often it occurs, and whether the page schema keeps it."""
-    paths = files.select(F.explode(_element_counts(F.col("page_xml"))).alias("path", "elements"))
+    paths = spread_for_parsing(files).select(F.explode(_element_counts(F.col("page_xml"))).alias("path", "elements"))
     census = paths.groupBy("path").agg(F.sum("elements").alias("occurrences"), F.count("*").alias("files"))
     return census.withColumn("in_schema", F.col("path").isin(_schema_paths("page", schemas.PAGE)))
 

@@ -74,7 +74,9 @@ def xml_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_to_ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked contributors of the dumps, as published by the end-to-end job."""
     database = trial_database(spark)
-    ranked_run.rank_from_dumps(spark, [table_path(data_dir, "dump_lines")], DUMP_TIME, scratch_folder(spark, "ranked"), database)
+    ranked_run.rank_from_dumps(
+        spark, [table_path(data_dir, "dump_lines")], DUMP_TIME, scratch_folder(spark, "ranked"), database
+    )
     return read_scores(database, ranked_run.RANKED_TABLE)
 
 

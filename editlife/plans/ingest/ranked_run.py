@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from editlife.plans.ingest.conversion import add_dumps, report_contents
-from editlife.plans.scoring.publishing import read_scores
 from editlife.plans.scoring.scores import ScoringRules, contributor_scores, ranked_by_total
 from editlife.reporting import RunReport
 from editlife.sources.commits import Commits
@@ -19,7 +18,12 @@ _PART = "dumps"
 
 
 def rank_from_dumps(
-    spark: SparkSession, dumps: Sequence[str], dump_time: int, output: str, database: Database, table: str = RANKED_TABLE
+    spark: SparkSession,
+    dumps: Sequence[str],
+    dump_time: int,
+    output: str,
+    database: Database,
+    table: str = RANKED_TABLE,
 ) -> RunReport:
     """Ingest into ``output/store``, score into ``output/scores`` and publish. Finished stages are not run again.
 
@@ -39,5 +43,5 @@ def rank_from_dumps(
     with report.stage("publish"):
         database.overwrite(table, spark.read.parquet(ranked))
     with report.stage("read back"):
-        report.record({"rows": read_scores(database, table).count()})
+        report.record({"rows": database.count(table)})
     return report

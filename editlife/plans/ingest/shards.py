@@ -4,13 +4,15 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife.plans.ingest.conversion import add_files
 from editlife.reporting import RunReport
+from editlife.sources.folders import materialize, scratch_scope
 from editlife.sources.page_store import PageStore
-from editlife.sources.page_xml import read_page_files
+from editlife.sources.page_xml import document_table, read_page_files
 
 # A file's shard is the digit that its name ends in.
 SHARDS = range(10)
@@ -20,36 +22,50 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard}"
 
 
-def shard_files(files: DataFrame, shard: int) -> DataFrame:
-    return files.where(F.col("file_name").endswith(str(shard)))
+def with_shard(files: DataFrame) -> DataFrame:
+    """Add each file's ``shard``; it is null if the name ends in no digit."""
+    return files.withColumn("shard", F.regexp_extract("file_name", r"[0-9]\z", 0).try_cast("int"))
 
 
-def convert_shards(spark: SparkSession, source: str, output: str, shards: Iterable[int] = SHARDS, at_once: int = 4) -> RunReport:
+def convert_shards(
+    spark: SparkSession, source: str, output: str, shards: Iterable[int] = SHARDS, at_once: int = 4
+) -> RunReport:
     """Convert the shards that the store does not record as finished, ``at_once`` of them side by side.
 
     Finished shards are left untouched. Whatever a stopped run left of a shard is never read; it is written anew.
     """
-    store, files, report = PageStore(spark, output), read_page_files(spark, source), RunReport("convert shards")
+    store, report = PageStore(spark, output), RunReport("convert shards")
+    store.prepare()
     finished = store.parts()
     pending = [shard for shard in shards if shard_name(shard) not in finished]
     report.record({"finished before": sorted(finished), "to convert": pending})
-    store.prepare()
-    with ThreadPoolExecutor(at_once) as pool:
-        list(pool.map(lambda shard: add_files(shard_files(files, shard), store, shard_name(shard), report), pending))
+    with scratch_scope(), ThreadPoolExecutor(at_once) as pool:
+        files = with_shard(read_page_files(spark, source)).where(F.col("shard").isin(pending))
+        if pending and document_table(spark, source):
+            # Single files are picked by name, but a table would be read whole for every shard.
+            files = materialize(files, "shard")
+
+        def convert(shard: int) -> None:
+            add_files(files.where(F.col("shard") == shard), store, shard_name(shard), report)
+
+        for running in [pool.submit(inheritable_thread_target(spark)(convert), shard) for shard in pending]:
+            running.result()
     return report
 
 
 def shard_summary(files: DataFrame, store: PageStore) -> DataFrame:
     """Per shard, its input files beside what its folder holds; pages and rejects have to add up to the files."""
-    is_sharded = F.col("file_name").rlike(r"[0-9]\z")
     parts = [
         store.spark.range(len(SHARDS)).select(F.col("id").cast("int").alias("shard")),
-        files.where(is_sharded).select(F.right("file_name", F.lit(1)).cast("int").alias("shard"), F.lit(1).alias("files")),
+        with_shard(files).select("shard", F.lit(1).alias("files")).dropna(),
     ]
     for shard in SHARDS:
         number, name = F.lit(shard).alias("shard"), shard_name(shard)
         parts.append(store.set_aside(part=name).select(number, F.lit(1).alias("rejected")))
-        parts.append(store.pages(part=name).select(number, F.lit(1).alias("pages"), F.array_size("revision.id").alias("revisions"), "id"))
+        parts.append(
+            store.pages(part=name)
+            .select(number, F.lit(1).alias("pages"), F.array_size("revision.id").alias("revisions"), "id")
+        )
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return rows.groupBy("shard").agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["files", "rejected", "pages", "revisions"]),

@@ -69,4 +69,6 @@ def audit_dumps(lines: DataFrame) -> DataFrame:
     counts = ["pages", "closed_pages", "nested_openings", "revisions"]
     audited = files.join(per_file, "file_name", "left").fillna(0, counts)
     ends_properly = F.col("closes_root") & (F.col("pages") == F.col("closed_pages"))
-    return audited.select("file_name", "line_count", *counts, "largest_page_bytes", ends_properly.alias("ends_properly"))
+    return audited.select(
+        "file_name", "line_count", *counts, "largest_page_bytes", ends_properly.alias("ends_properly")
+    )

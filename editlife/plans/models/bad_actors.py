@@ -35,8 +35,12 @@ def editing_records(history: EditHistory) -> DataFrame:
 
 
 def latest_verdicts(verdicts: DataFrame, test_from: int = TEST_FROM) -> DataFrame:
-    """Each judged contributor's ``label`` by their latest decided verdict, and the ``split`` that its date puts it in."""
-    latest = verdicts.dropna(subset="is_bad").groupBy("contributor").agg(F.max(F.struct("decided_at", "verdict_id", "is_bad")).alias("last"))
+    """Each judged contributor's ``label`` by their latest decided verdict, and the ``split`` by its date."""
+    latest = (
+        verdicts.dropna(subset="is_bad")
+        .groupBy("contributor")
+        .agg(F.max(F.struct("decided_at", "verdict_id", "is_bad")).alias("last"))
+    )
     split = F.when(epoch_seconds(F.col("last.decided_at")) < test_from, "train").otherwise("test")
     return latest.select("contributor", F.col("last.is_bad").alias("label"), split.alias("split"))
 
@@ -44,7 +48,9 @@ def latest_verdicts(verdicts: DataFrame, test_from: int = TEST_FROM) -> DataFram
 def bad_actor_risks(history: EditHistory, verdicts: DataFrame, model_folder: str, report: RunReport) -> DataFrame:
     """Fit on the earlier verdicts, save the model, report its quality on the later ones, and give everybody a risk."""
     records = editing_records(history)
-    labelled = materialize(records.join(latest_verdicts(verdicts), "contributor", "left").fillna("unlabelled", ["split"]))
+    labelled = materialize(
+        records.join(latest_verdicts(verdicts), "contributor", "left").fillna("unlabelled", ["split"])
+    )
     with report.stage("fit"):
         model = fit_classifier(labelled.where(F.col("split") == "train"), records.columns[1:], "label")
         save_model(labelled.sparkSession, model, model_folder)

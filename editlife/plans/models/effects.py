@@ -23,14 +23,20 @@ def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: f
     by_page, by_contributor = history.by_page, Groups.measure(cells, "contributor")
     mean = cells.agg(F.sum("log_life") / F.sum("edits")).first()[0] or 0.0
     centred = cells.withColumn("deviation", F.col("log_life") - mean * F.col("edits"))
-    pages = centred.groupBy("page_id").agg((F.sum("edits") + ridge).alias("page_weight"), F.sum("deviation").alias("page_deviation"))
+    pages = centred.groupBy("page_id").agg(
+        (F.sum("edits") + ridge).alias("page_weight"), F.sum("deviation").alias("page_deviation")
+    )
     cells = materialize(by_page.join(centred, pages).withColumn("page_share", F.col("edits") / F.col("page_weight")))
 
     def with_product(state: DataFrame) -> DataFrame:
         """Add ``product``, the system's matrix times ``direction``."""
         spread = by_contributor.join(cells, state.select("contributor", "direction"))
         page_pull = spread.groupBy("page_id").agg(F.sum(F.col("page_share") * F.col("direction")).alias("pull"))
-        pulled = by_page.join(cells, page_pull).groupBy("contributor").agg(F.sum(F.col("edits") * F.col("pull")).alias("pulled"))
+        pulled = (
+            by_page.join(cells, page_pull)
+            .groupBy("contributor")
+            .agg(F.sum(F.col("edits") * F.col("pull")).alias("pulled"))
+        )
         product = F.col("weight") * F.col("direction") - F.col("pulled")
         return materialize(state.join(pulled, "contributor").withColumn("product", product).drop("pulled"))
 

@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,13 @@ from editlife.functions.aggregates import count_where
 from editlife.sources.commits import Versions
 
 
-def fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], anchors: Sequence[Mapping[str, float]] = ()) -> PipelineModel:
-    """Fit to ``rows``. Each anchor adds a row of those targets with all features 0, so that no input is too poor to fit."""
+def fit(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], anchors: Sequence[Mapping[str, float]] = ()
+) -> PipelineModel:
+    """Fit to ``rows``.
+
+    Each anchor adds one row of those targets with all features 0, so that no input is too poor to fit.
+    """
     targets = list(anchors[0]) if anchors else []
     examples = rows.select(*(F.col(name).cast("double") for name in [*features, *targets]))
     for anchor in anchors:
@@ -27,13 +31,18 @@ def fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], anchors:
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """A ridge logistic regression. Its optimum is unique, so the model does not depend on how rows are partitioned."""
-    return fit(LogisticRegression(labelCol=label, regParam=0.005, tol=1e-9), rows, features, [{label: 0}, {label: 1}])
+    """A ridge logistic regression.
+
+    With so few features Newton's method reaches the optimum in a handful of passes over the rows, and so closely
+    that the model does not depend on how they are partitioned.
+    """
+    regression = GeneralizedLinearRegression(family="binomial", labelCol=label, predictionCol="risk", regParam=0.005)
+    return fit(regression, rows, features, [{label: 0}, {label: 1}])
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``risk``, a classifier's chance of the positive label."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
+    return model.transform(rows).select(*rows.columns, "risk")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from editlife.defaults import QUICK_SECONDS
 from editlife.functions.epochs import DAY
 from editlife.operators.groups import scan
-from editlife.operators.running import last_known, preceding, running_sum
-from editlife.plans.history.edits import EditHistory
+from editlife.operators.running import last_known, least_so_far, preceding, running_sum
+from editlife.plans.history.edits import EditHistory, Timelines
 from editlife.plans.models.fitting import fit, fit_classifier, rank_correlation, ranking_quality, save_model, with_risk
 from editlife.plans.scoring.revisions import REVISION_KEY
 from editlife.reporting import RunReport
@@ -31,18 +31,22 @@ _LONGEST_PREDICTION = 1000 * _YEAR
 
 def edit_features(history: EditHistory) -> DataFrame:
     """Every edit's outcome beside features that use nothing later than the edit itself."""
-    history = history.with_features(chars=F.length)
-    edits = history.placed(
-        history.copies,
+    described = history.with_features(chars=F.length).per_page(_page_features)
+    return _with_track_record(described).drop("contributor", "end_epoch")
+
+
+def _page_features(pages: Timelines) -> DataFrame:
+    edits = pages.placed(
+        first_start=least_so_far("start_epoch"),
         previous_start=preceding("start_epoch"),
         previous_contributor=preceding("contributor"),
         previous_chars=last_known("chars"),
     )
     gap = F.col("start_epoch") - F.col("previous_start")
-    on_page = history.along_pages(edits, log_gaps=running_sum(_hundredths(F.log1p(gap))), first_start=running_sum(F.when(gap.isNull(), F.col("start_epoch"))))
+    on_page = pages.along(edits, log_gaps=running_sum(_hundredths(F.log1p(gap))))
     growth = F.log1p("chars") - F.log1p("previous_chars")
     pace = F.log1p((F.col("start_epoch") - F.col("first_start")) / F.col("position"))
-    page_features = {
+    features = {
         "registered": F.col("is_registered"),
         "is_first": gap.isNull(),
         "follows_self": F.col("contributor") == F.col("previous_contributor"),
@@ -54,10 +58,8 @@ def edit_features(history: EditHistory) -> DataFrame:
         "shrinkage": F.least(F.greatest(-growth, F.lit(0)), F.lit(2)),
         "growth": F.least(F.greatest(growth, F.lit(0)), F.lit(2)),
     }
-    described = on_page.select(
-        *_OUTCOME, "contributor", "end_epoch", *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in page_features.items())
-    )
-    return _with_track_record(described).drop("contributor", "end_epoch")
+    numbers = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items())
+    return on_page.select(*_OUTCOME, "contributor", "end_epoch", *numbers)
 
 
 def _with_track_record(edits: DataFrame) -> DataFrame:
@@ -94,7 +96,9 @@ def _feature_names(edits: DataFrame) -> list[str]:
     return [name for name in edits.columns if name not in _OUTCOME]
 
 
-def short_life_risks(history: EditHistory, model_folder: str, report: RunReport, trained_until: int = TRAINED_UNTIL) -> DataFrame:
+def short_life_risks(
+    history: EditHistory, model_folder: str, report: RunReport, trained_until: int = TRAINED_UNTIL
+) -> DataFrame:
     """The chance that somebody else overwrites an edit within the hour, for later edits whose outcome is known."""
     edits, start = materialize(edit_features(history)), F.col("start_epoch")
     with report.stage("fit"):
@@ -106,7 +110,9 @@ def short_life_risks(history: EditHistory, model_folder: str, report: RunReport,
     return risks
 
 
-def predicted_lives(history: EditHistory, model_folder: str, report: RunReport, trained_until: int = TRAINED_UNTIL) -> DataFrame:
+def predicted_lives(
+    history: EditHistory, model_folder: str, report: RunReport, trained_until: int = TRAINED_UNTIL
+) -> DataFrame:
     """The median life to expect of each later edit, by a Weibull survival regression.
 
     An edit that was still up when training ends tells the model only that it lasted at least that long.
@@ -118,12 +124,16 @@ def predicted_lives(history: EditHistory, model_folder: str, report: RunReport,
             "has_ended": ~F.col("is_live") & (start + F.col("life") < trained_until),
         }
     )
-    regression = AFTSurvivalRegression(labelCol="observed", censorCol="has_ended", quantileProbabilities=[0.5], quantilesCol="median")
+    regression = AFTSurvivalRegression(
+        labelCol="observed", censorCol="has_ended", quantileProbabilities=[0.5], quantilesCol="median"
+    )
     anchors = [{"observed": QUICK_SECONDS / _YEAR, "has_ended": 1}, {"observed": 1, "has_ended": 1}]
     with report.stage("fit"):
         model = fit(regression, seen, _feature_names(edits), anchors)
         save_model(edits.sparkSession, model, model_folder)
-    predicted = with_predicted_life(model, edits.where(start >= trained_until)).select(*REVISION_KEY, "life", "is_live", "predicted_life")
+    predicted = with_predicted_life(model, edits.where(start >= trained_until)).select(
+        *REVISION_KEY, "life", "is_live", "predicted_life"
+    )
     report.record(rank_correlation(predicted.where(~F.col("is_live")), "life", "predicted_life"))
     return predicted
 

@@ -27,13 +27,17 @@ def contributor_traits(history: EditHistory, min_edits: int = 5) -> DataFrame:
     return traits.where(F.col("edits") >= min_edits).drop("edits")
 
 
-def contributor_segments(history: EditHistory, centres: Versions, report: RunReport, segments: int = 5, starts: int = 3) -> DataFrame:
+def contributor_segments(
+    history: EditHistory, centres: Versions, report: RunReport, segments: int = 5, starts: int = 3
+) -> DataFrame:
     """The traits with a k-means ``segment`` on their standard scores, from the best of several ``starts``.
 
     ``centres`` is replaced by each segment's mean traits and size.
     """
     traits = materialize(contributor_traits(history))
-    moments = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in TRAITS)).first()
+    moments = (
+        traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in TRAITS)).first()
+    )
     scaled = {
         f"{name}_scaled": (F.col(name) - mean) / spread if varies else F.lit(0.0)
         for name, (mean, spread, varies) in zip(TRAITS, moments)
@@ -41,11 +45,17 @@ def contributor_segments(history: EditHistory, centres: Versions, report: RunRep
     points = traits.withColumns(scaled)
     if any(varies for _, _, varies in moments):
         with report.stage("fit"):
-            fits = [fit(KMeans(k=segments, seed=seed, predictionCol="segment"), points, list(scaled)) for seed in range(starts)]
+            fits = [
+                fit(KMeans(k=segments, seed=seed, predictionCol="segment"), points, list(scaled))
+                for seed in range(starts)
+            ]
         model = min(fits, key=lambda candidate: candidate.stages[-1].summary.trainingCost)
         report.record({"sum of squared distances": model.stages[-1].summary.trainingCost})
         points = model.transform(points)
     else:
         points = points.withColumn("segment", F.lit(0))
-    centres.replace(points.groupBy("segment").agg(*(F.avg(name).alias(name) for name in [*TRAITS, *scaled]), F.count("*").alias("contributors")))
+    centres.replace(
+        points.groupBy("segment")
+        .agg(*(F.avg(name).alias(name) for name in [*TRAITS, *scaled]), F.count("*").alias("contributors"))
+    )
     return points.select("contributor", *TRAITS, "segment")

@@ -57,11 +57,15 @@ def communities(history: EditHistory) -> DataFrame:
     labels = modularity_communities(ties)
 
     by_node = Groups.measure(ties, "node")
-    far_ends = by_node.join(ties, labels).select(F.col("other").alias("node"), F.col("label").alias("far_label"), "weight")
+    far_ends = (
+        by_node.join(ties, labels).select(F.col("other").alias("node"), F.col("label").alias("far_label"), "weight")
+    )
     inside = ratio(F.sum(F.when(F.col("label") == F.col("far_label"), F.col("weight")).otherwise(0)), F.sum("weight"))
     tied = by_node.join(far_ends, labels).groupBy("node", "label").agg(inside.alias("inside_share"))
 
-    lives = edits.groupBy(F.col("contributor").alias("node")).agg(F.sum("life").alias("seconds"), F.count("*").alias("edits"))
+    lives = edits.groupBy(F.col("contributor").alias("node")).agg(
+        F.sum("life").alias("seconds"), F.count("*").alias("edits")
+    )
     # A label is some member's name, so somebody without ties cannot be taken for a community by bearing their own.
     members = lives.join(tied, "node", "left").withColumn("label", F.coalesce("label", "node"))
     grouped = _with_group_facts(members, ratio(F.sum("seconds"), F.sum("edits")).alias("community_avg"))
@@ -79,5 +83,7 @@ def communities(history: EditHistory) -> DataFrame:
 
 def _with_group_facts(members: DataFrame, *aggregates) -> DataFrame:
     members = materialize(members)
-    groups = members.groupBy("label").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"), *aggregates)
+    groups = (
+        members.groupBy("label").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"), *aggregates)
+    )
     return salted_join(members, groups, ["label"])

@@ -29,7 +29,9 @@ class RunningScores:
 
     def __init__(self, spark: SparkSession, root: str, end_time: int = FEED_END_TIME):
         self._end_time = end_time
-        self._edits = BatchTable(spark, f"{root}/edits", "page_id long, revision_id long, start_epoch long, contributor string")
+        self._edits = BatchTable(
+            spark, f"{root}/edits", "page_id long, revision_id long, start_epoch long, contributor string"
+        )
         self._totals = BatchTable(
             spark, f"{root}/scores", "contributor string, score_sum long, score_count long", summed("contributor")
         )
@@ -65,7 +67,9 @@ class RunningScores:
         gain = _change(F.col("contributor"), seconds, 1)
         loss = F.when(F.col("held_before").isNotNull(), _change(F.col("held_before.contributor"), -seconds, 0))
         changes = ended.where("is_fresh").select(F.inline(F.array_compact(F.array(gain, loss))))
-        return changes.groupBy("contributor").agg(F.sum("seconds").alias("score_sum"), F.sum("edits").alias("score_count"))
+        return (
+            changes.groupBy("contributor").agg(F.sum("seconds").alias("score_sum"), F.sum("edits").alias("score_count"))
+        )
 
 
 def _change(contributor: Column, seconds: Column, edits: int) -> Column:
@@ -80,7 +84,7 @@ def apply_feed_by_month(running: RunningScores, history: EditHistory, feed: Data
     """
     report = RunReport("incremental scores")
     with report.stage("history"):
-        running.apply(0, history.edits)
+        running.apply(0, history.copies)
     published = F.col("published_at")
     months = feed.select(utc_month(epoch_seconds(published))).distinct().collect()
     for month in sorted(row[0] for row in months):
@@ -99,7 +103,9 @@ class DumpScoreTable:
     """A score table under ``root`` that moves from one dump time to the next by merging only what changed."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = BatchTable(spark, root, "contributor string, score_sum long, score_count long", upserted("contributor"))
+        self._table = BatchTable(
+            spark, root, "contributor string, score_sum long, score_count long", upserted("contributor")
+        )
 
     def scores(self) -> DataFrame:
         return self._table.read()

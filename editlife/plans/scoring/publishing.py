@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editlife.plans.scoring.revisions import REVISION_KEY, article_revisions
+from editlife.plans.scoring.revisions import article_revisions
 from editlife.plans.scoring.scores import ScoringRules, contributor_scores
 from editlife.reporting import RunReport
 from editlife.sources.database import Database
@@ -30,8 +30,7 @@ def publish_scores(
     with report.stage("score and write"):
         database.overwrite(table, contributor_scores(pages, rules))
     with report.stage("read back"):
-        published = read_scores(database, table)
-        report.record({"first rows": published.take(_PREVIEW_ROWS), "rows": published.count()})
+        report.record({"first rows": database.read(table).take(_PREVIEW_ROWS), "rows": database.count(table)})
     return report
 
 
@@ -39,17 +38,16 @@ def read_scores(database: Database, table: str = SCORE_TABLE) -> DataFrame:
     return database.read(table, split_on="score_sum")
 
 
-def export_revisions(spark: SparkSession, stores: Sequence[str], database: Database, table: str = REVISION_TABLE) -> RunReport:
+def export_revisions(
+    spark: SparkSession, stores: Sequence[str], database: Database, table: str = REVISION_TABLE
+) -> RunReport:
     """Overwrite a working table with one row per article revision, for people who would rather use SQL."""
     report = RunReport("export revisions")
     revisions = article_revisions(read_pages(spark, *stores))
-    page_id, revision_id = REVISION_KEY
     with report.stage("write"):
-        database.overwrite(
-            table, revisions.select(page_id, "title", revision_id, "parent_id", "contributor", "is_registered", "start_epoch")
-        )
+        database.overwrite(table, revisions)
     with report.stage("read back"):
-        report.record({"rows": read_revisions(database, table).count()})
+        report.record({"rows": database.count(table)})
     return report
 
 

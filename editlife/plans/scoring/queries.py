@@ -59,7 +59,9 @@ def scores_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_persistence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributors with at least five edits whose mean lifetime is in the lowest tenth, as stored for moderators."""
     database = scratch_database(spark)
-    database.overwrite(flags.FLAG_TABLE, flags.low_persistence(scores.contributor_scores(read_histories(spark, data_dir))))
+    database.overwrite(
+        flags.FLAG_TABLE, flags.low_persistence(scores.contributor_scores(read_histories(spark, data_dir)))
+    )
     return database.read(flags.FLAG_TABLE)
 
 
@@ -72,7 +74,9 @@ def flagged_edit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores after the revision feed has been added to the history month by month."""
     running = incremental.RunningScores(spark, scratch_folder(spark, "running-scores"))
-    incremental.apply_feed_by_month(running, read_history(spark, data_dir), read_table(spark, data_dir, "revision_feed"))
+    incremental.apply_feed_by_month(
+        running, read_history(spark, data_dir), read_table(spark, data_dir, "revision_feed")
+    )
     return running.scores()
 
 

@@ -56,7 +56,9 @@ def revision_lives(pages: DataFrame, rules: ScoringRules = ScoringRules()) -> Da
     seconds = life(rules.dump_time)
     if rules.after_dump == "clip":
         seconds = F.when((F.col("start_epoch") > rules.dump_time) & (seconds < 0), 0).otherwise(seconds)
-    return ended.select(*REVISION_KEY, "contributor", "is_registered", "start_epoch", "end_epoch", seconds.alias("life"))
+    return ended.select(
+        *REVISION_KEY, "contributor", "is_registered", "start_epoch", "end_epoch", seconds.alias("life")
+    )
 
 
 def _without_repeats(revisions: DataFrame) -> DataFrame:
@@ -99,8 +101,12 @@ def ranked_by_total(scores: DataFrame) -> DataFrame:
 def stage_counts(pages: DataFrame) -> DataFrame:
     """One row that says how many pages, revisions and contributors pass each stage of a scoring run, in one pass."""
     is_article = F.col("ns") == ARTICLE_NAMESPACE
-    history = F.arrays_zip(F.col("revision.timestamp").alias("timestamp"), F.col("revision.contributor").alias("author"))
-    slots = pages.select(is_article.alias("is_article"), F.posexplode_outer(F.when(is_article, history)).alias("slot", "r"))
+    history = F.arrays_zip(
+        F.col("revision.timestamp").alias("timestamp"), F.col("revision.contributor").alias("author")
+    )
+    slots = pages.select(
+        is_article.alias("is_article"), F.posexplode_outer(F.when(is_article, history)).alias("slot", "r")
+    )
     is_revision = F.col("slot").isNotNull()
     opens_row = F.coalesce("slot", F.lit(0)) == 0
     registered = F.when(is_revision, is_registered(F.col("r.author")))
@@ -113,5 +119,7 @@ def stage_counts(pages: DataFrame) -> DataFrame:
         (F.bool_or(registered).cast("long") + F.bool_or(~registered).cast("long")).alias("score_rows"),
     )
     per_name = per_name.withColumn("contributors", F.col("contributor").isNotNull().cast("long"))
-    counts = ["page_rows", "article_rows", "empty_articles", "revisions", "scored_revisions", "contributors", "score_rows"]
+    counts = [
+        "page_rows", "article_rows", "empty_articles", "revisions", "scored_revisions", "contributors", "score_rows"
+    ]
     return per_name.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))

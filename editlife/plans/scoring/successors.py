@@ -14,19 +14,25 @@ from editlife.sources.folders import materialize
 def parent_link_scores(history: EditHistory) -> DataFrame:
     """Scores from lives that end with an edit's earliest child; ``childless`` counts the edits that have none."""
     linked = end_by_parent(history.copies).select("contributor", "child_id", life(history.dump_time))
-    return linked.groupBy("contributor").agg(*score_columns(), count_where(F.col("child_id").isNull()).alias("childless"))
+    return (
+        linked.groupBy("contributor").agg(*score_columns(), count_where(F.col("child_id").isNull()).alias("childless"))
+    )
 
 
 def disagreements(history: EditHistory, report: RunReport) -> DataFrame:
     """The edits whose next edit in time is not their first child. Each way of matching is run and timed alone."""
     with report.stage("match by time"):
         by_time = materialize(
-            history.edits.select(*REVISION_KEY, F.col("next_revision_id").alias("next_by_time"), F.col("life").alias("life_by_time"))
+            history.edits.select(
+                *REVISION_KEY, F.col("next_revision_id").alias("next_by_time"), F.col("life").alias("life_by_time")
+            )
         )
     with report.stage("match by parent"):
         by_parent = materialize(
             end_by_parent(history.copies).select(
-                *REVISION_KEY, F.col("child_id").alias("next_by_parent"), life(history.dump_time).alias("life_by_parent")
+                *REVISION_KEY,
+                F.col("child_id").alias("next_by_parent"),
+                life(history.dump_time).alias("life_by_parent"),
             )
         )
     differing = by_time.join(by_parent, REVISION_KEY).where(~F.col("next_by_time").eqNullSafe(F.col("next_by_parent")))

@@ -50,7 +50,9 @@ def audit_histories(pages: DataFrame, dump_time: int = DUMP_TIME) -> DataFrame:
         .where(F.col("count") > 1)
         .select("page.page_id", F.lit(1).alias("forks"))
     )
-    rows = pages.select(F.col("id").alias("page_id"), F.lit(1).alias("page_rows"), F.array_size("revision.id").alias("revisions"))
+    rows = pages.select(
+        F.col("id").alias("page_id"), F.lit(1).alias("page_rows"), F.array_size("revision.id").alias("revisions")
+    )
     tallies = rows.unionByName(revisions, allowMissingColumns=True).unionByName(forks, allowMissingColumns=True)
     counts = ["page_rows", "revisions", "repeats", *_FAULTS, "forks"]
     return tallies.groupBy("page_id").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))

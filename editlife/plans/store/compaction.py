@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from editlife import schemas
 from editlife.functions.aggregates import fields_of, least_row
+from editlife.operators.groups import Groups
 from editlife.plans.ingest.conversion import stored_revisions
 from editlife.plans.scoring.revisions import REVISION_KEY, measure_histories, unnest
 from editlife.plans.store.nesting import ROW_BYTES, nest
@@ -38,19 +39,23 @@ def compacted(pages: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         "revision.contributor.*",
         revision["text"].alias("text"),
     )
-    kept = (
-        copies.where(F.col("revision_id").isNotNull())
-        .groupBy(*REVISION_KEY)
-        .agg(least_row(_COPY_ORDER).alias("copy"))
-        .select(*REVISION_KEY, *fields_of("copy", ["parent_id", "saved_at", "text"]), F.struct("copy.ip", "copy.username").alias("contributor"))
-    )
+
+    def nested(part: DataFrame, groups: Groups) -> DataFrame:
+        kept = groups.gathered(part).groupBy(*REVISION_KEY).agg(least_row(_COPY_ORDER).alias("copy"))
+        author = F.struct("copy.ip", "copy.username").alias("contributor")
+        values = fields_of("copy", ["parent_id", "saved_at", "text"])
+        return nest(kept.select(*REVISION_KEY, author, *values), groups, row_bytes)
+
     by_page = measure_histories(identified)
-    histories = by_page.join(nest(kept, by_page, row_bytes), headers, spread_by=F.col("first_position"))
+    rows = by_page.split(copies.where(F.col("revision_id").isNotNull()), nested)
+    histories = by_page.join(rows, headers, spread_by=F.col("first_position"))
     merged = histories.unionByName(headers.where("is_empty"), allowMissingColumns=True)
     return merged.withColumnRenamed("page_id", "id").select(*schemas.PAGE.names, "first_position")
 
 
-def compact_store(source: PageStore, target: PageStore, file_size: str = "256m", row_bytes: int = ROW_BYTES) -> RunReport:
+def compact_store(
+    source: PageStore, target: PageStore, file_size: str = "256m", row_bytes: int = ROW_BYTES
+) -> RunReport:
     """Replace the pages of ``target``, which may be ``source`` itself, by the compacted pages of ``source``.
 
     Adaptive execution cuts the output into files of about ``file_size`` before compression, hot pages included.

@@ -32,7 +32,8 @@ def store_size(pages: DataFrame) -> DataFrame:
     """One row: the number of article revisions and about how many distinct revisions, pages and contributors."""
     keys = {"distinct_revisions": "revision_id", "pages": "page_id", "contributors": "contributor"}
     sketches = article_revisions(pages).agg(
-        F.count("*").alias("revisions"), *(F.hll_sketch_agg(_hashed(key), _SKETCH_BITS).alias(name) for name, key in keys.items())
+        F.count("*").alias("revisions"),
+        *(F.hll_sketch_agg(_hashed(key), _SKETCH_BITS).alias(name) for name, key in keys.items()),
     )
     return sketches.select("revisions", *(F.hll_sketch_estimate(name).alias(name) for name in keys))
 
@@ -81,9 +82,12 @@ def heavy_editors(pages: DataFrame, share: float = 0.005) -> DataFrame:
     named = article_revisions(pages).select("contributor").dropna()
     tracked = F.lit(_TRACKED_NAMES)
     partial = _per_merge_group(named).agg(
-        F.count("*").alias("total"), F.call_function("approx_top_k_accumulate", F.col("contributor"), tracked).alias("sketch")
+        F.count("*").alias("total"),
+        F.call_function("approx_top_k_accumulate", F.col("contributor"), tracked).alias("sketch"),
+    )
+    merged = partial.agg(
+        F.sum("total").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
     )
-    merged = partial.agg(F.sum("total").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / share)))
     frequent = merged.where(F.col("total") > 0).select("total", F.inline(top).alias("contributor", "revisions"))
     return frequent.where(F.col("revisions") >= share * F.col("total")).select("contributor", "revisions")

@@ -40,7 +40,11 @@ def upsert_pages(source: PageStore, files: DataFrame, target: PageStore) -> Data
     target.replace(_with_ids(stored, incoming, "anti").unionByName(incoming), quarantine=rejected(parsed))
 
     after = target.pages().select(
-        "id", F.lit(1).alias("row"), F.array_size("revision.id").alias("revisions"), F.array_max("revision.id").alias("newest"), "title"
+        "id",
+        F.lit(1).alias("row"),
+        F.array_size("revision.id").alias("revisions"),
+        F.array_max("revision.id").alias("newest"),
+        "title",
     )
     facts = _stacked(after, stored.select("id", F.lit(1).alias("old")), incoming.select("id", F.lit(1).alias("new")))
     action = F.when(F.count("new") == 0, "kept").when(F.count("old") == 0, "inserted").otherwise("replaced")
@@ -63,12 +67,18 @@ def redump_changes(pages: DataFrame, files: DataFrame) -> DataFrame:
 
     def revisions(side: DataFrame, other: DataFrame, name: str) -> DataFrame:
         return unnest(_with_ids(side, other, "semi")).select(
-            "page_id", F.col("revision.id").alias("revision_id"), names_author(F.col("revision.contributor")).alias(name)
+            "page_id",
+            F.col("revision.id").alias("revision_id"),
+            names_author(F.col("revision.contributor")).alias(name),
         )
 
     sides = _stacked(revisions(pages, new, "old_names"), revisions(new, pages.select("id").distinct(), "new_names"))
     old_names, new_names = F.bool_or("old_names"), F.bool_or("new_names")
-    change = F.when(old_names.isNull(), "added").when(new_names.isNull(), "removed").when(old_names & ~new_names, "author_hidden")
+    change = (
+        F.when(old_names.isNull(), "added")
+        .when(new_names.isNull(), "removed")
+        .when(old_names & ~new_names, "author_hidden")
+    )
     return sides.groupBy(*REVISION_KEY).agg(change.alias("change")).dropna()
 
 
@@ -81,10 +91,13 @@ def merge_feed(source: PageStore, feed: DataFrame, target: PageStore) -> DataFra
     stored = source.pages(text=True)
     held = _revision_keys(source.pages()).distinct().withColumn("is_held", F.lit(True))
     delivered = materialize(
-        feed.drop("published_at").dropDuplicates(REVISION_KEY).join(held, REVISION_KEY, "left").fillna(False, ["is_held"])
+        feed.drop("published_at")
+        .dropDuplicates(REVISION_KEY)
+        .join(held, REVISION_KEY, "left")
+        .fillna(False, ["is_held"])
     )
     fresh = delivered.where(~F.col("is_held")).withColumnRenamed("edited_at", "saved_at")
-    nested = nest(fresh, Groups.measure(fresh, "page_id", "ns", "title"))
+    nested = Groups.measure(fresh, "page_id", "ns", "title").split(fresh, nest)
     added = nested.withColumnRenamed("page_id", "id").select(*schemas.PAGE.names)
     if target.root != source.root:
         target.replace(stored.unionByName(added))
@@ -96,7 +109,11 @@ def merge_feed(source: PageStore, feed: DataFrame, target: PageStore) -> DataFra
         .groupBy("page_id", F.col("revision.id").alias("revision_id"))
         .agg(F.max("revision.timestamp").alias("saved_at"))
     )
-    facts = _stacked(delivered.select("page_id", "is_held"), stored.select(F.col("id").alias("page_id"), F.lit(1).alias("old")), after)
+    facts = _stacked(
+        delivered.select("page_id", "is_held"),
+        stored.select(F.col("id").alias("page_id"), F.lit(1).alias("old")),
+        after,
+    )
     per_page = facts.groupBy("page_id").agg(
         (F.count("old") == 0).alias("is_new_page"),
         count_where(~F.col("is_held")).alias("inserted"),

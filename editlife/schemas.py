@@ -15,7 +15,9 @@ def _page(with_text: bool) -> StructType:
     )
     if with_text:
         revision.add("text", "string")
-    return StructType().add("id", "long").add("ns", "integer").add("title", "string").add("revision", ArrayType(revision))
+    return (
+        StructType().add("id", "long").add("ns", "integer").add("title", "string").add("revision", ArrayType(revision))
+    )
 
 
 PAGE = _page(with_text=True)

@@ -26,6 +26,9 @@ class Database(Protocol):
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """The whole table. ``split_on`` names an integer column by which several tasks can share the reading."""
 
+    def count(self, table: str) -> int:
+        """The number of rows, found without fetching them."""
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -44,7 +47,7 @@ class JdbcDatabase:
         writer = staged.write.options(batchsize=10_000, numPartitions=self.connections)
         for _ in range(_WRITE_ATTEMPTS):
             writer.jdbc(self.url, self.table_prefix + table, "overwrite", dict(self.properties))
-            found = self._count(table)
+            found = self.count(table)
             if found == expected:
                 return
             log.warning("%s holds %d rows where %d were written; writing it again", table, found, expected)
@@ -59,7 +62,7 @@ class JdbcDatabase:
         properties = {"fetchsize": "10000", **self.properties}
         return self.spark.read.jdbc(self.url, self.table_prefix + table, predicates=shares, properties=properties)
 
-    def _count(self, table: str) -> int:
+    def count(self, table: str) -> int:
         counted = f"(SELECT COUNT(*) AS n FROM {self.table_prefix}{table}) counted"
         return int(self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0])
 
@@ -80,6 +83,9 @@ class FolderDatabase:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         return self.spark.read.parquet(folder)
 
+    def count(self, table: str) -> int:
+        return self.read(table).count()
+
     def _versions(self, table: str) -> Versions:
         return Versions(self.spark, f"{self.root}/{table}")
 

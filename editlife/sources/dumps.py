@@ -5,6 +5,8 @@ split of the file is read in parallel, the page boundaries are worked out from t
 lines are then joined to the page that they fall in.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ REVISIONS_PER_PIECE = 500
 
 
 def read_dump_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line`` of dump files, plain or compressed, or of Parquet tables of such lines."""
+    """``file_name``, ``line_no`` and ``line`` of dump files, plain or compressed, or of tables of such lines."""
     if all(path.rstrip("/").endswith(".parquet") for path in paths):
         return spark.read.schema(schemas.DUMP_LINE).parquet(*paths)
     # A line's place in its split is only known while the split is read, so it is written down once for all passes.
@@ -43,7 +45,9 @@ def read_dump_lines(spark: SparkSession, *paths: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    splits = staged.groupBy("file_name", "path", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+    splits = (
+        staged.groupBy("file_name", "path", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+    )
     in_file = Window.partitionBy("file_name").orderBy("split")
     shifts = materialize(
         splits.select(
@@ -74,9 +78,16 @@ def page_spans(lines: DataFrame, revisions_per_piece: int | None = None) -> Data
     into pieces, numbered by ``piece_no`` from 0, of which one ``is_last``.
     """
     wanted = [PAGE_OPEN, PAGE_CLOSE, REVISION_OPEN] if revisions_per_piece else [PAGE_OPEN, PAGE_CLOSE]
-    file_ends = lines.groupBy("file_name").agg((F.max("line_no") + 1).alias("line_no"), F.lit(_END_OF_FILE).alias("line"))
+    file_ends = (
+        lines.groupBy("file_name").agg((F.max("line_no") + 1).alias("line_no"), F.lit(_END_OF_FILE).alias("line"))
+    )
     markers = materialize(lines.where(F.col("line").isin(wanted)).unionByName(file_ends))
-    by_file, order, line = Groups.measure(markers, "file_name"), ["line_no"], F.col("line")
+    by_file = Groups.measure(markers, "file_name")
+    return by_file.split(markers, partial(_spans_between, per_piece=revisions_per_piece or 1))
+
+
+def _spans_between(markers: DataFrame, by_file: Groups, per_piece: int) -> DataFrame:
+    order, line = ["line_no"], F.col("line")
 
     # Whatever came before, a page is open after any opening line and none is after any closing line.
     bracketed = by_file.scan(
@@ -87,10 +98,11 @@ def page_spans(lines: DataFrame, revisions_per_piece: int | None = None) -> Data
     )
     inside = F.col("bracket").eqNullSafe(PAGE_OPEN)
     opens, ends = (line == PAGE_OPEN) & ~inside, line.isin(PAGE_CLOSE, _END_OF_FILE) & inside
-    numbered = by_file.scan(bracketed, order, page_no=running_count(opens), at_opening=last_known(F.when(opens, F.col("revisions"))))
+    numbered = by_file.scan(
+        bracketed, order, page_no=running_count(opens), at_opening=last_known(F.when(opens, F.col("revisions")))
+    )
 
     earlier = F.when((line == REVISION_OPEN) & inside, F.col("revisions") - F.col("at_opening") - 1)
-    per_piece = revisions_per_piece or 1
     piece_no = F.when(opens, 0).when((earlier > 0) & (earlier % per_piece == 0), floor_div(earlier, per_piece))
     edges = numbered.withColumn("piece_no", piece_no.cast("int")).where(F.col("piece_no").isNotNull() | ends)
     spans = by_file.scan(
@@ -134,7 +146,9 @@ def page_documents(lines: DataFrame, revisions_per_piece: int | None = None) ->
         F.lit(""),
     )
     page_file = F.format_string("%s_%06d", "file_name", "page_no")
-    return pieces.select(page_file.alias("page_file"), "file_name", page_xml.alias("page_xml"), "complete", "piece_no", "is_last")
+    return pieces.select(
+        page_file.alias("page_file"), "file_name", page_xml.alias("page_xml"), "complete", "piece_no", "is_last"
+    )
 
 
 def standalone_xml() -> Column:

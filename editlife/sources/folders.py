@@ -116,16 +116,12 @@ def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, *folder_columns: str) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. A later filter on ``folder_columns`` reads only what it keeps.
 
     They go to Parquet in the shared folder. That survives lost executors, lets later passes read single columns,
     and gives the planner a measured size on which to decide about broadcasts.
     """
-    return write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/data")
+    folder = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    rows.write.parquet(folder, partitionBy=list(folder_columns) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

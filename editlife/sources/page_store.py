@@ -1,8 +1,9 @@
 """The nested page store: Parquet rows of a page and some or all of its revisions."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +15,12 @@ from editlife.sources.folders import exists, names_in, read_folders
 SOURCE = "source_file"
 
 PAGES, QUARANTINE = "pages", "quarantine"
-QUARANTINE_SCHEMA = StructType().add(SOURCE, "string").add("piece_no", "integer").add("reason", "string").add("page_xml", "string")
+QUARANTINE_SCHEMA = (
+    StructType().add(SOURCE, "string").add("piece_no", "integer").add("reason", "string").add("page_xml", "string")
+)
 
 _WHOLE = "whole"
+_TABLE = "table"
 
 # Sorted rows and a Bloom filter let a lookup by page id skip nearly everything, without a folder per page.
 _LOOKUP_OPTIONS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
@@ -48,20 +52,20 @@ class PageStore:
             raise FileExistsError(f"{self.root} is a plain folder and can only be read; write to a new store")
         self._commits.begin()
 
-    def add(self, name: str, pages: DataFrame, max_files: int | None = None, **set_aside: DataFrame) -> None:
+    def add(self, name: str, pages: DataFrame, **set_aside: DataFrame) -> None:
         """Add a part unless one of that name is finished. ``set_aside`` are its quarantine tables, by name."""
-        self.prepare()
-        parts = self.parts()
-        if name in parts:
-            return
 
         def write(folder: str) -> None:
-            packed = pages.coalesce(max_files) if max_files else pages
-            packed.sortWithinPartitions("ns", "id").write.options(**_LOOKUP_OPTIONS).parquet(f"{folder}/{PAGES}")
+            _lookup_writer(pages).parquet(table_folder(folder, PAGES))
             for table, rows in set_aside.items():
-                rows.write.parquet(f"{folder}/{table}")
+                rows.write.parquet(table_folder(folder, table))
+
+        self._add_part(name, write)
 
-        self._commits.once(f"{len(parts) + 1:08d}-{name}", write)
+    def add_parsed(self, name: str, parsed: DataFrame) -> None:
+        """Like ``add``, in a single pass: rows with a ``reason`` go to the quarantine, all others are pages."""
+        labelled = parsed.withColumn(_TABLE, F.when(F.col("reason").isNull(), PAGES).otherwise(QUARANTINE))
+        self._add_part(name, _lookup_writer(labelled, _TABLE).partitionBy(_TABLE).parquet)
 
     def replace(self, pages: DataFrame, **set_aside: DataFrame) -> None:
         """Add a part that takes the place of all pages before it. Those stay on disk, and in use until it is done."""
@@ -79,22 +83,42 @@ class PageStore:
             if part is None and name.startswith(_WHOLE):
                 folders.clear()
             if part in (None, name):
-                folders.append(f"{folder}/{PAGES}")
-        return read_folders(self.spark, schema, folders)
+                folders.append(folder)
+        return self._read(folders, PAGES, schema)
 
     def page(self, page_id: int) -> DataFrame:
         """The rows of one page, with text."""
         return self.pages(text=True).where(F.col("id") == page_id)
 
-    def set_aside(self, table: str = QUARANTINE, schema: StructType = QUARANTINE_SCHEMA, part: str | None = None) -> DataFrame:
+    def set_aside(
+        self, table: str = QUARANTINE, schema: StructType = QUARANTINE_SCHEMA, part: str | None = None
+    ) -> DataFrame:
         """What all parts, or one, put into a quarantine table."""
-        folders = [f"{folder}/{table}" for name, folder in self.parts().items() if part in (None, name)]
+        return self._read([folder for name, folder in self.parts().items() if part in (None, name)], table, schema)
+
+    def _add_part(self, name: str, write: Callable[[str], object]) -> None:
+        self.prepare()
+        parts = self.parts()
+        if name not in parts:
+            self._commits.once(f"{len(parts) + 1:08d}-{name}", write)
+
+    def _read(self, parts: Sequence[str], table: str, schema: StructType) -> DataFrame:
+        folders = (table_folder(part, table) for part in parts)
         return read_folders(self.spark, schema, [folder for folder in folders if exists(self.spark, folder)])
 
     def _is_plain(self) -> bool:
         return bool(names_in(self.spark, self.root)) and not self._commits.in_use()
 
 
+def table_folder(part: str, table: str) -> str:
+    """Where a part's folder keeps its pages or one of its quarantine tables."""
+    return f"{part}/{_TABLE}={table}"
+
+
+def _lookup_writer(pages: DataFrame, *leading: str) -> DataFrameWriter:
+    return pages.sortWithinPartitions(*leading, "ns", "id").write.options(**_LOOKUP_OPTIONS)
+
+
 def read_pages(spark: SparkSession, *roots: str, text: bool = False) -> DataFrame:
     """Any number of stores as one table with one declared schema. Every row of every store counts."""
     if not roots:

@@ -1,10 +1,14 @@
 """Single-page XML documents: reading them and parsing them into nested pages, with a reason for every reject."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife import schemas
 from editlife.functions.aggregates import evaluated_once
+from editlife.operators.partitioning import spread
 from editlife.sources.dumps import source_file_name
 from editlife.sources.folders import exists
 
@@ -32,6 +36,9 @@ _MARKED_CLOSING_TAG = "<end_of_document/>$0"
 
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+# The size of a Parquet row group, which cannot be split. Moving a document costs far less than parsing it.
+_SOURCE_BYTES_PER_CORE = 128 * 1024**2
+
 
 def document_table(spark: SparkSession, path: str) -> str | None:
     """The Parquet table of documents that ``path`` is or holds; None if it is XML files."""
@@ -53,6 +60,10 @@ def whole_files(texts: DataFrame) -> DataFrame:
     return texts.select(source_file_name().alias("file_name"), F.col("value").alias("page_xml"))
 
 
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    return spread(files, _SOURCE_BYTES_PER_CORE)
+
+
 def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     """Add the page columns ``id``, ``ns``, ``title`` and ``revision``, and the ``reason`` to reject a document.
 
@@ -64,44 +75,35 @@ def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     document = F.col("document")
     page = F.get(document["page"], 0)
     is_whole = document["unparsed"].isNull() & document["end_of_document"].isNotNull() & (F.size(document["page"]) == 1)
-    reason = (
-        F.when(~xml.rlike(r"\S"), "empty")
-        .when(~F.coalesce(is_whole, F.lit(False)), "malformed")
-        .when(_unreadable(page["id"], _long) | _unreadable(page["ns"], _int), "bad_page_field")
-        .when(F.exists(page["revision"], _has_bad_field), "bad_revision_field")
-    )
     columns = {
         "id": _long(page["id"]),
-        "ns": _int(page["ns"]),
+        "ns": page["ns"].try_cast("int"),
         "title": page["title"],
         "revision": F.transform(page["revision"], _typed_revision),
     }
-    sound = {name: F.when(F.col("reason").isNull(), value) for name, value in columns.items()}
-    return parsed.withColumn("reason", reason).withColumns(sound).drop("document")
+    reason = (
+        F.when(~F.coalesce(is_whole, F.lit(False)), F.when(xml.rlike(r"\S"), "malformed").otherwise("empty"))
+        .when(_is_lost(page["id"], F.col("id")) | _is_lost(page["ns"], F.col("ns")), "bad_page_field")
+        .when(F.array_contains(F.zip_with(page["revision"], "revision", _loses_field), True), "bad_revision_field")
+    )
+    sound = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in columns}
+    return parsed.withColumns(columns).withColumn("reason", reason).withColumns(sound).drop("document")
 
 
 def _long(value: Column) -> Column:
     return value.try_cast("long")
 
 
-def _int(value: Column) -> Column:
-    return value.try_cast("int")
-
-
 def _time(value: Column) -> Column:
     return F.when(value.rlike(_UTC_TIME), value.try_cast("timestamp"))
 
 
-def _unreadable(value: Column, convert) -> Column:
-    return value.isNotNull() & convert(value).isNull()
+def _is_lost(written: Column, converted: Column) -> Column:
+    return written.isNotNull() & converted.isNull()
 
 
-def _has_bad_field(revision: Column) -> Column:
-    return (
-        _unreadable(revision["id"], _long)
-        | _unreadable(revision["parentid"], _long)
-        | _unreadable(revision["timestamp"], _time)
-    )
+def _loses_field(written: Column, converted: Column) -> Column:
+    return reduce(or_, (_is_lost(written[name], converted[name]) for name in ("id", "parentid", "timestamp")))
 
 
 def _typed_revision(revision: Column) -> Column:

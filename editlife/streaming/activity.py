@@ -15,7 +15,9 @@ def _first_sightings(rows: DataFrame, keys: list[str], **kinds: str) -> DataFram
     Streaming aggregations cannot count distinct values. Counting first sightings is exact too, and keeps one small
     state entry per value instead of a set that grows with a busy group.
     """
-    facts = (F.struct(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value")) for kind, name in kinds.items())
+    facts = (
+        F.struct(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value")) for kind, name in kinds.items()
+    )
     return rows.select(*keys, F.inline(F.array(*facts))).dropna(subset="value").dropDuplicates()
 
 
@@ -42,7 +44,9 @@ class HourlyActivity(UpsertJob):
 
     def rows(self, stream: DataFrame) -> DataFrame:
         edits = feed_edits(stream).withColumn("hour_start", floor_div(F.col("start_epoch"), HOUR) * HOUR)
-        sightings = _first_sightings(edits, list(self.keys), edits="revision_id", pages="page_id", contributors="contributor")
+        sightings = _first_sightings(
+            edits, list(self.keys), edits="revision_id", pages="page_id", contributors="contributor"
+        )
         return sightings.groupBy(*self.keys).agg(*_counts("edits", "pages", "contributors"))
 
 

@@ -13,6 +13,8 @@ from editlife.sources.batch_table import BatchTable
 from editlife.sources.folders import scratch_scope
 from editlife.streaming.jobs import AppendJob, StreamJob
 
+_LINKED = ["page_id", "revision_id", "parent_id", "contributor", "start_epoch"]
+
 
 def _with_parent(children: DataFrame, parents: DataFrame, *fields: str) -> DataFrame:
     """Add the ``parent`` struct by a stream-stream join, which matches whichever of the two arrives first."""
@@ -26,11 +28,11 @@ class QuickReplacements(AppendJob):
     columns = "child_id long, page_id long, revision_id long, contributor string, child_contributor string, life long"
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        named = feed_edits(stream).dropna(subset="contributor")
-        edits = named.select("page_id", "revision_id", "parent_id", "contributor", "start_epoch").dropDuplicates(["revision_id"])
+        edits = feed_edits(stream).dropna(subset="contributor").select(*_LINKED).dropDuplicates(["revision_id"])
         life = F.col("start_epoch") - F.col("parent.start_epoch")
+        by_other = F.col("contributor") != F.col("parent.contributor")
         pairs = _with_parent(edits, edits, "contributor", "start_epoch")
-        return pairs.where(life.between(0, QUICK_SECONDS - 1) & (F.col("contributor") != F.col("parent.contributor"))).select(
+        return pairs.where(life.between(0, QUICK_SECONDS - 1) & by_other).select(
             F.col("revision_id").alias("child_id"),
             "page_id",
             F.col("parent_id").alias("revision_id"),
@@ -43,11 +45,14 @@ class QuickReplacements(AppendJob):
 class Reverts(AppendJob):
     """Edits that put back the text which their parent had replaced. The state holds digests, not texts."""
 
-    columns = "revision_id long, page_id long, contributor string, undone_id long, undone_contributor string, seconds_to_revert long"
+    columns = (
+        "revision_id long, page_id long, contributor string, "
+        "undone_id long, undone_contributor string, seconds_to_revert long"
+    )
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        known = feed_edits(stream).dropna(subset="text").withColumn("digest", text_digest(F.col("text")))
-        edits = known.select("page_id", "revision_id", "parent_id", "contributor", "start_epoch", "digest").dropDuplicates(["revision_id"])
+        known = feed_edits(stream).dropna(subset="text")
+        edits = known.select(*_LINKED, text_digest(F.col("text")).alias("digest")).dropDuplicates(["revision_id"])
         changes = _with_parent(edits, edits, "digest").where(F.col("digest") != F.col("parent.digest"))
         undoable = changes.select(
             "page_id",
@@ -75,8 +80,8 @@ class Watchlist(StreamJob):
         self._queue = BatchTable(spark, f"{self.root}/queue", columns)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        edits = feed_edits(stream).dropna(subset="contributor")
-        return edits.select("revision_id", "page_id", "contributor", "start_epoch", "edited_at").writeStream.foreachBatch(self._enqueue)
+        edits = feed_edits(stream).select("revision_id", "page_id", "contributor", "start_epoch", "edited_at")
+        return edits.dropna(subset="contributor").writeStream.foreachBatch(self._enqueue)
 
     def result(self) -> DataFrame:
         return self._queue.read()
@@ -96,5 +101,7 @@ def edits_under_verdict(edits: DataFrame, verdicts: DataFrame) -> DataFrame:
         "contributor", F.col("decided_at").alias("edited_at"), F.struct("verdict_id", "is_bad").alias("verdict")
     )
     timeline = edits.unionByName(decided, allowMissingColumns=True).withColumn("is_edit", F.col("verdict").isNull())
-    judged = Groups.measure(timeline, "contributor").scan(timeline, ["edited_at", "is_edit", "verdict"], in_force=last_known("verdict"))
+    judged = Groups.measure(timeline, "contributor").scan(
+        timeline, ["edited_at", "is_edit", "verdict"], in_force=last_known("verdict")
+    )
     return judged.where("is_edit").select(*edits.columns, "in_force.*")

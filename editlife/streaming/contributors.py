@@ -40,12 +40,18 @@ class EditSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._edits = BatchTable(spark, f"{self.root}/edits", "revision_id long, page_id long, contributor string, start_epoch long")
+        self._edits = BatchTable(
+            spark, f"{self.root}/edits", "revision_id long, page_id long, contributor string, start_epoch long"
+        )
         columns = "contributor string, session_start long, session_end long, edits long, pages long"
         self._sessions = BatchTable(spark, f"{self.root}/sessions", columns, upserted(*_SESSION_KEY))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        edits = feed_edits(stream).dropna(subset="contributor").select("revision_id", "page_id", "contributor", "start_epoch")
+        edits = (
+            feed_edits(stream)
+            .dropna(subset="contributor")
+            .select("revision_id", "page_id", "contributor", "start_epoch")
+        )
         return edits.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
@@ -63,17 +69,21 @@ class EditSessions(StreamJob):
         since = outdated.groupBy("contributor").agg(F.min("session_start").alias("since"))
         reopened = by_contributor.join(held, since).where(F.col("start_epoch") >= F.col("since")).drop("since")
         with scratch_scope():
-            rebuilt = edit_sessions(reopened.unionByName(fresh), by_contributor)
+            rebuilt = by_contributor.split(reopened.unionByName(fresh), edit_sessions)
             both = rebuilt.unionByName(outdated.select(*_SESSION_KEY), allowMissingColumns=True)
             values = [F.max(name).alias(name) for name in ["session_end", "edits", "pages"]]
-            self._sessions.merge(batch_no, both.groupBy(*_SESSION_KEY).agg(*values).withColumn(REMOVED, F.col("edits").isNull()))
+            self._sessions.merge(
+                batch_no, both.groupBy(*_SESSION_KEY).agg(*values).withColumn(REMOVED, F.col("edits").isNull())
+            )
 
 
 def edit_sessions(edits: DataFrame, by_contributor: Groups) -> DataFrame:
     """The sessions of distinct edits, each with its first and last start, its edits and its pages."""
     order = ["start_epoch", "revision_id"]
     spaced = by_contributor.scan(edits, order, previous_start=preceding("start_epoch"))
-    numbered = by_contributor.scan(spaced, order, session_no=running_count(F.col("start_epoch") - F.col("previous_start") > SESSION_GAP))
+    numbered = by_contributor.scan(
+        spaced, order, session_no=running_count(F.col("start_epoch") - F.col("previous_start") > SESSION_GAP)
+    )
     return (
         numbered.groupBy("contributor", "session_no")
         .agg(

@@ -16,7 +16,9 @@ BATCH_BYTES = 8 * 1024**3
 
 # State that is never evicted belongs on disk and not on the heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -38,7 +40,9 @@ def read_arriving_files(spark: SparkSession, path: str, files_per_batch: int | N
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that turns up with a modification time more than a week behind the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -34,7 +34,9 @@ class PageFileConversion(StreamJob):
     def result(self) -> DataFrame:
         is_stored = (F.col("status") == "stored").alias("accepted")
         accounts = page_accounts(self.store, text=False)
-        return accounts.select(F.col(SOURCE).alias("file_name"), is_stored, "page_id", "ns", "title", "revisions", "last_epoch")
+        return accounts.select(
+            F.col(SOURCE).alias("file_name"), is_stored, "page_id", "ns", "title", "revisions", "last_epoch"
+        )
 
 
 class FeedLanding(StreamJob):
@@ -69,7 +71,9 @@ class FeedLanding(StreamJob):
         if None in days:
             known = known.unionByName(self._read("undated"))
         with scratch_scope():
-            fresh = materialize(batch.dropDuplicates(["revision_id"]).join(known.select("revision_id"), "revision_id", "anti"))
+            fresh = materialize(
+                batch.dropDuplicates(["revision_id"]).join(known.select("revision_id"), "revision_id", "anti")
+            )
             # Rebalancing gives a quiet day one file and still spreads a busy day over many tasks.
             dated = fresh.where(day.isNotNull()).hint("rebalance", "edit_day")
             dated.write.mode("append").partitionBy("edit_day").parquet(f"{self.root}/revisions")

@@ -9,7 +9,9 @@ from tests import made_up_wiki
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"
+    }
     session = get_session("editlife tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -17,9 +17,13 @@ HOT_PAGE = 7
 BOT = "SweepBot"
 
 _NAMES = ["ana", "Ana", " ", "192.0.2.1", "Zoë", "Zoë", 'o,"q"', "𝒳avier", "ﬁn", "bo", "cy", "di", "eli"]
-_ADDRESSES = ["192.0.2.1", "192.0.2.77", "198.51.100.9", "2001:DB8:0:1:0:0:0:1", "2001:db8:0:1:0:0:0:2", "2001:db8::1", ""]
+_ADDRESSES = [
+    "192.0.2.1", "192.0.2.77", "198.51.100.9", "2001:DB8:0:1:0:0:0:1", "2001:db8:0:1:0:0:0:2", "2001:db8::1", ""
+]
 _WORDS = ["alpha", "Alpha", "beta.", "gam ma", "𝄞", "a&b", "<page>", "of", "the", "delta\n", "eps\tilon", "zeta "]
-_LINKS = ["http://Spam.example/x", "HTTPS://shop.example", "http://http://nested.example", "http://", "xhttps://a-b.example."]
+_LINKS = [
+    "http://Spam.example/x", "HTTPS://shop.example", "http://http://nested.example", "http://", "xhttps://a-b.example."
+]
 _GAPS = [0, 0, 1, 7, 20, 59, 60, 900, 1800, 1801, 3599, 3600, 40_000, 2_000_000, 9_000_000]
 _NEW_YEARS = [1420070400, 1483228800, 1514764800, 1546300800]
 
@@ -40,7 +44,9 @@ def page(page_id, revisions, ns=0, title="Title") -> dict:
 def linear_page(page_id: int, *edits: tuple) -> dict:
     """A page from ``(epoch, name, text)`` edits, each the parent of the next, with ids from ``page_id * 1000 + 1``."""
     first = page_id * 1000 + 1
-    return page(page_id, [revision(first + n, *edit, parent=first + n - 1 if n else None) for n, edit in enumerate(edits)])
+    return page(
+        page_id, [revision(first + n, *edit, parent=first + n - 1 if n else None) for n, edit in enumerate(edits)]
+    )
 
 
 def as_arrow(table: str, rows: list[dict]) -> pa.Table:
@@ -69,7 +75,9 @@ def page_lines(stored: dict) -> list[str]:
         lines += ["    <revision>", *element(6, "id", each["id"]), *element(6, "parentid", each["parentid"])]
         lines += element(6, "timestamp", saved)
         if each["contributor"]:
-            lines += ["      <contributor>", *element(8, "username", each["contributor"]["username"]), *element(8, "id", 5)]
+            lines += [
+                "      <contributor>", *element(8, "username", each["contributor"]["username"]), *element(8, "id", 5)
+            ]
             lines += [*element(8, "ip", each["contributor"]["ip"]), "      </contributor>"]
         else:
             lines.append('      <contributor deleted="deleted" />')
@@ -134,7 +142,10 @@ def odd_tables(seed: int = 5) -> dict[str, list[dict]]:
 
 _COLONY_LINES = [
     "State,ANSI,Affected by,Year,state_code,Pct of Colonies Impacted",
-    *(f"Aland,01,Varroa_mites,2018,AA,{value}" for value in ["10", "10", "40.5", "", "NaN", "-.5", "1e3", "nan", "3,5", " 4"]),
+    *(
+        f"Aland,01,Varroa_mites,2018,AA,{value}"
+        for value in ["10", "10", "40.5", "", "NaN", "-.5", "1e3", "nan", "3,5", " 4"]
+    ),
     '"Aland",01,"Varroa_mites","2018",AA,"7"',
     '"Big ""Isle"", North",002,Varroa_mites,2018,BB,NaN',
     " Aland ,01,varroa_mites,2018,AA,1",
@@ -142,7 +153,14 @@ _COLONY_LINES = [
     "Back\\slash,04,Varroa_mites,2018,DD,2",
     '"Back\\",05,Varroa_mites,2018,EE,2',
     *(f"Aland,01,Varroa_mites,{year},AA,1" for year in ["", "20l8", "218", "0999"]),
-    *['"",01,Cold,2018,AA,1', '"Open,01,Cold,2018,AA,1', '"A"x,01,Cold,2018,AA,1', 'A"x,01,Cold,2018,AA,1', "a,b,c", ""],
+    *[
+        '"",01,Cold,2018,AA,1',
+        '"Open,01,Cold,2018,AA,1',
+        '"A"x,01,Cold,2018,AA,1',
+        'A"x,01,Cold,2018,AA,1',
+        "a,b,c",
+        "",
+    ],
 ]
 
 
@@ -193,21 +211,48 @@ class _Wiki:
         rows.append(page(HOT_PAGE, [hot[50]] * 40))
         for page_id in range(10, 55):
             start = self.chance.choice([*_NEW_YEARS, DUMP_TIME - 3_000_000, DUMP_TIME - 20_000_000])
-            rows.append(page(page_id, self.history(self.chance.randint(1, 30), start), self.chance.choice([0] * 7 + [1, 99, None])))
+            rows.append(
+                page(
+                    page_id,
+                    self.history(self.chance.randint(1, 30), start),
+                    self.chance.choice([0] * 7 + [1, 99, None]),
+                )
+            )
         for stored in self.chance.sample(rows, 10):
-            copies = [{**each, **self.chance.choice([{}, {"contributor": None}, {"text": "other copy"}])} for each in stored["revision"]]
-            rows.append(page(stored["id"], copies[:-1], self.chance.choice([0, 0, 1]), self.chance.choice(["Old", None])))
+            copies = [
+                {**each, **self.chance.choice([{}, {"contributor": None}, {"text": "other copy"}])}
+                for each in stored["revision"]
+            ]
+            rows.append(
+                page(stored["id"], copies[:-1], self.chance.choice([0, 0, 1]), self.chance.choice(["Old", None]))
+            )
         for page_id in range(60, 66):
-            duel = [(1500000000 + 30 * n, ["red", "blue", "red", "blue"][n % 4] + str(page_id // 5), "AB"[n % 2]) for n in range(7)]
+            duel = [
+                (1500000000 + 30 * n, ["red", "blue", "red", "blue"][n % 4] + str(page_id // 5), "AB"[n % 2])
+                for n in range(7)
+            ]
             rows.append(linear_page(page_id, *duel))
         rows += [page(None, self.history(4, _NEW_YEARS[0])), page(None, self.history(3, _NEW_YEARS[0]))]
-        rows += [page(70, []), page(71, None), page(72, [None, revision(None, 1500000000, "bo")]), page(2**62, [revision(-5, -86399.5, "cy")])]
+        rows += [
+            page(70, []),
+            page(71, None),
+            page(72, [None, revision(None, 1500000000, "bo")]),
+            page(2**62, [revision(-5, -86399.5, "cy")]),
+        ]
         self.chance.shuffle(rows)
         return rows
 
     def feed(self, histories: list[dict]) -> list[dict]:
-        pages = {stored["id"]: stored["revision"][-2:] for stored in histories if stored["id"] in range(10, 20) and stored["revision"]}
-        for page_id, edits in [(HOT_PAGE, 160), *((page_id, 14) for page_id in range(15, 25)), *((page_id, 12) for page_id in range(200, 212))]:
+        pages = {
+            stored["id"]: stored["revision"][-2:]
+            for stored in histories
+            if stored["id"] in range(10, 20) and stored["revision"]
+        }
+        for page_id, edits in [
+            (HOT_PAGE, 160),
+            *((page_id, 14) for page_id in range(15, 25)),
+            *((page_id, 12) for page_id in range(200, 212)),
+        ]:
             start = self.chance.choice([DUMP_TIME, DUMP_TIME + 2_000_000, FEED_END_TIME - 9000])
             pages[page_id] = pages.get(page_id, []) + self.history(edits, start, _GAPS[:-2])
         rows = [
@@ -230,9 +275,14 @@ class _Wiki:
         return rows
 
     def page_files(self, histories: list[dict]) -> list[dict]:
-        documents = damaged_documents() + [document(page(page_id, self.history(5, _NEW_YEARS[2]))) for page_id in (300, 301, 301)]
+        documents = damaged_documents() + [
+            document(page(page_id, self.history(5, _NEW_YEARS[2]))) for page_id in (300, 301, 301)
+        ]
         for stored in self.chance.sample([stored for stored in histories if stored["revision"]], 15):
-            kept = [{**each, "contributor": None} if self.rarely(0.2) else each for each in filter(None, stored["revision"][1:])]
+            kept = [
+                {**each, "contributor": None} if self.rarely(0.2) else each
+                for each in filter(None, stored["revision"][1:])
+            ]
             documents.append(document(page(stored["id"], kept + self.history(2, DUMP_TIME), title="Redumped")))
         names = [f"dump_{number:06d}" for number in range(1, len(documents))] + ["unnumbered.xml"]
         return [{"file_name": name, "page_xml": xml} for name, xml in zip(names, documents)]
@@ -249,10 +299,16 @@ class _Wiki:
             "cut off.xml": dump_lines(pages(426, 3))[:-3],
             "unclosed.xml": unclosed,
             "damaged.xml": damaged,
-            "stray.xml": ["  </page>", "    <revision>", "<page>", "  <page>", "  </page>", "  </page>", "", "  <page>"],
+            "stray.xml": [
+                "  </page>", "    <revision>", "<page>", "  <page>", "  </page>", "  </page>", "", "  <page>"
+            ],
             "no pages.xml": dump_lines([]),
         }
-        rows = [{"file_name": name, "line_no": n, "line": line} for name, lines in files.items() for n, line in enumerate(lines, 1)]
+        rows = [
+            {"file_name": name, "line_no": n, "line": line}
+            for name, lines in files.items()
+            for n, line in enumerate(lines, 1)
+        ]
         self.chance.shuffle(rows)
         return rows
 

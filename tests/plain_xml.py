@@ -32,7 +32,9 @@ def value(element: ElementTree.Element, path: str) -> str | None:
 
 
 def integer(text: str | None, bits: int, reason: str) -> int | None:
-    if text is not None and not (re.fullmatch(r"[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)):
+    if text is not None and not (
+        re.fullmatch(r"[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+    ):
         raise Rejected(reason)
     return None if text is None else int(text)
 

@@ -64,14 +64,21 @@ def test_ranking_following_and_the_sample(spark, run, tmp_path, odd_data):
     ranked = FolderDatabase(spark, str(tmp_path / "database")).read("ranked_contributors")
     assert_same_rows(ranked.select("contributor", "score_rank"), [("bo", 1), ("ana", 2)])
 
-    run(f"follow watchlist {table_path(odd_data, 'revision_feed')} --output @watch --verdicts {table_path(odd_data, 'moderator_verdicts')}")
+    feed, verdicts = table_path(odd_data, "revision_feed"), table_path(odd_data, "moderator_verdicts")
+    run(f"follow watchlist {feed} --output @watch --verdicts {verdicts}")
     assert list(tmp_path.glob("watch/queue/batch-*/*.parquet"))
 
-    (tmp_path / "bees.csv").write_text("State,ANSI,Affected by,Year,state_code,Pct\nA,01,Varroa_mites,2018,AA,3\nA,01,Cold,2018,AA,9\n")
+    (tmp_path / "bees.csv").write_text(
+        "State,ANSI,Affected by,Year,state_code,Pct\nA,01,Varroa_mites,2018,AA,3\nA,01,Cold,2018,AA,9\n"
+    )
     run("colonies @bees.csv --year 2018 --output @mites")
-    assert pq.read_table(tmp_path / "mites").to_pylist() == [{"state": "A", "ansi": "01", "state_code": "AA", "mean_pct": 3.0}]
+    assert pq.read_table(tmp_path / "mites").to_pylist() == [
+        {"state": "A", "ansi": "01", "state_code": "AA", "mean_pct": 3.0}
+    ]
 
 
 def test_the_queries_can_be_listed():
-    listed = subprocess.run([sys.executable, "-m", "editlife", "list"], cwd=Path(cli.__file__).parents[1], capture_output=True, text=True)
+    listed = subprocess.run(
+        [sys.executable, "-m", "editlife", "list"], cwd=Path(cli.__file__).parents[1], capture_output=True, text=True
+    )
     assert "score_contributors" in listed.stdout

@@ -19,9 +19,13 @@ STORIES = {
     "blanking and restoration": ([FOX, "", "junk", None, FOX], [(0, FOX)]),
     "restoration inside newer text": ([FOX, OWL, f"{OWL} {FOX}"], [(1, OWL), (0, FOX)]),
     "rewording": ([FOX, FOX.replace("quick", "sly")], [(0, "The"), (1, "sly"), (0, "fox jumps over the fence.")]),
-    "insertion": ([FOX, FOX.replace("fence", "old fence")], [(0, "The quick fox jumps over the"), (1, "old"), (0, "fence.")]),
+    "insertion": (
+        [FOX, FOX.replace("fence", "old fence")], [(0, "The quick fox jumps over the"), (1, "old"), (0, "fence.")]
+    ),
     "copy-editing": (["the quick fox jumps over the fence", FOX], [(0, FOX)]),
-    "old words in a new sentence": ([FOX, f"{FOX} Over a fox flies the owl."], [(0, FOX), (1, "Over a fox flies the owl.")]),
+    "old words in a new sentence": (
+        [FOX, f"{FOX} Over a fox flies the owl."], [(0, FOX), (1, "Over a fox flies the owl.")]
+    ),
     "hidden latest text": (["Word", None], [(0, "Word")]),
     "blank article": ([FOX, " \n"], []),
 }
@@ -30,8 +34,15 @@ STORIES = {
 @pytest.fixture(scope="module")
 def passages(spark):
     stories = (texts for texts, _ in STORIES.values())
-    pages = [linear_page(n, *((step, f"editor {step}", text) for step, text in enumerate(texts))) for n, texts in enumerate(stories)]
-    return authorship.passage_authors(EditHistory(as_frame(spark, "page_histories", pages))).orderBy("passage_no").collect()
+    pages = [
+        linear_page(n, *((step, f"editor {step}", text) for step, text in enumerate(texts)))
+        for n, texts in enumerate(stories)
+    ]
+    return (
+        authorship.passage_authors(EditHistory(as_frame(spark, "page_histories", pages)))
+        .orderBy("passage_no")
+        .collect()
+    )
 
 
 @pytest.mark.parametrize("story", STORIES)
@@ -57,13 +68,18 @@ def test_reverts_are_seen_across_block_borders(spark, odd_data, monkeypatch):
 
 def test_nested_removals_each_find_their_own_repair(spark):
     lengths = [1000, 200, 10, 99, 100, 499, 0, 500]
-    history = EditHistory(as_frame(spark, "page_histories", [linear_page(1, *((n, "ana", "x" * size) for n, size in enumerate(lengths)))]))
+    history = EditHistory(
+        as_frame(spark, "page_histories", [linear_page(1, *((n, "ana", "x" * size) for n, size in enumerate(lengths)))])
+    )
     found = removals.mass_removals(history).select("revision_id", "repair_revision_id")
     assert_same_rows(found, [(1002, 1008), (1003, 1005), (1007, 1008)])
 
 
 def test_removals_on_random_lengths(hot_spark, tmp_path):
     chance = random.Random(6)
-    pages = [linear_page(n, *((k, "ana", "x" * int(2 ** chance.uniform(0, 12))) for k in range(300 // n))) for n in range(1, 9)]
+    pages = [
+        linear_page(n, *((k, "ana", "x" * int(2 ** chance.uniform(0, 12))) for k in range(300 // n)))
+        for n in range(1, 9)
+    ]
     data = write_data_folder(tmp_path, {"page_histories": pages})
     assert assert_matches_statement(queries.mass_removals(hot_spark, data), data, "mass_removals") > 100

@@ -22,14 +22,18 @@ def data(request):
 @pytest.fixture(scope="module")
 def crowd(spark):
     """300,000 one-edit pages in two months, by a bot that makes a third of them and by as many others as remain."""
-    name = F.when(F.col("id") % 3 == 0, "bot").when(F.col("id") % 100 == 1, "helper").otherwise(F.col("id").cast("string"))
+    name = (
+        F.when(F.col("id") % 3 == 0, "bot").when(F.col("id") % 100 == 1, "helper").otherwise(F.col("id").cast("string"))
+    )
     revision = F.struct(
         "id",
         F.lit(None).cast("long").alias("parentid"),
         F.timestamp_seconds(F.col("id") % 2 * 40 * 86400).alias("timestamp"),
         F.struct(F.lit(None).cast("string").alias("ip"), name.alias("username")).alias("contributor"),
     )
-    return spark.range(300_000).select("id", F.lit(0).alias("ns"), F.lit("").alias("title"), F.array(revision).alias("revision"))
+    return spark.range(300_000).select(
+        "id", F.lit(0).alias("ns"), F.lit("").alias("title"), F.array(revision).alias("revision")
+    )
 
 
 def assert_close(estimate, truth):
@@ -63,7 +67,9 @@ def test_lifetime_quantiles(spark, data):
         if not row["is_live"]:
             lives[row["started_at"].year, row["is_registered"]].append(row["life"])
     found = queries.approx_lifetime_quantiles(spark, data).collect()
-    assert {(row.year, row.is_registered): row.edits for row in found} == {key: len(group) for key, group in lives.items()}
+    assert {(row.year, row.is_registered): row.edits for row in found} == {
+        key: len(group) for key, group in lives.items()
+    }
     for row in found:
         group = np.array(lives[row.year, row.is_registered])
         for share, life in zip([0.1, 0.5, 0.9, 0.99], row[3:], strict=True):
@@ -71,7 +77,9 @@ def test_lifetime_quantiles(spark, data):
 
 
 def test_heavy_editors(spark, data):
-    counts = Counter(row["contributor"] for row in sql_rows(data, "export_working_revisions") if row["contributor"] is not None)
+    counts = Counter(
+        row["contributor"] for row in sql_rows(data, "export_working_revisions") if row["contributor"] is not None
+    )
     found = dict(queries.approx_heavy_editors(spark, data).collect())
     assert {name for name, n in counts.items() if n >= 0.005 * counts.total()} <= found.keys()
     for name, estimate in found.items():
@@ -82,7 +90,9 @@ def test_sketches_hold_when_they_overflow(crowd):
     for estimate, truth in zip(estimates.store_size(crowd).first(), [300_000, 300_000, 300_000, 198_002], strict=True):
         assert_close(estimate, truth)
     heavy = dict(estimates.heavy_editors(crowd).collect())
-    assert heavy.keys() == {"bot", "helper"} and abs(heavy["bot"] - 100_000) <= 300 and abs(heavy["helper"] - 2000) <= 300
+    assert heavy.keys() == {"bot", "helper"} and abs(
+        heavy["bot"] - 100_000
+    ) <= 300 and abs(heavy["helper"] - 2000) <= 300
 
     active = estimates.active_contributors(estimates.monthly_sketches(crowd)).collect()
     assert_close(max(row.contributors_12m for row in active), 198_002)
@@ -99,5 +109,7 @@ def test_rug_sample_is_fair_and_repeatable(spark, small_data):
         whole, drawn = ([row for row in rows if row.is_registered == registered] for rows in (everybody, sample))
         assert len(drawn) == min(200, len(whole))
         for metric in ["score_sum", "score_avg", "score_count"]:
-            values, picks = (np.array([row[metric] for row in rows if row[metric] is not None]) for rows in (whole, drawn))
+            values, picks = (
+                np.array([row[metric] for row in rows if row[metric] is not None]) for rows in (whole, drawn)
+            )
             assert max(abs((values <= value).mean() - (picks <= value).mean()) for value in values) <= 0.15

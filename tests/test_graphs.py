@@ -44,12 +44,16 @@ def test_pagerank_with_a_hub_a_chain_and_dead_ends(hot_spark):
 
 
 def test_authority(spark, small_data):
-    edges = [(row["replaced"], row["replacer"], row["replacements"]) for row in sql_rows(small_data, "replacement_graph")]
+    edges = [
+        (row["replaced"], row["replacer"], row["replacements"]) for row in sql_rows(small_data, "replacement_graph")
+    ]
     assert_ranks(queries.replacement_authority(spark, small_data), edges)
 
 
 def test_components_of_a_long_chain_and_a_star(hot_spark):
-    edges = [(f"chain {n}", f"chain {n + 1}", 1) for n in range(150)] + [("star 0", f"star {n}", 1) for n in range(1, 99)]
+    edges = [(f"chain {n}", f"chain {n + 1}", 1) for n in range(150)] + [
+        ("star 0", f"star {n}", 1) for n in range(1, 99)
+    ]
     edges.append(("pair 0", "pair 1", 1))
     labels = connected_components(both_ways(hot_spark.createDataFrame(edges, EDGES))).collect()
     sizes = Counter((node.split()[0], label) for node, label in labels)
@@ -77,9 +81,19 @@ def test_similar_sets_misses_no_pair(hot_spark, threshold):
     chance = random.Random(3)
     sets = {owner: {0, *chance.sample(range(14), chance.randint(1, 9))} for owner in range(70)}
     sets |= {70: set(range(200)), 71: set(range(50, 200)), 72: sets[0], 73: sets[1]}
-    members = hot_spark.createDataFrame([(owner, item) for owner in sets for item in sets[owner]], "owner int, item int")
-    pairs = [(a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sets, 2) if min(len(sets[a]), len(sets[b])) >= 3]
-    expected = [(a, b, len(both), len(both) / len(either)) for a, b, both, either in pairs if len(both) >= threshold * len(either)]
+    members = hot_spark.createDataFrame(
+        [(owner, item) for owner in sets for item in sets[owner]], "owner int, item int"
+    )
+    pairs = [
+        (a, b, sets[a] & sets[b], sets[a] | sets[b])
+        for a, b in combinations(sets, 2)
+        if min(len(sets[a]), len(sets[b])) >= 3
+    ]
+    expected = [
+        (a, b, len(both), len(both) / len(either))
+        for a, b, both, either in pairs
+        if len(both) >= threshold * len(either)
+    ]
     assert expected
     assert_same_rows(similar_sets(members, threshold, min_size=3), expected)
 
@@ -87,7 +101,11 @@ def test_similar_sets_misses_no_pair(hot_spark, threshold):
 def test_planted_communities_are_found_despite_a_hub(spark):
     chance = random.Random(4)
     people = [f"{group} {n}" for group in "abcde" for n in range(20)]
-    edges = [(a, b, chance.randint(1, 3)) for a, b in combinations(people, 2) if chance.random() < (0.5 if a[0] == b[0] else 0.01)]
+    edges = [
+        (a, b, chance.randint(1, 3))
+        for a, b in combinations(people, 2)
+        if chance.random() < (0.5 if a[0] == b[0] else 0.01)
+    ]
     edges += [("hub", person, 3) for person in people]
     labels = modularity_communities(both_ways(spark.createDataFrame(edges, EDGES))).where(F.col("node") != "hub")
     found = {(node[0], label) for node, label in labels.collect()}

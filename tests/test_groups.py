@@ -59,7 +59,9 @@ def test_running_columns_match_a_loop(frame, rows):
         values = [None, *(row[2] for row in group), None]
         for n, row in enumerate(group, 1):
             nearest = [None, *known(values[:n])][-1], [*known(values[n + 1 :]), None][0]
-            expected.append((*row, n, len(group), total(values[: n + 1]), total(values), values[n - 1], values[n + 1], *nearest))
+            expected.append(
+                (*row, n, len(group), total(values[: n + 1]), total(values), values[n - 1], values[n + 1], *nearest)
+            )
     assert_same_rows(scanned, expected)
 
 
@@ -74,14 +76,18 @@ def test_standing_counts_ties(frame, rows):
 
 def test_quantiles_interpolate(frame, rows):
     shares = [0, 0.25, 0.5, 0.99, 1]
-    found = with_places(frame, ["key"], ["step"]).groupBy("key").agg(*(exact_quantile("step", float(q)) for q in shares))
+    found = (
+        with_places(frame, ["key"], ["step"]).groupBy("key").agg(*(exact_quantile("step", float(q)) for q in shares))
+    )
     expected = [(group[0][0], *map(float, np.quantile([row[1] for row in group], shares))) for group in grouped(rows)]
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_is_the_plain_join(frame, how):
-    lookup = frame.sparkSession.createDataFrame([("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4)], "key string, found int")
+    lookup = frame.sparkSession.createDataFrame(
+        [("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4)], "key string, found int"
+    )
     assert_same_rows(salted_join(frame, lookup, ["key"], how), frame.join(lookup, "key", how).collect())
 
 

@@ -69,7 +69,9 @@ def test_salvage_keeps_the_sound_blocks(spark, data):
                 fields = [] if block is None else [plain_xml.flat(plain_xml.parse_revision(block))]
             except plain_xml.Rejected:
                 continue
-            expected += [(row["file_name"], position, int(written_id) if written_id.isdigit() else None, *f) for f in fields]
+            expected += [
+                (row["file_name"], position, int(written_id) if written_id.isdigit() else None, *f) for f in fields
+            ]
     assert_same_rows(queries.salvage_revisions(spark, data), expected)
 
 
@@ -82,8 +84,14 @@ def test_census_counts_all_elements(spark, data):
     roots = [plain_xml.well_formed(row["page_xml"]) for row in plain_xml.table_rows(data, "page_files")]
     per_file = [Counter(paths(root, "")) for root in roots if root is not None]
     kept = {"page", *(f"page/{tag}" for tag in ["ns", "id", "title", "revision"])}
-    kept |= {f"page/revision/{tag}" for tag in "id parentid timestamp text contributor contributor/ip contributor/username".split()}
-    expected = [(path, n, sum(path in counts for counts in per_file), path in kept) for path, n in sum(per_file, Counter()).items()]
+    kept |= {
+        f"page/revision/{tag}"
+        for tag in "id parentid timestamp text contributor contributor/ip contributor/username".split()
+    }
+    expected = [
+        (path, n, sum(path in counts for counts in per_file), path in kept)
+        for path, n in sum(per_file, Counter()).items()
+    ]
     assert_same_rows(queries.xml_element_census(spark, data), expected)
 
 
@@ -92,7 +100,9 @@ def test_ingest_accounts_for_every_page(spark, data):
 
 
 def test_long_histories_in_pieces_give_the_same(hot_spark, odd_data, tmp_path):
-    conversion.ingest_dumps(hot_spark, [table_path(odd_data, "dump_lines")], str(tmp_path / "store"), revisions_per_piece=2)
+    conversion.ingest_dumps(
+        hot_spark, [table_path(odd_data, "dump_lines")], str(tmp_path / "store"), revisions_per_piece=2
+    )
     store = PageStore(hot_spark, str(tmp_path / "store"))
     assert_same_rows(conversion.page_accounts(store), expected_accounts(odd_data))
     assert max(len(row.revision or []) for row in store.pages().collect()) == 2
@@ -114,7 +124,9 @@ def test_ranking_from_dumps(spark, data, tmp_path):
     scores = expected_scores(tmp_path, plain_xml.sound(parsed_dumps(data)).values())
     sums = [row["score_sum"] for row in scores if row["score_sum"] is not None]
     ranks = {total: 1 + sum(other > total for other in sums) for total in sums}
-    assert_same_rows(queries.dump_to_ranked_scores(spark, data), [(*row.values(), ranks.get(row["score_sum"])) for row in scores])
+    assert_same_rows(
+        queries.dump_to_ranked_scores(spark, data), [(*row.values(), ranks.get(row["score_sum"])) for row in scores]
+    )
 
 
 def test_ranking_resumes_after_its_last_finished_stage(spark, tiny_data, tmp_path):
@@ -142,7 +154,7 @@ def test_shards_resume_without_redoing_or_doubling(spark, odd_data, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("editlife.sources.commits.touch", stop)
         shards.convert_shards(spark, source, str(output), [4])
-    assert len(list(output.glob("*shard-4*/pages"))) == 1
+    assert len(list(output.glob("*shard-4*/table=pages"))) == 1
 
     expected = []
     for shard in range(10):
@@ -157,7 +169,10 @@ def test_shards_resume_without_redoing_or_doubling(spark, odd_data, tmp_path, mo
 
 
 def many_pages(count):
-    return [linear_page(n, *((100 * k, f"user {k}", f"line {n} of {k}\n\n<page>") for k in range(n % 4))) for n in range(count)]
+    return [
+        linear_page(n, *((100 * k, f"user {k}", f"line {n} of {k}\n\n<page>") for k in range(n % 4)))
+        for n in range(count)
+    ]
 
 
 @pytest.mark.parametrize("name, encode", [("a dump+%.xml", bytes), ("dump.xml.bz2", lambda raw: bz2.compress(raw, 1))])
@@ -183,8 +198,12 @@ def test_split_then_convert_gives_back_the_pages(spark, tmp_path):
     (tmp_path / "dump.xml").write_text("\n".join(dump_lines(pages)[:-2]))
     dumps, documents, store = [str(tmp_path / "dump.xml")], str(tmp_path / "documents"), str(tmp_path / "store")
     assert splitting.split_dumps(spark, dumps, documents).figures == {"pages": 30}
-    assert read_page_files(spark, documents).where("file_name = 'dump.xml_000002'").first().page_xml == document(pages[1])
-    assert conversion.convert_page_files(spark, documents, store).figures == {"stored rows": 29, "quarantined as malformed": 1}
+    assert read_page_files(spark, documents).where(
+        "file_name = 'dump.xml_000002'"
+    ).first().page_xml == document(pages[1])
+    assert conversion.convert_page_files(spark, documents, store).figures == {
+        "stored rows": 29, "quarantined as malformed": 1
+    }
     found = conversion.stored_revisions(PageStore(spark, store).page(3)).select("revision_id", "text")
     assert_same_rows(found, [(each["id"], each["text"]) for each in pages[3]["revision"]])
 
@@ -203,4 +222,4 @@ def test_xml_files_are_converted_from_a_folder(spark, tmp_path):
     report = conversion.convert_page_files(spark, str(source), str(output), max_files=1)
     assert report.figures == {"stored rows": 12, "quarantined as malformed": 1}
     assert_same_rows(PageStore(spark, str(output)).set_aside(), [("dump_000099", 0, "malformed", "<mediawiki>")])
-    assert len(list(Path(output).glob("*/pages/*.parquet"))) == 1
+    assert len(list(Path(output).glob("*/table=pages/*.parquet"))) == 1

@@ -20,7 +20,9 @@ def area_under_roc(labels, risks):
 
 
 def test_bad_actors_are_ranked_from_training_labels_only(spark, small_data, tmp_path):
-    history, verdicts, report = read_history(spark, small_data), read_table(spark, small_data, "moderator_verdicts"), RunReport("test")
+    history, verdicts, report = read_history(spark, small_data), read_table(
+        spark, small_data, "moderator_verdicts"
+    ), RunReport("test")
     risks = bad_actors.bad_actor_risks(history, verdicts, str(tmp_path), report).toPandas()
     assert set(risks.contributor) == {row["contributor"] for row in sql_rows(small_data, "clean_edits")} - {None}
     assert risks.risk.between(0, 1).all() and (risks.label.isna() == (risks.split == "unlabelled")).all()
@@ -34,14 +36,23 @@ def test_bad_actors_are_ranked_from_training_labels_only(spark, small_data, tmp_
 
     is_late = F.unix_seconds("decided_at") >= bad_actors.TEST_FROM
     flipped = verdicts.withColumn("is_bad", F.col("is_bad") != is_late)
-    again = dict(bad_actors.bad_actor_risks(history, flipped, str(tmp_path), report).select("contributor", "risk").collect())
+    again = dict(
+        bad_actors.bad_actor_risks(history, flipped, str(tmp_path), report).select("contributor", "risk").collect()
+    )
     assert again == pytest.approx(dict(zip(risks.contributor, risks.risk)), abs=1e-7)
 
 
 def test_the_latest_decided_verdict_is_the_label(spark):
     # The verdicts are made up for this test.
     verdicts = spark.createDataFrame(
-        [(1, "a", 5, True), (2, "a", 5, False), (3, "a", 20, None), (4, "b", 10, True), (5, "b", 9, False), (6, "c", 1, None)],
+        [
+            (1, "a", 5, True),
+            (2, "a", 5, False),
+            (3, "a", 20, None),
+            (4, "b", 10, True),
+            (5, "b", 9, False),
+            (6, "c", 1, None),
+        ],
         "verdict_id long, contributor string, decided_at long, is_bad boolean",
     ).withColumn("decided_at", F.timestamp_seconds("decided_at"))
     assert_same_rows(bad_actors.latest_verdicts(verdicts, test_from=10), [("a", False, "train"), ("b", True, "test")])
@@ -59,7 +70,9 @@ def test_features_know_nothing_of_later_edits(hot_spark, odd_data):
 
 def test_short_lives_are_predicted_on_later_edits(spark, small_data, tmp_path):
     risks = queries.short_life_classifier(spark, small_data, str(tmp_path)).toPandas()
-    later = [row for row in sql_rows(small_data, "clean_edits") if 1514764800 <= row["start_epoch"] <= 1602528423 - 3600]
+    later = [
+        row for row in sql_rows(small_data, "clean_edits") if 1514764800 <= row["start_epoch"] <= 1602528423 - 3600
+    ]
     assert dict(zip(risks.revision_id, risks.is_short)) == {row["revision_id"]: row["is_short"] for row in later}
     assert risks.risk.between(0, 1).all() and area_under_roc(risks.is_short, risks.risk) >= 0.7
     assert load_model(spark, str(tmp_path)).stages
@@ -76,11 +89,21 @@ def test_lifetimes_are_predicted_on_later_edits(spark, small_data, tmp_path):
 
 
 def test_segments_explain_most_of_the_spread(spark, small_data, tmp_path):
-    found = queries.contributor_segments(spark, small_data, str(tmp_path)).toPandas().set_index("contributor").sort_index()
-    edits = pd.DataFrame(sql_rows(small_data, "clean_edits")).assign(quick=lambda rows: ~rows.is_live & (rows.life < 3600))
-    totals = edits.groupby("contributor").agg(edits=("life", "size"), life=("life", "mean"), quick=("quick", "mean")).query("edits >= 5")
+    found = (
+        queries.contributor_segments(spark, small_data, str(tmp_path)).toPandas().set_index("contributor").sort_index()
+    )
+    edits = (
+        pd.DataFrame(sql_rows(small_data, "clean_edits")).assign(quick=lambda rows: ~rows.is_live & (rows.life < 3600))
+    )
+    totals = (
+        edits.groupby("contributor")
+        .agg(edits=("life", "size"), life=("life", "mean"), quick=("quick", "mean"))
+        .query("edits >= 5")
+    )
     assert list(found.index) == list(totals.index)
-    assert np.allclose(found[segments.TRAITS], np.column_stack([np.log(totals.edits), np.log1p(totals.life), totals.quick]))
+    assert np.allclose(
+        found[segments.TRAITS], np.column_stack([np.log(totals.edits), np.log1p(totals.life), totals.quick])
+    )
 
     scaled = (found[segments.TRAITS] - found[segments.TRAITS].mean()) / found[segments.TRAITS].std(ddof=0)
     within = ((scaled - scaled.groupby(found.segment).transform("mean")) ** 2).sum(axis=None)
@@ -100,10 +123,14 @@ def test_effects_are_within_a_percent_of_the_exact_fit(request, session, data):
 
     found = queries.page_adjusted_effects(spark, data).collect()
     assert {row.contributor: row.edits for row in found} == people.sum().to_dict()
-    assert {row.contributor: row.life_factor for row in found} == pytest.approx(dict(zip(people.columns, np.exp(exact))), rel=0.01)
+    assert {row.contributor: row.life_factor for row in found} == pytest.approx(
+        dict(zip(people.columns, np.exp(exact))), rel=0.01
+    )
 
 
-@pytest.mark.parametrize("name", ["bad_actor_classifier", "short_life_classifier", "lifetime_regression", "contributor_segments"])
+@pytest.mark.parametrize(
+    "name", ["bad_actor_classifier", "short_life_classifier", "lifetime_regression", "contributor_segments"]
+)
 def test_odd_rows_get_finite_predictions(spark, odd_data, name):
     predictions = getattr(queries, name)(spark, odd_data).toPandas().iloc[:, -1]
     assert len(predictions) and np.isfinite(predictions).all()

@@ -19,7 +19,9 @@ from tests.made_up_wiki import as_frame, page, revision
 ADDRESS = "192.0.2.1"
 
 PAGES = [
-    page(1, [revision(11, 100, "alice"), revision(12, 160, parent=11, ip=ADDRESS), revision(13, 400, "alice", parent=12)]),
+    page(
+        1, [revision(11, 100, "alice"), revision(12, 160, parent=11, ip=ADDRESS), revision(13, 400, "alice", parent=12)]
+    ),
     page(2, [revision(22, 500, "alice", parent=21), revision(21, 500, "bob")]),
     page(3, [revision(31, 50, "bob")], ns=1),
     page(4, None),
@@ -91,7 +93,9 @@ def test_repeats_count_unless_dropped(pages):
 
 def test_parent_links_agree_with_time_on_linear_histories(pages):
     assert totals(pages, successor="parent") == totals(pages)
-    assert sorted(row.revision_id for row in parent_child_pairs(article_revisions(pages), 1000).collect()) == [11, 12, 21, 61]
+    assert sorted(
+        row.revision_id for row in parent_child_pairs(article_revisions(pages), 1000).collect()
+    ) == [11, 12, 21, 61]
 
 
 def test_lives_tile_each_page(spark, odd_data):
@@ -117,7 +121,13 @@ def test_a_late_edit_takes_its_life_from_the_one_before(spark, tmp_path):
     scores.apply(1, edits(spark, (1, 1, 100, None), (1, 4, 700, "bob"), (2, 9, 0, "eve"), (2, 10, 1001, "eve")))
     scores.apply(2, edits(spark, (1, 3, 500, "cy"), (1, 2, 400, "bob"), (1, 0, 50, "di"), (1, 4, 700, "bob")))
     scores.apply(2, edits(spark, (1, 5, 900, "the batch number is used up")))
-    expected = [("di", 50, 50.0, 1), (None, 300, 300.0, 1), ("bob", 400, 200.0, 2), ("cy", 200, 200.0, 1), ("eve", 1000, 1000.0, 1)]
+    expected = [
+        ("di", 50, 50.0, 1),
+        (None, 300, 300.0, 1),
+        ("bob", 400, 200.0, 2),
+        ("cy", 200, 200.0, 1),
+        ("eve", 1000, 1000.0, 1),
+    ]
     assert_same_rows(RunningScores(spark, str(tmp_path), end_time=1000).scores(), expected)
 
 

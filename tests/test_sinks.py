@@ -97,7 +97,9 @@ def test_batches_fold_across_snapshots(spark, tmp_path, fold, expected):
 def test_removed_keys_go_and_batch_numbers_rise(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "key int, value string", upserted("key"))
     table.merge(1, spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string"))
-    table.merge(5, spark.createDataFrame([(1, None, True), (2, None, False)], "key int, value string, is_removed boolean"))
+    table.merge(
+        5, spark.createDataFrame([(1, None, True), (2, None, False)], "key int, value string, is_removed boolean")
+    )
     assert_same_rows(table.read(), [(2, None)])
     assert_same_rows(table.read(before=5), [(1, "a"), (2, "b")])
     with pytest.raises(ValueError):
@@ -108,7 +110,10 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark, tmp_pat
     monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "somebody else's").mkdir()
     with folders.scratch_scope():
-        assert all(Path(name.removeprefix("file:")).is_relative_to(tmp_path) for name in folders.materialize(spark.range(3)).inputFiles())
+        assert all(
+            Path(name.removeprefix("file:")).is_relative_to(tmp_path)
+            for name in folders.materialize(spark.range(3)).inputFiles()
+        )
     assert [path.name for path in tmp_path.iterdir()] == ["somebody else's"]
 
 

@@ -59,7 +59,9 @@ def test_diff_finds_added_removed_and_hidden(session_and_data):
     def named(rows):
         found = defaultdict(bool)
         for each in revisions_of(rows):
-            found[each["id"]] |= any((value or "").strip(" \t\r\n") for value in (each.get("contributor") or {}).values())
+            found[each["id"]] |= any(
+                (value or "").strip(" \t\r\n") for value in (each.get("contributor") or {}).values()
+            )
         return {key: value for key, value in found.items() if key is not None}
 
     expected = []
@@ -88,7 +90,9 @@ def test_merging_the_feed_again_changes_nothing(spark, odd_data, source, target)
     merged = updates.merge_feed(target, feed, target).collect()
     assert first_part.items() < target.parts().items()
     expected = sql_rows(odd_data, "merge_feed_into_store")
-    assert {row.page_id: row.revisions_after for row in merged} == {row["page_id"]: row["revisions_after"] for row in expected}
+    assert {row.page_id: row.revisions_after for row in merged} == {
+        row["page_id"]: row["revisions_after"] for row in expected
+    }
 
     parts = target.parts()
     assert {row.inserted for row in updates.merge_feed(target, feed, target).collect()} == {0}
@@ -102,7 +106,9 @@ def test_compaction_bounds_rows_and_can_be_repeated(spark, odd_data, source, tar
     expected = [tuple(row.values()) for row in sql_rows(odd_data, "compact_page_store")]
     assert_same_rows(compaction.compacted_revisions(target), expected)
     rows = target.page(HOT_PAGE).collect()
-    assert len(rows) > 5 and all(sum(len((each.text or "").encode()) for each in row.revision[:-1]) < 20_000 for row in rows)
+    assert len(rows) > 5 and all(
+        sum(len((each.text or "").encode()) for each in row.revision[:-1]) < 20_000 for row in rows
+    )
     assert target.set_aside(compaction.WITHOUT_ID, SCHEMAS["page_histories"]).count() == 2
 
     compaction.compact_store(target, target)
@@ -123,7 +129,9 @@ def test_a_stopped_rewrite_leaves_the_store_as_it_was(spark, target, monkeypatch
 
 
 def test_plain_folders_are_read_but_never_written(spark, tmp_path):
-    pages = as_frame(spark, "page_histories", [linear_page(2**40, (5, "ana", "text")), linear_page(2, (6, "bo", "text"))])
+    pages = as_frame(
+        spark, "page_histories", [linear_page(2**40, (5, "ana", "text")), linear_page(2, (6, "bo", "text"))]
+    )
     roots = [str(tmp_path / "a"), str(tmp_path / "b")]
     for root in roots:
         pages.write.partitionBy("id").parquet(root)
@@ -135,6 +143,8 @@ def test_plain_folders_are_read_but_never_written(spark, tmp_path):
 def test_files_can_be_skipped_by_page_id(spark, source, target, tmp_path):
     target.add("all", source.pages(text=True))
     assert "EqualTo(id,7)" in target.page(HOT_PAGE)._jdf.queryExecution().executedPlan().toString()
-    for path in tmp_path.glob("store/*/pages/*.parquet"):
+    files = list(tmp_path.glob("store/*/table=pages/*.parquet"))
+    assert files
+    for path in files:
         keys = [(row["ns"], row["id"]) for row in pq.read_table(path).to_pylist() if None not in (row["ns"], row["id"])]
         assert keys == sorted(keys)

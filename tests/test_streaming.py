@@ -30,7 +30,9 @@ def test_shuffled_batches_with_a_crash(spark, odd_data, tmp_path, name):
     data, root = tmp_path / "data", tmp_path / "job"
     arrivals = Path(table_path(str(data), "revision_feed"))
     arrivals.mkdir(parents=True)
-    pq.write_table(pq.read_table(table_path(odd_data, "moderator_verdicts")), table_path(str(data), "moderator_verdicts"))
+    pq.write_table(
+        pq.read_table(table_path(odd_data, "moderator_verdicts")), table_path(str(data), "moderator_verdicts")
+    )
     feed = pq.read_table(table_path(odd_data, "revision_feed"))
 
     for number, rows in enumerate([feed[:200], feed[200:330], feed[300:]]):
@@ -43,14 +45,18 @@ def test_shuffled_batches_with_a_crash(spark, odd_data, tmp_path, name):
 
 def delivery(revision_id, epoch):
     author = {"ip": None, "username": "ana"}
-    return {"revision_id": revision_id, "page_id": revision_id, "ns": 0, "edited_at": instant(epoch), "contributor": author}
+    return {
+        "revision_id": revision_id, "page_id": revision_id, "ns": 0, "edited_at": instant(epoch), "contributor": author
+    }
 
 
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     arrivals = tmp_path / "feed"
     arrivals.mkdir()
     job = contributors.EditSessions(spark, str(tmp_path / "job"))
-    pq.write_table(as_arrow("revision_feed", [delivery(1, 0), delivery(2, 3600), delivery(3, 9000)]), arrivals / "a.parquet")
+    pq.write_table(
+        as_arrow("revision_feed", [delivery(1, 0), delivery(2, 3600), delivery(3, 9000)]), arrivals / "a.parquet"
+    )
     assert job.catch_up(read_feed(spark, str(arrivals))).count() == 3
     pq.write_table(as_arrow("revision_feed", [delivery(4, 1800)]), arrivals / "b.parquet")
     assert_same_rows(job.catch_up(read_feed(spark, str(arrivals))), [("ana", 0, 3600, 3, 3), ("ana", 9000, 9000, 1, 1)])
@@ -81,11 +87,16 @@ def test_landing_keeps_whole_revisions_in_daily_folders(spark, tmp_path):
 
 
 def expected_accounts(parsed):
-    return [(name, True, *plain_xml.account(page)) if isinstance(page, dict) else (name, False, *[None] * 5) for name, page in parsed.items()]
+    return [
+        (name, True, *plain_xml.account(page)) if isinstance(page, dict) else (name, False, *[None] * 5)
+        for name, page in parsed.items()
+    ]
 
 
 def test_a_table_of_page_files_is_converted(spark, small_data):
-    assert_same_rows(queries.stream_convert_page_files(spark, small_data), expected_accounts(plain_xml.parsed_files(small_data)))
+    assert_same_rows(
+        queries.stream_convert_page_files(spark, small_data), expected_accounts(plain_xml.parsed_files(small_data))
+    )
 
 
 def test_arriving_xml_files_are_each_converted_once(spark, tmp_path):
