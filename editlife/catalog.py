@@ -12,8 +12,10 @@ from editlife.plans.history import activity, contributors, pages
 from editlife.plans.history import queries as history
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.ingest import queries as ingest
-from editlife.plans.models import effects
+from editlife.plans.models import effects, typical
 from editlife.plans.models import queries as models
+from editlife.plans.moderation import queries as moderation
+from editlife.plans.moderation import rules
 from editlife.plans.network import lineage, lookalikes, replacements
 from editlife.plans.network import queries as network
 from editlife.plans.scoring import queries as scoring
@@ -30,7 +32,7 @@ from editlife.streaming.landing import FeedLanding, PageFileConversion
 # Functions of a session and a data folder.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (ingest, scoring, dashboard, store, history, content, network, models, streaming)
+    for module in (ingest, scoring, dashboard, store, history, content, network, models, moderation, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -62,6 +64,7 @@ ANALYSES: dict[str, Callable[[EditHistory], DataFrame]] = {
     "word_persistence": wording.word_persistence,
     "link_spread": wording.link_spread,
     "text_authorship": authorship.passage_authors,
+    "authorship_scores": lambda edits: authorship.author_totals(authorship.passage_authors(edits), edits.dump_time),
     "replacement_graph": replacements.replacement_edges,
     "replacement_authority": lambda edits: replacements.authority(replacements.replacement_edges(edits)),
     "conflict_groups": lambda edits: replacements.conflict_groups(replacements.replacement_edges(edits)),
@@ -69,6 +72,8 @@ ANALYSES: dict[str, Callable[[EditHistory], DataFrame]] = {
     "revision_lineage": lineage.revision_lineage,
     "lookalike_accounts": lookalikes.lookalike_accounts,
     "page_adjusted_effects": effects.page_adjusted_effects,
+    "typical_lives": typical.typical_lives,
+    "revert_limit_breaches": rules.revert_limit_breaches,
 }
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {

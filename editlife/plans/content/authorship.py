@@ -9,6 +9,7 @@ words; and case and punctuation are ignored, so copy-editing earns no credit.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlife.functions.aggregates import ratio
 from editlife.functions.text import words
 from editlife.plans.content.wording import known_texts
 from editlife.plans.history.edits import EditHistory
@@ -54,6 +55,21 @@ def passage_authors(history: EditHistory) -> DataFrame:
     return passages.select("page_id", "passage_no", "contributor", "revision_id", "start_epoch", "words", "passage")
 
 
+def author_totals(passages: DataFrame, dump_time: int) -> DataFrame:
+    """From ``passage_authors``: each named contributor's standing words and their mean age at the dump."""
+    age = (dump_time - F.col("start_epoch")).cast("double")
+    return (
+        passages.dropna(subset="contributor")
+        .groupBy("contributor")
+        .agg(
+            F.count_distinct("page_id").alias("pages"),
+            F.count("*").alias("passages"),
+            F.sum("words").alias("words"),
+            ratio(F.sum(F.col("words") * age), F.sum("words")).alias("mean_word_age"),
+        )
+    )
+
+
 def _tokens(written: Column) -> Column:
     """A hash of each word without case and punctuation, between marks for the sentence's beginning and end."""
     bare = F.split(F.lower(F.regexp_replace(F.array_join(written, " "), _PUNCTUATION, "")), " ")

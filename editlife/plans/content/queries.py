@@ -49,3 +49,9 @@ def link_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current article as passages, each with the contributor who first wrote it."""
     return authorship.passage_authors(read_history(spark, data_dir, text=True))
+
+
+def authorship_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the current articles each contributor wrote, and how long it has stood."""
+    history = read_history(spark, data_dir, text=True)
+    return authorship.author_totals(authorship.passage_authors(history), history.dump_time)

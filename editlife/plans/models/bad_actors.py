@@ -8,6 +8,7 @@ from editlife.functions.aggregates import count_where
 from editlife.functions.epochs import DAY, epoch_seconds
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.models.fitting import fit_classifier, ranking_quality, save_model, with_risk
+from editlife.plans.moderation.verdicts import final_verdicts
 from editlife.reporting import RunReport
 from editlife.sources.folders import materialize
 
@@ -36,13 +37,8 @@ def editing_records(history: EditHistory) -> DataFrame:
 
 def latest_verdicts(verdicts: DataFrame, test_from: int = TEST_FROM) -> DataFrame:
     """Each judged contributor's ``label`` by their latest decided verdict, and the ``split`` by its date."""
-    latest = (
-        verdicts.dropna(subset="is_bad")
-        .groupBy("contributor")
-        .agg(F.max(F.struct("decided_at", "verdict_id", "is_bad")).alias("last"))
-    )
-    split = F.when(epoch_seconds(F.col("last.decided_at")) < test_from, "train").otherwise("test")
-    return latest.select("contributor", F.col("last.is_bad").alias("label"), split.alias("split"))
+    split = F.when(epoch_seconds(F.col("decided_at")) < test_from, "train").otherwise("test")
+    return final_verdicts(verdicts).select("contributor", F.col("is_bad").alias("label"), split.alias("split"))
 
 
 def bad_actor_risks(history: EditHistory, verdicts: DataFrame, model_folder: str, report: RunReport) -> DataFrame:

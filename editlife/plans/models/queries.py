@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlife.plans.history.edits import read_history
-from editlife.plans.models import bad_actors, effects, outlook, segments
+from editlife.plans.models import bad_actors, effects, outlook, segments, typical
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
 from editlife.sources.folders import scratch_folder
@@ -38,3 +38,8 @@ def contributor_segments(spark: SparkSession, data_dir: str, model_folder: str |
 def page_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much longer or shorter each contributor's edits last than their pages would suggest."""
     return effects.page_adjusted_effects(read_history(spark, data_dir))
+
+
+def typical_lives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contributor's typical edit lifetime with its uncertainty, fair to those with few edits."""
+    return typical.typical_lives(read_history(spark, data_dir))

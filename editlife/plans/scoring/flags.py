@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlife.operators.ranking import leaders, with_places
+from editlife.operators.groups import Groups
+from editlife.operators.ranking import leaders
+from editlife.operators.running import group_size, position
 from editlife.sources.folders import materialize
 
 FLAG_TABLE = "flagged_contributors"
 
+MIN_EDITS = 5
 
-def low_persistence(scores: DataFrame, min_edits: int = 5, one_in: int = 10) -> DataFrame:
+
+def eligible_scores(scores: DataFrame, min_edits: int = MIN_EDITS) -> DataFrame:
+    """One row per named contributor who has edits enough for their mean lifetime to say something."""
+    active = scores.where(F.col("contributor").isNotNull() & (F.col("score_count") >= min_edits))
+    return active.select("contributor", "score_avg", "score_count").distinct()
+
+
+def low_persistence(scores: DataFrame, min_edits: int = MIN_EDITS, one_in: int = 10) -> DataFrame:
     """Contributors with enough edits whose mean lifetime is among the lowest ``1 / one_in``, with all ties."""
-    eligible = materialize(
-        scores.where(F.col("contributor").isNotNull() & (F.col("score_count") >= min_edits))
-        .select("contributor", "score_avg", "score_count")
-        .distinct()
-    )
-    placed = with_places(eligible.select("score_avg"), [], ["score_avg"])
+    eligible = materialize(eligible_scores(scores, min_edits))
+    means = eligible.select("score_avg")
+    placed = Groups.measure(means).scan(means, ["score_avg"], place=position(), group_rows=group_size())
     edge = placed.where(F.col("place") == F.ceil(F.col("group_rows") / one_in)).first()
     threshold = F.lit(edge["score_avg"] if edge else None).cast("double")
     return eligible.where(F.col("score_avg") <= threshold).withColumn("threshold", threshold)

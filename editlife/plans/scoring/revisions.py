@@ -46,6 +46,11 @@ def article_revisions(pages: DataFrame, text: bool = False) -> DataFrame:
     return flatten(articles(pages), text).drop("ns")
 
 
+def revision_keys(pages: DataFrame) -> DataFrame:
+    """``page_id`` and ``revision_id`` of every stored revision, repeats included."""
+    return pages.select(F.col("id").alias("page_id"), F.explode("revision.id").alias("revision_id"))
+
+
 def feed_edits(feed: DataFrame) -> DataFrame:
     """The feed's dated article revisions in the shape of ``flatten``, redeliveries included. Works on streams."""
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlife.plans.history.edits import read_history
-from editlife.plans.store import audit, compaction, estimates, updates
+from editlife.plans.store import audit, compaction, deliveries, estimates, updates
 from editlife.sources.commits import Versions
 from editlife.sources.folders import scratch_folder
 from editlife.sources.page_store import PageStore
@@ -45,6 +45,16 @@ def merge_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.merge_feed(_stored(spark, data_dir), read_table(spark, data_dir, "revision_feed"), _new_store(spark))
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent revisions that neither the feed nor the store holds."""
+    return deliveries.missing_parents(read_histories(spark, data_dir), read_table(spark, data_dir, "revision_feed"))
+
+
+def page_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of title or namespace that show in the feed."""
+    return deliveries.page_moves(read_table(spark, data_dir, "revision_feed"))
+
+
 def approx_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the store in revisions, articles and contributors, estimated in one pass."""
     return estimates.store_size(read_histories(spark, data_dir))

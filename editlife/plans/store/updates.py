@@ -11,7 +11,7 @@ from editlife.functions.contributors import names_author
 from editlife.functions.epochs import epoch_seconds
 from editlife.operators.groups import Groups
 from editlife.plans.ingest.conversion import accepted, parse_files, rejected
-from editlife.plans.scoring.revisions import REVISION_KEY, unnest
+from editlife.plans.scoring.revisions import REVISION_KEY, revision_keys, unnest
 from editlife.plans.store.nesting import nest
 from editlife.sources.folders import materialize
 from editlife.sources.page_store import SOURCE, PageStore
@@ -89,7 +89,7 @@ def merge_feed(source: PageStore, feed: DataFrame, target: PageStore) -> DataFra
     keep the namespace and title under which their revisions were delivered.
     """
     stored = source.pages(text=True)
-    held = _revision_keys(source.pages()).distinct().withColumn("is_held", F.lit(True))
+    held = revision_keys(source.pages()).distinct().withColumn("is_held", F.lit(True))
     delivered = materialize(
         feed.drop("published_at")
         .dropDuplicates(REVISION_KEY)
@@ -124,10 +124,6 @@ def merge_feed(source: PageStore, feed: DataFrame, target: PageStore) -> DataFra
     return per_page.where(F.col("inserted") + F.col("already_stored") > 0)
 
 
-def _revision_keys(pages: DataFrame) -> DataFrame:
-    return pages.select(F.col("id").alias("page_id"), F.explode("revision.id").alias("revision_id"))
-
-
 def _stacked(*tables: DataFrame) -> DataFrame:
     """Tables one below the other. One aggregation over them does the work of a join per table, and cannot skew."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

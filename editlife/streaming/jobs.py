@@ -1,6 +1,7 @@
 """Reading the streams, and what all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -23,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query takes these settings from the session as it starts, so jobs in several threads start one after the other.
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of the revision feed as a stream."""
@@ -69,7 +73,7 @@ class StreamJob(ABC):
         """Look for new input at an interval such as ``1 minute``; without one, work off what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger)
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with _STARTING, session_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from editlife.operators.groups import MIN_HOT_ROWS_SETTING
 from editlife.session import get_session, session_settings
 from tests import made_up_wiki
 
+HOT_SETTINGS = {MIN_HOT_ROWS_SETTING: "12", "spark.sql.session.timeZone": "Pacific/Kiritimati"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +22,7 @@ def spark():
 @pytest.fixture
 def hot_spark(spark):
     """The session with a threshold so low that small groups are split, in a time zone that is far from UTC."""
-    with session_settings(spark, {MIN_HOT_ROWS_SETTING: "12", "spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+    with session_settings(spark, HOT_SETTINGS):
         yield spark
 
 

@@ -239,6 +239,8 @@ class _Wiki:
             page(72, [None, revision(None, 1500000000, "bo")]),
             page(2**62, [revision(-5, -86399.5, "cy")]),
         ]
+        feud = [(1500000000 + n // 4 * 43_200, ["red12", "blue12"][n % 2], "AB"[n % 2]) for n in range(20)]
+        rows.append(linear_page(66, *feud))
         self.chance.shuffle(rows)
         return rows
 

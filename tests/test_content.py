@@ -51,6 +51,17 @@ def test_authorship_through(passages, story):
     assert found == [(f"editor {step}", passage) for step, passage in STORIES[story][1]]
 
 
+def test_authors_are_credited_with_their_standing_words(spark):
+    pages = [
+        linear_page(1, (100, "ana", FOX), (400, "bo", f"{FOX} {OWL}"), (500, "cy", ""), (600, "di", f"{OWL} {FOX}")),
+        linear_page(2, (700, "ana", OWL), (800, None, f"{OWL} {FOX}")),
+    ]
+    found = authorship.author_totals(
+        authorship.passage_authors(EditHistory(as_frame(spark, "page_histories", pages))), 1000
+    )
+    assert_same_rows(found, [("ana", 2, 2, 15, (7 * 900 + 8 * 300) / 15), ("bo", 1, 1, 8, 600.0)])
+
+
 def test_passages_make_up_the_current_texts(hot_spark, odd_data):
     edits = {(row["page_id"], row["revision_id"]): row for row in sql_rows(odd_data, "known_text_edits")}
     found = {}

@@ -3,6 +3,7 @@
 import pytest
 
 from editlife.catalog import QUERIES
+from tests.side_by_side import run_cases
 
 ALWAYS_PRESENT = {
     "run_counts": [(0,) * 7],
@@ -11,6 +12,11 @@ ALWAYS_PRESENT = {
 }
 
 
+@pytest.fixture(scope="module")
+def rows_of_nothing(request, spark, empty_data):
+    return run_cases(request, lambda name: QUERIES[name](spark, empty_data).collect())
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_data, name):
-    assert sorted(map(tuple, QUERIES[name](spark, empty_data).collect())) == ALWAYS_PRESENT.get(name, [])
+def test_empty_tables(rows_of_nothing, name):
+    assert sorted(map(tuple, rows_of_nothing[name].result())) == ALWAYS_PRESENT.get(name, [])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from editlife.operators import running
 from editlife.operators.groups import Groups, salted_join
 from editlife.operators.lookback import BLOCK, IS_OWN, overlapping_blocks
+from editlife.operators.partitioning import spread
 from editlife.operators.ranking import exact_quantile, leaders, with_places, with_standing
 from tests.comparing import assert_same_rows
 
@@ -91,6 +92,31 @@ def test_salted_join_is_the_plain_join(frame, how):
     assert_same_rows(salted_join(frame, lookup, ["key"], how), frame.join(lookup, "key", how).collect())
 
 
+def test_least_so_far_matches_a_loop(frame, rows):
+    expected = [
+        (*row, min((earlier[2] for earlier in group[:n] if earlier[2] is not None), default=None))
+        for group in grouped(rows)
+        for n, row in enumerate(group, 1)
+    ]
+    assert_same_rows(Groups.measure(frame, "key").scan(frame, ["step"], least=running.least_so_far("value")), expected)
+
+
+@pytest.mark.parametrize("hot", [[7], [None], [2**62, None]])
+def test_hot_ids_lose_no_rows(hot_spark, hot):
+    keys = hot * 100 + [None, 1, 1, 2]
+    frame = hot_spark.createDataFrame([(key, step) for step, key in enumerate(keys)], "key long, step int")
+    groups = Groups.measure(frame, "key")
+    assert set(groups.hot_ids) == set(hot)
+    expected = [(key, step, keys[: step + 1].count(key)) for step, key in enumerate(keys)]
+    assert_same_rows(groups.scan(frame, ["step"], position=running.position()), expected)
+
+
+def test_only_small_sources_are_spread(spark):
+    rows = spark.range(100_000_000, numPartitions=1)
+    assert spread(rows, enough_per_core=2**30).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(rows, enough_per_core=1) is rows
+
+
 def test_only_hot_keys_are_split(hot_spark, rows):
     frame = hot_spark.createDataFrame(rows, "key string, step int, value long")
     assert len(Groups.measure(frame, "key").slices) == 2

@@ -8,9 +8,10 @@ from editlife.catalog import ANALYSES
 from editlife.plans.content.reverts import identity_reverts
 from editlife.plans.history.edits import read_history
 from editlife.plans.ingest.conversion import accepted, parse_files
-from editlife.plans.scoring.scores import contributor_scores, stage_counts
+from editlife.plans.scoring.scores import contributor_scores, ranked_by_total, stage_counts
 from editlife.session import session_settings
 from editlife.sources.tables import read_histories, read_table
+from tests.made_up_wiki import HOT_PAGE
 
 
 @pytest.fixture
@@ -42,6 +43,17 @@ def test_analyses_leave_unneeded_text_unread(spark, tiny_data, plan_of, name):
     assert schemas and not any("text" in schema for schema in schemas)
 
 
+@pytest.mark.parametrize("name", ["scores_until_other_editor", "page_stability", "page_relative_scores"])
+def test_ordinary_pages_are_read_and_shuffled_once_beside_a_hot_one(hot_spark, odd_data, plan_of, name):
+    plan = plan_of(ANALYSES[name](read_history(hot_spark, odd_data)))
+    assert plan.count("page_histories") == 1 and f"Not(EqualTo(id,{HOT_PAGE}))" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(page_id#\w+, \d+\)", plan)) == 1
+
+
+def test_whole_table_ranks_use_no_single_partition(spark, tiny_data, plan_of):
+    assert "SinglePartition" not in plan_of(ranked_by_total(contributor_scores(read_histories(spark, tiny_data))))
+
+
 def test_reverts_shuffle_digests_and_not_texts(spark, tiny_data, plan_of):
     (schema,) = read_schemas(plan_of(identity_reverts(read_history(spark, tiny_data, text=True))))
     assert "digest" in schema and "text" not in schema

@@ -3,18 +3,35 @@
 import pytest
 
 from editlife.catalog import QUERIES
+from editlife.session import session_settings
 from editlife.statements import statement_files
 from tests.comparing import assert_matches_statement
+from tests.conftest import HOT_SETTINGS
+from tests.side_by_side import run_cases
 
 STATED = [name for name in QUERIES if name in statement_files()]
 
 
+def compare_all(request, spark, data):
+    return run_cases(request, lambda name: assert_matches_statement(QUERIES[name](spark, data), data, name))
+
+
+@pytest.fixture(scope="module")
+def compared_on_generated(request, spark, small_data):
+    return compare_all(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def compared_on_odd(request, spark, odd_data):
+    with session_settings(spark, HOT_SETTINGS):
+        return compare_all(request, spark, odd_data)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, small_data, name):
-    assert_matches_statement(QUERIES[name](spark, small_data), small_data, name)
+def test_on_generated_tables(compared_on_generated, name):
+    compared_on_generated[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_groups_split(hot_spark, odd_data, name):
-    result = QUERIES[name](hot_spark, odd_data)
-    assert assert_matches_statement(result, odd_data, name) > 0, "the odd rows should give this query some work"
+def test_on_odd_rows_with_hot_groups_split(compared_on_odd, name):
+    assert compared_on_odd[name].result() > 0, "the odd rows should give this query some work"
