@@ -12,16 +12,18 @@ from editlife.plans.history import activity, contributors, pages
 from editlife.plans.history import queries as history
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.ingest import queries as ingest
-from editlife.plans.models import effects, typical
+from editlife.plans.models import effects, serving, typical
 from editlife.plans.models import queries as models
 from editlife.plans.moderation import queries as moderation
 from editlife.plans.moderation import rules
 from editlife.plans.network import lineage, lookalikes, replacements
 from editlife.plans.network import queries as network
+from editlife.plans.scoring import lifetimes, scores, successors
 from editlife.plans.scoring import queries as scoring
-from editlife.plans.scoring import successors
+from editlife.plans.scoring.revisions import article_revisions
 from editlife.plans.store import audit, estimates
 from editlife.plans.store import queries as store
+from editlife.reporting import RunReport
 from editlife.streaming import queries as streaming
 from editlife.streaming.activity import BusyPages, HourlyActivity, PageHeads
 from editlife.streaming.alerts import QuickReplacements, Reverts, Watchlist
@@ -39,6 +41,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 # The queries that need nothing but an edit history.
 ANALYSES: dict[str, Callable[[EditHistory], DataFrame]] = {
+    "revision_lifetimes": lambda edits: scores.revision_lives(edits.pages, scores.ScoringRules(edits.dump_time)),
+    "successor_by_parent": lambda edits: lifetimes.parent_child_pairs(article_revisions(edits.pages), edits.dump_time),
+    "successor_disagreements": lambda edits: successors.disagreements(edits, RunReport("successors")),
+    "run_counts": lambda edits: scores.stage_counts(edits.pages),
+    "approx_counts": lambda edits: estimates.store_size(edits.pages),
+    "approx_active_contributors": lambda edits: estimates.active_contributors(estimates.monthly_sketches(edits.pages)),
+    "approx_heavy_editors": lambda edits: estimates.heavy_editors(edits.pages),
     "audit_histories": lambda edits: audit.audit_histories(edits.pages, edits.dump_time),
     "approx_lifetime_quantiles": estimates.lifetime_quantiles,
     "scores_by_parent_link": successors.parent_link_scores,
@@ -76,6 +85,13 @@ ANALYSES: dict[str, Callable[[EditHistory], DataFrame]] = {
     "revert_limit_breaches": rules.revert_limit_breaches,
 }
 
+# Functions of an edit history and the folder of a saved model.
+PREDICTIONS: dict[str, Callable[[EditHistory, str], DataFrame]] = {
+    "bad-actors": serving.contributor_risks,
+    "short-lives": serving.live_edit_risks,
+    "lifetimes": serving.live_edit_lives,
+}
+
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "page-files": PageFileConversion,
     "landing": FeedLanding,

@@ -9,20 +9,24 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from editlife import catalog, schemas
+from editlife.defaults import FEED_END_TIME
 from editlife.plans.dashboard import colonies, refresh
 from editlife.plans.dashboard.metrics import DEFAULT_METRICS
-from editlife.plans.history.edits import EditHistory
-from editlife.plans.ingest import conversion, ranked_run, shards, splitting
-from editlife.plans.scoring import publishing
+from editlife.plans.history.edits import EditHistory, write_clean_edits
+from editlife.plans.ingest import conversion, inspection, ranked_run, shards, splitting
+from editlife.plans.models import bad_actors, outlook, segments
+from editlife.plans.scoring import incremental, publishing
 from editlife.plans.scoring.scores import METRICS, ScoringRules
 from editlife.plans.store import compaction, updates
 from editlife.reporting import RunReport
 from editlife.session import get_session
+from editlife.sources.commits import Versions
 from editlife.sources.database import open_database
 from editlife.sources.dumps import read_dump_lines
 from editlife.sources.page_store import PageStore, read_pages
 from editlife.sources.page_xml import read_page_files
 from editlife.streaming.alerts import Watchlist
+from editlife.streaming.contributors import LiveScores
 from editlife.streaming.jobs import read_arriving_files, read_feed
 from editlife.streaming.landing import PageFileConversion
 
@@ -39,6 +43,11 @@ _TARGET = "--output", {"help": "the store to write; by default the store itself"
 _RESULT = "--output", {"help": "a new Parquet folder for the result; without it the first rows are shown"}
 _DATABASE = "--database", {"required": True, "help": "a jdbc: URL, or a folder for Parquet tables"}
 _DUMP_TIME = "--dump-time", {"required": True, "type": int, "help": "when the dump was made, in epoch seconds"}
+_END_TIME = "--end-time", {"type": int, "default": FEED_END_TIME, "help": "up to when lives count, in epoch seconds"}
+_FILES = "files", {"help": "a folder of single-page XML files, or the output of split"}
+_FEED = "feed", {"help": "Parquet files of delivered revisions"}
+_VERDICTS = "--verdicts", {"help": "the Parquet table of moderators' verdicts"}
+_MODEL = "--model", {"required": True, "help": "the folder of the model's versions"}
 
 
 def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
@@ -56,6 +65,16 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show()
 
 
+def _history(spark: SparkSession, options: Namespace) -> EditHistory:
+    return EditHistory(read_pages(spark, *options.stores, text=True), options.dump_time)
+
+
+def _verdicts(spark: SparkSession, options: Namespace) -> DataFrame:
+    if not options.verdicts:
+        raise SystemExit(f"{options.name} needs --verdicts")
+    return spark.read.schema(schemas.VERDICT).parquet(options.verdicts)
+
+
 @_command("audit-dumps", _DUMPS, _RESULT)
 def _audit_dumps(spark: SparkSession, options: Namespace) -> None:
     """Check dumps for truncation, damage and oversized pages."""
@@ -70,7 +89,7 @@ def _split(spark: SparkSession, options: Namespace) -> None:
 
 @_command(
     "convert",
-    ("source", {"help": "a folder of single-page XML files, or the output of split"}),
+    _FILES,
     _OUTPUT,
     ("--shards", {"action": "store_true", "help": "work in ten shards, and resume if the output is half done"}),
     ("--max-files", {"type": int, "help": "write at most this many Parquet files"}),
@@ -78,9 +97,29 @@ def _split(spark: SparkSession, options: Namespace) -> None:
 def _convert(spark: SparkSession, options: Namespace) -> None:
     """Convert page files into a page store."""
     if options.shards:
-        shards.convert_shards(spark, options.source, options.output)
+        shards.convert_shards(spark, options.files, options.output)
     else:
-        conversion.convert_page_files(spark, options.source, options.output, options.max_files)
+        conversion.convert_page_files(spark, options.files, options.output, options.max_files)
+
+
+@_command("quarantine", _FILES, _OUTPUT)
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Set the page files aside that would lose data in conversion, each with its reason."""
+    files, table = read_page_files(spark, options.files), Versions(spark, options.output)
+    inspection.quarantine_files(files, table, RunReport("quarantine"))
+
+
+@_command("salvage", _FILES, _RESULT)
+def _salvage(spark: SparkSession, options: Namespace) -> None:
+    """Recover the intact revisions of the page files that conversion rejects."""
+    faulty = inspection.faulty_files(read_page_files(spark, options.files))
+    _deliver(inspection.salvage_revisions(faulty), options.output)
+
+
+@_command("census", _FILES, _RESULT)
+def _census(spark: SparkSession, options: Namespace) -> None:
+    """List the XML elements in page files, and whether the store keeps them."""
+    _deliver(inspection.element_census(read_page_files(spark, options.files)), options.output)
 
 
 @_command("ingest", _DUMPS, _OUTPUT)
@@ -107,6 +146,22 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     publishing.publish_scores(spark, options.stores, open_database(spark, options.database), options.table, rules)
 
 
+@_command("flag", _STORES, _DUMP_TIME, _DATABASE, ("--table", {"default": publishing.SCORE_TABLE}))
+def _flag(spark: SparkSession, options: Namespace) -> None:
+    """Flag likely bad actors from the published scores, with their shortest-lived edits as evidence."""
+    database = open_database(spark, options.database)
+    publishing.publish_flags(publishing.read_scores(database, options.table), database, _history(spark, options))
+
+
+@_command("update-scores", _STORES, _FEED, _DUMP_TIME, _END_TIME, _OUTPUT, _DATABASE)
+def _update_scores(spark: SparkSession, options: Namespace) -> None:
+    """Add the feed's months that are not applied yet to the running scores, and publish those."""
+    running = incremental.RunningScores(spark, options.output, options.end_time)
+    feed = spark.read.schema(schemas.FEED_REVISION).parquet(options.feed)
+    incremental.apply_feed_by_month(running, _history(spark, options), feed)
+    open_database(spark, options.database).overwrite(publishing.RUNNING_TABLE, running.scores())
+
+
 @_command("export", _STORES, _DATABASE, ("--table", {"default": publishing.REVISION_TABLE}))
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write one row per article revision to a working table."""
@@ -159,7 +214,14 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compaction.compact_store(source, target, options.file_size)
 
 
-@_command("upsert", _STORE, ("files", {"help": "newer page files"}), _TARGET)
+@_command("diff", _STORE, _FILES, _RESULT)
+def _diff(spark: SparkSession, options: Namespace) -> None:
+    """Show which revisions a newer dump adds, deletes or anonymises."""
+    changes = updates.redump_changes(read_pages(spark, options.store), read_page_files(spark, options.files))
+    _deliver(changes, options.output)
+
+
+@_command("upsert", _STORE, _FILES, _TARGET)
 def _upsert(spark: SparkSession, options: Namespace) -> None:
     """Replace stored pages by those of a newer dump, and add the others."""
     source, target = PageStore(spark, options.store), PageStore(spark, options.output or options.store)
@@ -167,7 +229,7 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
     RunReport("upsert").record(dict(outcome.groupBy("action").count().collect()))
 
 
-@_command("merge-feed", _STORE, ("feed", {"help": "Parquet files of delivered revisions"}), _TARGET)
+@_command("merge-feed", _STORE, _FEED, _TARGET)
 def _merge_feed(spark: SparkSession, options: Namespace) -> None:
     """Add delivered revisions that the store does not hold yet."""
     source, target = PageStore(spark, options.store), PageStore(spark, options.output or options.store)
@@ -175,11 +237,48 @@ def _merge_feed(spark: SparkSession, options: Namespace) -> None:
     RunReport("merge feed").record(outcome.groupBy().sum("inserted", "already_stored").first().asDict())
 
 
+@_command("clean", _STORES, _DUMP_TIME, _OUTPUT)
+def _clean(spark: SparkSession, options: Namespace) -> None:
+    """Write each article edit once, with its lifetime and text, and report what was dropped."""
+    write_clean_edits(_history(spark, options), Versions(spark, options.output), RunReport("clean edits"))
+
+
 @_command("analyse", ("name", {"choices": list(catalog.ANALYSES), "metavar": "NAME"}), _STORES, _DUMP_TIME, _RESULT)
 def _analyse(spark: SparkSession, options: Namespace) -> None:
     """Run one analysis on the cleaned edit history of page stores."""
-    history = EditHistory(read_pages(spark, *options.stores, text=True), options.dump_time)
-    _deliver(catalog.ANALYSES[options.name](history), options.output)
+    _deliver(catalog.ANALYSES[options.name](_history(spark, options)), options.output)
+
+
+@_command(
+    "train",
+    ("name", {"choices": list(catalog.PREDICTIONS)}),
+    _STORES,
+    _DUMP_TIME,
+    _MODEL,
+    ("--hold-out-from", {"required": True, "type": int, "help": "what came from this epoch second on tests the model"}),
+    _VERDICTS,
+)
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Fit a model, save it as a new version and report its quality on held-out rows."""
+    history, report = _history(spark, options), RunReport(options.name)
+    if options.name == "bad-actors":
+        bad_actors.bad_actor_risks(history, _verdicts(spark, options), options.model, report, options.hold_out_from)
+    else:
+        train = outlook.short_life_risks if options.name == "short-lives" else outlook.predicted_lives
+        train(history, options.model, report, options.hold_out_from)
+
+
+@_command("predict", ("name", {"choices": list(catalog.PREDICTIONS)}), _STORES, _DUMP_TIME, _MODEL, _RESULT)
+def _predict(spark: SparkSession, options: Namespace) -> None:
+    """Apply the latest saved version of a model."""
+    _deliver(catalog.PREDICTIONS[options.name](_history(spark, options), options.model), options.output)
+
+
+@_command("segment", _STORES, _DUMP_TIME, _MODEL, ("--segments", {"type": int, "default": 5}), _RESULT)
+def _segment(spark: SparkSession, options: Namespace) -> None:
+    """Sort active contributors into behavioural types, and save the centres of those."""
+    centres, report = Versions(spark, options.model), RunReport("segments")
+    _deliver(segments.contributor_segments(_history(spark, options), centres, report, options.segments), options.output)
 
 
 @_command(
@@ -188,17 +287,18 @@ def _analyse(spark: SparkSession, options: Namespace) -> None:
     ("source", {"help": "the folder in which feed files, or page files, arrive"}),
     ("--output", {"required": True, "help": "the folder for the job's tables and progress"}),
     ("--every", {"help": "keep running at this interval, such as '1 minute'; otherwise catch up and stop"}),
-    ("--verdicts", {"help": "the Parquet table of moderators' verdicts, for the watchlist"}),
+    _VERDICTS,
+    _END_TIME,
 )
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, resuming from where it last stopped."""
-    kind, tables = catalog.STREAM_JOBS[options.name], []
+    kind, arguments = catalog.STREAM_JOBS[options.name], []
     if kind is Watchlist:
-        if not options.verdicts:
-            raise SystemExit("the watchlist needs --verdicts")
-        tables.append(spark.read.schema(schemas.VERDICT).parquet(options.verdicts))
+        arguments.append(_verdicts(spark, options))
+    elif kind is LiveScores:
+        arguments.append(options.end_time)
     read = read_arriving_files if kind is PageFileConversion else read_feed
-    kind(spark, options.output, *tables).start(read(spark, options.source), options.every).awaitTermination()
+    kind(spark, options.output, *arguments).start(read(spark, options.source), options.every).awaitTermination()
 
 
 @_command(

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editlife.functions.aggregates import count_where
 from editlife.operators.groups import salted_join
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize, materialize_with
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
@@ -31,13 +32,11 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
 
     # Only the nodes at which chains enter another batch need to jump on; all others then follow in one join.
     wanted = state.where(pending).select("tree", F.col("next").alias("node")).distinct()
-    entries = materialize(state.join(wanted, _NODE, "semi"))
-    left = entries.where(pending).count()
-    while left:
-        entries = materialize(_jumped(entries, entries))
-        left, before = entries.where(pending).count(), left
-        if left == before:
-            break
+    entries, (left,) = materialize_with(state.join(wanted, _NODE, "semi"), count_where(pending))
+    before = None
+    while left and left != before:
+        before = left
+        entries, (left,) = materialize_with(_jumped(entries, entries), count_where(pending))
 
     traced = _jumped(state, entries)
     ends = F.col("status").isin(ROOTED, ORPHANED)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from editlife.operators.graphs import composed, relabelled
 from editlife.operators.groups import Groups, salted_join
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize, materialize_with
 
 _SWEEPS_PER_LEVEL = 4
+_LINK = ["node", "mover", "degree", "weight"]
 
 # Nodes move at the same time, each as if the others stayed. Letting only this share move keeps pairs from swapping.
 _MOVING_SHARE = 0.7
@@ -16,64 +17,63 @@ _MOVING_SHARE = 0.7
 def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``node`` and its community's ``label``, for symmetric edges ``(node, other, weight)`` with integer weights.
 
-    Nodes move to the neighbouring community that raises modularity most; then each community becomes a node and
-    the same is done again, until a level gains less than ``min_gain``. The result is the same on every run.
+    Nodes move to the neighbouring community that raises modularity most, for as long as their moves promise a gain
+    of ``min_gain``. Then each community becomes a node and the same is done again, until a level gains less than
+    that. The result is the same on every run.
     """
     graph = materialize(edges)
-    nodes = materialize(_alone(graph))
-    total, quality = _modularity(nodes)
+    nodes, total, quality = _alone(graph)
     labels = nodes.select("node", "label")
     level = 0
     while total:
         by_node = Groups.measure(graph, "node")
+        between = by_node.join(graph.where(F.col("node") != F.col("other")), nodes)
+        links = materialize(between.select("other", "node", "degree", "weight").toDF(*_LINK))
         for sweep in range(_SWEEPS_PER_LEVEL):
-            nodes = materialize(_moved(graph, by_node, nodes, total, seed=level * _SWEEPS_PER_LEVEL + sweep))
+            moved = _moved(links, by_node, nodes, total, seed=level * _SWEEPS_PER_LEVEL + sweep)
+            nodes, (promised,) = materialize_with(moved, F.sum("promised"))
+            if promised < min_gain:
+                break
         graph = materialize(
             relabelled(graph, by_node, nodes).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
         )
-        merged = materialize(_alone(graph))
-        gain = _modularity(merged)[1] - quality
-        if gain > 0:
+        merged, _, reached = _alone(graph)
+        if reached > quality:
             labels = materialize(composed(labels, nodes)) if level else nodes.select("node", "label")
-        if gain < min_gain:
+        if reached - quality < min_gain:
             break
-        nodes, quality, level = merged, quality + gain, level + 1
+        nodes, quality, level = merged, reached, level + 1
     return labels
 
 
-def _alone(graph: DataFrame) -> DataFrame:
-    """Every node as a community of its own."""
+def _alone(graph: DataFrame) -> tuple[DataFrame, int, float]:
+    """Every node as a community of its own, the sum of their degrees, and the modularity of that partition."""
     loops = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0))
-    return (
-        graph.groupBy("node").agg(F.col("node").alias("label"), F.sum("weight").alias("degree"), loops.alias("loops"))
+    nodes, (total, inside, squares) = materialize_with(
+        graph.groupBy("node").agg(F.col("node").alias("label"), F.sum("weight").alias("degree"), loops.alias("loops")),
+        F.sum("degree"),
+        F.sum("loops"),
+        F.sum(F.pow("degree", 2)),
     )
+    return (nodes, total, inside / total - squares / total**2) if total else (nodes, 0, 0.0)
 
 
-def _modularity(communities: DataFrame) -> tuple[int, float]:
-    total, inside, squares = communities.agg(F.sum("degree"), F.sum("loops"), F.sum(F.pow("degree", 2))).first()
-    return (total, inside / total - squares / total**2) if total else (0, 0.0)
-
-
-def _moved(graph: DataFrame, by_node: Groups, nodes: DataFrame, total: int, seed: int) -> DataFrame:
+def _moved(links: DataFrame, by_node: Groups, nodes: DataFrame, total: int, seed: int) -> DataFrame:
+    """One sweep. Over ``links`` each ``node`` offers its community to a neighbouring ``mover`` of that ``degree``."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = salted_join(nodes.select("node", "label", "degree"), volumes, ["label"])
-    links = graph.where(F.col("node") != F.col("other"))
-    offers = by_node.join(links, placed).select(
-        F.col("other").alias("node"), "label", "volume", "weight", F.lit(False).alias("is_own")
-    )
-    own = placed.select("node", "label", "volume", F.lit(0).alias("weight"), F.lit(True).alias("is_own"))
+    offers = by_node.join(links.where(_lot("mover", seed) < _MOVING_SHARE), placed.drop("degree"))
+    own = placed.withColumns({"mover": F.col("node"), "weight": F.lit(0)})
     options = (
         offers.unionByName(own)
-        .groupBy("node", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+        .groupBy("mover", "degree", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("mover") == F.col("node")).alias("is_own"))
     )
-    options = by_node.join(options, nodes.select("node", "degree"))
-
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
-    allowed = options.where(F.col("is_own") | (_lot("node", seed) < _MOVING_SHARE))
-    return allowed.groupBy("node", "degree").agg(
-        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label")
+    return options.groupBy(F.col("mover").alias("node"), "degree").agg(
+        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label"),
+        ((F.max(gain) - F.max(F.when(F.col("is_own"), gain))) * (2 / total)).alias("promised"),
     )
 
 

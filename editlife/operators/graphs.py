@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlife.operators.groups import Groups, salted_join
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize, materialize_with
 
 _RANK_STEPS_PER_PASS = 4
 
@@ -24,46 +24,46 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """``node`` and ``rank`` for weighted edges from ``node`` to ``other``, each rank within a relative ``tolerance``.
 
-    Ranks add up to 1, and a node without outgoing edges gives to all. Once no rank moves by more than a share of
-    the amount that every node is given, each is within that share of its limit; that is the rule for stopping.
+    Ranks add up to 1, and a node without outgoing edges gives to all. A node's ``intake`` is what one pass brings it
+    of the amount that every node is given. Once no rank moves by more than a share of that, each is within the same
+    share of its limit. This rule for stopping asks no more of a hub than of a leaf, however large the graph is.
     """
     edges = materialize(edges)
     by_source = Groups.measure(edges, "node")
     ends = edges.select("node", "weight").union(edges.select("other", F.lit(0)))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    steps = by_source.join(edges, nodes).select(
-        "node", "other", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    steps = materialize(steps)
-
-    # Ranks are kept at a mean of 1 while iterating.
-    state, given = nodes.withColumns({"rank": F.lit(1.0), "moved": F.lit(float("inf"))}), 0.0
-    while True:
-        size, total, stranded, moved = state.agg(
-            F.count("*"),
-            F.sum("rank"),
-            F.sum(F.when(F.col("outflow") == 0, F.col("rank")).otherwise(0)),
-            F.max("moved"),
-        ).first()
-        if not size or moved <= given * tolerance / 2:
-            return state.select("node", (F.col("rank") / (total or 1)).alias("rank"))
-        given = 1 - damping + damping * stranded / total
-        before = state.select("node", "outflow", (F.col("rank") * (size / total)).alias("before"))
-        ranks = before.select("node", F.col("before").alias("rank"))
+    nodes, (size,) = materialize_with(ends.groupBy("node").agg(F.sum("weight").alias("outflow")), F.count("*"))
+    share = damping * F.col("weight") / F.col("outflow")
+    steps = materialize(by_source.join(edges, nodes).select("node", "other", share.alias("share")))
+    rank = F.col("rank")
+
+    def advanced(state: DataFrame, given: float) -> DataFrame:
+        """Add the ``rank`` that follows from ``before`` after one pass."""
+        carried = [F.max(name).alias(name) for name in state.columns if name != "node"]
+        ranks = state.withColumn("rank", F.col("before"))
         for _ in range(_RANK_STEPS_PER_PASS):
-            flows = by_source.join(steps, ranks.select("node", "rank"))
             ranks = (
-                flows.select(F.col("other").alias("node"), (F.col("share") * F.col("rank")).alias("inflow"))
-                .unionByName(before, allowMissingColumns=True)
+                by_source.join(steps, ranks.select("node", "rank"))
+                .select(F.col("other").alias("node"), (F.col("share") * rank).alias("inflow"))
+                .unionByName(state.withColumn("inflow", F.lit(given)), allowMissingColumns=True)
                 .groupBy("node")
-                .agg(
-                    F.max("outflow").alias("outflow"), F.max("before").alias("before"), F.sum("inflow").alias("inflow")
-                )
-                .withColumn("rank", given + F.coalesce("inflow", F.lit(0.0)))
+                .agg(*carried, F.sum("inflow").alias("rank"))
             )
-        state = materialize(
-            ranks.select("node", "outflow", "rank", F.abs(F.col("rank") - F.col("before")).alias("moved"))
+        return ranks
+
+    # The first pass starts from nothing and so finds the intakes. After it, ranks are kept at a mean of 1.
+    given = 1.0
+    ranks = advanced(nodes.withColumn("before", F.lit(0.0)), given).withColumn("intake", rank)
+    while True:
+        state, (total, stranded, moved) = materialize_with(
+            ranks,
+            F.sum(rank),
+            F.sum(F.when(F.col("outflow") == 0, rank).otherwise(0)),
+            F.max(F.abs(rank - F.col("before")) / F.col("intake")),
         )
+        if not size or moved <= given * tolerance / 2:
+            return state.select("node", (rank / (total or 1)).alias("rank"))
+        given = 1 - damping + damping * stranded / total
+        ranks = advanced(state.select("node", "outflow", "intake", (rank * (size / total)).alias("before")), given)
 
 
 def relabelled(edges: DataFrame, by_node: Groups, labels: DataFrame) -> DataFrame:
@@ -95,8 +95,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             materialize(nearby.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("label")))
         )
         merged = relabelled(edges, Groups.measure(edges, "node"), levels[-1])
-        edges = materialize(merged.where(F.col("node") != F.col("other")).distinct())
-        if edges.isEmpty():
+        edges, (left,) = materialize_with(merged.where(F.col("node") != F.col("other")).distinct(), F.count("*"))
+        if not left:
             break
     labels = levels.pop()
     for finer in reversed(levels):

@@ -35,6 +35,9 @@ def passage_authors(history: EditHistory) -> DataFrame:
         .select(*REVISION_KEY, "position", "is_current", numbered_sentences)
         .groupBy("page_id", "sentence", current_no.alias("current_no"))
         .agg(*origin)
+        # With a page's sentences together, so do their contexts. Rebalancing still cuts up a hot page.
+        .hint("rebalance", "page_id")
+        .sortWithinPartitions("page_id")
         .withColumn("words", words(F.col("sentence")))
         .withColumn("tokens", _tokens(F.col("words")))
         .withColumn("words", F.when(F.col("current_no").isNotNull(), F.col("words")))
@@ -42,14 +45,10 @@ def passage_authors(history: EditHistory) -> DataFrame:
     )
     first_seen = _contexts(sentences).groupBy("page_id", "context").agg(*origin)
 
-    covered = (
-        _contexts(sentences.dropna(subset="current_no"))
-        .withColumn("word_no", F.explode("word_nos"))
-        .select("page_id", "context", "current_no", "word_no", F.get("words", F.col("word_no")).alias("word"))
-        .dropna(subset="word")
-    )
+    current = _contexts(sentences.dropna(subset="current_no")).select("page_id", "context", "current_no", "covered")
     # The planner takes the contexts to be no larger than the sentences' files, and would broadcast them.
-    dated = covered.join(first_seen.hint("merge"), ["page_id", "context"])
+    dated = current.join(first_seen.hint("merge"), ["page_id", "context"])
+    dated = dated.select("*", F.inline("covered")).dropna(subset="word")
     attributed = dated.groupBy("page_id", "current_no", "word_no", "word").agg(*origin)
     passages = _passages(attributed).join(history.copies, REVISION_KEY)
     return passages.select("page_id", "passage_no", "contributor", "revision_id", "start_epoch", "words", "passage")
@@ -79,14 +78,15 @@ def _tokens(written: Column) -> Column:
 
 
 def _contexts(sentences: DataFrame) -> DataFrame:
-    """One row per ``context`` of each sentence, with the ``word_nos`` that it covers."""
+    """One row per ``context`` of each sentence, with the numbered words that are ``covered`` by it."""
     starts = sentences.select("*", F.posexplode("tokens").alias("start", "token"))
     shaped = starts.withColumn("shape", F.explode(F.lit([list(shape) for shape in _SHAPES])))
     slots = [F.col("start") + F.col("shape")[index] for index in range(3)]
+    covered = (F.struct((slot - 1).alias("word_no"), F.get("words", slot - 1).alias("word")) for slot in slots)
     return (
         shaped.where(slots[-1] < F.size("tokens"))
         .withColumn("context", F.xxhash64(*(F.get("tokens", slot) for slot in slots)))
-        .withColumn("word_nos", F.array(*(slot - 1 for slot in slots)))
+        .withColumn("covered", F.array(*covered))
     )
 
 

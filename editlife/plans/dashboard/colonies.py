@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import evaluated_once
 from editlife.reporting import RunReport
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize_with
 
 MITES = "Varroa_mites"
 
@@ -45,13 +45,13 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 def colony_means(lines: DataFrame, report: RunReport) -> DataFrame:
     """The mean percentage per state, cause and year. Reports the number of rejected lines, headers among them."""
-    groups = materialize(
+    groups, (rejected,) = materialize_with(
         parse_records(lines)
         .groupBy(*_KEYS, "is_rejected")
-        .agg(F.avg("pct").alias("mean_pct"), F.count("*").alias("lines"))
+        .agg(F.avg("pct").alias("mean_pct"), F.count("*").alias("lines")),
+        F.sum(F.when(F.col("is_rejected"), F.col("lines"))),
     )
-    rejected = groups.where("is_rejected").first()
-    report.record({"rejected lines": rejected["lines"] if rejected else 0})
+    report.record({"rejected lines": rejected or 0})
     return groups.dropna(subset=_KEYS).select(*_KEYS, "mean_pct")
 
 

@@ -6,7 +6,7 @@ from editlife.plans.dashboard import colonies, distributions, listings, refresh
 from editlife.plans.scoring.publishing import SCORE_TABLE
 from editlife.plans.scoring.scores import METRICS, contributor_scores
 from editlife.reporting import RunReport
-from editlife.sources.database import Database, scratch_database, trial_database
+from editlife.sources.database import Database, output_database
 from editlife.sources.tables import read_histories, read_table
 
 
@@ -15,23 +15,23 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str) -> Database:
-    database = trial_database(spark)
+    database = output_database(spark)
     database.overwrite(SCORE_TABLE, _scores(spark, data_dir))
     return database
 
 
 def dashboard_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published scores in listing order, numbered for paging."""
-    dashboard = scratch_database(spark)
-    refresh.write_listing(_published(spark, data_dir), dashboard)
-    return listings.without_headings(dashboard.read(refresh.LISTING_TABLE))
+    database = _published(spark, data_dir)
+    refresh.write_listing(database, database)
+    return listings.without_headings(database.read(refresh.LISTING_TABLE, split_on="row_no"))
 
 
 def dashboard_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of all three published score metrics, split by registration."""
-    dashboard = scratch_database(spark)
-    refresh.write_histograms(_published(spark, data_dir), dashboard, tuple(METRICS))
-    return dashboard.read(refresh.HISTOGRAM_TABLE)
+    database = _published(spark, data_dir)
+    refresh.write_histograms(database, database, tuple(METRICS))
+    return database.read(refresh.HISTOGRAM_TABLE)
 
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife.defaults import DUMP_TIME, QUICK_SECONDS
-from editlife.functions.aggregates import fields_of, least_row
+from editlife.functions.aggregates import count_where, fields_of, least_row
 from editlife.operators.groups import Groups
 from editlife.operators.partitioning import spread
 from editlife.operators.running import Running, following, position
@@ -16,7 +16,7 @@ from editlife.plans.scoring.lifetimes import life
 from editlife.plans.scoring.revisions import REVISION_KEY, article_revisions, articles, measure_histories
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize, materialize_with
 from editlife.sources.tables import read_histories
 
 TextFeature = Callable[[Column], Column]
@@ -138,15 +138,16 @@ class EditHistory:
         """Only where copies of a revision differ in a feature are their texts fetched, to see which one is kept."""
         computed = {name: feature(F.col("text")) for name, feature in features.items()}
         differs = F.min(F.struct(*features)) != F.max(F.struct(*features))
-        kept = materialize(
+        kept, (disputes,) = materialize_with(
             self._usable(spread(self.pages, _SCAN_BYTES_PER_CORE), text=True)
             .withColumns(computed)
             .groupBy(*REVISION_KEY)
             .agg(least_row(_COPY_ORDER, list(features)).alias("copy"), differs.alias("differs"))
-            .select(*REVISION_KEY, *fields_of("copy", [*_COPY_ORDER, *features]), "differs")
+            .select(*REVISION_KEY, *fields_of("copy", [*_COPY_ORDER, *features]), "differs"),
+            count_where(F.col("differs")),
         )
         agreed, disputed = kept.where(~F.col("differs")).drop("differs"), kept.where("differs")
-        if disputed.isEmpty():
+        if not disputes:
             return agreed
         # Written down, the few disputed keys have a size by which Spark can filter the texts where they lie.
         keys = materialize(disputed.select(*REVISION_KEY))

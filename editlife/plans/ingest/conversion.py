@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from editlife import schemas
 from editlife.functions.epochs import epoch_seconds
+from editlife.operators.groups import Groups
 from editlife.reporting import RunReport
-from editlife.sources.dumps import REVISIONS_PER_PIECE, page_documents, read_dump_lines, standalone_xml
+from editlife.sources.dumps import REVISIONS_PER_PIECE, page_chunks, page_documents, read_dump_lines, standalone_xml
 from editlife.sources.folders import materialize, scratch_scope
 from editlife.sources.page_store import QUARANTINE_SCHEMA, SOURCE, PageStore
 from editlife.sources.page_xml import parse_pages, read_page_files, spread_for_parsing
@@ -21,28 +22,36 @@ _PARSED = [*schemas.PAGE.names, *QUARANTINE_SCHEMA.names]
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Each page file as a nested page, or with its ``reason`` for rejection and its unchanged ``page_xml``."""
-    parsed = parse_pages(spread_for_parsing(files), F.col("page_xml"))
-    raw_text = F.when(F.col("reason").isNotNull(), F.col("page_xml"))
-    return parsed.withColumns({SOURCE: F.col("file_name"), "piece_no": F.lit(0), "page_xml": raw_text}).select(*_PARSED)
+    return _parse_whole(files.withColumns({SOURCE: F.col("file_name"), "piece_no": F.lit(0), "closes": F.lit(True)}))
 
 
 def parse_dumps(lines: DataFrame, revisions_per_piece: int = REVISIONS_PER_PIECE) -> DataFrame:
     """Like ``parse_files`` for the pages of dumps. A long history is parsed in pieces and gives several rows."""
-    documents = page_documents(lines, revisions_per_piece).withColumnRenamed("page_file", SOURCE)
-    is_piece = (F.col("piece_no") > 0) | ~F.col("is_last")
-    parsed = materialize(
-        parse_pages(documents, standalone_xml())
-        .withColumn("reason", F.when(F.col("complete"), F.col("reason")).otherwise(CUT_OFF))
-        .withColumn("page_xml", F.when(F.col("reason").isNotNull() | is_piece, F.col("page_xml")))
-        .select(*_PARSED, is_piece.alias("is_piece"))
+    chunks = page_chunks(lines, revisions_per_piece)
+    documents = page_documents(chunks).withColumnRenamed("page_file", SOURCE)
+    if chunks.where(F.col("page_no").isNotNull() & (F.col("piece_no") > 0)).isEmpty():
+        return _parse_whole(documents)
+    is_whole = (F.col("piece_no") == 0) & F.col("closes")
+    return _parse_whole(documents.where(is_whole)).unionByName(_parse_pieces(documents.where(~is_whole)))
+
+
+def _parse_whole(documents: DataFrame) -> DataFrame:
+    return (
+        parse_pages(spread_for_parsing(documents), F.col("page_xml"))
+        .withColumn("reason", F.when(F.col("closes"), F.col("reason")).otherwise(CUT_OFF))
+        .withColumn("page_xml", F.when(F.col("reason").isNotNull(), F.col("page_xml")))
+        .select(*_PARSED)
     )
-    whole, pieces = parsed.where(~F.col("is_piece")).select(*_PARSED), parsed.where("is_piece")
-    if pieces.isEmpty():
-        return whole
-    # The pieces of a page share its header and its fate. Written down, this small table has a size to plan by.
-    shared = [*_HEADER, "reason"]
-    verdicts = materialize(pieces.groupBy(SOURCE).agg(*(F.max(name).alias(name) for name in shared)))
-    return whole.unionByName(pieces.drop(*shared).join(verdicts, SOURCE).select(*_PARSED))
+
+
+def _parse_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of a page share its header and its fate."""
+    pieces = materialize(parse_pages(spread_for_parsing(documents), standalone_xml()))
+    reason = F.when(F.bool_or("closes"), F.max("reason")).otherwise(CUT_OFF).alias("reason")
+    # Written down, this small table has a size to plan by.
+    verdicts = materialize(pieces.groupBy(SOURCE).agg(*(F.max(name).alias(name) for name in _HEADER), reason))
+    judged = Groups.measure(pieces, SOURCE).join(pieces.drop(*_HEADER, "reason"), verdicts, spread_by=F.col("piece_no"))
+    return judged.withColumn("page_xml", F.when(F.col("reason").isNotNull(), F.col("page_xml"))).select(*_PARSED)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from editlife.plans.ingest import conversion, inspection, ranked_run, shards, sp
 from editlife.plans.scoring.publishing import read_scores
 from editlife.plans.scoring.scores import contributor_scores
 from editlife.reporting import RunReport
+from editlife.session import side_by_side
 from editlife.sources.commits import Versions
-from editlife.sources.database import trial_database
+from editlife.sources.database import output_database
+from editlife.sources.dumps import read_dump_lines
 from editlife.sources.folders import scratch_folder
 from editlife.sources.page_store import SOURCE, PageStore, read_pages
 from editlife.sources.tables import read_table, table_path
@@ -35,7 +37,7 @@ def split_dump_into_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's page counts and its signs of truncation, damage and oversized pages."""
-    return splitting.audit_dumps(read_table(spark, data_dir, "dump_lines"))
+    return splitting.audit_dumps(read_dump_lines(spark, table_path(data_dir, "dump_lines")))
 
 
 def convert_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def xml_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_to_ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked contributors of the dumps, as published by the end-to-end job."""
-    database = trial_database(spark)
+    database = output_database(spark)
     ranked_run.rank_from_dumps(
         spark, [table_path(data_dir, "dump_lines")], DUMP_TIME, scratch_folder(spark, "ranked"), database
     )
@@ -82,5 +84,6 @@ def dump_to_ranked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_across_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores over three stores read as one: the stored histories, the converted page files and the dumps."""
-    converted = [_converted_files(spark, data_dir).root, _ingested_dumps(spark, data_dir).root]
+    conversions = [_converted_files, _ingested_dumps]
+    converted = side_by_side(spark, lambda convert: convert(spark, data_dir).root, conversions, at_once=2)
     return contributor_scores(read_pages(spark, table_path(data_dir, "page_histories"), *converted))

@@ -1,15 +1,14 @@
 """Converting page files in shards, so that a long conversion can be stopped and taken up again."""
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife.plans.ingest.conversion import add_files
 from editlife.reporting import RunReport
+from editlife.session import side_by_side
 from editlife.sources.folders import materialize, scratch_scope
 from editlife.sources.page_store import PageStore
 from editlife.sources.page_xml import document_table, read_page_files
@@ -39,7 +38,7 @@ def convert_shards(
     finished = store.parts()
     pending = [shard for shard in shards if shard_name(shard) not in finished]
     report.record({"finished before": sorted(finished), "to convert": pending})
-    with scratch_scope(), ThreadPoolExecutor(at_once) as pool:
+    with scratch_scope():
         files = with_shard(read_page_files(spark, source)).where(F.col("shard").isin(pending))
         if pending and document_table(spark, source):
             # Single files are picked by name, but a table would be read whole for every shard.
@@ -48,8 +47,7 @@ def convert_shards(
         def convert(shard: int) -> None:
             add_files(files.where(F.col("shard") == shard), store, shard_name(shard), report)
 
-        for running in [pool.submit(inheritable_thread_target(spark)(convert), shard) for shard in pending]:
-            running.result()
+        side_by_side(spark, convert, pending, at_once)
     return report
 
 

@@ -7,16 +7,8 @@ from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import count_where
 from editlife.reporting import RunReport
-from editlife.sources.dumps import (
-    PAGE_OPEN,
-    REVISION_OPEN,
-    ROOT_CLOSE,
-    lines_in_spans,
-    page_documents,
-    page_spans,
-    read_dump_lines,
-)
-from editlife.sources.folders import refuse_existing, scratch_scope
+from editlife.sources.dumps import page_chunks, page_documents, read_dump_lines
+from editlife.sources.folders import LARGE_ROWS, refuse_existing, scratch_scope
 from editlife.sources.page_xml import DOCUMENT_TABLE
 
 _DOCUMENTS = "file_name string, dump_name string, page_xml string, complete boolean"
@@ -30,10 +22,13 @@ def split_dumps(spark: SparkSession, dumps: Sequence[str], output: str) -> RunRe
     refuse_existing(spark, output)
     report = RunReport("split")
     with report.stage("split"), scratch_scope():
-        documents = page_documents(read_dump_lines(spark, *dumps)).select(
-            F.col("page_file").alias("file_name"), F.col("file_name").alias("dump_name"), "page_xml", "complete"
+        documents = page_documents(page_chunks(read_dump_lines(spark, *dumps))).select(
+            F.col("page_file").alias("file_name"),
+            F.col("file_name").alias("dump_name"),
+            "page_xml",
+            F.col("closes").alias("complete"),
         )
-        documents.write.parquet(f"{output}/{DOCUMENT_TABLE}")
+        documents.write.options(**LARGE_ROWS).parquet(f"{output}/{DOCUMENT_TABLE}")
     report.record({"pages": read_documents(spark, output).count()})
     return report
 
@@ -46,29 +41,24 @@ def read_documents(spark: SparkSession, output: str) -> DataFrame:
 
 def audit_dumps(lines: DataFrame) -> DataFrame:
     """Per dump: its pages, revisions and largest page, and the signs of truncation or lost lines."""
-    line = F.col("line")
     pages = (
-        lines_in_spans(lines, page_spans(lines))
-        .groupBy("file_name", "page_no", "complete")
+        page_chunks(lines, text=False)
+        .groupBy("file_name", "page_no")
         .agg(
-            (count_where(line == PAGE_OPEN) - 1).alias("nested_openings"),
-            count_where(line == REVISION_OPEN).alias("revisions"),
-            F.sum(F.octet_length(line).cast("long") + 1).alias("page_bytes"),
+            *(F.sum(name).alias(name) for name in ["lines", "revisions", "bytes"]),
+            count_where(F.col("opens")).alias("openings"),
+            F.bool_or("closes").alias("closes"),
+            F.max(F.struct("split", "line_no", "closes_root")).alias("ending"),
         )
     )
-    per_file = pages.groupBy("file_name").agg(
-        F.count("*").alias("pages"),
-        count_where(F.col("complete")).alias("closed_pages"),
-        F.sum("nested_openings").alias("nested_openings"),
-        F.sum("revisions").alias("revisions"),
-        F.max("page_bytes").alias("largest_page_bytes"),
-    )
-    files = lines.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.max_by(line == ROOT_CLOSE, "line_no").alias("closes_root")
-    )
-    counts = ["pages", "closed_pages", "nested_openings", "revisions"]
-    audited = files.join(per_file, "file_name", "left").fillna(0, counts)
-    ends_properly = F.col("closes_root") & (F.col("pages") == F.col("closed_pages"))
-    return audited.select(
-        "file_name", "line_count", *counts, "largest_page_bytes", ends_properly.alias("ends_properly")
+    is_page = F.col("page_no").isNotNull()
+    opened, closed = F.count("page_no"), count_where(is_page & F.col("closes"))
+    return pages.groupBy("file_name").agg(
+        F.sum("lines").alias("line_count"),
+        opened.alias("pages"),
+        closed.alias("closed_pages"),
+        (F.sum("openings") - opened).alias("nested_openings"),
+        F.sum(F.when(is_page, F.col("revisions")).otherwise(0)).alias("revisions"),
+        F.max(F.when(is_page, F.col("bytes"))).alias("largest_page_bytes"),
+        (F.max("ending")["closes_root"] & (opened == closed)).alias("ends_properly"),
     )

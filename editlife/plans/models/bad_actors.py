@@ -41,11 +41,13 @@ def latest_verdicts(verdicts: DataFrame, test_from: int = TEST_FROM) -> DataFram
     return final_verdicts(verdicts).select("contributor", F.col("is_bad").alias("label"), split.alias("split"))
 
 
-def bad_actor_risks(history: EditHistory, verdicts: DataFrame, model_folder: str, report: RunReport) -> DataFrame:
+def bad_actor_risks(
+    history: EditHistory, verdicts: DataFrame, model_folder: str, report: RunReport, test_from: int = TEST_FROM
+) -> DataFrame:
     """Fit on the earlier verdicts, save the model, report its quality on the later ones, and give everybody a risk."""
     records = editing_records(history)
     labelled = materialize(
-        records.join(latest_verdicts(verdicts), "contributor", "left").fillna("unlabelled", ["split"])
+        records.join(latest_verdicts(verdicts, test_from), "contributor", "left").fillna("unlabelled", ["split"])
     )
     with report.stage("fit"):
         model = fit_classifier(labelled.where(F.col("split") == "train"), records.columns[1:], "label")

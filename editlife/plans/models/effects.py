@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlife.operators.groups import Groups
 from editlife.plans.history.edits import EditHistory
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize, materialize_with
 
 
 def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: float = 0.005) -> DataFrame:
@@ -15,13 +15,13 @@ def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: f
     matrix is diagonally dominant by a known ``margin`` per row, so the largest residual over margin bounds the error
     of every effect; the search ends when that is within ``tolerance``.
     """
-    cells = materialize(
+    cells, (mean,) = materialize_with(
         history.named_edits.where(~F.col("is_live"))
         .groupBy("contributor", "page_id")
-        .agg(F.count("*").alias("edits"), F.sum(F.log1p("life")).alias("log_life"))
+        .agg(F.count("*").alias("edits"), F.sum(F.log1p("life")).alias("log_life")),
+        F.coalesce(F.sum("log_life") / F.sum("edits"), F.lit(0.0)),
     )
     by_page, by_contributor = history.by_page, Groups.measure(cells, "contributor")
-    mean = cells.agg(F.sum("log_life") / F.sum("edits")).first()[0] or 0.0
     centred = cells.withColumn("deviation", F.col("log_life") - mean * F.col("edits"))
     pages = centred.groupBy("page_id").agg(
         (F.sum("edits") + ridge).alias("page_weight"), F.sum("deviation").alias("page_deviation")
@@ -38,7 +38,7 @@ def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: f
             .agg(F.sum(F.col("edits") * F.col("pull")).alias("pulled"))
         )
         product = F.col("weight") * F.col("direction") - F.col("pulled")
-        return materialize(state.join(pulled, "contributor").withColumn("product", product).drop("pulled"))
+        return state.join(pulled, "contributor").withColumn("product", product).drop("pulled")
 
     weight, residual, direction, product = map(F.col, ["weight", "residual", "direction", "product"])
     state = cells.groupBy("contributor").agg(
@@ -50,14 +50,14 @@ def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: f
     )
     state = materialize(state.withColumn("direction", residual / weight))
     while True:
-        state = with_product(state)
-        error, squares, curvature, mixed, product_squares = state.agg(
+        state, (error, squares, curvature, mixed, product_squares) = materialize_with(
+            with_product(state),
             F.max(F.abs(residual) / F.col("margin")),
             F.sum(residual * residual / weight),
             F.sum(direction * product),
             F.sum(residual * product / weight),
             F.sum(product * product / weight),
-        ).first()
+        )
         if error is None or error <= tolerance:
             return state.select("contributor", "edits", F.exp("effect").alias("life_factor"))
         step = squares / curvature

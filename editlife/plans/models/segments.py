@@ -1,5 +1,6 @@
 """Sorting active contributors into behavioural types."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from editlife.functions.aggregates import count_where, ratio
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.models.fitting import fit
 from editlife.reporting import RunReport
+from editlife.session import side_by_side
 from editlife.sources.commits import Versions
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize_with
 
 TRAITS = ["log_edits", "log_life", "quick_share"]
 
@@ -34,9 +36,9 @@ def contributor_segments(
 
     ``centres`` is replaced by each segment's mean traits and size.
     """
-    traits = materialize(contributor_traits(history))
-    moments = (
-        traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in TRAITS)).first()
+    traits, moments = materialize_with(
+        contributor_traits(history),
+        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in TRAITS),
     )
     scaled = {
         f"{name}_scaled": (F.col(name) - mean) / spread if varies else F.lit(0.0)
@@ -45,11 +47,7 @@ def contributor_segments(
     points = traits.withColumns(scaled)
     if any(varies for _, _, varies in moments):
         with report.stage("fit"):
-            fits = [
-                fit(KMeans(k=segments, seed=seed, predictionCol="segment"), points, list(scaled))
-                for seed in range(starts)
-            ]
-        model = min(fits, key=lambda candidate: candidate.stages[-1].summary.trainingCost)
+            model = _best_clustering(points, list(scaled), segments, starts)
         report.record({"sum of squared distances": model.stages[-1].summary.trainingCost})
         points = model.transform(points)
     else:
@@ -59,3 +57,11 @@ def contributor_segments(
         .agg(*(F.avg(name).alias(name) for name in [*TRAITS, *scaled]), F.count("*").alias("contributors"))
     )
     return points.select("contributor", *TRAITS, "segment")
+
+
+def _best_clustering(points: DataFrame, features: list[str], segments: int, starts: int) -> PipelineModel:
+    def from_seed(seed: int) -> PipelineModel:
+        return fit(KMeans(k=segments, seed=seed, predictionCol="segment"), points, features)
+
+    fits = side_by_side(points.sparkSession, from_seed, range(starts), at_once=starts)
+    return min(fits, key=lambda model: model.stages[-1].summary.trainingCost)

@@ -8,8 +8,6 @@ from editlife.operators.ranking import leaders
 from editlife.operators.running import group_size, position
 from editlife.sources.folders import materialize
 
-FLAG_TABLE = "flagged_contributors"
-
 MIN_EDITS = 5
 
 

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from editlife.defaults import FEED_END_TIME
 from editlife.functions.aggregates import ratio
-from editlife.functions.epochs import epoch_seconds, utc_month
+from editlife.functions.epochs import DAY, epoch_seconds, floor_div, utc_month
 from editlife.operators.groups import Groups
+from editlife.operators.repeats import unseen
 from editlife.operators.running import following, last_known
-from editlife.plans.history.edits import EditHistory
+from editlife.plans.history.edits import EDIT_ORDER, EditHistory
 from editlife.plans.scoring.lifetimes import life
 from editlife.plans.scoring.revisions import REVISION_KEY, feed_edits
 from editlife.reporting import RunReport
 from editlife.sources.batch_table import BatchTable, summed, upserted
+from editlife.sources.commits import pin
 from editlife.sources.folders import materialize, scratch_scope
 
 _EDIT_COLUMNS = [*REVISION_KEY, "start_epoch", "contributor"]
@@ -24,10 +26,12 @@ class RunningScores:
     """Edits and scores under ``root``, with lives counted up to ``end_time``.
 
     A page's lives tile its time from the first edit to ``end_time``. So a new edit, however late it arrives, takes
-    exactly its own life away from the held edit before it and changes nothing else.
+    exactly its own life away from the held edit before it and changes nothing else. The stored sums hold for one
+    ``end_time`` only, so a root refuses any other than the one it began with.
     """
 
     def __init__(self, spark: SparkSession, root: str, end_time: int = FEED_END_TIME):
+        pin(spark, root, "end_time", end_time)
         self._end_time = end_time
         self._edits = BatchTable(
             spark, f"{root}/edits", "page_id long, revision_id long, start_epoch long, contributor string"
@@ -49,29 +53,52 @@ class RunningScores:
             return
         held = self._edits.read(before=batch_no)
         offered = edits.where(F.col("start_epoch") <= self._end_time).select(*_EDIT_COLUMNS)
-        fresh = self._edits.merge(batch_no, offered.dropDuplicates(REVISION_KEY).join(held, REVISION_KEY, "anti"))
         with scratch_scope():
+            fresh = self._edits.merge(batch_no, unseen(offered, held, REVISION_KEY))
             self._totals.merge(batch_no, self._score_changes(held, fresh))
 
     def _score_changes(self, held: DataFrame, fresh: DataFrame) -> DataFrame:
         by_page = Groups.measure(held.unionByName(fresh), "page_id")
         touched = by_page.join(held, fresh.select("page_id").distinct(), "semi")
         timeline = touched.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
-        ended = by_page.scan(
-            timeline,
-            ["start_epoch", "revision_id"],
-            end_epoch=following("start_epoch"),
-            held_before=last_known(F.when(~F.col("is_fresh"), F.struct("contributor"))),
-        )
         seconds = life(self._end_time)
         gain = _change(F.col("contributor"), seconds, 1)
         loss = F.when(F.col("held_before").isNotNull(), _change(F.col("held_before.contributor"), -seconds, 0))
-        changes = ended.where("is_fresh").select(F.inline(F.array_compact(F.array(gain, loss))))
         return (
-            changes.groupBy("contributor").agg(F.sum("seconds").alias("score_sum"), F.sum("edits").alias("score_count"))
+            by_page.split(timeline, _with_neighbours)
+            .where("is_fresh")
+            .select(F.inline(F.array_compact(F.array(gain, loss))))
+            .groupBy("contributor")
+            .agg(F.sum("seconds").alias("score_sum"), F.sum("edits").alias("score_count"))
         )
 
 
+def _with_neighbours(timeline: DataFrame, by_page: Groups) -> DataFrame:
+    return by_page.scan(
+        _condensed(timeline) if by_page.only_hot else timeline,
+        EDIT_ORDER,
+        end_epoch=following("start_epoch"),
+        held_before=last_known(F.when(~F.col("is_fresh"), F.struct("contributor"))),
+    )
+
+
+def _condensed(timeline: DataFrame) -> DataFrame:
+    """A day without fresh edits as one edit, with its first start and its last author.
+
+    That is all a fresh edit needs to know of such a day. Every batch touches a hot page, and this way its long
+    history shrinks where it is read and is not sorted anew each time.
+    """
+    dated = timeline.withColumn("day", floor_div(F.col("start_epoch"), DAY))
+    fresh_days = dated.where("is_fresh").select("page_id", "day", F.lit(True).alias("has_fresh")).distinct()
+    return (
+        dated.join(fresh_days, ["page_id", "day"], "left")
+        .groupBy("page_id", "day", "is_fresh", F.when(F.col("has_fresh"), F.col("revision_id")).alias("kept_id"))
+        .agg(F.max_by("contributor", F.struct(*EDIT_ORDER)).alias("contributor"), F.min("start_epoch").alias("start"))
+        .withColumnsRenamed({"kept_id": "revision_id", "start": "start_epoch"})
+        .drop("day")
+    )
+
+
 def _change(contributor: Column, seconds: Column, edits: int) -> Column:
     return F.struct(contributor.alias("contributor"), seconds.alias("seconds"), F.lit(edits).alias("edits"))
 

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editlife.plans.history.edits import EditHistory
+from editlife.plans.scoring.flags import low_persistence, shortest_replaced_edits
 from editlife.plans.scoring.revisions import article_revisions
 from editlife.plans.scoring.scores import ScoringRules, contributor_scores
 from editlife.reporting import RunReport
@@ -12,8 +14,9 @@ from editlife.sources.page_store import read_pages
 
 SCORE_TABLE = "contributor_scores"
 REVISION_TABLE = "article_revisions"
-
-_PREVIEW_ROWS = 20
+FLAG_TABLE = "flagged_contributors"
+EVIDENCE_TABLE = "flagged_edits"
+RUNNING_TABLE = "running_scores"
 
 
 def publish_scores(
@@ -30,7 +33,8 @@ def publish_scores(
     with report.stage("score and write"):
         database.overwrite(table, contributor_scores(pages, rules))
     with report.stage("read back"):
-        report.record({"first rows": database.read(table).take(_PREVIEW_ROWS), "rows": database.count(table)})
+        report.preview(database.read(table))
+        report.record({"rows": database.count(table)})
     return report
 
 
@@ -53,3 +57,15 @@ def export_revisions(
 
 def read_revisions(database: Database, table: str = REVISION_TABLE) -> DataFrame:
     return database.read(table, split_on="start_epoch")
+
+
+def publish_flags(scores: DataFrame, database: Database, history: EditHistory | None = None) -> RunReport:
+    """Overwrite the table of flagged contributors and, given the ``history``, that of the edits to look at first."""
+    report = RunReport("flag")
+    with report.stage("flag"):
+        database.overwrite(FLAG_TABLE, low_persistence(scores))
+    if history:
+        with report.stage("gather evidence"):
+            flagged = database.read(FLAG_TABLE, split_on="score_count")
+            database.overwrite(EVIDENCE_TABLE, shortest_replaced_edits(history.edits, flagged))
+    return report

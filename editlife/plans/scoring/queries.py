@@ -7,21 +7,21 @@ from editlife.plans.history.edits import read_history
 from editlife.plans.scoring import flags, incremental, lifetimes, publishing, scores, successors
 from editlife.plans.scoring.revisions import article_revisions
 from editlife.reporting import RunReport
-from editlife.sources.database import scratch_database, trial_database
+from editlife.sources.database import output_database
 from editlife.sources.folders import scratch_folder
 from editlife.sources.tables import read_histories, read_table, table_path
 
 
 def score_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean and number of every contributor's article edit lifetimes, as published to a database."""
-    database = trial_database(spark)
+    database = output_database(spark)
     publishing.publish_scores(spark, [table_path(data_dir, "page_histories")], database)
     return publishing.read_scores(database)
 
 
 def export_working_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per article revision, as written to the working database."""
-    database = scratch_database(spark)
+    database = output_database(spark)
     publishing.export_revisions(spark, [table_path(data_dir, "page_histories")], database)
     return publishing.read_revisions(database)
 
@@ -58,11 +58,9 @@ def scores_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_persistence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributors with at least five edits whose mean lifetime is in the lowest tenth, as stored for moderators."""
-    database = scratch_database(spark)
-    database.overwrite(
-        flags.FLAG_TABLE, flags.low_persistence(scores.contributor_scores(read_histories(spark, data_dir)))
-    )
-    return database.read(flags.FLAG_TABLE)
+    database = output_database(spark)
+    publishing.publish_flags(scores.contributor_scores(read_histories(spark, data_dir)), database)
+    return database.read(publishing.FLAG_TABLE, split_on="score_count")
 
 
 def flagged_edit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

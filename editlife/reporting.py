@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from time import perf_counter
 
+from pyspark.sql import DataFrame
+
 log = logging.getLogger("editlife")
 
 
@@ -29,3 +31,9 @@ class RunReport:
         self.figures.update(figures)
         for name, value in figures.items():
             log.info("%s: %s = %s", self.job, name, value)
+
+    def preview(self, rows: DataFrame, count: int = 20) -> None:
+        """Show a table's first rows, one per line."""
+        self.figures["first rows"] = first = rows.take(count)
+        lines = (" | ".join(map(str, row)) for row in [rows.columns, *first])
+        log.info("%s: first rows\n%s", self.job, "\n".join(lines))

@@ -1,8 +1,10 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -42,3 +44,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int) -> list:
+    """``work`` for each item, several at a time, so that one's Spark jobs fill the cores that another leaves idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [each.result() for each in running]

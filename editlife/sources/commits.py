@@ -13,6 +13,16 @@ from editlife.sources.folders import OwnFolder, exists, make_folder, names_in, t
 _MARKERS = "_finished"
 
 
+def pin(spark: SparkSession, root: str, name: str, value: int) -> None:
+    """Record a parameter that the state under ``root`` depends on, and refuse to resume with another value."""
+    prefix = f"_{name}-"
+    pinned = [each.removeprefix(prefix) for each in names_in(spark, root) if each.startswith(prefix)]
+    if not pinned:
+        touch(spark, f"{root}/{prefix}{value}")
+    elif pinned != [str(value)]:
+        raise ValueError(f"{root} was begun with {name} {pinned[0]}; choose a new folder for {value}")
+
+
 class Commits:
     """Labelled pieces of work under one root, such as the shards of a conversion or the stages of a run."""
 

@@ -4,15 +4,15 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editlife.reporting import log
-from editlife.session import is_single_process
 from editlife.sources.commits import Versions
-from editlife.sources.folders import materialize, scratch_folder
+from editlife.sources.folders import materialize_with, scratch_folder
 
+DATABASE_SETTING = "spark.editlife.database"
 USER_VARIABLE = "EDITLIFE_DB_USER"
 PASSWORD_VARIABLE = "EDITLIFE_DB_PASSWORD"
 
@@ -38,15 +38,13 @@ class JdbcDatabase:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    table_prefix: str = ""
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
         # A task that commits and then loses its executor runs again and inserts its rows twice. Counting finds that.
-        staged = materialize(rows)
-        expected = staged.count()
+        staged, (expected,) = materialize_with(rows, F.count("*"))
         writer = staged.write.options(batchsize=10_000, numPartitions=self.connections)
         for _ in range(_WRITE_ATTEMPTS):
-            writer.jdbc(self.url, self.table_prefix + table, "overwrite", dict(self.properties))
+            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
             found = self.count(table)
             if found == expected:
                 return
@@ -60,10 +58,10 @@ class JdbcDatabase:
             share = f'ABS(MOD(COALESCE("{split_on}", 0), {self.connections}))'
             shares = [f"{share} = {number}" for number in range(self.connections)]
         properties = {"fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, self.table_prefix + table, predicates=shares, properties=properties)
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
     def count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n FROM {self.table_prefix}{table}) counted"
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
         return int(self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0])
 
 
@@ -102,19 +100,6 @@ def open_database(spark: SparkSession, location: str) -> Database:
     return JdbcDatabase(spark, location, properties)
 
 
-def scratch_database(spark: SparkSession) -> Database:
-    """An empty database of Parquet tables that lasts as long as the application."""
-    return FolderDatabase(spark, scratch_folder(spark, "database"))
-
-
-def trial_database(spark: SparkSession) -> Database:
-    """An empty database for trying the publishing jobs without a server.
-
-    A single-process session gets the in-memory Derby that ships with Spark, through JDBC. Executors on other
-    machines could not see that one, so a cluster gets Parquet tables in the shared folder.
-    """
-    if not is_single_process(spark):
-        return scratch_database(spark)
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = "jdbc:derby:memory:editlife;create=true"
-    return JdbcDatabase(spark, url, {"pushDownPredicate": "false"}, table_prefix=f"run_{uuid4().hex}_")
+def output_database(spark: SparkSession) -> Database:
+    """The database that the session names. If it names none, Parquet tables that last as long as the application."""
+    return open_database(spark, spark.conf.get(DATABASE_SETTING, None) or scratch_folder(spark, "database"))

@@ -1,20 +1,24 @@
-"""Multi-page XML dumps: reading them as numbered lines and cutting the lines into pages.
+"""Multi-page XML dumps: reading them as lines and cutting the lines into pages.
 
 A dump is tens of gigabytes of one XML document, which Spark's XML source would give to a single task. Here every
-split of the file is read in parallel, the page boundaries are worked out from the few marker lines alone, and the
-lines are then joined to the page that they fall in.
+split is read in parallel and packs its own lines into chunks, most of which are whole pages. What a split cannot
+know, whether it begins inside a page and how many pages came before, follows from a few summary rows per split. Only
+pages that cross a border, or that are long enough to be cut into pieces, have their text shuffled.
 """
 
-from functools import partial
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife import schemas
-from editlife.functions.aggregates import each_between
 from editlife.functions.epochs import floor_div
 from editlife.operators.groups import Groups
-from editlife.operators.running import following, last_known, next_known, running_count
+from editlife.operators.running import last_known, running_sum
 from editlife.sources.folders import materialize
 
 # The structural lines of a dump, exactly as it indents them.
@@ -24,45 +28,51 @@ REVISION_OPEN = "    <revision>"
 PAGE_CLOSE = "  </page>"
 ROOT_CLOSE = "</mediawiki>"
 
-_END_OF_FILE = "end of file"
-_LINES_PER_BLOCK = 128
-
-# With page texts of up to 2 MB this keeps a piece well inside the 2 GB that one string can hold.
+# A revision counts once for every _REVISION_BYTES that it begins, so a piece holds about 8 MB at most.
 REVISIONS_PER_PIECE = 500
+_REVISION_BYTES = 16 * 1024
+
+# How much a task packs at a time.
+_PACK_BYTES = 32 * 1024**2
+
+# A table of lines in no order is brought into runs of this many lines. Its first rows tell whether that is needed.
+_LINES_PER_RUN = 65_536
+_LINES_TO_PEEK_AT = 64
+
+_SECTION = ["file_name", "split", "section"]
+_CHUNK = """
+    file_name string, split long, section long, line_no long, is_whole boolean, opens boolean, closes boolean,
+    progress long, lines long, revisions long, bytes long, closes_root boolean, text string
+"""
 
 
 def read_dump_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line`` of dump files, plain or compressed, or of tables of such lines."""
+    """``file_name``, ``split``, ``line_no`` and ``line`` of dumps, plain or compressed, or of tables of their lines.
+
+    ``split`` and then ``line_no`` put a file's lines in order. Within a split, neighbours differ by 1 in ``line_no``.
+    """
     if all(path.rstrip("/").endswith(".parquet") for path in paths):
-        return spark.read.schema(schemas.DUMP_LINE).parquet(*paths)
-    # A line's place in its split is only known while the split is read, so it is written down once for all passes.
-    staged = materialize(
-        spark.read.text(list(paths)).select(
-            F.col("_metadata.file_path").alias("path"),
-            source_file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = (
-        staged.groupBy("file_name", "path", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+        table = _in_runs(spark.read.schema(schemas.DUMP_LINE).parquet(*paths))
+        return table.select("file_name", F.lit(0).cast("long").alias("split"), "line_no", "line")
+    texts = spark.read.text(list(paths))
+    for name, files in Counter(path.rpartition("/")[2] for path in texts.inputFiles()).items():
+        if files > 1:
+            raise ValueError(f"two dumps are called {name}, so their pages would get the same names")
+    return texts.select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    shifts = materialize(
-        splits.select(
-            "file_name",
-            "path",
-            "split",
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("shift"),
-            (F.col("path") != F.first("path").over(in_file)).alias("is_namesake"),
-        )
-    )
-    namesake = shifts.where("is_namesake").first()
-    if namesake:
-        raise ValueError(f"two dumps are called {namesake['file_name']}, so their pages would get the same names")
-    numbered = staged.join(shifts, ["file_name", "path", "split"])
-    return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
+def _in_runs(lines: DataFrame) -> DataFrame:
+    """Any order of lines gives the same pages, but only neighbouring lines can be packed."""
+    numbers = [row.line_no for row in lines.select("line_no").take(_LINES_TO_PEEK_AT)]
+    if 2 * np.count_nonzero(np.diff(numbers) == 1) >= len(numbers) - 1:
+        return lines
+    run = floor_div(F.col("line_no"), _LINES_PER_RUN)
+    return lines.repartition("file_name", run).sortWithinPartitions("file_name", "line_no")
 
 
 def source_file_name() -> Column:
@@ -70,85 +80,143 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def page_spans(lines: DataFrame, revisions_per_piece: int | None = None) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of every page, numbered by ``page_no`` within its ``file_name``.
+def page_chunks(lines: DataFrame, revisions_per_piece: int | None = None, text: bool = True) -> DataFrame:
+    """The dumps as chunks of consecutive lines, each with the ``page_no`` that it belongs to; null between pages.
 
-    Outside a page the opening line opens one, and the next closing line closes it; a page that is still open at
-    the end of the file is not ``complete``. With ``revisions_per_piece``, a longer history is cut before a revision
-    into pieces, numbered by ``piece_no`` from 0, of which one ``is_last``.
+    Outside a page the opening line opens one, and the next closing line closes it. A chunk ``opens`` if it begins
+    with an opening line and ``closes`` if it ends with a closing one. With ``revisions_per_piece``, a longer history
+    is cut before a revision into pieces, whose ``piece_no`` rises from 0.
     """
-    wanted = [PAGE_OPEN, PAGE_CLOSE, REVISION_OPEN] if revisions_per_piece else [PAGE_OPEN, PAGE_CLOSE]
-    file_ends = (
-        lines.groupBy("file_name").agg((F.max("line_no") + 1).alias("line_no"), F.lit(_END_OF_FILE).alias("line"))
+    per_piece = revisions_per_piece or 2**40
+    packed = _packed(lines, per_piece)
+    # Where chunks end depends on how the lines were read, so they are written down once for all later passes.
+    chunks = materialize(packed if text else packed.drop("text"))
+    is_whole, progress = F.col("is_whole"), F.col("progress")
+    sections = chunks.groupBy(*_SECTION).agg(
+        F.bool_or("opens").alias("opens"),
+        F.bool_or("closes").alias("closes"),
+        F.max(F.when(is_whole, progress).otherwise(0)).alias("whole_pages"),
+        F.max(F.when(is_whole, 0).otherwise(progress)).alias("load"),
+    )
+    by_file = Groups.measure(chunks.where(F.col("line_no") == F.col("section")), "file_name")
+    placed = chunks.join(materialize(by_file.split(sections, _section_offsets)), _SECTION)
+    piece_no = floor_div(F.greatest(F.col("load_offset") + progress - 1, F.lit(0)), per_piece)
+    return placed.withColumns(
+        {
+            "page_no": F.col("page_offset") + F.when(is_whole, progress).otherwise(0),
+            "piece_no": F.when(is_whole, 0).otherwise(piece_no).cast("int"),
+        }
     )
-    markers = materialize(lines.where(F.col("line").isin(wanted)).unionByName(file_ends))
-    by_file = Groups.measure(markers, "file_name")
-    return by_file.split(markers, partial(_spans_between, per_piece=revisions_per_piece or 1))
 
 
-def _spans_between(markers: DataFrame, by_file: Groups, per_piece: int) -> DataFrame:
-    order, line = ["line_no"], F.col("line")
+def _packed(lines: DataFrame, per_piece: int) -> DataFrame:
+    """Pack each task's lines into chunks, without a shuffle.
 
-    # Whatever came before, a page is open after any opening line and none is after any closing line.
-    bracketed = by_file.scan(
-        markers,
-        order,
-        bracket=last_known(F.when(line.isin(PAGE_OPEN, PAGE_CLOSE), line)),
-        revisions=running_count(line == REVISION_OPEN),
-    )
-    inside = F.col("bracket").eqNullSafe(PAGE_OPEN)
-    opens, ends = (line == PAGE_OPEN) & ~inside, line.isin(PAGE_CLOSE, _END_OF_FILE) & inside
-    numbered = by_file.scan(
-        bracketed, order, page_no=running_count(opens), at_opening=last_known(F.when(opens, F.col("revisions")))
-    )
+    Lines are cut into stretches before an opening line, after a closing line and wherever they are not neighbours.
+    A short stretch from an opening to a closing line, right after another closing line, is a page whatever came
+    before: it ``is_whole`` and makes one chunk. Any other stretch makes one chunk per revision.
 
-    earlier = F.when((line == REVISION_OPEN) & inside, F.col("revisions") - F.col("at_opening") - 1)
-    piece_no = F.when(opens, 0).when((earlier > 0) & (earlier % per_piece == 0), floor_div(earlier, per_piece))
-    edges = numbered.withColumn("piece_no", piece_no.cast("int")).where(F.col("piece_no").isNotNull() | ends)
-    spans = by_file.scan(
-        edges, order, next_no=following("line_no"), next_line=following(line), ending=next_known(F.when(ends, line))
-    )
-    return spans.where(F.col("piece_no").isNotNull()).select(
-        "file_name",
-        "page_no",
-        "piece_no",
-        (F.col("next_line") != REVISION_OPEN).alias("is_last"),
-        (F.col("ending") == PAGE_CLOSE).alias("complete"),
-        F.col("line_no").alias("first_line"),
-        (F.col("next_no") - (F.col("next_line") != PAGE_CLOSE).cast("long")).alias("last_line"),
-    )
+    A ``section``, named by its first line, is a row of whole pages or one other stretch. ``progress`` counts its
+    pages, or the load of its revisions, up to and including the chunk.
+    """
 
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        name, line = batch["file_name"], batch["line"]
+        split, line_no = batch["split"].to_numpy(), batch["line_no"].to_numpy()
+        opens, closes, revises, closes_root = (
+            np.asarray(pc.equal(line, marker)) for marker in (PAGE_OPEN, PAGE_CLOSE, REVISION_OPEN, ROOT_CLOSE)
+        )
+        sizes = pc.binary_length(line).to_numpy().astype(np.int64) + 1
+        same_split = np.asarray(pc.equal(name[1:], name[:-1])) & (np.diff(split) == 0)
+        follows = np.r_[False, same_split & (np.diff(line_no) == 1)]
+        after_close = follows & np.roll(closes, 1)
+
+        begins_stretch = ~follows | opens | after_close
+        starts = np.flatnonzero(begins_stretch)
+        is_page = (opens & after_close)[starts] & np.logical_or.reduceat(closes, starts)
+        load = np.add.reduceat(revises + sizes / _REVISION_BYTES, starts)
+        is_whole = (is_page & (load < per_piece + 1))[np.cumsum(begins_stretch) - 1]
+        begins_section = begins_stretch & ~(is_whole & np.roll(is_whole, 1))
+
+        edges = np.r_[np.flatnonzero(begins_stretch | (revises & ~is_whole)), len(line)]
+        first, last = edges[:-1], edges[1:] - 1
+        chunk_bytes = np.add.reduceat(sizes, first)
+        steps = np.where(is_whole[first], 1, revises[first] * (1 + chunk_bytes // _REVISION_BYTES))
+        head = np.maximum.accumulate(begins_section[first] * np.arange(len(first)))
+        so_far = np.cumsum(steps)
+        return pa.record_batch(
+            {
+                "file_name": name.take(first),
+                "split": split[first],
+                "section": line_no[first[head]],
+                "line_no": line_no[first],
+                "is_whole": is_whole[first],
+                "opens": opens[first],
+                "closes": closes[last],
+                "progress": so_far - (so_far - steps)[head],
+                "lines": np.diff(edges),
+                "revisions": np.add.reduceat(revises.astype(np.int64), first),
+                "bytes": chunk_bytes,
+                "closes_root": closes_root[last],
+                "text": pc.binary_join(pa.ListArray.from_arrays(edges, line), pa.scalar("\n", line.type)),
+            }
+        )
 
-def lines_in_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each line with the columns of the span that holds it. A range join, made an equi-join on blocks of lines."""
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= _PACK_BYTES:
+                yield pack(pa.concat_batches(waiting))
+                waiting, size = [], 0
+        if waiting:
+            yield pack(pa.concat_batches(waiting))
 
-    def block(line_no: str) -> Column:
-        return floor_div(F.col(line_no), _LINES_PER_BLOCK)
+    return lines.mapInArrow(pack_all, _CHUNK)
 
-    covered = materialize(spans.withColumn("block", each_between(block("first_line"), block("last_line"))))
-    joined = lines.withColumn("block", block("line_no")).join(covered, ["file_name", "block"])
-    return joined.where(F.col("line_no").between(F.col("first_line"), F.col("last_line"))).drop("block")
 
+def _section_offsets(sections: DataFrame, by_file: Groups) -> DataFrame:
+    """What each section has to add to its own ``progress`` to count pages within the file and load within the page."""
+    order, opens, closes = ["split", "section"], F.col("opens"), F.col("closes")
 
-def page_documents(lines: DataFrame, revisions_per_piece: int | None = None) -> DataFrame:
-    """One XML document per page: ``page_file``, ``file_name``, ``page_xml``, ``complete``, ``piece_no``, ``is_last``.
+    # Whatever came before, a page is open after any opening line and none is after any closing line.
+    entered = by_file.scan(
+        sections, order, was_open=last_known(F.when(opens | closes, ~closes)), load_so_far=running_sum("load")
+    )
+    inside = F.col("was_open").eqNullSafe(True)
+    begins, load_before = opens & ~inside, F.col("load_so_far") - F.col("load")
+    numbered = by_file.scan(
+        entered,
+        order,
+        pages_so_far=running_sum(F.when(begins, F.greatest("whole_pages", F.lit(1)))),
+        load_at_opening=last_known(F.when(begins, load_before)),
+    )
+    return numbered.select(
+        *_SECTION,
+        F.when(opens | inside, F.col("pages_so_far") - F.col("whole_pages")).alias("page_offset"),
+        F.when(inside, load_before - F.col("load_at_opening")).otherwise(0).alias("load_offset"),
+    )
 
-    If histories are cut into pieces, a page's ``page_xml`` values in ``piece_no`` order make up its document.
+
+def page_documents(chunks: DataFrame) -> DataFrame:
+    """From ``page_chunks``: ``page_file``, ``file_name``, ``piece_no``, ``page_xml`` and whether it ``closes``.
+
+    A page's ``page_xml`` values in ``piece_no`` order make up its document. If none closes, the page was cut off.
     """
-    spanned = lines_in_spans(lines, page_spans(lines, revisions_per_piece))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    pieces = spanned.groupBy("file_name", "page_no", "piece_no", "is_last", "complete").agg(in_order.alias("lines"))
+    piece = ["file_name", "page_no", "piece_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))["text"]
+    joined = (
+        chunks.where(~F.col("is_whole") & F.col("page_no").isNotNull())
+        .groupBy(*piece)
+        .agg(F.bool_or("closes").alias("closes"), F.array_join(in_order, "\n").alias("text"))
+    )
+    pieces = chunks.where("is_whole").select(*joined.columns).unionByName(joined)
     page_xml = F.concat_ws(
-        "\n",
-        F.when(F.col("piece_no") == 0, ROOT_OPEN),
-        "lines",
-        F.when(F.col("is_last") & F.col("complete"), ROOT_CLOSE),
-        F.lit(""),
+        "\n", F.when(F.col("piece_no") == 0, ROOT_OPEN), "text", F.when(F.col("closes"), ROOT_CLOSE), F.lit("")
     )
     page_file = F.format_string("%s_%06d", "file_name", "page_no")
-    return pieces.select(
-        page_file.alias("page_file"), "file_name", page_xml.alias("page_xml"), "complete", "piece_no", "is_last"
-    )
+    return pieces.select(page_file.alias("page_file"), "file_name", "piece_no", page_xml.alias("page_xml"), "closes")
 
 
 def standalone_xml() -> Column:
@@ -157,5 +225,5 @@ def standalone_xml() -> Column:
         "",
         F.when(F.col("piece_no") > 0, f"{ROOT_OPEN}\n{PAGE_OPEN}\n"),
         "page_xml",
-        F.when(~F.col("is_last"), f"{PAGE_CLOSE}\n{ROOT_CLOSE}\n"),
+        F.when(~F.col("closes"), f"{PAGE_CLOSE}\n{ROOT_CLOSE}\n"),
     )

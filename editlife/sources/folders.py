@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from editlife.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# One row can hold megabytes of text. By default Parquet would buffer a hundred of them before it looks at their size.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "1000"}
+
 _scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -123,5 +126,14 @@ def materialize(rows: DataFrame, *folder_columns: str) -> DataFrame:
     and gives the planner a measured size on which to decide about broadcasts.
     """
     folder = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(folder, partitionBy=list(folder_columns) or None)
+    rows.write.options(**LARGE_ROWS).parquet(folder, partitionBy=list(folder_columns) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some ``aggregates`` over the rows, taken while they are written."""
+    observation = Observation()
+    named = {f"figure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    figures = observation.get
+    return stored, [figures[name] for name in named]

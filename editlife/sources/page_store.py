@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from editlife import schemas
 from editlife.sources.commits import Commits
-from editlife.sources.folders import exists, names_in, read_folders
+from editlife.sources.folders import LARGE_ROWS, exists, names_in, read_folders
 
 # The document that a stored page or a quarantined text came from.
 SOURCE = "source_file"
@@ -116,7 +116,7 @@ def table_folder(part: str, table: str) -> str:
 
 
 def _lookup_writer(pages: DataFrame, *leading: str) -> DataFrameWriter:
-    return pages.sortWithinPartitions(*leading, "ns", "id").write.options(**_LOOKUP_OPTIONS)
+    return pages.sortWithinPartitions(*leading, "ns", "id").write.options(**_LOOKUP_OPTIONS, **LARGE_ROWS)
 
 
 def read_pages(spark: SparkSession, *roots: str, text: bool = False) -> DataFrame:

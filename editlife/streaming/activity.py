@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import count_where
 from editlife.functions.epochs import HOUR, MINUTE, floor_div
+from editlife.operators.repeats import first_arrivals
 from editlife.plans.scoring.revisions import feed_edits
 from editlife.streaming.jobs import UpsertJob
 
@@ -18,7 +19,7 @@ def _first_sightings(rows: DataFrame, keys: list[str], **kinds: str) -> DataFram
     facts = (
         F.struct(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value")) for kind, name in kinds.items()
     )
-    return rows.select(*keys, F.inline(F.array(*facts))).dropna(subset="value").dropDuplicates()
+    return first_arrivals(rows.select(*keys, F.inline(F.array(*facts))).dropna(subset="value"))
 
 
 def _counts(*kinds: str) -> list[Column]:

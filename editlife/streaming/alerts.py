@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from editlife.defaults import QUICK_SECONDS
 from editlife.functions.text import text_digest
 from editlife.operators.groups import Groups
+from editlife.operators.repeats import first_arrivals, unseen
 from editlife.operators.running import last_known
 from editlife.plans.scoring.revisions import feed_edits
 from editlife.sources.batch_table import BatchTable
@@ -28,7 +29,7 @@ class QuickReplacements(AppendJob):
     columns = "child_id long, page_id long, revision_id long, contributor string, child_contributor string, life long"
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        edits = feed_edits(stream).dropna(subset="contributor").select(*_LINKED).dropDuplicates(["revision_id"])
+        edits = first_arrivals(feed_edits(stream).dropna(subset="contributor").select(*_LINKED), ["revision_id"])
         life = F.col("start_epoch") - F.col("parent.start_epoch")
         by_other = F.col("contributor") != F.col("parent.contributor")
         pairs = _with_parent(edits, edits, "contributor", "start_epoch")
@@ -52,7 +53,7 @@ class Reverts(AppendJob):
 
     def rows(self, stream: DataFrame) -> DataFrame:
         known = feed_edits(stream).dropna(subset="text")
-        edits = known.select(*_LINKED, text_digest(F.col("text")).alias("digest")).dropDuplicates(["revision_id"])
+        edits = first_arrivals(known.select(*_LINKED, text_digest(F.col("text")).alias("digest")), ["revision_id"])
         changes = _with_parent(edits, edits, "digest").where(F.col("digest") != F.col("parent.digest"))
         undoable = changes.select(
             "page_id",
@@ -88,8 +89,8 @@ class Watchlist(StreamJob):
 
     def _enqueue(self, edits: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            watched = edits_under_verdict(edits, self._verdicts).where("is_bad").dropDuplicates(["revision_id"])
-            self._queue.merge(batch_no, watched.join(self._queue.read(before=batch_no), "revision_id", "anti"))
+            watched = edits_under_verdict(edits, self._verdicts).where("is_bad")
+            self._queue.merge(batch_no, unseen(watched, self._queue.read(before=batch_no), ["revision_id"]))
 
 
 def edits_under_verdict(edits: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from editlife.defaults import FEED_END_TIME
 from editlife.functions.epochs import MINUTE
 from editlife.operators.groups import Groups
+from editlife.operators.repeats import unseen
 from editlife.operators.running import preceding, running_count
 from editlife.plans.scoring.incremental import RunningScores
 from editlife.plans.scoring.revisions import feed_edits
@@ -58,23 +59,26 @@ class EditSessions(StreamJob):
         return self._sessions.read()
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Rebuild each active contributor's sessions from the first one that a new edit can touch."""
         held = self._edits.read(before=batch_no)
-        fresh = self._edits.merge(batch_no, batch.dropDuplicates(["revision_id"]).join(held, "revision_id", "anti"))
-        by_contributor = Groups.measure(held.unionByName(fresh), "contributor")
-        first_new = fresh.groupBy("contributor").agg(F.min("start_epoch").alias("first_new"))
-        outdated = by_contributor.join(self._sessions.read(before=batch_no), first_new).where(
-            F.col("session_end") >= F.col("first_new") - SESSION_GAP
-        )
-        since = outdated.groupBy("contributor").agg(F.min("session_start").alias("since"))
-        reopened = by_contributor.join(held, since).where(F.col("start_epoch") >= F.col("since")).drop("since")
         with scratch_scope():
-            rebuilt = by_contributor.split(reopened.unionByName(fresh), edit_sessions)
-            both = rebuilt.unionByName(outdated.select(*_SESSION_KEY), allowMissingColumns=True)
-            values = [F.max(name).alias(name) for name in ["session_end", "edits", "pages"]]
-            self._sessions.merge(
-                batch_no, both.groupBy(*_SESSION_KEY).agg(*values).withColumn(REMOVED, F.col("edits").isNull())
-            )
+            fresh = self._edits.merge(batch_no, unseen(batch, held, ["revision_id"]))
+            self._sessions.merge(batch_no, _session_changes(self._sessions.read(before=batch_no), held, fresh))
+
+
+def _session_changes(sessions: DataFrame, held: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rebuild each active contributor's sessions from the first one that a fresh edit can touch."""
+    by_contributor = Groups.measure(held.unionByName(fresh), "contributor")
+    first_new = fresh.groupBy("contributor").agg(F.min("start_epoch").alias("first_new"))
+    outdated = by_contributor.join(sessions, first_new).where(F.col("session_end") >= F.col("first_new") - SESSION_GAP)
+    since = outdated.groupBy("contributor").agg(F.min("session_start").alias("since"))
+    reopened = by_contributor.join(held, since).where(F.col("start_epoch") >= F.col("since")).drop("since")
+    return (
+        by_contributor.split(reopened.unionByName(fresh), edit_sessions)
+        .unionByName(outdated.select(*_SESSION_KEY), allowMissingColumns=True)
+        .groupBy(*_SESSION_KEY)
+        .agg(*(F.max(name).alias(name) for name in ["session_end", "edits", "pages"]))
+        .withColumn(REMOVED, F.col("edits").isNull())
+    )
 
 
 def edit_sessions(edits: DataFrame, by_contributor: Groups) -> DataFrame:

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps its state in one database per task, not in four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # A query takes these settings from the session as it starts, so jobs in several threads start one after the other.

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 from editlife import schemas
 from editlife.functions.aggregates import count_where
 from editlife.functions.epochs import HOUR, epoch_seconds, utc_date
+from editlife.operators.repeats import unseen
 from editlife.plans.ingest.conversion import add_files, page_accounts
 from editlife.reporting import RunReport
-from editlife.sources.folders import exists, materialize, read_folders, scratch_scope
+from editlife.sources.folders import exists, names_in, read_folders, scratch_scope
 from editlife.sources.page_store import SOURCE, PageStore
 from editlife.streaming.jobs import StreamJob
 
@@ -66,19 +67,17 @@ class FeedLanding(StreamJob):
     def _land(self, batch: DataFrame, _: int) -> None:
         day = F.col("edit_day")
         batch = batch.withColumn("edit_day", utc_date(epoch_seconds(F.col("edited_at"))))
-        days = [row[0] for row in batch.select(F.unix_date(day)).distinct().collect()]
-        known = self._read("revisions").where(F.unix_date(day).isin([number for number in days if number is not None]))
-        if None in days:
-            known = known.unionByName(self._read("undated"))
+        days = {row[0] for row in batch.select(day.cast("string")).distinct().collect()}
+        daily = f"{self.root}/revisions"
+        touched = [f"{daily}/{name}" for name in names_in(self.spark, daily) if name.removeprefix("edit_day=") in days]
         with scratch_scope():
-            fresh = materialize(
-                batch.dropDuplicates(["revision_id"]).join(known.select("revision_id"), "revision_id", "anti")
-            )
+            known = read_folders(self.spark, schemas.FEED_REVISION, touched)
             # Rebalancing gives a quiet day one file and still spreads a busy day over many tasks.
-            dated = fresh.where(day.isNotNull()).hint("rebalance", "edit_day")
-            dated.write.mode("append").partitionBy("edit_day").parquet(f"{self.root}/revisions")
+            dated = unseen(batch.where(day.isNotNull()), known, ["revision_id"]).hint("rebalance", "edit_day")
+            dated.write.mode("append").partitionBy("edit_day").parquet(daily)
             if None in days:
-                fresh.where(day.isNull()).write.mode("append").parquet(f"{self.root}/undated")
+                undated = unseen(batch.where(day.isNull()), self._read("undated"), ["revision_id"])
+                undated.write.mode("append").parquet(f"{self.root}/undated")
 
     def _read(self, name: str) -> DataFrame:
         folder = f"{self.root}/{name}"

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from editlife import cli
+from editlife.catalog import PREDICTIONS
+from editlife.defaults import DUMP_TIME
 from editlife.plans.dashboard.refresh import write_histograms
 from editlife.sources.database import FolderDatabase
 from editlife.sources.tables import table_path
-from tests.comparing import assert_same_rows
-from tests.made_up_wiki import document, dump_lines, linear_page
+from tests.comparing import assert_matches_statement, assert_same_rows
+from tests.made_up_wiki import as_arrow, document, dump_lines, linear_page
 
 
 @pytest.fixture
@@ -77,6 +79,53 @@ def test_ranking_following_and_the_sample(spark, run, tmp_path, odd_data):
     ]
 
 
+def test_looking_into_page_files(spark, run, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "sound").write_text(document(linear_page(2, (900, "ana", "c"), (950, "cy", "d"))))
+    (tmp_path / "files" / "cut").write_text(document(linear_page(3, (5, "di", "e")))[:-20])
+    run("ingest @dump.xml --output @store")
+    run("quarantine @files --output @tables/faulty")
+    run("salvage @files --output @salvaged")
+    run("census @files --output @census")
+    run("diff @store @files --output @changes")
+
+    faulty = FolderDatabase(spark, str(tmp_path / "tables")).read("faulty")
+    assert_same_rows(faulty.select("file_name", "reason"), [("cut", "malformed")])
+    assert pq.read_table(tmp_path / "salvaged")["revision_id"].to_pylist() == [3001]
+    assert "page/revision/contributor/id" in pq.read_table(tmp_path / "census")["path"].to_pylist()
+    assert pq.read_table(tmp_path / "changes").to_pylist() == [{"page_id": 2, "revision_id": 2002, "change": "added"}]
+
+
+def test_flagging_cleaning_and_running_scores(spark, run, tmp_path, odd_data):
+    store, feed = table_path(odd_data, "page_histories"), table_path(odd_data, "revision_feed")
+    run(f"score {store} --dump-time {DUMP_TIME} --database @database")
+    run(f"flag {store} --dump-time {DUMP_TIME} --database @database")
+    run(f"clean {store} --dump-time {DUMP_TIME} --output @database/edits")
+    run(f"update-scores {store} {feed} --dump-time {DUMP_TIME} --output @state --database @database")
+
+    database = FolderDatabase(spark, str(tmp_path / "database"))
+    assert_matches_statement(database.read("flagged_edits"), odd_data, "flagged_edit_evidence")
+    assert_matches_statement(database.read("edits"), odd_data, "clean_edit_history")
+    assert_matches_statement(database.read("running_scores"), odd_data, "incremental_scores")
+
+
+@pytest.mark.parametrize("name", PREDICTIONS)
+def test_a_model_trained_on_one_store_predicts_on_another(run, tmp_path, tiny_data, name):
+    store, verdicts = table_path(tiny_data, "page_histories"), table_path(tiny_data, "moderator_verdicts")
+    run(f"train {name} {store} --dump-time {DUMP_TIME} --model @model --hold-out-from {2**31} --verdicts {verdicts}")
+    other = [linear_page(1, (100, "ana", "a"), (400, "bo", "b")), linear_page(2, (900, "ana", "c"))]
+    pq.write_table(as_arrow("page_histories", other), tmp_path / "other.parquet")
+    run(f"predict {name} @other.parquet --dump-time 1000 --model @model --output @predicted")
+    predictions = pq.read_table(tmp_path / "predicted").columns[-1].to_pylist()
+    assert len(predictions) == 2 and all(value > 0 for value in predictions)
+
+
+def test_segmenting(run, tmp_path, tiny_data):
+    store = table_path(tiny_data, "page_histories")
+    run(f"segment {store} --dump-time {DUMP_TIME} --model @centres --segments 2 --output @types")
+    assert set(pq.read_table(tmp_path / "types")["segment"].to_pylist()) == {0, 1}
+
+
 def test_the_queries_can_be_listed():
     listed = subprocess.run(
         [sys.executable, "-m", "editlife", "list"], cwd=Path(cli.__file__).parents[1], capture_output=True, text=True

@@ -90,9 +90,7 @@ def test_sketches_hold_when_they_overflow(crowd):
     for estimate, truth in zip(estimates.store_size(crowd).first(), [300_000, 300_000, 300_000, 198_002], strict=True):
         assert_close(estimate, truth)
     heavy = dict(estimates.heavy_editors(crowd).collect())
-    assert heavy.keys() == {"bot", "helper"} and abs(
-        heavy["bot"] - 100_000
-    ) <= 300 and abs(heavy["helper"] - 2000) <= 300
+    assert heavy == pytest.approx({"bot": 100_000, "helper": 2000}, abs=300)
 
     active = estimates.active_contributors(estimates.monthly_sketches(crowd)).collect()
     assert_close(max(row.contributors_12m for row in active), 198_002)

@@ -51,9 +51,8 @@ def test_authority(spark, small_data):
 
 
 def test_components_of_a_long_chain_and_a_star(hot_spark):
-    edges = [(f"chain {n}", f"chain {n + 1}", 1) for n in range(150)] + [
-        ("star 0", f"star {n}", 1) for n in range(1, 99)
-    ]
+    edges = [(f"chain {n}", f"chain {n + 1}", 1) for n in range(150)]
+    edges += [("star 0", f"star {n}", 1) for n in range(1, 99)]
     edges.append(("pair 0", "pair 1", 1))
     labels = connected_components(both_ways(hot_spark.createDataFrame(edges, EDGES))).collect()
     sizes = Counter((node.split()[0], label) for node, label in labels)

@@ -1,7 +1,9 @@
 """Splitting and converting XML, against Python's own parser and through real files."""
 
 import bz2
+import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -11,12 +13,12 @@ from editlife.plans.ingest import conversion, queries, ranked_run, shards, split
 from editlife.plans.scoring.publishing import read_scores
 from editlife.session import session_settings
 from editlife.sources.database import FolderDatabase
-from editlife.sources.dumps import read_dump_lines
+from editlife.sources.dumps import page_chunks, page_documents, read_dump_lines
 from editlife.sources.page_store import PageStore
 from editlife.sources.page_xml import read_page_files
 from editlife.sources.tables import table_path
 from tests import made_up_wiki, plain_xml
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_matches_statement, assert_same_rows, sql_rows
 from tests.made_up_wiki import document, dump_lines, linear_page
 
 
@@ -177,12 +179,51 @@ def many_pages(count):
 
 @pytest.mark.parametrize("name, encode", [("a dump+%.xml", bytes), ("dump.xml.bz2", lambda raw: bz2.compress(raw, 1))])
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, name, encode):
-    lines = dump_lines(many_pages(1500))
+    pages = many_pages(1500)
+    lines = dump_lines(pages)
     (tmp_path / name).write_bytes(encode("\n".join(lines).encode()))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str((tmp_path / name).stat().st_size // 5)}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() >= 5
         found = read_dump_lines(spark, str(tmp_path))
-    assert_same_rows(found, [(name, number, line) for number, line in enumerate(lines, 1)])
+        assert [(row.file_name, row.line) for row in sorted(found.collect())] == [(name, line) for line in lines]
+        chunks = page_chunks(found)
+    assert chunks.where("is_whole").count() >= 1490
+    expected = [(f"{name}_{number:06d}", document(stored)) for number, stored in enumerate(pages, 1)]
+    assert_same_rows(page_documents(chunks).select("page_file", "page_xml"), expected)
+
+
+@pytest.mark.parametrize("name", ["split_dump_into_pages", "audit_dump_files"])
+def test_marker_lines_in_any_sequence_and_runs_cut_anywhere(hot_spark, tmp_path, name):
+    # The dumps are made up, and damaged on purpose.
+    chance = random.Random(9)
+    phrases = [["  <page>"], ["  </page>"], ["    <revision>"], [""], ["é"], ["</mediawiki>"]]
+    phrases += [["  <page>", "    <revision>", "  </page>"]] * 4
+    rows = [
+        {"file_name": f"dump {dump}", "line_no": number, "line": line}
+        for dump in range(1, 40)
+        for number, line in enumerate(sum(chance.choices(phrases, k=400 // dump), []), 1)
+    ]
+    cuts = [0, *sorted(chance.sample(range(100, len(rows)), 200)), len(rows)]
+    first, *runs = (rows[start:end] for start, end in pairwise(cuts))
+    chance.shuffle(runs)
+    data = made_up_wiki.write_data_folder(tmp_path, {"dump_lines": sum(runs, first)})
+    assert_matches_statement(getattr(queries, name)(hot_spark, data), data, name)
+
+
+def test_pieces_are_bounded_in_bytes_and_end_between_revisions(spark, tmp_path, monkeypatch):
+    long_page = linear_page(1, *((n, "ana", "a made-up line\n" * 3000) for n in range(20)))
+    (tmp_path / "dump.xml").write_text("\n".join(dump_lines([linear_page(0), long_page, linear_page(2)])))
+
+    def pieces():
+        documents = page_documents(page_chunks(read_dump_lines(spark, str(tmp_path)), revisions_per_piece=30))
+        return [row.page_xml for row in documents.where("page_file = 'dump.xml_000002'").orderBy("piece_no").collect()]
+
+    at_once = pieces()
+    assert [piece.count("<revision>") for piece in at_once] == [10, 10]
+    monkeypatch.setattr("editlife.sources.dumps._PACK_BYTES", 1)
+    in_parts = pieces()
+    assert all(piece.count("<revision>") == piece.count("</revision>") for piece in in_parts)
+    assert "".join(at_once) == "".join(in_parts) == document(long_page)
 
 
 def test_dumps_with_one_name_are_refused(spark, tmp_path):
@@ -198,12 +239,10 @@ def test_split_then_convert_gives_back_the_pages(spark, tmp_path):
     (tmp_path / "dump.xml").write_text("\n".join(dump_lines(pages)[:-2]))
     dumps, documents, store = [str(tmp_path / "dump.xml")], str(tmp_path / "documents"), str(tmp_path / "store")
     assert splitting.split_dumps(spark, dumps, documents).figures == {"pages": 30}
-    assert read_page_files(spark, documents).where(
-        "file_name = 'dump.xml_000002'"
-    ).first().page_xml == document(pages[1])
-    assert conversion.convert_page_files(spark, documents, store).figures == {
-        "stored rows": 29, "quarantined as malformed": 1
-    }
+    second = read_page_files(spark, documents).where("file_name = 'dump.xml_000002'").first()
+    assert second.page_xml == document(pages[1])
+    report = conversion.convert_page_files(spark, documents, store)
+    assert report.figures == {"stored rows": 29, "quarantined as malformed": 1}
     found = conversion.stored_revisions(PageStore(spark, store).page(3)).select("revision_id", "text")
     assert_same_rows(found, [(each["id"], each["text"]) for each in pages[3]["revision"]])
 

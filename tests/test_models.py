@@ -20,9 +20,8 @@ def area_under_roc(labels, risks):
 
 
 def test_bad_actors_are_ranked_from_training_labels_only(spark, small_data, tmp_path):
-    history, verdicts, report = read_history(spark, small_data), read_table(
-        spark, small_data, "moderator_verdicts"
-    ), RunReport("test")
+    history, report = read_history(spark, small_data), RunReport("test")
+    verdicts = read_table(spark, small_data, "moderator_verdicts")
     risks = bad_actors.bad_actor_risks(history, verdicts, str(tmp_path), report).toPandas()
     assert set(risks.contributor) == {row["contributor"] for row in sql_rows(small_data, "clean_edits")} - {None}
     assert risks.risk.between(0, 1).all() and (risks.label.isna() == (risks.split == "unlabelled")).all()

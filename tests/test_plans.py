@@ -10,7 +10,8 @@ from editlife.plans.history.edits import read_history
 from editlife.plans.ingest.conversion import accepted, parse_files
 from editlife.plans.scoring.scores import contributor_scores, ranked_by_total, stage_counts
 from editlife.session import session_settings
-from editlife.sources.tables import read_histories, read_table
+from editlife.sources.dumps import page_chunks, page_documents, read_dump_lines
+from editlife.sources.tables import read_histories, read_table, table_path
 from tests.made_up_wiki import HOT_PAGE
 
 
@@ -59,6 +60,13 @@ def test_reverts_shuffle_digests_and_not_texts(spark, tiny_data, plan_of):
     assert "digest" in schema and "text" not in schema
 
 
+def test_whole_pages_of_a_dump_cross_no_shuffle(spark, tiny_data, plan_of):
+    chunks = page_chunks(read_dump_lines(spark, table_path(tiny_data, "dump_lines")))
+    plan = plan_of(page_documents(chunks))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "NOT is_whole" in plan.partition("Exchange hashpartitioning")[2]
+
+
 def test_xml_is_parsed_once_inside_the_jvm(spark, tiny_data, plan_of):
     plan = plan_of(accepted(parse_files(read_table(spark, tiny_data, "page_files"))))
     assert plan.count("XmlToStructs") + plan.count("from_xml") == 1

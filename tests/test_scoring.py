@@ -93,9 +93,8 @@ def test_repeats_count_unless_dropped(pages):
 
 def test_parent_links_agree_with_time_on_linear_histories(pages):
     assert totals(pages, successor="parent") == totals(pages)
-    assert sorted(
-        row.revision_id for row in parent_child_pairs(article_revisions(pages), 1000).collect()
-    ) == [11, 12, 21, 61]
+    pairs = parent_child_pairs(article_revisions(pages), 1000).collect()
+    assert sorted(row.revision_id for row in pairs) == [11, 12, 21, 61]
 
 
 def test_lives_tile_each_page(spark, odd_data):
@@ -131,6 +130,12 @@ def test_a_late_edit_takes_its_life_from_the_one_before(spark, tmp_path):
     assert_same_rows(RunningScores(spark, str(tmp_path), end_time=1000).scores(), expected)
 
 
+def test_running_scores_refuse_another_end_time(spark, tmp_path):
+    RunningScores(spark, str(tmp_path), end_time=1000)
+    with pytest.raises(ValueError, match="begun with end_time 1000"):
+        RunningScores(spark, str(tmp_path), end_time=2000)
+
+
 def test_a_stop_between_edits_and_scores_loses_nothing(spark, tmp_path, monkeypatch):
     batch = edits(spark, (1, 1, 100, "ana"), (1, 2, 400, "bob"))
     merge = BatchTable.merge

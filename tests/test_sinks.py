@@ -6,18 +6,42 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from editlife.catalog import QUERIES
+from editlife.session import session_settings
 from editlife.sources import database, folders
 from editlife.sources.batch_table import BatchTable, appended, summed, upserted
 from editlife.sources.commits import Versions
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_statement, assert_same_rows
 
 ROWS = [(None, None, None), (" ", -7, True), ('"Zoë", 𝒳', 2**62, False), ("x" * 40_000, 0, True), ("Zoë", 8, True)]
 COLUMNS = "name string, total long, flag boolean"
 
+PUBLISHING = {
+    "score_contributors": "contributor_scores",
+    "export_working_revisions": "article_revisions",
+    "low_persistence_flags": "flagged_contributors",
+    "dashboard_score_table": "dashboard_listing",
+    "dashboard_histograms": "dashboard_histograms",
+}
 
-@pytest.fixture(params=["trial_database", "scratch_database"])
+
+@pytest.fixture
+def jdbc_url(spark):
+    """A new database in the Derby that ships with Spark. It lives inside the test's JVM and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
+@pytest.fixture(params=["jdbc_url", "tmp_path"])
 def any_database(request, spark):
-    return getattr(database, request.param)(spark)
+    return database.open_database(spark, str(request.getfixturevalue(request.param)))
+
+
+@pytest.mark.parametrize("name", PUBLISHING)
+def test_queries_publish_to_the_database_that_the_session_names(spark, odd_data, jdbc_url, name):
+    with session_settings(spark, {database.DATABASE_SETTING: jdbc_url}):
+        rows = assert_matches_statement(QUERIES[name](spark, odd_data), odd_data, name)
+    assert database.open_database(spark, jdbc_url).count(PUBLISHING[name]) == rows
 
 
 def test_tables_are_overwritten_and_read_back_whole(spark, any_database):
@@ -27,13 +51,13 @@ def test_tables_are_overwritten_and_read_back_whole(spark, any_database):
     assert_same_rows(any_database.read("scores").where("name = ' '"), [ROWS[1]])
 
 
-def test_jdbc_reading_is_shared_among_tasks(spark):
-    trial = database.trial_database(spark)
+def test_jdbc_reading_is_shared_among_tasks(spark, jdbc_url):
+    trial = database.open_database(spark, jdbc_url)
     trial.overwrite("numbers", spark.range(-40, 40))
-    assert trial.read("numbers", split_on="id").rdd.glom().map(len).collect() == [10] + [10] * 7
+    assert trial.read("numbers", split_on="id").rdd.glom().map(len).collect() == [10] * 8
 
 
-def test_rows_that_a_rerun_task_doubled_are_written_again(spark, monkeypatch):
+def test_rows_that_a_rerun_task_doubled_are_written_again(spark, jdbc_url, monkeypatch):
     write, calls = DataFrameWriter.jdbc, []
 
     def write_twice_at_first(writer, url, table, mode, properties):
@@ -43,17 +67,16 @@ def test_rows_that_a_rerun_task_doubled_are_written_again(spark, monkeypatch):
         calls.append(table)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    trial = database.trial_database(spark)
+    trial = database.open_database(spark, jdbc_url)
     trial.overwrite("numbers", spark.range(5))
     assert (len(calls), trial.read("numbers").count()) == (2, 5)
 
 
-def test_credentials_come_from_the_environment(spark, monkeypatch):
+def test_credentials_come_from_the_environment(spark, jdbc_url, monkeypatch):
     # The user and password are made up for this test.
     monkeypatch.setenv(database.USER_VARIABLE, "scorer")
     monkeypatch.setenv(database.PASSWORD_VARIABLE, "not-a-real-password")
-    database.trial_database(spark)
-    opened = database.open_database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")
+    opened = database.open_database(spark, jdbc_url)
     assert (opened.properties["user"], opened.properties["password"]) == ("scorer", "not-a-real-password")
     assert "not-a-real-password" not in repr(opened)
     opened.overwrite("numbers", spark.range(2))
