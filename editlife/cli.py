@@ -155,7 +155,7 @@ def _flag(spark: SparkSession, options: Namespace) -> None:
 
 @_command("update-scores", _STORES, _FEED, _DUMP_TIME, _END_TIME, _OUTPUT, _DATABASE)
 def _update_scores(spark: SparkSession, options: Namespace) -> None:
-    """Add the feed's months that are not applied yet to the running scores, and publish those."""
+    """Add what is new in the feed to the running scores, month by month, and publish those."""
     running = incremental.RunningScores(spark, options.output, options.end_time)
     feed = spark.read.schema(schemas.FEED_REVISION).parquet(options.feed)
     incremental.apply_feed_by_month(running, _history(spark, options), feed)

@@ -125,7 +125,7 @@ def predicted_lives(
         }
     )
     regression = AFTSurvivalRegression(
-        labelCol="observed", censorCol="has_ended", quantileProbabilities=[0.5], quantilesCol="median"
+        labelCol="observed", censorCol="has_ended", quantileProbabilities=[0.5], quantilesCol="median", tol=1e-4
     )
     anchors = [{"observed": QUICK_SECONDS / _YEAR, "has_ended": 1}, {"observed": 1, "has_ended": 1}]
     with report.stage("fit"):

@@ -16,7 +16,7 @@ from editlife.plans.scoring.lifetimes import life
 from editlife.plans.scoring.revisions import REVISION_KEY, feed_edits
 from editlife.reporting import RunReport
 from editlife.sources.batch_table import BatchTable, summed, upserted
-from editlife.sources.commits import pin
+from editlife.sources.commits import Commits, pin
 from editlife.sources.folders import materialize, scratch_scope
 
 _EDIT_COLUMNS = [*REVISION_KEY, "start_epoch", "contributor"]
@@ -33,6 +33,7 @@ class RunningScores:
     def __init__(self, spark: SparkSession, root: str, end_time: int = FEED_END_TIME):
         pin(spark, root, "end_time", end_time)
         self._end_time = end_time
+        self._deliveries = Commits(spark, f"{root}/deliveries")
         self._edits = BatchTable(
             spark, f"{root}/edits", "page_id long, revision_id long, start_epoch long, contributor string"
         )
@@ -57,6 +58,18 @@ class RunningScores:
             fresh = self._edits.merge(batch_no, unseen(offered, held, REVISION_KEY))
             self._totals.merge(batch_no, self._score_changes(held, fresh))
 
+    def apply_once(self, label: str, edits: DataFrame) -> None:
+        """Add edits as the next batch and record their ``label``, unless it is recorded already."""
+
+        def apply_next(_: str) -> None:
+            last = max(self._edits.batches(), default=-1)
+            if last >= 0:
+                # If a stopped run left this batch's edits stored but not scored, this scores them.
+                self.apply(last, edits.limit(0))
+            self.apply(last + 1, edits)
+
+        self._deliveries.once(label, apply_next)
+
     def _score_changes(self, held: DataFrame, fresh: DataFrame) -> DataFrame:
         by_page = Groups.measure(held.unionByName(fresh), "page_id")
         touched = by_page.join(held, fresh.select("page_id").distinct(), "semi")
@@ -106,19 +119,18 @@ def _change(contributor: Column, seconds: Column, edits: int) -> Column:
 def apply_feed_by_month(running: RunningScores, history: EditHistory, feed: DataFrame) -> RunReport:
     """Start from the stored history and add the feed in one batch per UTC month of publication.
 
-    A run that was stopped goes on with the first batch that is not recorded. A month is applied once, so give it
-    only months that are over.
+    A month is recorded with its number of rows. So a later run skips the months that are done, and takes up those
+    that a stopped run did not reach or that have grown since.
     """
     report = RunReport("incremental scores")
     with report.stage("history"):
-        running.apply(0, history.copies)
+        running.apply_once("history", history.copies)
     published = F.col("published_at")
-    months = feed.select(utc_month(epoch_seconds(published))).distinct().collect()
-    for month in sorted(row[0] for row in months):
+    for month, rows in sorted(feed.groupBy(utc_month(epoch_seconds(published))).count().collect()):
         next_month = (month + timedelta(days=31)).replace(day=1)
         batch = feed.where((published >= _midnight(month)) & (published < _midnight(next_month)))
         with report.stage(f"{month:%Y-%m}"):
-            running.apply(month.year * 100 + month.month, feed_edits(batch))
+            running.apply_once(f"{month:%Y-%m}-with-{rows}-rows", feed_edits(batch))
     return report
 
 

@@ -2,14 +2,16 @@
 
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife import schemas
 from editlife.functions.aggregates import evaluated_once
 from editlife.operators.partitioning import spread
-from editlife.sources.dumps import source_file_name
+from editlife.sources.dumps import ROOT_CLOSE, source_file_name
 from editlife.sources.folders import exists
 
 # Where the splitter puts its documents inside its output folder.
@@ -32,7 +34,8 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed", "excl
 # The parser stops at the root's closing tag and never looks at what follows. So a mark is put before the last
 # closing tag of the text: the root holds that mark only if nothing but comments and white space come after it.
 _LAST_CLOSING_TAG = r"(?s)</[^<>]+>[ \t\r\n]*+(?:(?><!--.*?-->|<\?.*?\?>)[ \t\r\n]*+)*+\z"
-_MARKED_CLOSING_TAG = "<end_of_document/>$0"
+_END_MARK = "<end_of_document/>"
+_USUAL_ENDING = f"{ROOT_CLOSE}\n"
 
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
@@ -53,7 +56,15 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     table = document_table(spark, path)
     if table:
         return spark.read.schema(schemas.PAGE_FILE).parquet(table)
-    return whole_files(spark.read.text(path, wholetext=True))
+    return whole_files(spark.read.text(path, wholetext=True)).unionByName(_empty_files(spark, path))
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark lists a file of no bytes but gives it no row. It has to be accounted for all the same."""
+    files = spark.read.format("binaryFile").load(path)
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    return listed.exceptAll(files.select(source_file_name())).withColumn("page_xml", F.lit(""))
 
 
 def whole_files(texts: DataFrame) -> DataFrame:
@@ -70,8 +81,7 @@ def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     The reason is ``empty``, ``malformed`` (not well-formed, or not exactly one page under the root),
     ``bad_page_field``, ``bad_revision_field``, or null for a sound page. A rejected page's columns are null.
     """
-    marked = F.regexp_replace(xml, _LAST_CLOSING_TAG, _MARKED_CLOSING_TAG)
-    parsed = documents.withColumn("document", evaluated_once(F.from_xml(marked, _DOCUMENT, _OPTIONS)))
+    parsed = documents.withColumn("document", evaluated_once(F.from_xml(_marked(xml), _DOCUMENT, _OPTIONS)))
     document = F.col("document")
     page = F.get(document["page"], 0)
     is_whole = document["unparsed"].isNull() & document["end_of_document"].isNotNull() & (F.size(document["page"]) == 1)
@@ -90,6 +100,14 @@ def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     return parsed.withColumns(columns).withColumn("reason", reason).withColumns(sound).drop("document")
 
 
+def _marked(xml: Column) -> Column:
+    """Searching a whole document costs half as much as parsing it, so the usual ending is found by its length."""
+    place = F.octet_length(xml) - len(_USUAL_ENDING) + 1
+    spliced = F.overlay(xml.cast("binary"), F.lit(_END_MARK).cast("binary"), place, 0).cast("string")
+    searched = F.regexp_replace(xml, _LAST_CLOSING_TAG, f"{_END_MARK}$0")
+    return F.when(xml.endswith(_USUAL_ENDING), spliced).otherwise(searched)
+
+
 def _long(value: Column) -> Column:
     return value.try_cast("long")
 

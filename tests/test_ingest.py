@@ -262,3 +262,13 @@ def test_xml_files_are_converted_from_a_folder(spark, tmp_path):
     assert report.figures == {"stored rows": 12, "quarantined as malformed": 1}
     assert_same_rows(PageStore(spark, str(output)).set_aside(), [("dump_000099", 0, "malformed", "<mediawiki>")])
     assert len(list(Path(output).glob("*/table=pages/*.parquet"))) == 1
+
+
+def test_a_file_of_no_bytes_is_quarantined(spark, tmp_path):
+    source, output = tmp_path / "files", str(tmp_path / "store")
+    source.mkdir()
+    (source / "a dümp+%_000001").write_text(document(linear_page(1)))
+    (source / "a dümp+%_000002").touch()
+    report = conversion.convert_page_files(spark, str(source), output)
+    assert report.figures == {"stored rows": 1, "quarantined as empty": 1}
+    assert_same_rows(PageStore(spark, output).set_aside(), [("a dümp+%_000002", 0, "empty", "")])

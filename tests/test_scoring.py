@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlife.defaults import DUMP_TIME, EARLIER_DUMP_TIME
 from editlife.plans.history.edits import EditHistory, read_history, write_clean_edits
-from editlife.plans.scoring.incremental import DumpScoreTable, RunningScores
+from editlife.plans.scoring.incremental import DumpScoreTable, RunningScores, apply_feed_by_month
 from editlife.plans.scoring.lifetimes import parent_child_pairs
 from editlife.plans.scoring.revisions import article_revisions
 from editlife.plans.scoring.scores import ScoringRules, contributor_scores, ranked_by_total, revision_lives
@@ -14,7 +14,7 @@ from editlife.sources.batch_table import BatchTable
 from editlife.sources.commits import Versions
 from editlife.sources.tables import read_histories
 from tests.comparing import assert_same_rows
-from tests.made_up_wiki import as_frame, page, revision
+from tests.made_up_wiki import as_frame, instant, page, revision
 
 ADDRESS = "192.0.2.1"
 
@@ -153,6 +153,30 @@ def test_a_stop_between_edits_and_scores_loses_nothing(spark, tmp_path, monkeypa
     assert_same_rows(resumed.scores(), [("ana", 300, 300.0, 1), ("bob", 600, 600.0, 1)])
 
 
+def test_a_month_that_grew_after_a_stop_is_taken_up_again(spark, tmp_path, monkeypatch):
+    history = EditHistory(as_frame(spark, "page_histories", [page(1, [revision(1, 100, "ana")])]), 150)
+    deliveries = [
+        {"page_id": 1, "ns": 0, "revision_id": at, "contributor": {"ip": None, "username": name}}
+        | dict.fromkeys(["edited_at", "published_at"], instant(at))
+        for at, name in [(400, "bo"), (200, "cy"), (900, "di")]
+    ]
+
+    def totals_after(count):
+        running = RunningScores(spark, str(tmp_path), 1000)
+        apply_feed_by_month(running, history, as_frame(spark, "revision_feed", deliveries[:count]))
+        return dict(running.scores().select("contributor", "score_sum").collect()), running.applied_batches()
+
+    def stop(*_):
+        raise InterruptedError
+
+    totals_after(0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunningScores, "_score_changes", stop)
+        totals_after(1)
+    assert totals_after(2) == ({"ana": 100, "cy": 200, "bo": 600}, [0, 1, 2])
+    assert totals_after(3) == totals_after(3) == ({"ana": 100, "cy": 200, "bo": 500, "di": 100}, [0, 1, 2, 3])
+
+
 def test_merging_a_dump_again_changes_nothing(spark, odd_data, tmp_path):
     history, table = read_history(spark, odd_data), DumpScoreTable(spark, str(tmp_path))
     table.advance(history, EARLIER_DUMP_TIME)
