@@ -14,8 +14,8 @@ from editlife.plans.history.edits import EditHistory
 from editlife.plans.ingest import queries as ingest
 from editlife.plans.models import effects, serving, typical
 from editlife.plans.models import queries as models
+from editlife.plans.moderation import names, patrol, rules
 from editlife.plans.moderation import queries as moderation
-from editlife.plans.moderation import rules
 from editlife.plans.network import lineage, lookalikes, replacements
 from editlife.plans.network import queries as network
 from editlife.plans.scoring import lifetimes, scores, successors
@@ -83,6 +83,8 @@ ANALYSES: dict[str, Callable[[EditHistory], DataFrame]] = {
     "page_adjusted_effects": effects.page_adjusted_effects,
     "typical_lives": typical.typical_lives,
     "revert_limit_breaches": rules.revert_limit_breaches,
+    "revert_delays_by_hour": patrol.revert_delays_by_hour,
+    "confusable_names": names.confusable_names,
 }
 
 # Functions of an edit history and the folder of a saved model.

@@ -81,6 +81,12 @@ def _audit_dumps(spark: SparkSession, options: Namespace) -> None:
     _deliver(splitting.audit_dumps(read_dump_lines(spark, *options.dumps)), options.output)
 
 
+@_command("audit-ranges", _DUMPS, _RESULT)
+def _audit_ranges(spark: SparkSession, options: Namespace) -> None:
+    """Check dumps for pages outside the id range in their name, and for overlaps."""
+    _deliver(splitting.audit_id_ranges(read_dump_lines(spark, *options.dumps)), options.output)
+
+
 @_command("split", _DUMPS, _OUTPUT)
 def _split(spark: SparkSession, options: Namespace) -> None:
     """Cut dumps into one numbered XML document per page."""

@@ -17,9 +17,8 @@ _MOVING_SHARE = 0.7
 def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``node`` and its community's ``label``, for symmetric edges ``(node, other, weight)`` with integer weights.
 
-    Nodes move to the neighbouring community that raises modularity most, for as long as their moves promise a gain
-    of ``min_gain``. Then each community becomes a node and the same is done again, until a level gains less than
-    that. The result is the same on every run.
+    Nodes move to the neighbouring community that raises modularity most; then each community becomes a node and
+    the same is done again, until a level gains less than ``min_gain``. The result is the same on every run.
     """
     graph = materialize(edges)
     nodes, total, quality = _alone(graph)
@@ -30,10 +29,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
         between = by_node.join(graph.where(F.col("node") != F.col("other")), nodes)
         links = materialize(between.select("other", "node", "degree", "weight").toDF(*_LINK))
         for sweep in range(_SWEEPS_PER_LEVEL):
-            moved = _moved(links, by_node, nodes, total, seed=level * _SWEEPS_PER_LEVEL + sweep)
-            nodes, (promised,) = materialize_with(moved, F.sum("promised"))
-            if promised < min_gain:
-                break
+            nodes = materialize(_moved(links, by_node, nodes, total, seed=level * _SWEEPS_PER_LEVEL + sweep))
         graph = materialize(
             relabelled(graph, by_node, nodes).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
         )
@@ -72,8 +68,7 @@ def _moved(links: DataFrame, by_node: Groups, nodes: DataFrame, total: int, seed
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
     return options.groupBy(F.col("mover").alias("node"), "degree").agg(
-        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label"),
-        ((F.max(gain) - F.max(F.when(F.col("is_own"), gain))) * (2 / total)).alias("promised"),
+        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label")
     )
 
 

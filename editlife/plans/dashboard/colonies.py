@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import evaluated_once
+from editlife.operators.partitioning import spread
 from editlife.reporting import RunReport
 from editlife.sources.folders import materialize_with
 
@@ -18,6 +19,9 @@ _SIX_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{5}}\z"
 _YEAR = r"\A[0-9]{4}\z"
 _PERCENTAGE = r"\A(?:NaN|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\z"
 
+# Spark cuts no split smaller than this.
+_SOURCE_BYTES_PER_CORE = 4 * 1024**2
+
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.text(list(paths)).toDF("line")
@@ -46,7 +50,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 def colony_means(lines: DataFrame, report: RunReport) -> DataFrame:
     """The mean percentage per state, cause and year. Reports the number of rejected lines, headers among them."""
     groups, (rejected,) = materialize_with(
-        parse_records(lines)
+        parse_records(spread(lines, _SOURCE_BYTES_PER_CORE))
         .groupBy(*_KEYS, "is_rejected")
         .agg(F.avg("pct").alias("mean_pct"), F.count("*").alias("lines")),
         F.sum(F.when(F.col("is_rejected"), F.col("lines"))),

@@ -13,7 +13,7 @@ from editlife.plans.ingest.conversion import parse_files, rejected, revision_fie
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
 from editlife.sources.page_store import SOURCE
-from editlife.sources.page_xml import parse_pages, spread_for_parsing
+from editlife.sources.page_xml import parse_pages, spread_for_parsing, written_page_id
 
 _OPENING, _CLOSING = "<revision>", "</revision>"
 
@@ -33,9 +33,7 @@ def quarantine_files(files: DataFrame, table: Versions, report: RunReport) -> Da
 
 def salvage_revisions(faulty: DataFrame) -> DataFrame:
     """The revisions of faulty files that are sound by themselves, so that one bad field does not cost a history."""
-    head = F.substring_index("page_xml", _OPENING, 1)
-    page_id = F.regexp_extract(head, r"(?s)<id>(.*?)</id>", 1).try_cast("long")
-    stretches = faulty.withColumn("page_id", page_id).select(
+    stretches = faulty.withColumn("page_id", written_page_id(F.col("page_xml"))).select(
         "file_name", "page_id", F.posexplode(F.split("page_xml", _OPENING)).alias("position", "stretch")
     )
     blocks = stretches.where((F.col("position") > 0) & F.col("stretch").contains(_CLOSING))

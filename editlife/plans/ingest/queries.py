@@ -40,6 +40,11 @@ def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.audit_dumps(read_dump_lines(spark, table_path(data_dir, "dump_lines")))
 
 
+def dump_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dump's pages that lie outside the id range in its name, or in another dump too."""
+    return splitting.audit_id_ranges(read_dump_lines(spark, table_path(data_dir, "dump_lines")))
+
+
 def convert_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions in a store converted from the page files."""
     return conversion.stored_revisions(_converted_files(spark, data_dir).pages(text=True))

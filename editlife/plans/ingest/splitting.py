@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import count_where
 from editlife.reporting import RunReport
-from editlife.sources.dumps import page_chunks, page_documents, read_dump_lines
+from editlife.sources.dumps import REVISIONS_PER_PIECE, page_chunks, page_documents, read_dump_lines
 from editlife.sources.folders import LARGE_ROWS, refuse_existing, scratch_scope
-from editlife.sources.page_xml import DOCUMENT_TABLE
+from editlife.sources.page_xml import DOCUMENT_TABLE, written_page_id
 
 _DOCUMENTS = "file_name string, dump_name string, page_xml string, complete boolean"
 
+# A dump's name ends in its first and last page id, as in ``history.xml-p100p199.bz2``.
+_ID_RANGE = r"p([0-9]+)p([0-9]+)(?:\.\w+)*\z"
+
 
 def split_dumps(spark: SparkSession, dumps: Sequence[str], output: str) -> RunReport:
     """Write every page of the dumps as a named, self-contained document into the new folder ``output``.
@@ -62,3 +65,21 @@ def audit_dumps(lines: DataFrame) -> DataFrame:
         F.max(F.when(is_page, F.col("bytes"))).alias("largest_page_bytes"),
         (F.max("ending")["closes_root"] & (opened == closed)).alias("ends_properly"),
     )
+
+
+def audit_id_ranges(lines: DataFrame) -> DataFrame:
+    """Per dump with pages: its page ids that lie outside the range in its name, and those that another dump has too.
+
+    Overlapping dumps store a page twice, which doubles its contributors' edit counts and halves their means.
+    """
+    heads = page_documents(page_chunks(lines, REVISIONS_PER_PIECE)).where(F.col("piece_no") == 0)
+    ids = heads.groupBy("file_name", written_page_id(F.col("page_xml")).alias("page_id")).count()
+    # An id has one row per dump by now, however often it is repeated.
+    ids = ids.withColumn("dumps", F.count("page_id").over(Window.partitionBy("page_id")))
+    first_id, last_id = (F.regexp_extract("file_name", _ID_RANGE, end).try_cast("long") for end in (1, 2))
+    return ids.groupBy("file_name", first_id.alias("first_id"), last_id.alias("last_id")).agg(
+        F.count("page_id").alias("page_ids"),
+        count_where(~F.col("page_id").between(first_id, last_id)).alias("out_of_range"),
+        count_where(F.col("dumps") > 1).alias("also_elsewhere"),
+        F.sum(F.when(F.col("page_id").isNull(), F.col("count")).otherwise(0)).alias("pages_without_id"),
+    )

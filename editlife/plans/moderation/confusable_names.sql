@@ -1,0 +1,12 @@
+-- uses: clean_edits
+SELECT
+    contributor,
+    count(*) AS edits,
+    min(start_epoch) AS first_epoch,
+    first_value(contributor) OVER (
+        PARTITION BY lower(nfc_normalize(contributor)) ORDER BY min(start_epoch), contributor
+    ) AS resembles
+FROM clean_edits
+WHERE is_registered
+GROUP BY contributor
+QUALIFY resembles <> contributor

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlife.plans.history.edits import read_history
-from editlife.plans.moderation import rules, verdicts
+from editlife.plans.moderation import names, patrol, rules, verdicts
 from editlife.plans.scoring.scores import contributor_scores
 from editlife.sources.tables import read_histories, read_table
 
@@ -23,3 +23,13 @@ def editing_around_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revert_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributors who reverted others on one article more than three times within a day."""
     return rules.revert_limit_breaches(read_history(spark, data_dir, text=True))
+
+
+def revert_delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long reverted edits stayed up, by the hour of the day in which they were saved."""
+    return patrol.revert_delays_by_hour(read_history(spark, data_dir, text=True))
+
+
+def confusable_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose name differs from an earlier one only in case or Unicode form."""
+    return names.confusable_names(read_history(spark, data_dir))

@@ -61,10 +61,16 @@ class BatchTable:
         """The numbers of all applied batches, ascending."""
         return sorted({_number(label) for label in self._commits.finished()})
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before batch ``before``."""
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it is, or as it was before batch ``before``.
+
+        ``narrow`` picks among the stored changes before they are folded, so that reading a few keys does not shuffle
+        all. If it keeps any change of a key, it has to keep the later ones too.
+        """
         parts = self._live_parts(before)
         stored = self._stored(list(parts.values()))
+        if narrow:
+            stored = narrow(stored)
         current = self._fold(stored) if len(parts) > 1 else stored.where(~F.col(REMOVED))
         return current.select(*self._columns)
 

@@ -75,6 +75,12 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
     return spread(files, _SOURCE_BYTES_PER_CORE)
 
 
+def written_page_id(xml: Column) -> Column:
+    """The first id before any revision, found without parsing, so also in a damaged document; null if unreadable."""
+    head = F.substring_index(xml, "<revision>", 1)
+    return F.regexp_extract(head, r"(?s)<id>(.*?)</id>", 1).try_cast("long")
+
+
 def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     """Add the page columns ``id``, ``ns``, ``title`` and ``revision``, and the ``reason`` to reject a document.
 

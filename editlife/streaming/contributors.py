@@ -12,7 +12,7 @@ from editlife.operators.running import preceding, running_count
 from editlife.plans.scoring.incremental import RunningScores
 from editlife.plans.scoring.revisions import feed_edits
 from editlife.sources.batch_table import REMOVED, BatchTable, upserted
-from editlife.sources.folders import scratch_scope
+from editlife.sources.folders import materialize, scratch_scope
 from editlife.streaming.jobs import StreamJob
 
 # A pause longer than this begins a new session.
@@ -62,23 +62,28 @@ class EditSessions(StreamJob):
         held = self._edits.read(before=batch_no)
         with scratch_scope():
             fresh = self._edits.merge(batch_no, unseen(batch, held, ["revision_id"]))
-            self._sessions.merge(batch_no, _session_changes(self._sessions.read(before=batch_no), held, fresh))
-
-
-def _session_changes(sessions: DataFrame, held: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Rebuild each active contributor's sessions from the first one that a fresh edit can touch."""
-    by_contributor = Groups.measure(held.unionByName(fresh), "contributor")
-    first_new = fresh.groupBy("contributor").agg(F.min("start_epoch").alias("first_new"))
-    outdated = by_contributor.join(sessions, first_new).where(F.col("session_end") >= F.col("first_new") - SESSION_GAP)
-    since = outdated.groupBy("contributor").agg(F.min("session_start").alias("since"))
-    reopened = by_contributor.join(held, since).where(F.col("start_epoch") >= F.col("since")).drop("since")
-    return (
-        by_contributor.split(reopened.unionByName(fresh), edit_sessions)
-        .unionByName(outdated.select(*_SESSION_KEY), allowMissingColumns=True)
-        .groupBy(*_SESSION_KEY)
-        .agg(*(F.max(name).alias(name) for name in ["session_end", "edits", "pages"]))
-        .withColumn(REMOVED, F.col("edits").isNull())
-    )
+            self._sessions.merge(batch_no, self._changes(batch_no, held, fresh))
+
+    def _changes(self, batch_no: int, held: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Rebuild each active contributor's sessions from the first one that a fresh edit can touch."""
+        by_contributor = Groups.measure(held.unionByName(fresh), "contributor")
+        reaches = fresh.groupBy("contributor").agg((F.min("start_epoch") - SESSION_GAP).alias("reach"))
+
+        def within_reach(changes: DataFrame) -> DataFrame:
+            """A session only ever grows, until it is removed."""
+            return by_contributor.join(changes, reaches).where(F.col(REMOVED) | F.expr("session_end >= reach"))
+
+        # Written down, these few sessions have a size by which Spark can pick their edits without a shuffle.
+        outdated = materialize(self._sessions.read(batch_no, within_reach).select(*_SESSION_KEY))
+        since = outdated.groupBy("contributor").agg(F.min("session_start").alias("since"))
+        reopened = by_contributor.join(held, since).where(F.col("start_epoch") >= F.col("since")).drop("since")
+        return (
+            by_contributor.split(reopened.unionByName(fresh), edit_sessions)
+            .unionByName(outdated, allowMissingColumns=True)
+            .groupBy(*_SESSION_KEY)
+            .agg(*(F.max(name).alias(name) for name in ["session_end", "edits", "pages"]))
+            .withColumn(REMOVED, F.col("edits").isNull())
+        )
 
 
 def edit_sessions(edits: DataFrame, by_contributor: Groups) -> DataFrame:

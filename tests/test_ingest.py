@@ -226,6 +226,16 @@ def test_pieces_are_bounded_in_bytes_and_end_between_revisions(spark, tmp_path,
     assert "".join(at_once) == "".join(in_parts) == document(long_page)
 
 
+def test_overlapping_dumps_are_noticed(spark, tmp_path):
+    dumps = {"a.xml-p1p3": [1, 3, 3, None], "a.xml-p4p9.xml": [3, 4, 10], "unnamed": [4]}
+    for name, ids in dumps.items():
+        (tmp_path / name).write_text("\n".join(dump_lines([made_up_wiki.page(each, []) for each in ids])))
+    assert_same_rows(
+        splitting.audit_id_ranges(read_dump_lines(spark, str(tmp_path))),
+        [("a.xml-p1p3", 1, 3, 2, 0, 1, 1), ("a.xml-p4p9.xml", 4, 9, 3, 2, 2, 0), ("unnamed", None, None, 1, 0, 1, 0)],
+    )
+
+
 def test_dumps_with_one_name_are_refused(spark, tmp_path):
     for folder in "ab":
         (tmp_path / folder).mkdir()
