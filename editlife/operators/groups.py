@@ -54,8 +54,7 @@ class Groups:
         such rows at hand and reuse it.
         """
         spark = rows.sparkSession
-        min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-        shares = _shares(spark)
+        min_hot_rows, shares = _min_hot_rows(spark), _shares(spark)
         if not keys:
             count = shares * _SLICES_PER_SHARE
             return cls(keys, {0: count}, rows.count() // count + 1, only_hot=True)
@@ -149,9 +148,15 @@ class Groups:
             {name: F.when(F.col(_SIDE) == column.side, F.col(name)) for name, column in columns.items()}
         )
         padded = sliced.withColumn(_SIDE, F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
-        scanned = _windowed(padded, Frames([*group, _SLICE], [_SIDE, *order]), columns)
+        # The number is fixed because adaptive execution goes by bytes, and would merge slices that compress well.
+        apart = padded.repartition(self._task_count(hot.sparkSession), *group, _SLICE)
+        scanned = _windowed(apart, Frames([*group, _SLICE], [_SIDE, *order]), columns)
         return scanned.where(F.col(_SIDE) == 0).select(*hot.columns)
 
+    def _task_count(self, spark: SparkSession) -> int:
+        hot_rows = self.slice_rows * sum(self.slices.values())
+        return min(2 + hot_rows // _min_hot_rows(spark), _shares(spark))
+
     def _with_slice(self, hot: DataFrame, sort_key: Column) -> DataFrame:
         """Number each row's slice by binary search among sampled quantiles of its group's sort keys."""
         sample = (
@@ -184,6 +189,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Groups.measure(rows, *keys).join(rows, lookup, how)
 
 
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
 def _shares(spark: SparkSession) -> int:
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     tasks = max(int(partitions) if partitions.isdigit() else 0, spark.sparkContext.defaultParallelism)

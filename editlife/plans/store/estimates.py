@@ -85,7 +85,8 @@ def heavy_editors(pages: DataFrame, share: float = 0.005) -> DataFrame:
         F.count("*").alias("total"),
         F.call_function("approx_top_k_accumulate", F.col("contributor"), tracked).alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouped, because Spark fails on a combination of no sketches, which an empty partition would otherwise give.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / share)))

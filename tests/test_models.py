@@ -105,8 +105,8 @@ def test_segments_explain_most_of_the_spread(spark, small_data, tmp_path):
     )
 
     scaled = (found[segments.TRAITS] - found[segments.TRAITS].mean()) / found[segments.TRAITS].std(ddof=0)
-    within = ((scaled - scaled.groupby(found.segment).transform("mean")) ** 2).sum(axis=None)
-    assert set(found.segment) == set(range(5)) and within <= 0.3 * (scaled**2).sum(axis=None)
+    within = ((scaled - scaled.groupby(found.segment).transform("mean")) ** 2).to_numpy().sum()
+    assert set(found.segment) == set(range(5)) and within <= 0.3 * (scaled**2).to_numpy().sum()
     centres = spark.read.parquet(Versions(spark, str(tmp_path)).current())
     assert dict(centres.select("segment", "contributors").collect()) == found.segment.value_counts().to_dict()
 

@@ -48,7 +48,10 @@ def test_analyses_leave_unneeded_text_unread(spark, tiny_data, plan_of, name):
 def test_ordinary_pages_are_read_and_shuffled_once_beside_a_hot_one(hot_spark, odd_data, plan_of, name):
     plan = plan_of(ANALYSES[name](read_history(hot_spark, odd_data)))
     assert plan.count("page_histories") == 1 and f"Not(EqualTo(id,{HOT_PAGE}))" in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(page_id#\w+, \d+\)", plan)) == 1
+    ordinary, _, hot = plan.partition("Union")[2].partition("page_histories")
+    by_page = r"Exchange hashpartitioning\(page_id#\w+, \d+\).*\n(.*)"
+    assert ordinary.count("Exchange") == len(re.findall(by_page, ordinary)) == 1
+    assert all("partial_" in below for below in re.findall(by_page, hot)), "a hot page may meet only as partial totals"
 
 
 def test_whole_table_ranks_use_no_single_partition(spark, tiny_data, plan_of):
