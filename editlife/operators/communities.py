@@ -7,7 +7,7 @@ from editlife.operators.graphs import composed, relabelled
 from editlife.operators.groups import Groups, salted_join
 from editlife.sources.folders import materialize, materialize_with
 
-_SWEEPS_PER_LEVEL = 4
+_MAX_SWEEPS_PER_LEVEL = 12
 _LINK = ["node", "mover", "degree", "weight"]
 
 # Nodes move at the same time, each as if the others stayed. Letting only this share move keeps pairs from swapping.
@@ -17,8 +17,9 @@ _MOVING_SHARE = 0.7
 def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``node`` and its community's ``label``, for symmetric edges ``(node, other, weight)`` with integer weights.
 
-    Nodes move to the neighbouring community that raises modularity most; then each community becomes a node and
-    the same is done again, until a level gains less than ``min_gain``. The result is the same on every run.
+    Nodes move to the neighbouring community that raises modularity most, until their moves promise less than
+    ``min_gain``. Only then does each community become a node, since that cannot be undone. The same is done again
+    until a level gains less than ``min_gain``. The result is the same on every run.
     """
     graph = materialize(edges)
     nodes, total, quality = _alone(graph)
@@ -28,8 +29,11 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFram
         by_node = Groups.measure(graph, "node")
         between = by_node.join(graph.where(F.col("node") != F.col("other")), nodes)
         links = materialize(between.select("other", "node", "degree", "weight").toDF(*_LINK))
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            nodes = materialize(_moved(links, by_node, nodes, total, seed=level * _SWEEPS_PER_LEVEL + sweep))
+        for sweep in range(_MAX_SWEEPS_PER_LEVEL):
+            moved = _moved(links, by_node, nodes, total, seed=level * _MAX_SWEEPS_PER_LEVEL + sweep)
+            nodes, (promised,) = materialize_with(moved, F.sum("promised"))
+            if promised < min_gain:
+                break
         graph = materialize(
             relabelled(graph, by_node, nodes).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
         )
@@ -68,7 +72,8 @@ def _moved(links: DataFrame, by_node: Groups, nodes: DataFrame, total: int, seed
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
     return options.groupBy(F.col("mover").alias("node"), "degree").agg(
-        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label")
+        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label"),
+        ((F.max(gain) - F.max(F.when(F.col("is_own"), gain))) * (2 / total)).alias("promised"),
     )
 
 
