@@ -4,7 +4,9 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LARGE_ROWS = {"parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "1000"}
 
 _scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
+_folder_of: "WeakKeyDictionary[DataFrame, OwnFolder]" = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,6 +28,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -83,20 +92,23 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="editlife-"))
-    return spark.sparkContext.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder. It goes when the enclosing ``scratch_scope`` ends, or else with the application."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    return _scratch(spark, purpose).path
+
+
+def _scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"editlife-{purpose}")
     make_folder(spark, folder.path)
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -125,9 +137,20 @@ def materialize(rows: DataFrame, *folder_columns: str) -> DataFrame:
     They go to Parquet in the shared folder. That survives lost executors, lets later passes read single columns,
     and gives the planner a measured size on which to decide about broadcasts.
     """
-    folder = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.options(**LARGE_ROWS).parquet(folder, partitionBy=list(folder_columns) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = _scratch(rows.sparkSession, "rows")
+    path = f"{folder.path}/data"
+    rows.write.options(**LARGE_ROWS).parquet(path, partitionBy=list(folder_columns) or None, compression="zstd")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the folders behind results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for rows in stored:
+        folder = _folder_of.pop(rows, None)
+        if folder:
+            folder.remove()
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
