@@ -11,23 +11,21 @@ from editlife.llm.batches import in_parts
 from editlife.llm.corpus import field_of
 from editlife.llm.expressions import whole_text
 from editlife.llm.overlaps import Chunking, splices
-from editlife.llm.tokenizing import PART_BYTES, Encoder, TokenizerFile
+from editlife.llm.tokenizing import PART_BYTES, Encoder, TokenizerFile, worker_encoder
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, chunking: Chunking = Chunking()) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens``, and the ``n_chunks`` and ``n_widenings`` it took.
+    """For each row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens``, ``n_chunks`` and ``n_widenings``.
 
     A text longer than a chunk is encoded in overlapping chunks that are spliced as ``overlaps`` describes; the count
     is that of the whole text. The string of a special token counts as that token. Null and empty texts have no bytes
     and no tokens. Rows with null or repeated ids are each counted, and no documents give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = worker_encoder(docs.sparkSession, tokenizer, chunking)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in in_parts(batches, "text", PART_BYTES):
-            encoder = encoder or Encoder(shared.value, chunking)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_counts(batch["text"], encoder, chunking)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_counts(batch["text"], encoder(), chunking)})
 
     schema = f"{field_of(docs, 'doc_id')}, n_bytes long, n_tokens long, n_chunks long, n_widenings long"
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(count, schema)

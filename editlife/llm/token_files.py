@@ -1,12 +1,12 @@
 """Writing a corpus as compact files of token ids, in the order of ``doc_id``, and reading them back.
 
 Texts are tokenized where they lie, and their ids are shuffled once, into ranges of ``doc_id``. ``token_format``
-describes the files. Executors write them through ``pyarrow.fs``; a file appears whole, under a name that follows
+describes the files. Executors reach them through ``pyarrow.fs``; a file appears whole, under a name that follows
 from its place, so a task that runs again only writes the same files again.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby
 from uuid import uuid4
 
 import numpy as np
@@ -19,17 +19,17 @@ from tokenizers import Tokenizer
 from editlife.llm.batches import as_binaries, flat_bytes, in_parts, run_starts
 from editlife.llm.corpus import freeing_shuffles
 from editlife.llm.ranges import long_array, range_ends, with_range
-from editlife.llm.token_format import RANKS_FILE, SUFFIX, TokenFile
-from editlife.llm.tokenizing import PART_BYTES, Encoder, TokenizerFile
+from editlife.llm.token_format import RANKS_FILE, SUFFIX, TokenBlock, read_blocks
+from editlife.llm.tokenizing import PART_BYTES, TokenizerFile, worker_encoder
 from editlife.sources.folders import as_uri, exists, make_folder, materialize, refuse_existing, release, touch
 
 _FINISHED = "_SUCCESS"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int, file_tokens: int = 4_000_000
+    docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int, block_tokens: int = 1_000_000
 ) -> None:
-    """Write every row's whole text and then ``end_id`` to the new ``folder``, in files of up to about ``file_tokens``.
+    """Write every row's whole text and then ``end_id`` to the new ``folder``, in blocks of about ``block_tokens``.
 
     A null or empty text is just the end id. Rows with null ids come first. Rows with one id are all written, in the
     order of their stored ids, so a document that a mix repeats is repeated. No documents give a folder without token
@@ -49,13 +49,14 @@ def write_token_files(
     uri = as_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches, "ids", file_tokens * id_type.itemsize):
-            for file in _files(part, id_type, rank_of):
-                _put(uri, file.name, file.to_bytes())
-                yield pa.record_batch({"name": [file.name]})
+        parts = in_parts(batches, "ids", block_tokens * id_type.itemsize)
+        blocks = (block for part in parts for block in _blocks(part, id_type, rank_of))
+        for name, named in groupby(_with_file_names(blocks), key=lambda pair: pair[0]):
+            _put(uri, name, (block.to_bytes() for _, block in named))
+            yield pa.record_batch({"name": [name]})
 
     _with_starts(ordered, len(ends)).mapInArrow(write, "name string").count()
-    _put(uri, RANKS_FILE, ids_by_rank.astype("<u4").tobytes())
+    _put(uri, RANKS_FILE, [ids_by_rank.astype("<u4").tobytes()])
     touch(spark, f"{folder}/{_FINISHED}")
     release(ordered)
 
@@ -70,29 +71,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ids_by_rank = np.frombuffer(ranks.content if ranks else b"", "<u4")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (each for batch in batches for each in batch["content"]):
-            file = TokenFile.from_bytes(content.as_py())
-            bounds, n_docs = np.cumsum([0, *file.lengths]), len(file.doc_ids)
-            yield pa.record_batch({
-                "doc_id": pa.array(file.doc_ids, mask=np.arange(n_docs) < file.n_unnamed),
-                "start": file.start + bounds[:-1],
-                "n_tokens": file.lengths,
-                "file": pa.repeat(file.name, n_docs),
-                "ids": as_binaries(ids_by_rank.take(file.ranks), bounds),
-            })
-
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{SUFFIX}").select("content")
+        for uri in (each for batch in batches for each in batch["file_path"].to_pylist()):
+            file_system, path = _located(uri)
+            with file_system.open_input_stream(path) as file:
+                for block in read_blocks(file):
+                    yield _documents(block, path.rpartition("/")[2], ids_by_rank)
+
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{SUFFIX}").select("_metadata.file_path")
     return files.mapInArrow(decode, "doc_id long, start long, n_tokens long, file string, ids binary")
 
 
 def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in in_parts(batches, "text", PART_BYTES):
-            encoder = encoder or Encoder(shared.value)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
             columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": as_binaries(ids, bounds)}
             yield pa.record_batch(columns)
@@ -126,20 +120,45 @@ def _ids_by_frequency(ordered: DataFrame, n_ids: int, id_type: np.dtype) -> np.n
     return totals.sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_numpy()
 
 
-def _files(part: pa.RecordBatch, id_type: np.dtype, rank_of: np.ndarray) -> Iterator[TokenFile]:
-    """One file for each stretch of rows that follow one another in the corpus."""
+def _blocks(part: pa.RecordBatch, id_type: np.dtype, rank_of: np.ndarray) -> Iterator[TokenBlock]:
+    """One block for each stretch of rows that follow one another in the corpus."""
     data, byte_bounds = flat_bytes(part["ids"])
     ids, bounds, starts = data.view(id_type), byte_bounds // id_type.itemsize, part["start"].to_numpy()
     firsts = run_starts(starts - bounds[:-1])
     for first, end in zip(firsts, [*firsts[1:], len(starts)]):
         doc_ids, lengths = part["doc_id"][first:end], np.diff(bounds[first : end + 1])
         ranks = rank_of.take(ids[bounds[first] : bounds[end]])
-        yield TokenFile(int(starts[first]), doc_ids.null_count, doc_ids.fill_null(0).to_numpy(), lengths, ranks)
+        yield TokenBlock(int(starts[first]), doc_ids.null_count, doc_ids.fill_null(0).to_numpy(), lengths, ranks)
+
+
+def _with_file_names(blocks: Iterable[TokenBlock]) -> Iterator[tuple[str, TokenBlock]]:
+    """A file is named by its first token's place, and goes on for as long as each block follows the one before."""
+    name, end = "", None
+    for block in blocks:
+        if block.start != end:
+            name = f"{block.start:020d}{SUFFIX}"
+        end = block.start + len(block.ranks)
+        yield name, block
+
+
+def _documents(block: TokenBlock, file_name: str, ids_by_rank: np.ndarray) -> pa.RecordBatch:
+    bounds, n_docs = np.cumsum([0, *block.lengths]), len(block.doc_ids)
+    return pa.record_batch({
+        "doc_id": pa.array(block.doc_ids, mask=np.arange(n_docs) < block.n_unnamed),
+        "start": block.start + bounds[:-1],
+        "n_tokens": block.lengths,
+        "file": pa.repeat(file_name, n_docs),
+        "ids": as_binaries(ids_by_rank.take(block.ranks), bounds),
+    })
+
+
+def _located(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _put(folder_uri: str, name: str, content: bytes) -> None:
-    file_system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+def _put(folder_uri: str, name: str, content: Iterable[bytes]) -> None:
+    file_system, folder = _located(folder_uri)
     unfinished = f"{folder}/.{uuid4().hex}.partial"
-    with file_system.open_output_stream(unfinished) as stream:
-        stream.write(content)
+    with file_system.open_output_stream(unfinished) as file:
+        file.writelines(content)
     file_system.move(unfinished, f"{folder}/{name}")

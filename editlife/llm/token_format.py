@@ -2,19 +2,22 @@
 
 Token ids are replaced by their ranks in frequency, so that most fit in one byte, and the ranks are stored in Stream
 VByte (Lemire, Kurz and Rupp, 2018): each takes one to four data bytes, and a separate control byte holds the lengths
-of four of them, two bits each from the lowest up. All numbers are little-endian. A file consists of:
+of four of them, two bits each from the lowest up. All numbers are little-endian. A file is a sequence of blocks:
 
     8 bytes         ``SVBTOK01``
-    3 int64         the tokens in all earlier files, the number of documents, and how many of the first have no id
+    4 int64         the tokens in all earlier blocks, the documents, those of them without an id (which come first),
+                    and the data bytes
     int64 each      the documents' ids
     int64 each      the documents' numbers of tokens
     control bytes   one per four tokens, the last four filled up with rank 0
     data bytes
 
-The file ``ids_by_rank.u32`` in the same folder lists the token ids, most frequent first.
+File names sort in the order of the documents. ``ids_by_rank.u32`` beside them lists the ids, most frequent first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 
@@ -44,7 +47,7 @@ def decode_numbers(control: np.ndarray, data: np.ndarray, count: int) -> np.ndar
 
 
 @dataclass(frozen=True)
-class TokenFile:
+class TokenBlock:
     """Consecutive documents: their ``doc_ids`` and ``lengths``, and the ``ranks`` of their tokens end to end."""
 
     start: int
@@ -53,22 +56,23 @@ class TokenFile:
     lengths: np.ndarray
     ranks: np.ndarray
 
-    @property
-    def name(self) -> str:
-        """Names sort in the order of the documents."""
-        return f"{self.start:020d}{SUFFIX}"
-
     def to_bytes(self) -> bytes:
-        numbers = np.concatenate([[self.start, len(self.doc_ids), self.n_unnamed], self.doc_ids, self.lengths])
-        return b"".join([_MAGIC, numbers.astype("<i8"), *encode_numbers(self.ranks)])
+        control, data = encode_numbers(self.ranks)
+        header = [self.start, len(self.doc_ids), self.n_unnamed, len(data)]
+        return b"".join([_MAGIC, np.concatenate([header, self.doc_ids, self.lengths]).astype("<i8"), control, data])
+
+
+def read_blocks(file: BinaryIO) -> Iterator[TokenBlock]:
+    """The blocks of an open token file, one at a time. A file that is cut short raises ``ValueError``."""
+
+    def read(kind: str, count: int) -> np.ndarray:
+        return np.frombuffer(file.read(np.dtype(kind).itemsize * count), kind, count)
 
-    @classmethod
-    def from_bytes(cls, content: bytes | memoryview) -> "TokenFile":
-        magic, header, rest = np.split(np.frombuffer(content, np.uint8), [len(_MAGIC), len(_MAGIC) + 24])
-        if magic.tobytes() != _MAGIC:
+    while magic := file.read(len(_MAGIC)):
+        if magic != _MAGIC:
             raise ValueError("not a token file")
-        start, n_docs, n_unnamed = header.view("<i8").tolist()
-        doc_ids, lengths = rest[: 16 * n_docs].view("<i8").reshape(2, n_docs)
-        count = int(lengths.sum())
-        control, data = np.split(rest[16 * n_docs :], [(count + 3) // 4])
-        return cls(start, n_unnamed, doc_ids, lengths, decode_numbers(control, data, count))
+        start, n_docs, n_unnamed, n_bytes = read("<i8", 4).tolist()
+        doc_ids, lengths = read("<i8", n_docs), read("<i8", n_docs)
+        n_tokens = int(lengths.sum())
+        control, data = read("u1", (n_tokens + 3) // 4), read("u1", n_bytes)
+        yield TokenBlock(start, n_unnamed, doc_ids, lengths, decode_numbers(control, data, n_tokens))

@@ -2,21 +2,24 @@
 
 import json
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from editlife.llm.batches import as_binaries, flat_bytes
 from editlife.llm.overlaps import Chunking, splices
 
 # The texts given to ``Encoder.encode`` at a time.
-PART_BYTES = 8 * 1024 * 1024
+PART_BYTES = 4 * 1024 * 1024
 
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+_REMEMBERED_BYTES = 32 * 1024 * 1024
+_PIECES_PER_CALL = 64
 
 # A split pattern that keeps contractions, letters, single digits and runs of other signs, and drops white space.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -73,7 +76,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._is_word_by_word, self._chunking = file.is_word_by_word, chunking
-        self._forget()
+        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's begin and the last one's end."""
@@ -85,27 +88,45 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = as_binaries(data, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The words that came first are kept, since frequent ones come early.
         if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        encoded = pa.array(map(self._encoded, new.cast(pa.string()).to_pylist()), self._ids.type)
-        self._ids = pa.concat_arrays([self._ids, encoded])
-        return self._ids.take(places)
-
-    def _encoded(self, piece: str) -> list[int]:
-        if len(piece) <= self._chunking.chunk_chars:
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [each for splice in splices(self.tokenizer, piece, self._chunking) for each in splice.ids]
+            self._known, self._ids = (each[: len(each) // 2] for each in (self._known, self._ids))
+        wanted_at = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *self._encoded(new.cast(pa.string()).to_pylist())])
+        self._known, self._ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def _encoded(self, pieces: list[str]) -> Iterator[pa.Array]:
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[first : first + _PIECES_PER_CALL]
+            if max(map(len, some)) <= self._chunking.chunk_chars:
+                ids = [each.ids for each in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            else:
+                ids = [[n for part in splices(self.tokenizer, each, self._chunking) for n in part.ids] for each in some]
+            yield pa.array(ids, self._ids.type)
+
+
+def worker_encoder(spark: SparkSession, file: TokenizerFile, chunking: Chunking = Chunking()) -> Callable[[], Encoder]:
+    """A function for tasks that returns their Python worker's encoder.
+
+    The encoder is kept in the worker's copy of a broadcast, so what it remembers lasts for all tasks of the job.
+    """
+    shared = spark.sparkContext.broadcast({"file": (file.definition, file.is_word_by_word)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(TokenizerFile(*shared.value["file"]), chunking)
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _is_word_by_word(definition: dict) -> bool:
