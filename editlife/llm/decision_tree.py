@@ -19,18 +19,22 @@ class Split:
 Tree = Split | bool
 
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """The tree for boolean ``labels``. The earlier feature wins a tie, and an even or empty leaf says true."""
+def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, first: str | None = None) -> Tree:
+    """The tree for boolean ``labels``. The earlier feature wins a tie, and an even or empty leaf says true.
+
+    No other feature is asked while ``first`` still varies, so rows that differ in it never share a rule.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or labels.all() or not labels.any():
         return majority
-    splits = {name: _best_threshold(values, labels, min_leaf) for name, values in features.items()}
+    asked = [first] if first and np.ptp(features[first]) else features
+    splits = {name: _best_threshold(features[name], labels) for name in asked}
     feature = min(splits, key=lambda name: splits[name][0])
     impurity, threshold = splits[feature]
     if impurity == np.inf:
         return majority
     at_most, above = (
-        fit_tree({name: values[side] for name, values in features.items()}, labels[side], max_depth - 1, min_leaf)
+        fit_tree({name: values[side] for name, values in features.items()}, labels[side], max_depth - 1, first)
         for side in (features[feature] <= threshold, features[feature] > threshold)
     )
     return at_most if at_most == above else Split(feature, threshold, at_most, above)
@@ -43,13 +47,13 @@ def decision(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(is_at_most, decision(tree.at_most, features)).otherwise(decision(tree.above, features))
 
 
-def _best_threshold(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+def _best_threshold(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The least weighted impurity of two sides, and the midpoint between the values at which it is reached."""
     order = np.argsort(values, kind="stable")
     values, size = values[order], len(values)
     below, true_below = np.arange(1, size), np.cumsum(labels[order])[:-1]
     above, true_above = size - below, labels.sum() - true_below
     impurity = true_below * (1 - true_below / below) + true_above * (1 - true_above / above)
-    impurity[(values[1:] == values[:-1]) | (np.minimum(below, above) < min_leaf)] = np.inf
+    impurity[values[1:] == values[:-1]] = np.inf
     best = impurity.argmin()
     return impurity[best].round(9), float(values[best] + values[best + 1]) / 2

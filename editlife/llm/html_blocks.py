@@ -191,13 +191,14 @@ def _naming_words(values: dict[str, str], role: int) -> set[str]:
 
 def _placed(blocks: list[tuple[Block, int]]) -> list[Block]:
     """Decide which mark, if any, sets off the page's main part, and place each block with respect to it."""
-    prose = [(each.words * (1 - each.link_density), marks) for each, marks in blocks if not marks & (_FURNITURE | _FORM)]
+    furniture = _FURNITURE | _FORM
+    prose = [(each.words * (1 - each.link_density), marks) for each, marks in blocks if not marks & furniture]
     in_article, in_main = (sum(words for words, marks in prose if marks & mark) for mark in (_IN_ARTICLE, _IN_MAIN))
     is_named = in_main > _MIN_MAIN_SHARE * sum(words for words, _ in prose)
     main = _IN_ARTICLE if in_article else _IN_MAIN if is_named else 0
 
     def place(marks: int) -> Place:
-        if marks & (_FURNITURE | _FORM):
+        if marks & furniture:
             return Place.FURNITURE
         return Place.UNMARKED if not main else Place.MAIN if marks & main else Place.BESIDE_MAIN
 

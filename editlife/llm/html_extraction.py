@@ -45,7 +45,7 @@ def sample_blocks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(table.reset_index(names="position")))
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 7, min_leaf: int = 2, max_rows: int = 200_000) -> Tree:
+def train_block_tree(labelled: DataFrame, max_depth: int = 8, max_rows: int = 200_000) -> Tree:
     """Fit the tree to a table of ``page``, ``position``, ``is_content`` and the numeric fields of a block.
 
     Of a larger table, ``max_rows`` blocks are drawn by a hash. Blocks with nulls only serve as neighbours.
@@ -57,7 +57,7 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 7, min_leaf: int = 2,
     described = rows.withColumns(features).drop("blocks").dropna()
     sample = described.orderBy(F.xxhash64("page", "at")).limit(max_rows).toArrow()
     columns = {name: sample[name].to_numpy() for name in features}
-    return fit_tree(columns, sample["is_content"].to_numpy().astype(bool), max_depth, min_leaf)
+    return fit_tree(columns, sample["is_content"].to_numpy().astype(bool), max_depth, first="place")
 
 
 def main_text(pages: DataFrame, tree: Tree) -> DataFrame:
