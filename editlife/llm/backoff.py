@@ -26,7 +26,7 @@ _START = 0
 _UNITS = 1_000_000
 
 # The table of single words is broadcast up to this many rows of two numbers, and shuffled beyond.
-_MAX_BROADCAST_WORDS = 1_000_000
+_MAX_BROADCAST_WORDS = 2_000_000
 
 
 @dataclass(frozen=True)

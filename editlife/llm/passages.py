@@ -12,10 +12,8 @@ PASSAGE_WORDS = 64
 # The kinds of ASCII characters. Two more follow: any other ASCII sign, and a byte of any other character.
 _KINDS = [" \t", "\n\v\f\r", string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?"]
 _N_KINDS, _N_BLANK_KINDS = len(_KINDS) + 2, 2
-_KIND_OF = np.array(
-    [next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + (byte > 127)) for byte in range(256)],
-    np.uint8,
-)
+_LISTED = {ord(character): number for number, kind in enumerate(_KINDS) for character in kind}
+_KIND_OF = np.array([_LISTED.get(byte, len(_KINDS) + (byte > 127)) for byte in range(256)], np.uint8)
 
 _WORD_LENGTHS, _WORD_BUCKETS = 16, 64
 

@@ -68,7 +68,7 @@ def without_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch(
 
 
 def _repeated_ranges(texts: DataFrame, anchor_lengths: Sequence[int], search: RepeatSearch) -> DataFrame:
-    """``key``, ``start`` and ``end`` of ranges that cover the repeats in a table of ``key``, ``data`` and ``copies``."""
+    """``key``, ``start`` and ``end`` of ranges that cover the repeats in rows of ``key``, ``data`` and ``copies``."""
     anchor_bytes, *longer = anchor_lengths
     segments = _candidate_segments(texts, anchor_bytes, search.min_bytes)
     distinct = materialize(
