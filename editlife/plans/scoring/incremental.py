@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from editlife.defaults import FEED_END_TIME
 from editlife.functions.aggregates import ratio
 from editlife.functions.epochs import DAY, epoch_seconds, floor_div, utc_month
-from editlife.operators.groups import Groups
+from editlife.operators.groups import Groups, salted_join
+from editlife.operators.lookups import Spans
 from editlife.operators.repeats import unseen
 from editlife.operators.running import following, last_known
 from editlife.plans.history.edits import EDIT_ORDER, EditHistory
@@ -28,15 +29,18 @@ class RunningScores:
     A page's lives tile its time from the first edit to ``end_time``. So a new edit, however late it arrives, takes
     exactly its own life away from the held edit before it and changes nothing else. The stored sums hold for one
     ``end_time`` only, so a root refuses any other than the one it began with.
+
+    Most edits follow their page's last one, which is kept as the page's tail. Only a page with a late or repeated
+    edit has its held edits opened. Tails and edits are sorted by page, so those of other pages are not read.
     """
 
     def __init__(self, spark: SparkSession, root: str, end_time: int = FEED_END_TIME):
         pin(spark, root, "end_time", end_time)
         self._end_time = end_time
         self._deliveries = Commits(spark, f"{root}/deliveries")
-        self._edits = BatchTable(
-            spark, f"{root}/edits", "page_id long, revision_id long, start_epoch long, contributor string"
-        )
+        edit = "page_id long, revision_id long, start_epoch long, contributor string"
+        self._edits = BatchTable(spark, f"{root}/edits", edit, sorted_by=["page_id", *EDIT_ORDER])
+        self._tails = BatchTable(spark, f"{root}/tails", f"{edit}, greatest_id long", upserted("page_id"), ["page_id"])
         self._totals = BatchTable(
             spark, f"{root}/scores", "contributor string, score_sum long, score_count long", summed("contributor")
         )
@@ -52,10 +56,15 @@ class RunningScores:
         """Add a batch of dated edits. Edits that are held already, and batches that were applied, are ignored."""
         if batch_no in self.applied_batches():
             return
-        held = self._edits.read(before=batch_no)
         offered = edits.where(F.col("start_epoch") <= self._end_time).select(*_EDIT_COLUMNS)
+        offered = offered.dropDuplicates(REVISION_KEY)
         with scratch_scope():
-            fresh = self._edits.merge(batch_no, unseen(offered, held, REVISION_KEY))
+            is_settled = self._edits.is_first(batch_no) or batch_no in self._edits.batches()
+            offered = self._edits.merge(batch_no, offered) if is_settled else materialize(offered)
+            tails = self._tails.read(batch_no, lambda stored: _of_pages(stored, offered))
+            held = self._held_near(batch_no, offered, tails)
+            fresh = self._edits.merge(batch_no, lambda: unseen(offered, held, REVISION_KEY))
+            self._tails.merge(batch_no, _new_tails(tails, fresh))
             self._totals.merge(batch_no, self._score_changes(held, fresh))
 
     def apply_once(self, label: str, edits: DataFrame) -> None:
@@ -70,10 +79,20 @@ class RunningScores:
 
         self._deliveries.once(label, apply_next)
 
+    def _held_near(self, batch_no: int, offered: DataFrame, tails: DataFrame) -> DataFrame:
+        """The held edits that ``offered`` can meet: a page's tail if all its offered edits come after, else all."""
+        if self._edits.is_first(batch_no):
+            return tails.select(*_EDIT_COLUMNS)
+        order = F.struct(*EDIT_ORDER)
+        earliest = offered.groupBy("page_id").agg(F.min(order).alias("first"), F.min("revision_id").alias("least_id"))
+        is_late = (F.col("first") <= order) | (F.col("least_id") <= F.col("greatest_id"))
+        judged = materialize(tails.join(earliest, "page_id").select(*_EDIT_COLUMNS, is_late.alias("is_late")))
+        reopened = _of_pages(self._edits.read(batch_no), judged.where("is_late"))
+        return reopened.unionByName(judged.where(~F.col("is_late")).drop("is_late"))
+
     def _score_changes(self, held: DataFrame, fresh: DataFrame) -> DataFrame:
         by_page = Groups.measure(held.unionByName(fresh), "page_id")
-        touched = by_page.join(held, fresh.select("page_id").distinct(), "semi")
-        timeline = touched.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+        timeline = held.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
         seconds = life(self._end_time)
         gain = _change(F.col("contributor"), seconds, 1)
         loss = F.when(F.col("held_before").isNotNull(), _change(F.col("held_before.contributor"), -seconds, 0))
@@ -86,6 +105,18 @@ class RunningScores:
         )
 
 
+def _of_pages(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    nearby = stored.where(Spans.covering(wanted, "page_id").meet("page_id"))
+    return salted_join(nearby, wanted.select("page_id").distinct(), ["page_id"], "semi")
+
+
+def _new_tails(tails: DataFrame, fresh: DataFrame) -> DataFrame:
+    both = tails.unionByName(fresh.withColumn("greatest_id", F.col("revision_id")))
+    last = F.max(F.struct(*EDIT_ORDER, "contributor")).alias("last")
+    newest = both.groupBy("page_id").agg(last, F.max("greatest_id").alias("greatest_id"))
+    return newest.select("page_id", "last.*", "greatest_id")
+
+
 def _with_neighbours(timeline: DataFrame, by_page: Groups) -> DataFrame:
     return by_page.scan(
         _condensed(timeline) if by_page.only_hot else timeline,
@@ -119,18 +150,19 @@ def _change(contributor: Column, seconds: Column, edits: int) -> Column:
 def apply_feed_by_month(running: RunningScores, history: EditHistory, feed: DataFrame) -> RunReport:
     """Start from the stored history and add the feed in one batch per UTC month of publication.
 
-    A month is recorded with its number of rows. So a later run skips the months that are done, and takes up those
-    that a stopped run did not reach or that have grown since.
+    A month is recorded with a digest of its revisions' keys. So a later run skips the months that are done, and
+    takes up those that a stopped run did not reach or that now have other rows.
     """
     report = RunReport("incremental scores")
     with report.stage("history"):
         running.apply_once("history", history.copies)
     published = F.col("published_at")
-    for month, rows in sorted(feed.groupBy(utc_month(epoch_seconds(published))).count().collect()):
+    keys = F.sum(F.xxhash64(*REVISION_KEY).cast("decimal(28, 0)"))
+    for month, digest in sorted(feed.groupBy(utc_month(epoch_seconds(published))).agg(keys).collect()):
         next_month = (month + timedelta(days=31)).replace(day=1)
         batch = feed.where((published >= _midnight(month)) & (published < _midnight(next_month)))
         with report.stage(f"{month:%Y-%m}"):
-            running.apply_once(f"{month:%Y-%m}-with-{rows}-rows", feed_edits(batch))
+            running.apply_once(f"{month:%Y-%m}-{int(digest) % 2**64:016x}", feed_edits(batch))
     return report
 
 

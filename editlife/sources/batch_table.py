@@ -1,7 +1,8 @@
 """Tables that change a numbered batch at a time, at a cost that follows the batch and not the table.
 
-A batch writes only its changes, and reading folds them into the latest snapshot. A batch number that comes again
-is skipped, which is what makes a restarted job write nothing twice.
+A batch writes only its changes, and reading folds the parts together. Parts are merged in tiers, like the digits of
+a counter, so a row is rewritten only logarithmically often. A batch number that comes again is skipped, which is
+what makes a restarted job write nothing twice.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,10 @@ from editlife.sources.folders import read_folders
 REMOVED = "is_removed"
 _BATCH = "batch_no"
 
+# The least that a lookup in a sorted part has to read.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": "65536"}
+
+# Reduces the changes of consecutive batches to changes with the same effect.
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -31,7 +36,7 @@ def upserted(*keys: str) -> Fold:
     def fold(changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (*keys, _BATCH)]
         latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), _BATCH).alias("latest"))
-        return latest.select(*keys, *fields_of("latest", values)).where(~F.col(REMOVED))
+        return latest.select(*keys, *fields_of("latest", values))
 
     return fold
 
@@ -41,63 +46,96 @@ def summed(*keys: str) -> Fold:
 
     def fold(changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (*keys, _BATCH, REMOVED)]
-        return changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+        return changes.groupBy(*keys, REMOVED).agg(*(F.sum(name).alias(name) for name in values))
 
     return fold
 
 
 class BatchTable:
-    """A table under ``root`` with the given columns, whose batches combine by ``fold``."""
-
-    def __init__(self, spark: SparkSession, root: str, columns: str, fold: Fold = appended, snapshot_every: int = 32):
+    """A table under ``root`` with the given columns, whose batches combine by ``fold``.
+
+    Parts that are ``sorted_by`` some columns let a filter on the first of them skip most of their files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: str,
+        fold: Fold = appended,
+        sorted_by: Sequence[str] = (),
+        snapshot_every: int = 16,
+    ):
         self._spark = spark
         self._commits = Commits(spark, root)
         self._columns = StructType.fromDDL(columns).names
         self._stored_schema = StructType.fromDDL(f"{columns}, {REMOVED} boolean, {_BATCH} long")
         self._fold = fold
+        self._sorted_by = sorted_by
         self._snapshot_every = snapshot_every
 
     def batches(self) -> list[int]:
         """The numbers of all applied batches, ascending."""
-        return sorted({_number(label) for label in self._commits.finished()})
+        return sorted({_last_and_size(label)[0] for label in self._commits.finished()})
+
+    def is_first(self, batch_no: int) -> bool:
+        """Whether no earlier batch has been applied."""
+        return batch_no <= min(self.batches(), default=batch_no)
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as it is, or as it was before batch ``before``.
 
         ``narrow`` picks among the stored changes before they are folded, so that reading a few keys does not shuffle
-        all. If it keeps any change of a key, it has to keep the later ones too.
+        all. If it keeps any change of a key, it has to keep the later ones too. Without changes it is not called.
         """
         parts = self._live_parts(before)
         stored = self._stored(list(parts.values()))
-        if narrow:
+        if narrow and parts:
             stored = narrow(stored)
-        current = self._fold(stored) if len(parts) > 1 else stored.where(~F.col(REMOVED))
-        return current.select(*self._columns)
+        return (self._fold(stored) if len(parts) > 1 else stored).where(~F.col(REMOVED)).select(*self._columns)
+
+    def merge(self, batch_no: int, changes: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Apply a batch that holds each key at most once, and return it as stored. Batch numbers have to rise.
 
-    def merge(self, batch_no: int, changes: DataFrame) -> DataFrame:
-        """Apply a batch that holds each key at most once, and return it as stored. Batch numbers have to rise."""
+        ``changes`` may be a function, which is not called for a batch that has been applied.
+        """
         applied = self.batches()
-        if applied and batch_no < applied[-1] and batch_no not in applied:
+        if batch_no in applied:
+            folder = self._commits.finished()[_label(batch_no, 1)]
+        elif applied and batch_no < applied[-1]:
             raise ValueError(f"batch {batch_no} comes after batch {applied[-1]}; batch numbers have to rise")
-        folder = self._commits.once(_label(batch_no, "changes"), self._stamped(changes, batch_no).write.parquet)
-        parts = self._live_parts(batch_no + 1)
-        if len(parts) > self._snapshot_every:
-            snapshot = self._stamped(self.read(before=batch_no + 1), batch_no)
-            self._commits.once(_label(batch_no, "snapshot"), snapshot.write.parquet)
-            # The previous snapshot and its changes stay, for readers that are still at work on them.
-            self._commits.discard_own_before(next(iter(parts)))
+        else:
+            folder = self._write(batch_no, 1, changes if isinstance(changes, DataFrame) else changes())
+        self._merge_tier(batch_no, 1 + sum(earlier < batch_no for earlier in applied))
         return self._stored([folder]).select(*self._columns)
 
-    def _stamped(self, rows: DataFrame, batch_no: int) -> DataFrame:
+    def _merge_tier(self, batch_no: int, count: int) -> None:
+        """After ``count`` batches, merge as many of the last as the largest power that divides that number."""
+        size = 1
+        while count % (size * self._snapshot_every) == 0:
+            size *= self._snapshot_every
+        parts = self._live_parts(batch_no + 1)
+        smaller = [folder for label, folder in parts.items() if _last_and_size(label)[1] < size]
+        if smaller:
+            self._write(batch_no, size, self._fold(self._stored(smaller)))
+            # What was merged just now stays until the next merge, for readers that are still at work on it.
+            needed = {*self._live_parts(batch_no), _label(batch_no, 1), *self._live_parts(None)}
+            self._commits.discard_own(keep=needed)
+
+    def _write(self, batch_no: int, size: int, rows: DataFrame) -> str:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        return rows.select(*self._columns, removed.alias(REMOVED), F.lit(batch_no).cast("long").alias(_BATCH))
+        stamped = rows.select(*self._columns, removed.alias(REMOVED), F.lit(batch_no).cast("long").alias(_BATCH))
+        writer = stamped.sort(*self._sorted_by).write.options(**_SMALL_PAGES) if self._sorted_by else stamped.write
+        return self._commits.once(_label(batch_no, size), writer.parquet)
 
     def _live_parts(self, before: int | None) -> dict[str, str]:
         parts: dict[str, str] = {}
         for label, folder in self._commits.finished().items():
-            if before is None or _number(label) < before:
-                if label.endswith("snapshot"):
-                    parts.clear()
+            last, size = _last_and_size(label)
+            if before is None or last < before:
+                replaced = 0
+                while size > 1 and replaced < size:
+                    replaced += _last_and_size(parts.popitem()[0])[1]
                 parts[label] = folder
         return parts
 
@@ -105,9 +143,11 @@ class BatchTable:
         return read_folders(self._spark, self._stored_schema, folders)
 
 
-def _label(batch_no: int, kind: str) -> str:
-    return f"batch-{batch_no:012d}-{kind}"
+def _label(last: int, size: int) -> str:
+    """The name of the part that holds the ``size`` batches up to number ``last``."""
+    return f"batch-{last:012d}-of-{size:012d}"
 
 
-def _number(label: str) -> int:
-    return int(label.split("-")[1])
+def _last_and_size(label: str) -> tuple[int, int]:
+    _, last, _, size = label.split("-")
+    return int(last), int(size)

@@ -4,7 +4,7 @@ Every attempt writes to a folder of its own and counts only once its marker exis
 over, so this also holds on object stores, and a stopped run leaves earlier results as they were.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,10 +55,10 @@ class Commits:
         self._written[label] = folder
         return folder.path
 
-    def discard_own_before(self, label: str) -> None:
-        """Free the folders that this very object wrote under earlier labels. Their markers stay as the record."""
-        for earlier in [name for name in self._written if name < label]:
-            self._written.pop(earlier).remove()
+    def discard_own(self, keep: Collection[str]) -> None:
+        """Free the folders that this very object wrote under other labels. Their markers stay as the record."""
+        for label in self._written.keys() - keep:
+            self._written.pop(label).remove()
 
 
 class Versions:

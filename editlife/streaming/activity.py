@@ -3,27 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlife.functions.aggregates import count_where
 from editlife.functions.epochs import HOUR, MINUTE, floor_div
-from editlife.operators.repeats import first_arrivals
+from editlife.operators.groups import salted_join
+from editlife.operators.lookups import Spans
 from editlife.plans.scoring.revisions import feed_edits
-from editlife.streaming.jobs import UpsertJob
+from editlife.streaming.jobs import EditJob, UpsertJob
 
 
-def _first_sightings(rows: DataFrame, keys: list[str], **kinds: str) -> DataFrame:
-    """``keys``, ``kind`` and ``value`` once for each distinct non-null value of the named columns.
+def _period_start(seconds: int) -> Column:
+    return floor_div(F.col("start_epoch"), seconds) * seconds
 
-    Streaming aggregations cannot count distinct values. Counting first sightings is exact too, and keeps one small
-    state entry per value instead of a set that grows with a busy group.
-    """
-    facts = (
-        F.struct(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value")) for kind, name in kinds.items()
-    )
-    return first_arrivals(rows.select(*keys, F.inline(F.array(*facts))).dropna(subset="value"))
 
-
-def _counts(*kinds: str) -> list[Column]:
-    return [count_where(F.col("kind") == kind).alias(kind) for kind in kinds]
+def _within_an_hour(held: DataFrame, fresh: DataFrame) -> DataFrame:
+    return held.where(Spans.covering(fresh, "start_epoch").widened(HOUR).meet("start_epoch"))
 
 
 class PageHeads(UpsertJob):
@@ -37,34 +29,56 @@ class PageHeads(UpsertJob):
         return feed_edits(stream).groupBy("page_id").agg(newest.alias("head")).select("page_id", "head.*")
 
 
-class HourlyActivity(UpsertJob):
-    """Edits, pages and editors per hour and registration. An hour that gets late edits is corrected."""
+class HourlyActivity(EditJob):
+    """Edits, pages and editors per hour and registration. An hour that gets late edits is counted again."""
 
+    held_columns = "revision_id long, page_id long, contributor string, is_registered boolean, start_epoch long"
     columns = "hour_start long, is_registered boolean, edits long, pages long, contributors long"
     keys = ("hour_start", "is_registered")
 
-    def rows(self, stream: DataFrame) -> DataFrame:
-        edits = feed_edits(stream).withColumn("hour_start", floor_div(F.col("start_epoch"), HOUR) * HOUR)
-        sightings = _first_sightings(
-            edits, list(self.keys), edits="revision_id", pages="page_id", contributors="contributor"
+    def changes(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        hour = _period_start(HOUR).alias("hour_start")
+        held = self.held.read(batch_no, lambda stored: _within_an_hour(stored, fresh)).select("*", hour)
+        reopened = salted_join(held, fresh.select(hour, "is_registered").distinct(), self.keys, "semi")
+        return (
+            reopened.unionByName(fresh.select("*", hour))
+            .groupBy(*self.keys)
+            .agg(
+                F.count("*").alias("edits"),
+                F.count_distinct("page_id").alias("pages"),
+                F.count_distinct("contributor").alias("contributors"),
+            )
         )
-        return sightings.groupBy(*self.keys).agg(*_counts("edits", "pages", "contributors"))
 
 
-class BusyPages(UpsertJob):
+class BusyPages(EditJob):
     """Alerts for articles with several edits by several people within an hour, in windows that slide by a quarter."""
 
+    held_columns = "revision_id long, page_id long, contributor string, start_epoch long"
     columns = "page_id long, window_start long, edits long, contributors long"
     keys = ("page_id", "window_start")
     slide = 15 * MINUTE
     min_edits = 4
     min_contributors = 2
 
-    def rows(self, stream: DataFrame) -> DataFrame:
-        latest = floor_div(F.col("start_epoch"), self.slide) * self.slide
-        starts = F.sequence(latest - (HOUR - self.slide), latest, F.lit(self.slide))
-        edits = feed_edits(stream).withColumn("window_start", F.explode(starts))
-        sightings = _first_sightings(edits, list(self.keys), edits="revision_id", contributors="contributor")
-        windows = sightings.groupBy(*self.keys).agg(*_counts("edits", "contributors"))
+    def changes(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        held = self.held.read(batch_no, lambda stored: _within_an_hour(stored, fresh))
+        reopened = salted_join(held, fresh.select("page_id").distinct(), ["page_id"], "semi")
+        panes = (
+            reopened.unionByName(fresh.withColumn("is_fresh", F.lit(True)), allowMissingColumns=True)
+            .groupBy("page_id", "contributor", _period_start(self.slide).alias("pane"))
+            .agg(F.count("*").alias("edits"), F.bool_or("is_fresh").alias("is_fresh"))
+        )
+        starts = F.sequence(F.col("pane") - (HOUR - self.slide), F.col("pane"), F.lit(self.slide))
+        windows = (
+            panes.withColumn("window_start", F.explode(starts))
+            .groupBy(*self.keys)
+            .agg(
+                F.sum("edits").alias("edits"),
+                F.count_distinct("contributor").alias("contributors"),
+                F.bool_or("is_fresh").alias("is_fresh"),
+            )
+        )
         # Counts only grow, so an alert never has to be taken back.
-        return windows.where((F.col("edits") >= self.min_edits) & (F.col("contributors") >= self.min_contributors))
+        is_busy = (F.col("edits") >= self.min_edits) & (F.col("contributors") >= self.min_contributors)
+        return windows.where(F.col("is_fresh") & is_busy)

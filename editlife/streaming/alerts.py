@@ -6,34 +6,61 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from editlife.defaults import QUICK_SECONDS
 from editlife.functions.text import text_digest
-from editlife.operators.groups import Groups
-from editlife.operators.repeats import first_arrivals, unseen
-from editlife.operators.running import last_known
+from editlife.operators.groups import Groups, salted_join, scan
+from editlife.operators.lookups import Spans
+from editlife.operators.running import following, last_known
 from editlife.plans.scoring.revisions import feed_edits
 from editlife.sources.batch_table import BatchTable
-from editlife.sources.folders import scratch_scope
-from editlife.streaming.jobs import AppendJob, StreamJob
+from editlife.sources.folders import materialize, scratch_scope
+from editlife.streaming.jobs import EditJob, StreamJob, add_unseen
 
-_LINKED = ["page_id", "revision_id", "parent_id", "contributor", "start_epoch"]
+_LINKED = "page_id long, revision_id long, parent_id long, contributor string, start_epoch long"
 
 
-def _with_parent(children: DataFrame, parents: DataFrame, *fields: str) -> DataFrame:
-    """Add the ``parent`` struct by a stream-stream join, which matches whichever of the two arrives first."""
-    named = parents.select("page_id", F.col("revision_id").alias("parent_id"), F.struct(*fields).alias("parent"))
-    return children.join(named, ["page_id", "parent_id"])
+class _FamilyJob(EditJob):
+    """A job about revisions and their parents, of which either may arrive first."""
 
+    held_by = "revision_id"
 
-class QuickReplacements(AppendJob):
+    def family(self, batch_no: int, fresh: DataFrame, generations: int) -> DataFrame:
+        """``fresh`` and its held ancestors and descendants over some generations, with ``is_fresh``."""
+        held, relatives, older, younger = self.held.read(batch_no), fresh.limit(0), fresh, fresh
+        for _ in range(0 if self.held.is_first(batch_no) else generations):
+            older = materialize(_linked(held, "revision_id", older, "parent_id"))
+            younger = materialize(_linked(held, "parent_id", younger, "revision_id"))
+            relatives = relatives.unionByName(older).unionByName(younger)
+        known = relatives.dropDuplicates(["revision_id"]).withColumn("is_fresh", F.lit(False))
+        return fresh.withColumn("is_fresh", F.lit(True)).unionByName(known)
+
+
+def _linked(held: DataFrame, held_id: str, known: DataFrame, known_id: str) -> DataFrame:
+    """The ``held`` edits whose ``held_id`` is the ``known_id`` of a ``known`` edit of their page."""
+    wanted = known.select("page_id", F.col(known_id).alias(held_id)).distinct()
+    return salted_join(held.where(Spans.covering(known, known_id).meet(held_id)), wanted, wanted.columns, "semi")
+
+
+def _with_parent(children: DataFrame, parents: DataFrame, by_parent: Groups) -> DataFrame:
+    """Add the whole row of each child's parent as the struct ``parent``."""
+    named = parents.select("page_id", F.col("revision_id").alias("parent_id"), F.struct("*").alias("parent"))
+    return by_parent.join(children, named, spread_by=F.col("revision_id"))
+
+
+class QuickReplacements(_FamilyJob):
     """Edits that somebody else's child revision overwrote within the hour."""
 
+    held_columns = _LINKED
     columns = "child_id long, page_id long, revision_id long, contributor string, child_contributor string, life long"
 
-    def rows(self, stream: DataFrame) -> DataFrame:
-        edits = first_arrivals(feed_edits(stream).dropna(subset="contributor").select(*_LINKED), ["revision_id"])
+    def used(self, edits: DataFrame) -> DataFrame:
+        return edits.dropna(subset="contributor")
+
+    def changes(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        edits = self.family(batch_no, fresh, generations=1)
+        pairs = _with_parent(edits, edits, Groups.measure(edits, "page_id", "parent_id"))
         life = F.col("start_epoch") - F.col("parent.start_epoch")
         by_other = F.col("contributor") != F.col("parent.contributor")
-        pairs = _with_parent(edits, edits, "contributor", "start_epoch")
-        return pairs.where(life.between(0, QUICK_SECONDS - 1) & by_other).select(
+        is_new = F.col("is_fresh") | F.col("parent.is_fresh")
+        return pairs.where(is_new & life.between(0, QUICK_SECONDS - 1) & by_other).select(
             F.col("revision_id").alias("child_id"),
             "page_id",
             F.col("parent_id").alias("revision_id"),
@@ -43,31 +70,30 @@ class QuickReplacements(AppendJob):
         )
 
 
-class Reverts(AppendJob):
-    """Edits that put back the text which their parent had replaced. The state holds digests, not texts."""
+class Reverts(_FamilyJob):
+    """Edits that put back the text which their parent had replaced. Digests are held, not texts."""
 
+    held_columns = f"{_LINKED}, digest binary"
     columns = (
         "revision_id long, page_id long, contributor string, "
         "undone_id long, undone_contributor string, seconds_to_revert long"
     )
 
-    def rows(self, stream: DataFrame) -> DataFrame:
-        known = feed_edits(stream).dropna(subset="text")
-        edits = first_arrivals(known.select(*_LINKED, text_digest(F.col("text")).alias("digest")), ["revision_id"])
-        changes = _with_parent(edits, edits, "digest").where(F.col("digest") != F.col("parent.digest"))
-        undoable = changes.select(
-            "page_id",
-            F.col("revision_id").alias("parent_id"),
-            F.col("parent.digest").alias("digest"),
-            F.struct("contributor", "start_epoch").alias("undone"),
-        )
-        return edits.join(undoable, ["page_id", "parent_id", "digest"]).select(
+    def used(self, edits: DataFrame) -> DataFrame:
+        return edits.dropna(subset="text").withColumn("digest", text_digest(F.col("text")))
+
+    def changes(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        edits = self.family(batch_no, fresh, generations=2)
+        by_parent, digest = Groups.measure(edits, "page_id", "parent_id"), F.col("digest")
+        undoable = _with_parent(edits, edits, by_parent).where(digest != F.col("parent.digest"))
+        reverts = _with_parent(edits, undoable, by_parent).where(digest == F.col("parent.parent.digest"))
+        return reverts.where(F.col("is_fresh") | F.col("parent.is_fresh") | F.col("parent.parent.is_fresh")).select(
             "revision_id",
             "page_id",
             "contributor",
             F.col("parent_id").alias("undone_id"),
-            F.col("undone.contributor").alias("undone_contributor"),
-            (F.col("start_epoch") - F.col("undone.start_epoch")).alias("seconds_to_revert"),
+            F.col("parent.contributor").alias("undone_contributor"),
+            (F.col("start_epoch") - F.col("parent.start_epoch")).alias("seconds_to_revert"),
         )
 
 
@@ -78,31 +104,41 @@ class Watchlist(StreamJob):
         super().__init__(spark, root)
         self._verdicts = verdicts
         columns = "revision_id long, page_id long, contributor string, start_epoch long, verdict_id long"
-        self._queue = BatchTable(spark, f"{self.root}/queue", columns)
+        self._queue = BatchTable(spark, f"{self.root}/queue", columns, sorted_by=["revision_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        periods = materialize(watched_periods(self._verdicts))
+
+        def enqueue(edits: DataFrame, batch_no: int) -> None:
+            with scratch_scope():
+                add_unseen(self._queue, batch_no, edits_in_periods(edits, periods), "revision_id")
+
         edits = feed_edits(stream).select("revision_id", "page_id", "contributor", "start_epoch", "edited_at")
-        return edits.dropna(subset="contributor").writeStream.foreachBatch(self._enqueue)
+        return edits.dropna(subset="contributor").writeStream.foreachBatch(enqueue)
 
     def result(self) -> DataFrame:
         return self._queue.read()
 
-    def _enqueue(self, edits: DataFrame, batch_no: int) -> None:
-        with scratch_scope():
-            watched = edits_under_verdict(edits, self._verdicts).where("is_bad")
-            self._queue.merge(batch_no, unseen(watched, self._queue.read(before=batch_no), ["revision_id"]))
+
+def watched_periods(verdicts: DataFrame) -> DataFrame:
+    """Each bad actor's verdict, in force from ``decided_at`` and, if a later one was decided, ``until`` then."""
+    decided = verdicts.dropna(subset="is_bad")
+    periods = scan(decided, ["contributor"], ["decided_at", "verdict_id"], until=following("decided_at"))
+    return periods.where("is_bad").drop("is_bad")
 
 
-def edits_under_verdict(edits: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add ``verdict_id`` and ``is_bad`` of the contributor's latest decided verdict at or before ``edited_at``.
+def edits_in_periods(edits: DataFrame, periods: DataFrame) -> DataFrame:
+    """The edits whose ``edited_at`` lies in one of their contributor's ``watched_periods``, with its ``verdict_id``.
 
-    Verdicts and edits are merged into one timeline per contributor, so no edit is paired with all of their verdicts.
+    Only contributors with both are sorted, into one timeline each, so no edit is paired with all of their periods.
     """
-    decided = verdicts.dropna(subset="is_bad").select(
-        "contributor", F.col("decided_at").alias("edited_at"), F.struct("verdict_id", "is_bad").alias("verdict")
+    suspect = materialize(salted_join(edits, periods.select("contributor").distinct(), ["contributor"], "semi"))
+    beginnings = salted_join(periods, suspect.select("contributor").distinct(), ["contributor"], "semi").select(
+        "contributor", F.col("decided_at").alias("edited_at"), F.struct("verdict_id", "until").alias("period")
     )
-    timeline = edits.unionByName(decided, allowMissingColumns=True).withColumn("is_edit", F.col("verdict").isNull())
+    timeline = suspect.unionByName(beginnings, allowMissingColumns=True).withColumn("is_edit", F.isnull("period"))
     judged = Groups.measure(timeline, "contributor").scan(
-        timeline, ["edited_at", "is_edit", "verdict"], in_force=last_known("verdict")
+        timeline, ["edited_at", "is_edit", "period"], latest=last_known("period")
     )
-    return judged.where("is_edit").select(*edits.columns, "in_force.*")
+    is_over = F.coalesce(F.col("edited_at") >= F.col("latest.until"), F.isnull("latest"))
+    return judged.where(F.col("is_edit") & ~is_over).select(*edits.columns, "latest.verdict_id")

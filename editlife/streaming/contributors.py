@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from editlife.defaults import FEED_END_TIME
-from editlife.functions.epochs import MINUTE
-from editlife.operators.groups import Groups
-from editlife.operators.repeats import unseen
+from editlife.functions.aggregates import each_between
+from editlife.functions.epochs import MINUTE, floor_div
+from editlife.operators.groups import Groups, salted_join
+from editlife.operators.lookups import Spans
 from editlife.operators.running import preceding, running_count
 from editlife.plans.scoring.incremental import RunningScores
 from editlife.plans.scoring.revisions import feed_edits
-from editlife.sources.batch_table import REMOVED, BatchTable, upserted
+from editlife.sources.batch_table import REMOVED
 from editlife.sources.folders import materialize, scratch_scope
-from editlife.streaming.jobs import StreamJob
+from editlife.streaming.jobs import EditJob, StreamJob
 
 # A pause longer than this begins a new session.
 SESSION_GAP = 30 * MINUTE
 
-_SESSION_KEY = ["contributor", "session_start"]
+_EXTENT, _SLOT = ["session_start", "session_end"], ["contributor", "slot"]
 
 
 class LiveScores(StreamJob):
@@ -36,55 +37,49 @@ class LiveScores(StreamJob):
         return self._running.scores()
 
 
-class EditSessions(StreamJob):
+class EditSessions(EditJob):
     """Each contributor's working sessions. A late edit can bridge two of them, which are then replaced by one."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._edits = BatchTable(
-            spark, f"{self.root}/edits", "revision_id long, page_id long, contributor string, start_epoch long"
-        )
-        columns = "contributor string, session_start long, session_end long, edits long, pages long"
-        self._sessions = BatchTable(spark, f"{self.root}/sessions", columns, upserted(*_SESSION_KEY))
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        edits = (
-            feed_edits(stream)
-            .dropna(subset="contributor")
-            .select("revision_id", "page_id", "contributor", "start_epoch")
-        )
-        return edits.writeStream.foreachBatch(self._apply)
-
-    def result(self) -> DataFrame:
-        return self._sessions.read()
-
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        held = self._edits.read(before=batch_no)
-        with scratch_scope():
-            fresh = self._edits.merge(batch_no, unseen(batch, held, ["revision_id"]))
-            self._sessions.merge(batch_no, self._changes(batch_no, held, fresh))
-
-    def _changes(self, batch_no: int, held: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Rebuild each active contributor's sessions from the first one that a fresh edit can touch."""
-        by_contributor = Groups.measure(held.unionByName(fresh), "contributor")
-        reaches = fresh.groupBy("contributor").agg((F.min("start_epoch") - SESSION_GAP).alias("reach"))
-
-        def within_reach(changes: DataFrame) -> DataFrame:
-            """A session only ever grows, until it is removed."""
-            return by_contributor.join(changes, reaches).where(F.col(REMOVED) | F.expr("session_end >= reach"))
-
-        # Written down, these few sessions have a size by which Spark can pick their edits without a shuffle.
-        outdated = materialize(self._sessions.read(batch_no, within_reach).select(*_SESSION_KEY))
-        since = outdated.groupBy("contributor").agg(F.min("session_start").alias("since"))
-        reopened = by_contributor.join(held, since).where(F.col("start_epoch") >= F.col("since")).drop("since")
+    held_columns = "revision_id long, page_id long, contributor string, start_epoch long"
+    columns = "contributor string, session_start long, session_end long, edits long, pages long"
+    keys = ("contributor", "session_start")
+    sorted_by = ("session_end", "contributor")
+
+    def used(self, edits: DataFrame) -> DataFrame:
+        return edits.dropna(subset="contributor")
+
+    def changes(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        """Rebuild the sessions that lie near a fresh edit of their contributor, and no others."""
+        if self.held.is_first(batch_no):
+            return Groups.measure(fresh, "contributor").split(fresh, edit_sessions)
+        outdated = materialize(self._sessions_near(batch_no, fresh))
+        nearby = self.held.read(batch_no).where(Spans.covering(outdated, *_EXTENT).meet("start_epoch"))
+        slots = salted_join(_in_slots(nearby, "start_epoch", "start_epoch"), _in_slots(outdated, *_EXTENT), _SLOT)
+        reopened = slots.where(F.col("start_epoch").between(*map(F.col, _EXTENT))).select(*fresh.columns)
+        edits = materialize(reopened).unionByName(fresh)
+        # A removed session keeps its extent, so that whoever would read the session also reads its removal.
         return (
-            by_contributor.split(reopened.unionByName(fresh), edit_sessions)
+            Groups.measure(edits, "contributor")
+            .split(edits, edit_sessions)
             .unionByName(outdated, allowMissingColumns=True)
-            .groupBy(*_SESSION_KEY)
+            .groupBy(*self.keys)
             .agg(*(F.max(name).alias(name) for name in ["session_end", "edits", "pages"]))
             .withColumn(REMOVED, F.col("edits").isNull())
         )
 
+    def _sessions_near(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        """A session only ever grows until it is removed, so a filter on its extent keeps its later changes too."""
+        times = Spans.covering(fresh, "start_epoch").widened(SESSION_GAP)
+        sessions = self.table.read(batch_no, lambda changes: changes.where(times.meet(*_EXTENT)))
+        reached = _in_slots(fresh, "start_epoch", "start_epoch", reach=SESSION_GAP).select(*_SLOT).distinct()
+        return _in_slots(sessions, *_EXTENT).join(reached, _SLOT, "semi").select("contributor", *_EXTENT).distinct()
+
+
+def _in_slots(rows: DataFrame, first: str, last: str, reach: int = 0) -> DataFrame:
+    """One row per ``slot`` of time from ``first`` to ``last``. No slot is long enough for two sessions of a person."""
+    ends = floor_div(F.col(first) - reach, SESSION_GAP), floor_div(F.col(last) + reach, SESSION_GAP)
+    return rows.withColumn("slot", each_between(*ends))
+
 
 def edit_sessions(edits: DataFrame, by_contributor: Groups) -> DataFrame:
     """The sessions of distinct edits, each with its first and last start, its edits and its pages."""

@@ -5,14 +5,17 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from editlife import schemas
+from editlife.operators.lookups import Spans
+from editlife.plans.scoring.revisions import feed_edits
 from editlife.session import session_settings
-from editlife.sources.batch_table import BatchTable, upserted
-from editlife.sources.folders import is_file
+from editlife.sources.batch_table import BatchTable, appended, upserted
+from editlife.sources.folders import is_file, materialize, scratch_scope
 from editlife.sources.page_xml import document_table, whole_files
 
-# A batch reads at most this much. That also bounds what one hot key can send to one task of a stateful operator.
+# A batch reads at most this much.
 BATCH_BYTES = 8 * 1024**3
 
 # State that is never evicted belongs on disk and not on the heap.
@@ -22,8 +25,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps its state in one database per task, not in four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # A query takes these settings from the session as it starts, so jobs in several threads start one after the other.
@@ -36,7 +37,7 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def read_arriving_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_name`` and ``page_xml`` as a stream, from a folder of XML files or of the splitter's documents."""
+    """``file_name`` and ``page_xml`` as a stream, from the splitter's documents or, with ``path``, from XML files."""
     reader, table = _reader(spark, files_per_batch), document_table(spark, path)
     if table:
         return reader.schema(schemas.PAGE_FILE).parquet(_watchable(spark, table))
@@ -84,19 +85,65 @@ class StreamJob(ABC):
         return self.result()
 
 
-class AppendJob(StreamJob):
-    """A job whose rows never change. Spark's file sink lists the finished files, so each row is read once."""
+class EditJob(StreamJob):
+    """A job that holds each article edit once, and after every batch merges what its fresh edits change into a table.
 
+    Late rows count however late they are, so nothing can ever be evicted. The held edits therefore lie in sorted
+    Parquet parts and not in a state store; a batch reads the few stretches of them that it needs, and its joins and
+    aggregates are batch ones, in which hot keys can be split.
+    """
+
+    # The columns that are held of each edit, and the one by which they are looked up.
+    held_columns: str
+    held_by = "start_epoch"
+    # The result's columns, and the keys by which its rows are replaced. Without keys, rows are only added.
     columns: str
+    keys: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        order = list(dict.fromkeys([self.held_by, "revision_id"]))
+        self.held = BatchTable(spark, f"{self.root}/edits", self.held_columns, sorted_by=order)
+        fold = upserted(*self.keys) if self.keys else appended
+        self.table = BatchTable(spark, f"{self.root}/table", self.columns, fold, self.sorted_by)
+
+    def used(self, edits: DataFrame) -> DataFrame:
+        """The feed's article edits that concern the job, with at least the held columns."""
+        return edits
 
     @abstractmethod
-    def rows(self, stream: DataFrame) -> DataFrame: ...
+    def changes(self, batch_no: int, fresh: DataFrame) -> DataFrame:
+        """The rows to merge into the table, for edits that were not held before this batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.rows(stream).writeStream.format("parquet").option("path", f"{self.root}/table")
+        edits = self.used(feed_edits(stream)).select(*StructType.fromDDL(self.held_columns).names)
+        return edits.writeStream.foreachBatch(self.apply)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(f"{self.root}/table")
+        return self.table.read()
+
+    def apply(self, edits: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            fresh = add_unseen(self.held, batch_no, edits, self.held_by)
+            self.table.merge(batch_no, lambda: self.changes(batch_no, fresh))
+
+
+def add_unseen(table: BatchTable, batch_no: int, edits: DataFrame, sorted_by: str) -> DataFrame:
+    """Add the revisions that ``table`` lacks, each once, and return them as stored.
+
+    A redelivery equals its first delivery in every column, so it is looked for only where it would be sorted in.
+    """
+
+    def missing() -> DataFrame:
+        distinct = edits.dropDuplicates(["revision_id"])
+        if table.is_first(batch_no):
+            return distinct
+        distinct = materialize(distinct)
+        nearby = table.read(batch_no).where(Spans.covering(distinct, sorted_by).meet(sorted_by))
+        return distinct.join(nearby.select("revision_id").join(distinct, "revision_id", "semi"), "revision_id", "anti")
+
+    return table.merge(batch_no, missing)
 
 
 class UpsertJob(StreamJob):

@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from editlife.operators.repeats import first_arrivals, unseen
+from editlife.operators.repeats import unseen
+from editlife.sources.batch_table import BatchTable
+from editlife.streaming.jobs import add_unseen
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 @pytest.mark.parametrize("held", [3, 100_000], ids=["small table", "large table"])
@@ -13,13 +16,11 @@ def test_only_unseen_keys_pass_and_each_once(spark, held):
     assert_same_rows(unseen(batch, spark.range(held), ["id"]), [(-2,), (-1,)])
 
 
-def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(9000, numPartitions=2).select(key.alias("key"), F.lit(None).cast("binary").alias("value"))
-    rows.write.parquet(str(tmp_path / "feed"))
-    stream = first_arrivals(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "feed")), ["key"])
-    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
-    query = writer.start(str(tmp_path / "landed"))
-    query.awaitTermination()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "landed")), rows.distinct().collect())
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 1
+def test_copies_are_thinned_out_before_they_are_shuffled(spark, tmp_path):
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1).alias("revision_id")
+    rows, table = spark.range(9000, numPartitions=2).select(key), BatchTable(spark, str(tmp_path), "revision_id long")
+    with measured(spark) as work:
+        stored = add_unseen(table, 0, rows, "revision_id")
+    assert_same_rows(stored, rows.distinct().collect())
+    assert work.rows_shuffled <= stored.count() + 1
+    assert_same_rows(add_unseen(table, 1, rows.union(spark.range(3)), "revision_id"), [(1,), (2,)])
