@@ -1,6 +1,8 @@
 """Converting page files, or whole dumps, into the nested page store. Nothing is lost: rejects go to quarantine."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,18 @@ from pyspark.sql import functions as F
 from editlife import schemas
 from editlife.functions.epochs import epoch_seconds
 from editlife.operators.groups import Groups
+from editlife.operators.lookups import sized
 from editlife.reporting import RunReport
-from editlife.sources.dumps import REVISIONS_PER_PIECE, page_chunks, page_documents, read_dump_lines, standalone_xml
-from editlife.sources.folders import materialize, scratch_scope
+from editlife.sources.dumps import (
+    REVISIONS_PER_PIECE,
+    dump_groups,
+    joined_documents,
+    page_chunks,
+    standalone_xml,
+    steady_splits,
+    whole_documents,
+)
+from editlife.sources.folders import materialize, materialize_with, scratch_scope
 from editlife.sources.page_store import QUARANTINE_SCHEMA, SOURCE, PageStore
 from editlife.sources.page_xml import parse_pages, read_page_files, spread_for_parsing
 
@@ -19,6 +30,8 @@ CUT_OFF = "cut_off"
 _HEADER = ["id", "ns", "title"]
 _PARSED = [*schemas.PAGE.names, *QUARANTINE_SCHEMA.names]
 
+_OPENING_TAG = r"""<[^/!?](?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+(?<!/)>"""
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Each page file as a nested page, or with its ``reason`` for rejection and its unchanged ``page_xml``."""
@@ -28,11 +41,9 @@ def parse_files(files: DataFrame) -> DataFrame:
 def parse_dumps(lines: DataFrame, revisions_per_piece: int = REVISIONS_PER_PIECE) -> DataFrame:
     """Like ``parse_files`` for the pages of dumps. A long history is parsed in pieces and gives several rows."""
     chunks = page_chunks(lines, revisions_per_piece)
-    documents = page_documents(chunks).withColumnRenamed("page_file", SOURCE)
-    if chunks.where(F.col("page_no").isNotNull() & (F.col("piece_no") > 0)).isEmpty():
-        return _parse_whole(documents)
-    is_whole = (F.col("piece_no") == 0) & F.col("closes")
-    return _parse_whole(documents.where(is_whole)).unionByName(_parse_pieces(documents.where(~is_whole)))
+    whole = whole_documents(chunks).withColumnRenamed("page_file", SOURCE)
+    joined = joined_documents(chunks).withColumnRenamed("page_file", SOURCE)
+    return _parse_whole(whole).unionByName(_parse_pieces(joined))
 
 
 def _parse_whole(documents: DataFrame) -> DataFrame:
@@ -46,14 +57,52 @@ def _parse_whole(documents: DataFrame) -> DataFrame:
 
 def _parse_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of a page share its header and its fate."""
-    pieces = materialize(parse_pages(spread_for_parsing(documents), standalone_xml()))
+    pieces, (any_left_open,) = materialize_with(
+        parse_pages(spread_for_parsing(documents), standalone_xml()).withColumns(_signs_of_a_bad_cut()),
+        F.bool_or("leaves_open"),
+    )
+    if any_left_open:
+        pieces = _rejoined(pieces)
     reason = F.when(F.bool_or("closes"), F.max("reason")).otherwise(CUT_OFF).alias("reason")
-    # Written down, this small table has a size to plan by.
-    verdicts = materialize(pieces.groupBy(SOURCE).agg(*(F.max(name).alias(name) for name in _HEADER), reason))
+    verdicts = sized(pieces.groupBy(SOURCE).agg(*(F.max(name).alias(name) for name in _HEADER), reason))
     judged = Groups.measure(pieces, SOURCE).join(pieces.drop(*_HEADER, "reason"), verdicts, spread_by=F.col("piece_no"))
     return judged.withColumn("page_xml", F.when(F.col("reason").isNotNull(), F.col("page_xml"))).select(*_PARSED)
 
 
+def _signs_of_a_bad_cut() -> dict[str, Column]:
+    """Whether a piece ``leaves_open``, or ``may_close``, CDATA, a comment, an instruction or an element.
+
+    Inside those, a line may only look like the start of a revision. A bare ampersand shows neither sign, and a lost
+    closing line only the first, so ordinary damage does not make a long page meet in one task.
+    """
+    xml, is_malformed = standalone_xml(), F.col("reason") == "malformed"
+    unclosed = F.when(is_malformed, F.regexp_count(xml, F.lit(_OPENING_TAG)) - F.regexp_count(xml, F.lit("</")))
+    has_closer = reduce(or_, (F.col("page_xml").contains(closer) for closer in ("]]>", "-->", "?>")))
+    return {
+        "leaves_open": F.when(is_malformed, xml.rlike("<[!?]") | (unclosed > 0)),
+        "may_close": has_closer | (unclosed < 0),
+    }
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Parse a page's pieces again as one, from the first that leaves something open to the last that may close it."""
+    number = F.col("piece_no")
+    stretches = pieces.groupBy(SOURCE).agg(
+        F.min(F.when(F.col("leaves_open"), number)).alias("first"),
+        F.max(F.when(F.col("may_close"), number)).alias("last"),
+    )
+    marked = pieces.join(sized(stretches.where(F.col("first") < F.col("last"))), SOURCE, "left")
+    is_inside = number.between(F.col("first"), F.col("last")).eqNullSafe(True)
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct(number, "page_xml")))["page_xml"], "")
+    joined = (
+        marked.where(is_inside)
+        .groupBy(SOURCE)
+        .agg(F.min(number).alias("piece_no"), F.bool_or("closes").alias("closes"), in_order.alias("page_xml"))
+    )
+    again = materialize(parse_pages(joined, standalone_xml()))
+    return marked.where(~is_inside).select(*again.columns).union(again)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*schemas.PAGE.names, SOURCE)
 
@@ -65,19 +114,26 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def add_files(files: DataFrame, store: PageStore, part: str, report: RunReport, max_files: int | None = None) -> None:
     """Add page files to the store as one part. They are read, parsed and written in one pass, rejects included."""
     parsed = parse_files(files)
-    with report.stage(f"parse and write {part}"):
+    with report.stage(f"load, parse and write {part}"):
         store.add_parsed(part, parsed.repartition(max_files, SOURCE) if max_files else parsed)
 
 
 def add_dumps(
     dumps: Sequence[str], store: PageStore, part: str, report: RunReport, revisions_per_piece: int = REVISIONS_PER_PIECE
 ) -> None:
-    """Cut and parse dumps and add the pages and the rejects to the store as one part."""
-    with scratch_scope():
-        with report.stage(f"load {part}"):
-            parsed = parse_dumps(read_dump_lines(store.spark, *dumps), revisions_per_piece)
-        with report.stage(f"write {part}"):
-            store.add_parsed(part, parsed)
+    """Cut and parse dumps and add the pages and the rejects to the store, as one part for each group of dumps.
+
+    The last is called ``part``, so all are finished once that is. Parts that are finished already are skipped.
+    """
+    groups = dump_groups(store.spark, *dumps)
+    names = [*(f"{part}-{number}-of-{len(groups)}" for number in range(1, len(groups))), part]
+    for name, lines in zip(names, groups):
+        if name not in store.parts():
+            with scratch_scope(), steady_splits(store.spark):
+                with report.stage(f"find the pages of {name}"):
+                    parsed = parse_dumps(lines, revisions_per_piece)
+                with report.stage(f"parse and write {name}"):
+                    store.add_parsed(name, parsed)
 
 
 def convert_page_files(spark: SparkSession, source: str, output: str, max_files: int | None = None) -> RunReport:
@@ -85,7 +141,8 @@ def convert_page_files(spark: SparkSession, source: str, output: str, max_files:
     store = PageStore(spark, output)
     store.require_empty()
     report = RunReport("convert")
-    with report.stage("load files"):
+    # Spark lists the files as soon as a source is opened, which takes long in a folder of millions.
+    with report.stage("list files"):
         files = read_page_files(spark, source)
     add_files(files, store, "files", report, max_files)
     report_contents(store, report)
@@ -108,7 +165,8 @@ def report_contents(store: PageStore, report: RunReport) -> None:
     """Read the store back and record its rows and, per reason, its quarantined pages."""
     stored = store.pages().select(F.lit("stored rows").alias("reason"))
     rejects = store.set_aside().where(F.col("piece_no") == 0).select(F.concat(F.lit("quarantined as "), "reason"))
-    report.record(dict(stored.union(rejects).groupBy("reason").count().collect()))
+    with report.stage("read back"):
+        report.record(dict(stored.union(rejects).groupBy("reason").count().collect()))
 
 
 def stored_revisions(pages: DataFrame, first_position: Column | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from editlife.reporting import RunReport
 from editlife.session import side_by_side
 from editlife.sources.commits import Versions
 from editlife.sources.database import output_database
-from editlife.sources.dumps import read_dump_lines
+from editlife.sources.dumps import dump_groups, read_dump_lines
 from editlife.sources.folders import scratch_folder
 from editlife.sources.page_store import SOURCE, PageStore, read_pages
 from editlife.sources.tables import read_table, table_path
@@ -42,7 +42,7 @@ def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's pages that lie outside the id range in its name, or in another dump too."""
-    return splitting.audit_id_ranges(read_dump_lines(spark, table_path(data_dir, "dump_lines")))
+    return splitting.audit_id_ranges(*dump_groups(spark, table_path(data_dir, "dump_lines")))
 
 
 def convert_page_files(spark: SparkSession, data_dir: str) -> DataFrame:

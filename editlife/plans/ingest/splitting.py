@@ -1,14 +1,23 @@
 """Cutting dumps into one document per page, and checking dumps before that."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from editlife.functions.aggregates import count_where
 from editlife.reporting import RunReport
-from editlife.sources.dumps import REVISIONS_PER_PIECE, page_chunks, page_documents, read_dump_lines
-from editlife.sources.folders import LARGE_ROWS, refuse_existing, scratch_scope
+from editlife.sources.dumps import (
+    REVISION_OPEN,
+    REVISIONS_PER_PIECE,
+    dump_groups,
+    page_chunks,
+    page_documents,
+    steady_splits,
+)
+from editlife.sources.folders import LARGE_ROWS, materialize, refuse_existing, scratch_scope
 from editlife.sources.page_xml import DOCUMENT_TABLE, written_page_id
 
 _DOCUMENTS = "file_name string, dump_name string, page_xml string, complete boolean"
@@ -24,14 +33,12 @@ def split_dumps(spark: SparkSession, dumps: Sequence[str], output: str) -> RunRe
     """
     refuse_existing(spark, output)
     report = RunReport("split")
-    with report.stage("split"), scratch_scope():
-        documents = page_documents(page_chunks(read_dump_lines(spark, *dumps))).select(
-            F.col("page_file").alias("file_name"),
-            F.col("file_name").alias("dump_name"),
-            "page_xml",
-            F.col("closes").alias("complete"),
-        )
-        documents.write.options(**LARGE_ROWS).parquet(f"{output}/{DOCUMENT_TABLE}")
+    with report.stage("split"), steady_splits(spark):
+        for lines in dump_groups(spark, *dumps):
+            with scratch_scope():
+                documents = page_documents(page_chunks(lines)).drop("piece_no")
+                named = documents.toDF(*StructType.fromDDL(_DOCUMENTS).names)
+                named.write.options(**LARGE_ROWS).parquet(f"{output}/{DOCUMENT_TABLE}", mode="append")
     report.record({"pages": read_documents(spark, output).count()})
     return report
 
@@ -67,13 +74,14 @@ def audit_dumps(lines: DataFrame) -> DataFrame:
     )
 
 
-def audit_id_ranges(lines: DataFrame) -> DataFrame:
+def audit_id_ranges(*groups: DataFrame) -> DataFrame:
     """Per dump with pages: its page ids that lie outside the range in its name, and those that another dump has too.
 
-    Overlapping dumps store a page twice, which doubles its contributors' edit counts and halves their means.
+    Overlapping dumps store a page twice, which doubles its contributors' edit counts and halves their means. The
+    lines come in one or more ``groups`` of whole dumps.
     """
-    heads = page_documents(page_chunks(lines, REVISIONS_PER_PIECE)).where(F.col("piece_no") == 0)
-    ids = heads.groupBy("file_name", written_page_id(F.col("page_xml")).alias("page_id")).count()
+    with steady_splits(groups[0].sparkSession):
+        ids = reduce(DataFrame.union, [materialize(_id_counts(lines)) for lines in groups])
     # An id has one row per dump by now, however often it is repeated.
     ids = ids.withColumn("dumps", F.count("page_id").over(Window.partitionBy("page_id")))
     first_id, last_id = (F.regexp_extract("file_name", _ID_RANGE, end).try_cast("long") for end in (1, 2))
@@ -83,3 +91,13 @@ def audit_id_ranges(lines: DataFrame) -> DataFrame:
         count_where(F.col("dumps") > 1).alias("also_elsewhere"),
         F.sum(F.when(F.col("page_id").isNull(), F.col("count")).otherwise(0)).alias("pages_without_id"),
     )
+
+
+def _id_counts(lines: DataFrame) -> DataFrame:
+    """How often each dump holds each page id. Of a chunk, only what comes before any revision is looked at."""
+    text, opening = F.col("text"), REVISION_OPEN.strip()
+    head = F.concat_ws("", F.substring_index(text, opening, 1), F.when(text.contains(opening), opening)).alias("head")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", head)))["head"], "\n")
+    heads = page_chunks(lines, REVISIONS_PER_PIECE).where(F.col("page_no").isNotNull() & (F.col("piece_no") == 0))
+    pages = heads.groupBy("file_name", "page_no").agg(written_page_id(in_order).alias("page_id"))
+    return pages.groupBy("file_name", "page_id").count()

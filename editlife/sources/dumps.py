@@ -2,12 +2,16 @@
 
 A dump is tens of gigabytes of one XML document, which Spark's XML source would give to a single task. Here every
 split is read in parallel and packs its own lines into chunks, most of which are whole pages. What a split cannot
-know, whether it begins inside a page and how many pages came before, follows from a few summary rows per split. Only
-pages that cross a border, or that are long enough to be cut into pieces, have their text shuffled.
+know, whether it begins inside a page and how many pages came before, follows from a first pass that keeps a few
+numbers per split and no text. Those are broadcast to the second pass. Only pages that cross a border, or that are
+long enough to be cut into pieces, have their text shuffled.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,10 @@ from pyspark.sql import functions as F
 from editlife import schemas
 from editlife.functions.epochs import floor_div
 from editlife.operators.groups import Groups
+from editlife.operators.lookups import sized
+from editlife.operators.partitioning import source_bytes
 from editlife.operators.running import last_known, running_sum
+from editlife.session import is_single_process, session_settings
 from editlife.sources.folders import materialize
 
 # The structural lines of a dump, exactly as it indents them.
@@ -35,6 +42,10 @@ _REVISION_BYTES = 16 * 1024
 # How much a task packs at a time.
 _PACK_BYTES = 32 * 1024**2
 
+# Dumps are worked on in groups of about this many stored bytes. Even at twentyfold compression, that is few enough
+# sections to broadcast.
+_GROUP_BYTES = 256 * 1024**3
+
 # A table of lines in no order is brought into runs of this many lines. Its first rows tell whether that is needed.
 _LINES_PER_RUN = 65_536
 _LINES_TO_PEEK_AT = 64
@@ -46,19 +57,21 @@ _CHUNK = """
 """
 
 
-def read_dump_lines(spark: SparkSession, *paths: str) -> DataFrame:
+def read_dump_lines(spark: SparkSession, *paths: str, only: Sequence[str] | None = None) -> DataFrame:
     """``file_name``, ``split``, ``line_no`` and ``line`` of dumps, plain or compressed, or of tables of their lines.
 
     ``split`` and then ``line_no`` put a file's lines in order. Within a split, neighbours differ by 1 in ``line_no``.
+    Only a line feed ends a line. ``only`` names the dumps to read, if not all.
     """
-    if all(path.rstrip("/").endswith(".parquet") for path in paths):
-        table = _in_runs(spark.read.schema(schemas.DUMP_LINE).parquet(*paths))
+    if _are_tables(paths):
+        table = spark.read.schema(schemas.DUMP_LINE).parquet(*paths)
+        table = _in_runs(table.where(F.col("file_name").isin(only)) if only else table)
         return table.select("file_name", F.lit(0).cast("long").alias("split"), "line_no", "line")
-    texts = spark.read.text(list(paths))
+    texts = spark.read.text(list(paths), lineSep="\n")
     for name, files in Counter(path.rpartition("/")[2] for path in texts.inputFiles()).items():
         if files > 1:
             raise ValueError(f"two dumps are called {name}, so their pages would get the same names")
-    return texts.select(
+    return (texts.where(source_file_name().isin(only)) if only else texts).select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -66,18 +79,43 @@ def read_dump_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def dump_groups(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """``read_dump_lines`` in groups of whole dumps, always the same ones, to be worked on one after the other."""
+    lines = read_dump_lines(spark, *paths)
+    wanted = math.ceil(source_bytes(lines) / _GROUP_BYTES)
+    if wanted <= 1:
+        return [lines]
+    if _are_tables(paths):
+        names = sorted(name for (name,) in spark.read.parquet(*paths).select("file_name").distinct().collect())
+    else:
+        names = sorted(unquote(path.rpartition("/")[2]) for path in lines.inputFiles())
+    size = math.ceil(len(names) / wanted)
+    return [read_dump_lines(spark, *paths, only=names[first : first + size]) for first in range(0, len(names), size)]
+
+
+def _are_tables(paths: Sequence[str]) -> bool:
+    return all(path.rstrip("/").endswith(".parquet") for path in paths)
+
+
 def _in_runs(lines: DataFrame) -> DataFrame:
     """Any order of lines gives the same pages, but only neighbouring lines can be packed."""
     numbers = [row.line_no for row in lines.select("line_no").take(_LINES_TO_PEEK_AT)]
     if 2 * np.count_nonzero(np.diff(numbers) == 1) >= len(numbers) - 1:
         return lines
+    # The number of tasks is fixed, so that every pass gives each task the same lines.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run = floor_div(F.col("line_no"), _LINES_PER_RUN)
-    return lines.repartition("file_name", run).sortWithinPartitions("file_name", "line_no")
+    return lines.repartition(tasks, "file_name", run).sortWithinPartitions("file_name", "line_no")
 
 
 def source_file_name() -> Column:
-    """The name of the file that a row was read from, with URL escapes undone."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of the file that a row was read from."""
+    return unescaped(F.col("_metadata.file_name"))
+
+
+def unescaped(name: Column) -> Column:
+    """A part of a URI with its escapes undone."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def page_chunks(lines: DataFrame, revisions_per_piece: int | None = None, text: bool = True) -> DataFrame:
@@ -88,28 +126,31 @@ def page_chunks(lines: DataFrame, revisions_per_piece: int | None = None, text:
     is cut before a revision into pieces, whose ``piece_no`` rises from 0.
     """
     per_piece = revisions_per_piece or 2**40
-    packed = _packed(lines, per_piece)
-    # Where chunks end depends on how the lines were read, so they are written down once for all later passes.
-    chunks = materialize(packed if text else packed.drop("text"))
+    outline = materialize(_packed(lines, per_piece, text=False).drop("text"))
     is_whole, progress = F.col("is_whole"), F.col("progress")
-    sections = chunks.groupBy(*_SECTION).agg(
+    sections = outline.groupBy(*_SECTION).agg(
         F.bool_or("opens").alias("opens"),
         F.bool_or("closes").alias("closes"),
         F.max(F.when(is_whole, progress).otherwise(0)).alias("whole_pages"),
         F.max(F.when(is_whole, 0).otherwise(progress)).alias("load"),
+        F.max("line_no").alias("last_chunk"),
     )
-    by_file = Groups.measure(chunks.where(F.col("line_no") == F.col("section")), "file_name")
-    placed = chunks.join(materialize(by_file.split(sections, _section_offsets)), _SECTION)
+    by_file = Groups.measure(outline.where(F.col("line_no") == F.col("section")), "file_name")
+    offsets = sized(by_file.split(sections, _section_offsets))
+    placed = (_packed(lines, per_piece, text=True) if text else outline).join(offsets, _SECTION, "left")
+    # Where sections begin depends on how the lines are dealt to tasks, which is the same for the same files.
+    changed = F.raise_error("the dumps, or the settings by which they are split, changed while they were being read")
+    page_offset = F.when(F.col("line_no") <= F.col("last_chunk"), F.col("page_offset")).otherwise(changed)
     piece_no = floor_div(F.greatest(F.col("load_offset") + progress - 1, F.lit(0)), per_piece)
     return placed.withColumns(
         {
-            "page_no": F.col("page_offset") + F.when(is_whole, progress).otherwise(0),
+            "page_no": page_offset + F.when(is_whole, progress).otherwise(0),
             "piece_no": F.when(is_whole, 0).otherwise(piece_no).cast("int"),
         }
     )
 
 
-def _packed(lines: DataFrame, per_piece: int) -> DataFrame:
+def _packed(lines: DataFrame, per_piece: int, text: bool) -> DataFrame:
     """Pack each task's lines into chunks, without a shuffle.
 
     Lines are cut into stretches before an opening line, after a closing line and wherever they are not neighbours.
@@ -144,6 +185,9 @@ def _packed(lines: DataFrame, per_piece: int) -> DataFrame:
         steps = np.where(is_whole[first], 1, revises[first] * (1 + chunk_bytes // _REVISION_BYTES))
         head = np.maximum.accumulate(begins_section[first] * np.arange(len(first)))
         so_far = np.cumsum(steps)
+        joined = pa.nulls(len(first), line.type)
+        if text:
+            joined = pc.binary_join(pa.ListArray.from_arrays(edges, line), pa.scalar("\n", line.type))
         return pa.record_batch(
             {
                 "file_name": name.take(first),
@@ -158,7 +202,7 @@ def _packed(lines: DataFrame, per_piece: int) -> DataFrame:
                 "revisions": np.add.reduceat(revises.astype(np.int64), first),
                 "bytes": chunk_bytes,
                 "closes_root": closes_root[last],
-                "text": pc.binary_join(pa.ListArray.from_arrays(edges, line), pa.scalar("\n", line.type)),
+                "text": joined,
             }
         )
 
@@ -194,24 +238,44 @@ def _section_offsets(sections: DataFrame, by_file: Groups) -> DataFrame:
     )
     return numbered.select(
         *_SECTION,
+        "last_chunk",
         F.when(opens | inside, F.col("pages_so_far") - F.col("whole_pages")).alias("page_offset"),
         F.when(inside, load_before - F.col("load_at_opening")).otherwise(0).alias("load_offset"),
     )
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block in which files are split the same way in every pass, even if executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    if is_single_process(spark) or spark.conf.get(setting, None):
+        return nullcontext()
+    return session_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
+
+
 def page_documents(chunks: DataFrame) -> DataFrame:
     """From ``page_chunks``: ``page_file``, ``file_name``, ``piece_no``, ``page_xml`` and whether it ``closes``.
 
     A page's ``page_xml`` values in ``piece_no`` order make up its document. If none closes, the page was cut off.
     """
-    piece = ["file_name", "page_no", "piece_no"]
+    return whole_documents(chunks).unionByName(joined_documents(chunks))
+
+
+def whole_documents(chunks: DataFrame) -> DataFrame:
+    """The ``page_documents`` that are one chunk each, and need no shuffle."""
+    return _as_documents(chunks.where("is_whole"))
+
+
+def joined_documents(chunks: DataFrame) -> DataFrame:
+    """The other ``page_documents``."""
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))["text"]
-    joined = (
+    return _as_documents(
         chunks.where(~F.col("is_whole") & F.col("page_no").isNotNull())
-        .groupBy(*piece)
+        .groupBy("file_name", "page_no", "piece_no")
         .agg(F.bool_or("closes").alias("closes"), F.array_join(in_order, "\n").alias("text"))
     )
-    pieces = chunks.where("is_whole").select(*joined.columns).unionByName(joined)
+
+
+def _as_documents(pieces: DataFrame) -> DataFrame:
     page_xml = F.concat_ws(
         "\n", F.when(F.col("piece_no") == 0, ROOT_OPEN), "text", F.when(F.col("closes"), ROOT_CLOSE), F.lit("")
     )

@@ -2,16 +2,14 @@
 
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife import schemas
 from editlife.functions.aggregates import evaluated_once
 from editlife.operators.partitioning import spread
-from editlife.sources.dumps import ROOT_CLOSE, source_file_name
+from editlife.sources.dumps import ROOT_CLOSE, source_file_name, unescaped
 from editlife.sources.folders import exists
 
 # Where the splitter puts its documents inside its output folder.
@@ -37,6 +35,13 @@ _LAST_CLOSING_TAG = r"(?s)</[^<>]+>[ \t\r\n]*+(?:(?><!--.*?-->|<\?.*?\?>)[ \t\r\
 _END_MARK = "<end_of_document/>"
 _USUAL_ENDING = f"{ROOT_CLOSE}\n"
 
+# Unless its session is case-sensitive, the parser takes <ID> for <id>. So known names in another case are renamed.
+# The second pattern steps over all that comes before such a tag, because CDATA and comments may only look like one.
+_OTHER_CASE = r"(?=[a-z]*+[A-Z])(?i:page|id|ns|title|revision|parentid|timestamp|contributor|ip|username|text)[\s/>]"
+_UP_TO_OTHER_CASE = (
+    rf"(?s)\G(?:[^<]++|<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)|<(?!/?{_OTHER_CASE}))*+</?"
+)
+
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # The size of a Parquet row group, which cannot be split. Moving a document costs far less than parsing it.
@@ -56,19 +61,32 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     table = document_table(spark, path)
     if table:
         return spark.read.schema(schemas.PAGE_FILE).parquet(table)
-    return whole_files(spark.read.text(path, wholetext=True)).unionByName(_empty_files(spark, path))
+    texts = spark.read.text(path, wholetext=True)
+    with_bytes = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"))
+    return with_empty_files(whole_files(texts), _listing(texts), with_bytes)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a source. The names stay in the JVM."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
 
+def with_empty_files(files: DataFrame, listed: DataFrame, with_bytes: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but gives it no row. Add one for each ``path`` that is only ``listed``."""
+    missing = listed.select(_name_in("path")).exceptAll(with_bytes.select(_name_in("path")))
+    return files.select("file_name", "page_xml").unionByName(missing.withColumn("page_xml", F.lit("")))
 
-def _empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """Spark lists a file of no bytes but gives it no row. It has to be accounted for all the same."""
-    files = spark.read.format("binaryFile").load(path)
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    return listed.exceptAll(files.select(source_file_name())).withColumn("page_xml", F.lit(""))
+
+def _name_in(path: str) -> Column:
+    return unescaped(F.substring_index(path, "/", -1)).alias("file_name")
 
 
 def whole_files(texts: DataFrame) -> DataFrame:
-    return texts.select(source_file_name().alias("file_name"), F.col("value").alias("page_xml"))
+    path = F.col("_metadata.file_path").alias("path")
+    return texts.select(source_file_name().alias("file_name"), F.col("value").alias("page_xml"), path)
 
 
 def spread_for_parsing(files: DataFrame) -> DataFrame:
@@ -87,7 +105,9 @@ def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     The reason is ``empty``, ``malformed`` (not well-formed, or not exactly one page under the root),
     ``bad_page_field``, ``bad_revision_field``, or null for a sound page. A rejected page's columns are null.
     """
-    parsed = documents.withColumn("document", evaluated_once(F.from_xml(_marked(xml), _DOCUMENT, _OPTIONS)))
+    prepared = documents.withColumn("document", _with_exact_names(xml))
+    prepared = prepared.withColumn("document", _marked(F.col("document")))
+    parsed = prepared.withColumn("document", evaluated_once(F.from_xml("document", _DOCUMENT, _OPTIONS)))
     document = F.col("document")
     page = F.get(document["page"], 0)
     is_whole = document["unparsed"].isNull() & document["end_of_document"].isNotNull() & (F.size(document["page"]) == 1)
@@ -106,6 +126,11 @@ def parse_pages(documents: DataFrame, xml: Column) -> DataFrame:
     return parsed.withColumns(columns).withColumn("reason", reason).withColumns(sound).drop("document")
 
 
+def _with_exact_names(xml: Column) -> Column:
+    renamed = F.regexp_replace(xml, _UP_TO_OTHER_CASE, "$0other-case-")
+    return F.when(xml.rlike(f"</?{_OTHER_CASE}"), renamed).otherwise(xml)
+
+
 def _marked(xml: Column) -> Column:
     """Searching a whole document costs half as much as parsing it, so the usual ending is found by its length."""
     place = F.octet_length(xml) - len(_USUAL_ENDING) + 1

@@ -13,6 +13,7 @@ from editlife.plans.ingest.conversion import add_files, page_accounts
 from editlife.reporting import RunReport
 from editlife.sources.folders import exists, names_in, read_folders, scratch_scope
 from editlife.sources.page_store import SOURCE, PageStore
+from editlife.sources.page_xml import with_empty_files
 from editlife.streaming.jobs import StreamJob
 
 _LANDED = StructType(list(schemas.FEED_REVISION)).add("edit_day", "date")
@@ -28,10 +29,17 @@ class PageFileConversion(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def convert(files: DataFrame, batch_no: int) -> None:
+            if "path" in files.columns:
+                files = with_empty_files(files, self._listed(batch_no), files)
             add_files(files, self.store, f"batch-{batch_no}", RunReport("convert stream"))
 
         return stream.writeStream.foreachBatch(convert)
 
+    def _listed(self, batch_no: int) -> DataFrame:
+        """The ``path`` of each file in a batch, from the log in which Spark's file source has recorded them."""
+        log = f"{self.root}/progress/sources/0/{{{batch_no},{batch_no}.compact}}"
+        return self.spark.read.schema("path string, batchId long").json(log).where(F.col("batchId") == batch_no)
+
     def result(self) -> DataFrame:
         is_stored = (F.col("status") == "stored").alias("accepted")
         accounts = page_accounts(self.store, text=False)

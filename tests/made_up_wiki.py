@@ -121,6 +121,11 @@ def damaged_documents() -> list[str]:
         ("</mediawiki>", "</mediawiki>junk"),
         ("</mediawiki>", "<page></page></mediawiki>"),
         ("</mediawiki>", ""),
+        ("<id>900</id>", "<id>900</id><ID>99</ID><Ns/>"),
+        ("<id>900</id>", "<ID>x</ID>"),
+        ("<text>one</text>", "<text><![CDATA[<Text>a</Text>]]></text><!-- <![CDATA[ --><Text lang='en'>b</Text>"),
+        ("page>", "PAGE>"),
+        ("one</text>", "one</TEXT>"),
     ]
     whole = ["", " \n\t", "<mediawiki/>", "<other><page/></other>", "not xml", sound, sound + sound, sound[:400]]
     return [sound.replace(old, new) for old, new in swaps] + whole

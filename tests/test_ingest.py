@@ -3,7 +3,7 @@
 import bz2
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -187,9 +187,11 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, name, encode):
         found = read_dump_lines(spark, str(tmp_path))
         assert [(row.file_name, row.line) for row in sorted(found.collect())] == [(name, line) for line in lines]
         chunks = page_chunks(found)
-    assert chunks.where("is_whole").count() >= 1490
-    expected = [(f"{name}_{number:06d}", document(stored)) for number, stored in enumerate(pages, 1)]
-    assert_same_rows(page_documents(chunks).select("page_file", "page_xml"), expected)
+        assert chunks.where("is_whole").count() >= 1490
+        expected = [(f"{name}_{number:06d}", document(stored)) for number, stored in enumerate(pages, 1)]
+        assert_same_rows(page_documents(chunks).select("page_file", "page_xml"), expected)
+    with pytest.raises(Exception, match="changed while they were being read"):
+        page_documents(chunks).collect()
 
 
 @pytest.mark.parametrize("name", ["split_dump_into_pages", "audit_dump_files"])
@@ -282,3 +284,39 @@ def test_a_file_of_no_bytes_is_quarantined(spark, tmp_path):
     report = conversion.convert_page_files(spark, str(source), output)
     assert report.figures == {"stored rows": 1, "quarantined as empty": 1}
     assert_same_rows(PageStore(spark, output).set_aside(), [("a dümp+%_000002", 0, "empty", "")])
+
+
+def test_a_line_that_only_looks_like_a_revision_spoils_no_page_of_any_length(spark, tmp_path):
+    decoy = "\n    <revision>\n<id>5</id></revision>\n"
+    disguises = ["<sha1><![CDATA[{}]]></sha1>", "<!--{}-->", "<upload>{}</upload>"]
+    lines, expected = [], []
+    for count, disguise, repeats in product([499, 500, 1500], disguises, [1, 1100]):
+        xml = "\n".join(made_up_wiki.page_lines(linear_page(1, *[(5, "ana", "x")] * count)))
+        before = "</revision>".join(xml.split("</revision>")[: min(count, 500)]) + "</revision>"
+        lines.append(before + disguise.format(decoy * repeats) + xml[len(before) :])
+        expected.append((f"dump.xml_{len(lines):06d}", "stored", count))
+    (tmp_path / "dump.xml").write_text("\n".join(lines))
+    conversion.ingest_dumps(spark, [str(tmp_path / "dump.xml")], str(tmp_path / "store"))
+    accounts = conversion.page_accounts(PageStore(spark, str(tmp_path / "store")))
+    assert_same_rows(accounts.select("source_file", "status", "revisions"), expected)
+
+
+def test_a_file_with_carriage_returns_splits_like_its_table(spark, tmp_path):
+    lines = ["  <page>\r", "  <page>", "one\rtwo\r", "  </page>\r", "  </page>"]
+    (tmp_path / "dump.xml").write_bytes("\n".join(lines).encode())
+    found = page_documents(page_chunks(read_dump_lines(spark, str(tmp_path))))
+    assert [row.page_xml for row in found.collect()] == ["\n".join(["<mediawiki>", *lines[1:], "</mediawiki>", ""])]
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_dumps_are_ingested_a_group_at_a_time(spark, tmp_path, monkeypatch, as_table):
+    dumps, source = {f"dümp {n}.xml": dump_lines(many_pages(n + 2)) for n in range(3)}, tmp_path / "dumps"
+    source.mkdir()
+    rows = [{"file_name": name, "line_no": n, "line": line} for name in dumps for n, line in enumerate(dumps[name], 1)]
+    if as_table:
+        source = Path(table_path(made_up_wiki.write_data_folder(source, {"dump_lines": rows}), "dump_lines"))
+    size = source.stat().st_size if as_table else sum((source / n).write_text("\n".join(dumps[n])) for n in dumps)
+    monkeypatch.setattr("editlife.sources.dumps._GROUP_BYTES", size // 2 + 1)
+    report = conversion.ingest_dumps(spark, [str(source)], str(tmp_path / "store"))
+    assert report.figures == {"stored rows": 9}
+    assert list(PageStore(spark, str(tmp_path / "store")).parts()) == ["dumps-1-of-2", "dumps"]

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from editlife.catalog import QUERIES
+from editlife.session import session_settings
 from editlife.sources.tables import table_path
 from editlife.statements import statement_files
-from editlife.streaming import activity, contributors, landing, queries
+from editlife.streaming import activity, alerts, contributors, landing, queries
 from editlife.streaming.jobs import read_arriving_files, read_feed
 from tests import plain_xml
 from tests.comparing import assert_matches_statement, assert_same_rows
@@ -102,7 +103,7 @@ def test_a_table_of_page_files_is_converted(spark, small_data):
 def test_arriving_xml_files_are_each_converted_once(spark, tmp_path):
     arrivals, root = tmp_path / "files", tmp_path / "job"
     arrivals.mkdir()
-    documents = {f"dump_{number:06d}": xml for number, xml in enumerate(filter(None, damaged_documents()))}
+    documents = {f"dump_{number:06d}": xml for number, xml in enumerate(damaged_documents())}
     for names in (list(documents)[:12], list(documents)[12:]):
         for name in names:
             (arrivals / name).write_text(documents[name], encoding="utf-8")
@@ -110,3 +111,22 @@ def test_arriving_xml_files_are_each_converted_once(spark, tmp_path):
         lose_last_commit(root)
     result = landing.PageFileConversion(spark, str(root)).catch_up(read_arriving_files(spark, str(arrivals)))
     assert_same_rows(result, expected_accounts({name: plain_xml.parse(xml) for name, xml in documents.items()}))
+
+
+def test_a_batch_of_nothing_but_a_file_of_no_bytes(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    job = landing.PageFileConversion(spark, str(tmp_path / "job"))
+    with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for name in ("a dümp+%_1", "b"):
+            (tmp_path / "files" / name).touch()
+            result = job.catch_up(read_arriving_files(spark, str(tmp_path / "files")))
+    assert_same_rows(result, expected_accounts({"a dümp+%_1": "empty", "b": "empty"}))
+
+
+def test_the_children_of_one_parent_are_spread_over_tasks(hot_spark, tmp_path):
+    edits = hot_spark.range(900).selectExpr(
+        "1L AS page_id", "id AS revision_id", "if(id % 3 = 0, 0, id - 1) AS parent_id", "string(id) AS contributor",
+        "id AS start_epoch",
+    )
+    pairs = alerts.QuickReplacements(hot_spark, str(tmp_path)).changes(0, edits)
+    assert pairs.count() == 899 and "_salt" in pairs._jdf.queryExecution().executedPlan().toString()
