@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from editlife.defaults import DUMP_TIME, QUICK_SECONDS
 from editlife.functions.aggregates import count_where, fields_of, least_row
 from editlife.operators.groups import Groups
+from editlife.operators.lookups import KeySet
 from editlife.operators.partitioning import spread
 from editlife.operators.running import Running, following, position
 from editlife.plans.scoring.lifetimes import life
@@ -118,6 +119,10 @@ class EditHistory:
         """``edits`` without those whose author is hidden."""
         return self.edits.where(F.col("contributor").isNotNull())
 
+    def texts_of(self, keys: KeySet) -> DataFrame:
+        """The key and kept ``text`` of the edits with these keys, and perhaps of a few others."""
+        return _least_copies(keys.candidates(self._usable(self.pages, text=True))).select(*REVISION_KEY, "text")
+
     def drop_reasons(self) -> DataFrame:
         """How many stored article revisions cannot be used, by ``reason``; the null reason counts the usable ones."""
         return article_revisions(self.pages).groupBy(self._drop_reason().alias("reason")).count()
@@ -149,9 +154,9 @@ class EditHistory:
         agreed, disputed = kept.where(~F.col("differs")).drop("differs"), kept.where("differs")
         if not disputes:
             return agreed
-        # Written down, the few disputed keys have a size by which Spark can filter the texts where they lie.
-        keys = materialize(disputed.select(*REVISION_KEY))
-        settled = _least_copies(self._usable(self.pages, text=True).join(keys, REVISION_KEY, "semi"))
+        keys = disputed.select(*REVISION_KEY)
+        candidates = KeySet(keys).candidates(self._usable(self.pages, text=True))
+        settled = _least_copies(candidates.join(keys, REVISION_KEY, "semi"))
         return agreed.unionByName(materialize(settled.withColumns(computed).drop("text")))
 
 

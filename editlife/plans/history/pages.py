@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import count_where, each_between, ratio
 from editlife.functions.epochs import utc_year, year_of, year_start
+from editlife.operators.lookups import KeySet
 from editlife.operators.ranking import exact_quantile, leaders
 from editlife.operators.running import group_sum, least_so_far, position
 from editlife.plans.history.edits import EditHistory, Timelines
 from editlife.plans.scoring.revisions import REVISION_KEY
 from editlife.sources.commits import Versions
+from editlife.sources.folders import materialize
 
 
 def page_stability(history: EditHistory) -> DataFrame:
@@ -64,8 +66,9 @@ def new_year_snapshots(history: EditHistory) -> DataFrame:
         first_year.alias("first_year"),
         last_year.alias("last_year"),
     ).where(F.col("first_year") <= F.col("last_year"))
-    # The texts cross one shuffle, on a key that no page can skew, and are never broadcast.
-    texts = history.with_texts().copies.select(*REVISION_KEY, "text").hint("merge")
+    shown = materialize(shown)
+    # Only the shown texts cross a shuffle, on a key that no page can skew, and they are never broadcast.
+    texts = history.texts_of(KeySet(shown.select(*REVISION_KEY))).hint("merge")
     yearly = shown.join(texts, REVISION_KEY).withColumn("year", each_between(F.col("first_year"), F.col("last_year")))
     age = year_start(F.col("year")) - F.col("start_epoch")
     return yearly.select("year", "page_id", "revision_id", "contributor", age.alias("age_seconds"), "text")

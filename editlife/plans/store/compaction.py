@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from editlife import schemas
 from editlife.functions.aggregates import fields_of, least_row
 from editlife.operators.groups import Groups
+from editlife.operators.partitioning import source_bytes
 from editlife.plans.ingest.conversion import stored_revisions
 from editlife.plans.scoring.revisions import REVISION_KEY, measure_histories, unnest
 from editlife.plans.store.nesting import ROW_BYTES, nest
@@ -16,6 +17,9 @@ from editlife.sources.page_store import PageStore
 
 WITHOUT_ID = "without_id"
 
+# Stored text grows by up to about this factor in a shuffle, which compresses it less well.
+_PARTITIONS_PER_FILE = 8
+
 # Of a revision's copies the least by these columns is kept.
 _COPY_ORDER = ["saved_at", "username", "ip", "parent_id", "text"]
 
@@ -44,11 +48,10 @@ def compacted(pages: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         kept = groups.gathered(part).groupBy(*REVISION_KEY).agg(least_row(_COPY_ORDER).alias("copy"))
         author = F.struct("copy.ip", "copy.username").alias("contributor")
         values = fields_of("copy", ["parent_id", "saved_at", "text"])
-        return nest(kept.select(*REVISION_KEY, author, *values), groups, row_bytes)
+        rows = nest(kept.select(*REVISION_KEY, author, *values), groups, row_bytes)
+        return groups.join(rows, headers, "left", spread_by=F.col("first_position"))
 
-    by_page = measure_histories(identified)
-    rows = by_page.split(copies.where(F.col("revision_id").isNotNull()), nested)
-    histories = by_page.join(rows, headers, spread_by=F.col("first_position"))
+    histories = measure_histories(identified).split(copies.where(F.col("revision_id").isNotNull()), nested)
     merged = histories.unionByName(headers.where("is_empty"), allowMissingColumns=True)
     return merged.withColumnRenamed("page_id", "id").select(*schemas.PAGE.names, "first_position")
 
@@ -58,14 +61,19 @@ def compact_store(
 ) -> RunReport:
     """Replace the pages of ``target``, which may be ``source`` itself, by the compacted pages of ``source``.
 
-    Adaptive execution cuts the output into files of about ``file_size`` before compression, hot pages included.
+    The text of ordinary pages crosses one shuffle. That starts with more partitions than there will be files, and
+    adaptive execution joins them into tasks, and so files, of about ``file_size`` of shuffled bytes.
     """
     report = RunReport("compact")
     pages = source.pages(text=True)
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size}
+    file_bytes = source.spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(file_size)
+    partitions = source.spark.sparkContext.defaultParallelism + _PARTITIONS_PER_FILE * source_bytes(pages) // file_bytes
+    sizing = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
     with report.stage("compact"), scratch_scope(), session_settings(source.spark, sizing):
-        rewritten = compacted(pages, row_bytes).hint("rebalance", "id")
-        target.replace(rewritten, **{WITHOUT_ID: pages.where(F.col("id").isNull())})
+        target.replace(compacted(pages, row_bytes), **{WITHOUT_ID: pages.where(F.col("id").isNull())})
     return report
 
 

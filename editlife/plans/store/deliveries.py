@@ -25,16 +25,21 @@ def missing_parents(pages: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def page_moves(feed: DataFrame) -> DataFrame:
-    """The first revision under each new namespace or title of a page. Rows that lack either, or a time, say nothing."""
-    named = feed.dropna(subset=["ns", "title", "edited_at"]).select(
+    """The first revision under each new namespace or title of a page. Rows that lack either say nothing.
+
+    Rows are taken in the order of their publication, since an imported revision is dated far back but carries the
+    title that the page had when it was delivered.
+    """
+    named = feed.dropna(subset=["ns", "title"]).select(
         *REVISION_KEY,
         contributor_name(F.col("contributor")).alias("contributor"),
         epoch_seconds(F.col("edited_at")).alias("start_epoch"),
         F.col("ns").alias("new_ns"),
         F.col("title").alias("new_title"),
+        "published_at",
     )
     # A redelivery sorts next to its first delivery and differs from it in nothing, so it needs no step of its own.
     compared = Groups.measure(named, "page_id").scan(
-        named, ["start_epoch", "revision_id"], old_ns=preceding("new_ns"), old_title=preceding("new_title")
-    )
+        named, ["published_at", "revision_id"], old_ns=preceding("new_ns"), old_title=preceding("new_title")
+    ).drop("published_at")
     return compared.where((F.col("old_ns") != F.col("new_ns")) | (F.col("old_title") != F.col("new_title")))

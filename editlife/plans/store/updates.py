@@ -10,6 +10,7 @@ from editlife.functions.aggregates import count_where
 from editlife.functions.contributors import names_author
 from editlife.functions.epochs import epoch_seconds
 from editlife.operators.groups import Groups
+from editlife.operators.lookups import KeySet
 from editlife.plans.ingest.conversion import accepted, parse_files, rejected
 from editlife.plans.scoring.revisions import REVISION_KEY, revision_keys, unnest
 from editlife.plans.store.nesting import nest
@@ -17,12 +18,16 @@ from editlife.sources.folders import materialize
 from editlife.sources.page_store import SOURCE, PageStore
 
 
-def latest_pages(parsed: DataFrame, text: bool) -> DataFrame:
-    """Of the accepted page files with one page id, the one whose name sorts last, and so comes from the later dump."""
+def latest_pages(parsed: DataFrame) -> DataFrame:
+    """Of the accepted page files with one page id, the one whose name sorts last, and so comes from the later dump.
+
+    ``parsed`` is read more than once. Only the pages that come in several files are shuffled.
+    """
     pages = accepted(parsed).where(F.col("id").isNotNull())
-    if not text:
-        pages = pages.withColumn("revision", F.transform("revision", lambda revision: revision.dropFields("text")))
-    return pages.groupBy("id").agg(F.max_by(F.struct(*schemas.PAGE.names), SOURCE).alias("page")).select("page.*")
+    repeated_ids = pages.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated = KeySet(repeated_ids)
+    rivals = repeated.candidates(pages).groupBy("id").agg(F.max_by(F.struct(*schemas.PAGE.names), SOURCE).alias("page"))
+    return repeated.others(pages).drop(SOURCE).unionByName(rivals.join(repeated_ids, "id", "semi").select("page.*"))
 
 
 def _with_ids(pages: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -33,11 +38,18 @@ def upsert_pages(source: PageStore, files: DataFrame, target: PageStore) -> Data
     """Write ``source`` to ``target``, which may be the same store, with redumped pages replaced and new ones added.
 
     A rejected file goes to quarantine and leaves its stored page alone. Returns what happened to every page.
+    Untouched pages are not shuffled, and within the same store only the files with a redumped page are rewritten.
     """
     stored = source.pages(text=True)
     parsed = materialize(parse_files(files))
-    incoming = materialize(latest_pages(parsed, text=True))
-    target.replace(_with_ids(stored, incoming, "anti").unionByName(incoming), quarantine=rejected(parsed))
+    incoming = latest_pages(parsed)
+    ids = KeySet(accepted(parsed).select("id").dropna().distinct())
+    if target.root == source.root:
+        outdated = source.files_with(ids.candidates)
+        kept = ids.others(source.pages(text=True, files=outdated))
+        target.rewrite(outdated, kept.unionByName(incoming), quarantine=rejected(parsed))
+    else:
+        target.replace(ids.others(stored).unionByName(incoming), quarantine=rejected(parsed))
 
     after = target.pages().select(
         "id",
@@ -63,7 +75,8 @@ def upsert_pages(source: PageStore, files: DataFrame, target: PageStore) -> Data
 
 def redump_changes(pages: DataFrame, files: DataFrame) -> DataFrame:
     """The revisions that a newer dump ``added``, ``removed`` or shows with ``author_hidden``, on pages both have."""
-    new = materialize(latest_pages(parse_files(files), text=False))
+    without_text = F.transform("revision", lambda revision: revision.dropFields("text"))
+    new = latest_pages(materialize(parse_files(files).withColumn("revision", without_text).drop("page_xml")))
 
     def revisions(side: DataFrame, other: DataFrame, name: str) -> DataFrame:
         return unnest(_with_ids(side, other, "semi")).select(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +20,8 @@ QUARANTINE_SCHEMA = (
     StructType().add(SOURCE, "string").add("piece_no", "integer").add("reason", "string").add("page_xml", "string")
 )
 
-_WHOLE = "whole"
+_WHOLE, _REWRITE = "whole", "rewrite"
+_SUPERSEDED, _FILE = "superseded", "file_name"
 _TABLE = "table"
 
 # Sorted rows and a Bloom filter let a lookup by page id skip nearly everything, without a folder per page.
@@ -71,20 +73,41 @@ class PageStore:
         """Add a part that takes the place of all pages before it. Those stay on disk, and in use until it is done."""
         self.add(f"{_WHOLE}-{len(self.parts()) + 1}", pages, **set_aside)
 
-    def pages(self, text: bool = False, part: str | None = None, extra: str | None = None) -> DataFrame:
-        """The current pages, or those of one part. ``extra`` declares further stored columns to read."""
+    def rewrite(self, files: Sequence[str], pages: DataFrame, **set_aside: DataFrame) -> None:
+        """Add a part that takes the place of some ``files`` only, as ``files_with`` names them."""
+        names = self.spark.createDataFrame(pa.table({_FILE: pa.array(files, pa.string())}))
+        self.add(f"{_REWRITE}-{len(self.parts()) + 1}", pages, **set_aside, **{_SUPERSEDED: names})
+
+    def files_with(self, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The names of the files that hold the current pages which ``pick`` keeps of all, read without text."""
+        return [name for (name,) in pick(self._filed(schemas.PAGE_WITHOUT_TEXT)).select(_FILE).distinct().collect()]
+
+    def pages(
+        self, text: bool = False, part: str | None = None, extra: str | None = None, files: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current pages, or those of one part or some files. ``extra`` declares further stored columns to read."""
         schema = StructType(list(schemas.PAGE if text else schemas.PAGE_WITHOUT_TEXT))
         for column in StructType.fromDDL(extra) if extra else []:
             schema.add(column)
+        filed = self._filed(schema, part)
+        return (filed if files is None else filed.where(F.col(_FILE).isin(files))).select(*schema.names)
+
+    def _filed(self, schema: StructType, part: str | None = None) -> DataFrame:
+        """The pages with the name of their file. A filter on that name keeps the other files from being opened."""
         if not self._commits.in_use():
-            return self.spark.read.schema(schema).parquet(self.root).select(*schema.names)
-        folders: list[str] = []
+            return self.spark.read.schema(schema).parquet(self.root).select("*", f"_metadata.{_FILE}")
+        current: dict[str, str] = {}
         for name, folder in self.parts().items():
             if part is None and name.startswith(_WHOLE):
-                folders.clear()
+                current.clear()
             if part in (None, name):
-                folders.append(folder)
-        return self._read(folders, PAGES, schema)
+                current[name] = folder
+        rows = self._read(list(current.values()), PAGES, schema)
+        if not any(exists(self.spark, table_folder(folder, PAGES)) for folder in current.values()):
+            return rows.withColumn(_FILE, F.lit(""))
+        rewrites = [folder for name, folder in current.items() if name.startswith(_REWRITE)]
+        superseded = self._read(rewrites, _SUPERSEDED, StructType().add(_FILE, "string")).collect() if rewrites else []
+        return rows.select("*", f"_metadata.{_FILE}").where(~F.col(_FILE).isin([name for (name,) in superseded]))
 
     def page(self, page_id: int) -> DataFrame:
         """The rows of one page, with text."""

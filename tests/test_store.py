@@ -5,12 +5,12 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from editlife.plans.store import compaction, queries, updates
+from editlife.plans.store import compaction, deliveries, queries, updates
 from editlife.sources.page_store import PageStore, read_pages
 from editlife.sources.tables import SCHEMAS, read_table, table_path
 from tests import plain_xml
 from tests.comparing import assert_same_rows, sql_rows
-from tests.made_up_wiki import HOT_PAGE, as_frame, linear_page
+from tests.made_up_wiki import HOT_PAGE, as_frame, document, instant, linear_page, page
 
 
 @pytest.fixture(params=[("hot_spark", "odd_data"), ("spark", "small_data")], ids=["odd", "generated"])
@@ -148,3 +148,32 @@ def test_files_can_be_skipped_by_page_id(spark, source, target, tmp_path):
     for path in files:
         keys = [(row["ns"], row["id"]) for row in pq.read_table(path).to_pylist() if None not in (row["ns"], row["id"])]
         assert keys == sorted(keys)
+
+
+def test_an_upsert_in_place_rewrites_only_the_files_that_it_touches(spark, target):
+    for name, ids in {"touched": [1, 2], "untouched": [3]}.items():
+        target.add(name, as_frame(spark, "page_histories", [page(each, [], title="Old") for each in ids]).coalesce(1))
+    untouched = target.files_with(lambda pages: pages.where("id = 3"))
+    files = as_frame(spark, "page_files", [{"file_name": "f", "page_xml": document(page(1, [], title="New"))}])
+    updates.upsert_pages(target, files, target)
+    assert_same_rows(target.pages().select("id", "title"), [(1, "New"), (2, "Old"), (3, "Old")])
+    assert target.files_with(lambda pages: pages.where("id = 3")) == untouched
+
+
+def delivered(revision_id, edited, published, title="Old", parent_id=None):
+    row = {"revision_id": revision_id, "page_id": 1, "ns": 0, "title": title, "parent_id": parent_id}
+    return row | {"edited_at": instant(edited), "published_at": instant(published)}
+
+
+def test_an_imported_revision_is_no_move(spark):
+    rows = [delivered(1, 100, 101), delivered(2, 200, 201, "New"), delivered(3, 5, 301, "New")]
+    feed = as_frame(spark, "revision_feed", [*rows, rows[1], delivered(4, 400, 401, None)])
+    assert_same_rows(deliveries.page_moves(feed), [(1, 2, None, 200, 0, "New", 0, "Old")])
+
+
+def test_a_gap_is_a_parent_that_neither_feed_nor_store_holds(spark):
+    pages = as_frame(spark, "page_histories", [linear_page(1, (5, "ana")), linear_page(2, (5, "bo"))])
+    parents = {1: 1001, 2: 1, 3: 77, 4: 77, 5: 2001, 6: None}
+    rows = [delivered(each, 0, 10 * each, parent_id=parent) for each, parent in parents.items()]
+    found = deliveries.missing_parents(pages, as_frame(spark, "revision_feed", rows * 2))
+    assert_same_rows(found, [(1, 77, 2, 30), (1, 2001, 1, 50)])
