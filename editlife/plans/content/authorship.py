@@ -1,9 +1,9 @@
 """Who first wrote each passage of the current articles.
 
 A word is as old as the oldest context in which it still stands, as in de Alfaro and Shavlovsky's earliest plausible
-attribution (2013). A context is three words of one sentence, or its beginning or end, with at most one other word
-among them. So moving a sentence, or deleting and restoring it, changes nothing; rewording it credits only the new
-words; and case and punctuation are ignored, so copy-editing earns no credit.
+attribution (2013). A context is three words of one sentence with at most one other word among them, or the whole
+of a shorter sentence. So moving a sentence, or deleting and restoring it, changes nothing; rewording it credits only
+the new words; and case and punctuation are ignored, so copy-editing earns no credit.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,11 +70,10 @@ def author_totals(passages: DataFrame, dump_time: int) -> DataFrame:
 
 
 def _tokens(written: Column) -> Column:
-    """A hash of each word without case and punctuation, between marks for the sentence's beginning and end."""
+    """A hash of each word without case and punctuation. A sentence too short for a context is filled up."""
     bare = F.split(F.lower(F.regexp_replace(F.array_join(written, " "), _PUNCTUATION, "")), " ")
     hashes = F.zip_with(written, bare, lambda word, plain: F.xxhash64(F.when(plain == "", word).otherwise(plain)))
-    edge = F.array(F.lit(0).cast("long"))
-    return F.concat(edge, hashes, edge)
+    return F.concat(hashes, F.array_repeat(F.lit(0).cast("long"), len(_SHAPES[0]) - F.size(written)))
 
 
 def _contexts(sentences: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def _contexts(sentences: DataFrame) -> DataFrame:
     starts = sentences.select("*", F.posexplode("tokens").alias("start", "token"))
     shaped = starts.withColumn("shape", F.explode(F.lit([list(shape) for shape in _SHAPES])))
     slots = [F.col("start") + F.col("shape")[index] for index in range(3)]
-    covered = (F.struct((slot - 1).alias("word_no"), F.get("words", slot - 1).alias("word")) for slot in slots)
+    covered = (F.struct(slot.alias("word_no"), F.get("words", slot).alias("word")) for slot in slots)
     return (
         shaped.where(slots[-1] < F.size("tokens"))
         .withColumn("context", F.xxhash64(*(F.get("tokens", slot) for slot in slots)))

@@ -1,7 +1,8 @@
 """User names that pass for somebody else's."""
 
+from unicodedata import normalize
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,11 @@ def confusable_names(history: EditHistory) -> DataFrame:
 
 
 def _folded(name: Column) -> Column:
-    """The name in lower case and one normal form. Spark has no function for the latter."""
+    """The name in compatibility form with its case fully folded. Spark has a function for neither."""
 
     @F.arrow_udf("string")
     def fold(names: pa.Array) -> pa.Array:
-        return pc.utf8_lower(pc.utf8_normalize(names, "NFD"))
+        folded = (normalize("NFKC", normalize("NFKC", each).casefold()) for each in names.fill_null("").to_pylist())
+        return pa.array(folded, pa.string())
 
     return fold(name)

@@ -26,6 +26,11 @@ STORIES = {
     "old words in a new sentence": (
         [FOX, f"{FOX} Over a fox flies the owl."], [(0, FOX), (1, "Over a fox flies the owl.")]
     ),
+    "a common opening": (
+        ["It is a small town.", "It is a small town. It is governed by seven elected wardens."],
+        [(0, "It is a small town."), (1, "It is governed by seven elected wardens.")],
+    ),
+    "short sentences": (["See also.", "See below. See also."], [(1, "See below."), (0, "See also.")]),
     "hidden latest text": (["Word", None], [(0, "Word")]),
     "blank article": ([FOX, " \n"], []),
 }

@@ -2,13 +2,16 @@
 
 import math
 import random
+from collections import defaultdict
+from unicodedata import normalize
 
+import pytest
 from pyspark.sql import functions as F
 
 from editlife.functions.epochs import DAY
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.models.typical import typical_lives
-from editlife.plans.moderation import queries, rules, verdicts
+from editlife.plans.moderation import names, patrol, queries, rules, verdicts
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up_wiki import as_frame, instant, linear_page
 
@@ -59,3 +62,33 @@ def test_intervals_hold_the_true_typical_life(spark):
     found = typical_lives(EditHistory(as_frame(spark, "page_histories", pages))).collect()
     covered = sum(row.low <= math.expm1(truth[row.contributor]) <= row.high for row in found)
     assert 0.92 <= covered / len(truth) <= 0.98
+
+
+def test_names_are_confusable_in_any_case_and_unicode_form(spark):
+    pairs = [("Νίκος", "ΝΊΚΟΣ"), ("Straße", "STRASSE"), ("Admin", "Ａdmin"), ("Zo\u00eb", "Zoe\u0308")]
+    editors = [*(name for pair in pairs for name in pair), "Zoe", "STRASSE"]
+    history = EditHistory(as_frame(spark, "page_histories", [linear_page(1, *enumerate(editors))]))
+    expected = [("ΝΊΚΟΣ", 1, 1, "Νίκος"), ("STRASSE", 2, 3, "Straße"), ("Ａdmin", 1, 5, "Admin")]
+    assert_same_rows(names.confusable_names(history), [*expected, ("Zoe\u0308", 1, 7, "Zo\u00eb")])
+
+
+@pytest.mark.parametrize("session, data", [("hot_spark", "odd_data"), ("spark", "small_data")])
+def test_confusable_names_one_account_at_a_time(request, session, data):
+    spark, data = request.getfixturevalue(session), request.getfixturevalue(data)
+    starts, oldest, expected = defaultdict(list), {}, []
+    for edit in sql_rows(data, "clean_edits"):
+        if edit["is_registered"]:
+            starts[edit["contributor"]].append(edit["start_epoch"])
+    for first, name in sorted((min(times), name) for name, times in starts.items()):
+        resembled = oldest.setdefault(normalize("NFKD", name).upper(), name)
+        expected += [(name, len(starts[name]), first, resembled)] * (resembled != name)
+    assert_same_rows(queries.confusable_names(spark, data), expected)
+
+
+def test_revert_delays_count_by_the_hour_in_which_the_undone_edit_was_saved(spark):
+    def undone(page_id, saved, delay, restorer="guard"):
+        return linear_page(page_id, (0, "ana", "sound"), (saved, "vandal", "junk"), (saved + delay, restorer, "sound"))
+
+    pages = [undone(1, 3599, 10), undone(2, DAY + 5, 110), undone(3, 3600, 7200), undone(4, 3600, 1, "vandal")]
+    found = patrol.revert_delays_by_hour(EditHistory(as_frame(spark, "page_histories", pages)))
+    assert_same_rows(found, [(0, 2, 60.0, 100.0), (1, 1, 7200.0, 7200.0)])
