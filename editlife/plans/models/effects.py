@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlife.operators.groups import Groups
 from editlife.plans.history.edits import EditHistory
-from editlife.sources.folders import materialize, materialize_with
+from editlife.sources.folders import materialize, materialize_with, release
 
 
 def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: float = 0.005) -> DataFrame:
@@ -48,7 +48,7 @@ def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: f
         F.sum(F.col("deviation") - F.col("page_share") * F.col("page_deviation")).alias("residual"),
         F.lit(0.0).alias("effect"),
     )
-    state = materialize(state.withColumn("direction", residual / weight))
+    state = stored = materialize(state.withColumn("direction", residual / weight))
     while True:
         state, (error, squares, curvature, mixed, product_squares) = materialize_with(
             with_product(state),
@@ -58,6 +58,8 @@ def page_adjusted_effects(history: EditHistory, ridge: float = 5.0, tolerance: f
             F.sum(residual * product / weight),
             F.sum(product * product / weight),
         )
+        release(stored)
+        stored = state
         if error is None or error <= tolerance:
             return state.select("contributor", "edits", F.exp("effect").alias("life_factor"))
         step = squares / curvature

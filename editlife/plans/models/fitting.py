@@ -1,10 +1,11 @@
 """What the models share: fitting, saving, applying and judging them."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +15,36 @@ from editlife.functions.aggregates import count_where
 from editlife.sources.commits import Versions
 
 
-def fit(
-    estimator: Estimator, rows: DataFrame, features: Sequence[str], anchors: Sequence[Mapping[str, float]] = ()
-) -> PipelineModel:
-    """Fit to ``rows``.
-
-    Each anchor adds one row of those targets with all features 0, so that no input is too poor to fit.
-    """
-    targets = list(anchors[0]) if anchors else []
+def fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], targets: Sequence[str] = ()) -> PipelineModel:
+    """Fit to the ``features`` and ``targets`` of ``rows``."""
     examples = rows.select(*(F.col(name).cast("double") for name in [*features, *targets]))
-    for anchor in anchors:
-        values = [F.lit(float(anchor.get(name, 0))) for name in examples.columns]
-        examples = examples.union(rows.sparkSession.range(1, numPartitions=1).select(*values))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return PipelineModel([assembler, estimator.fit(assembler.transform(examples))])
 
 
+def formula(name: str, expression: str) -> Transformer:
+    """A stage of a model that adds a column, and is saved with the model."""
+    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")
+
+
+def require_finite(*parameters: float) -> None:
+    if not all(map(math.isfinite, parameters)):
+        raise ArithmeticError(f"the fit has diverged to {parameters}")
+
+
 def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """A ridge logistic regression.
+    """A ridge logistic regression. Unless both labels occur, every risk is the label's smoothed share.
 
     With so few features Newton's method reaches the optimum in a handful of passes over the rows, and so closely
     that the model does not depend on how they are partitioned.
     """
+    positives, count = rows.agg(count_where(F.col(label)), F.count(label)).first()
+    if positives in (0, count):
+        return PipelineModel([formula("risk", f"{(positives + 1) / (count + 2)!r}D")])
     regression = GeneralizedLinearRegression(family="binomial", labelCol=label, predictionCol="risk", regParam=0.005)
-    return fit(regression, rows, features, [{label: 0}, {label: 1}])
+    model = fit(regression, rows, features, [label])
+    require_finite(model.stages[-1].intercept, *model.stages[-1].coefficients)
+    return model
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:

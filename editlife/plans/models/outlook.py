@@ -1,7 +1,8 @@
 """Predicting, at the moment an edit is saved, how it will fare."""
 
+import math
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,16 @@ from editlife.functions.epochs import DAY
 from editlife.operators.groups import scan
 from editlife.operators.running import last_known, least_so_far, preceding, running_sum
 from editlife.plans.history.edits import EditHistory, Timelines
-from editlife.plans.models.fitting import fit, fit_classifier, rank_correlation, ranking_quality, save_model, with_risk
+from editlife.plans.models.fitting import (
+    fit,
+    fit_classifier,
+    formula,
+    rank_correlation,
+    ranking_quality,
+    require_finite,
+    save_model,
+    with_risk,
+)
 from editlife.plans.scoring.revisions import REVISION_KEY
 from editlife.reporting import RunReport
 from editlife.sources.folders import materialize
@@ -26,7 +36,6 @@ _TYPICAL_LOG_LIFE, _TYPICAL_SHORT_SHARE, _PRIOR_EDITS = 11.0, 0.2, 2
 
 # The survival model counts in years. Its optimiser starts from a life of one unit and diverges if that is a second.
 _YEAR = 365 * DAY
-_LONGEST_PREDICTION = 1000 * _YEAR
 
 
 def edit_features(history: EditHistory) -> DataFrame:
@@ -124,12 +133,8 @@ def predicted_lives(
             "has_ended": ~F.col("is_live") & (start + F.col("life") < trained_until),
         }
     )
-    regression = AFTSurvivalRegression(
-        labelCol="observed", censorCol="has_ended", quantileProbabilities=[0.5], quantilesCol="median", tol=1e-4
-    )
-    anchors = [{"observed": QUICK_SECONDS / _YEAR, "has_ended": 1}, {"observed": 1, "has_ended": 1}]
     with report.stage("fit"):
-        model = fit(regression, seen, _feature_names(edits), anchors)
+        model = _fit_median_years(seen, _feature_names(edits))
         save_model(edits.sparkSession, model, model_folder)
     predicted = with_predicted_life(model, edits.where(start >= trained_until)).select(
         *REVISION_KEY, "life", "is_live", "predicted_life"
@@ -138,8 +143,20 @@ def predicted_lives(
     return predicted
 
 
+def _fit_median_years(seen: DataFrame, features: list[str]) -> PipelineModel:
+    """Without ended lives of different lengths there is nothing to fit, and the mean time seen so far stands in."""
+    ended = F.when(F.col("has_ended"), F.col("observed"))
+    can_fit, mean = seen.agg(F.min(ended) < F.max(ended), F.avg("observed")).first()
+    if not can_fit:
+        return PipelineModel([formula("median", f"{mean or 0.0!r}D")])
+    regression = AFTSurvivalRegression(labelCol="observed", censorCol="has_ended", tol=1e-4)
+    assembler, weibull = fit(regression, seen, features, ["observed", "has_ended"]).stages
+    require_finite(weibull.scale, weibull.intercept, *weibull.coefficients)
+    return PipelineModel([assembler, weibull, formula("median", f"prediction * {math.log(2) ** weibull.scale!r}D")])
+
+
 def with_predicted_life(model: PipelineModel, edits: DataFrame) -> DataFrame:
-    """Apply a model from ``predicted_lives`` to rows of ``edit_features``."""
-    median = vector_to_array("median")[0] * _YEAR - 1
-    bounded = F.least(F.greatest(median, F.lit(0.0)), F.lit(float(_LONGEST_PREDICTION)))
-    return model.transform(edits).select(*edits.columns, bounded.alias("predicted_life"))
+    """Apply a model from ``predicted_lives`` to rows of ``edit_features``. A prediction that is not finite fails."""
+    median = F.col("median") * _YEAR - 1
+    finite = F.when(median < math.inf, median).otherwise(F.raise_error("the model predicts a life that is not finite"))
+    return model.transform(edits).select(*edits.columns, F.greatest(finite, F.lit(0.0)).alias("predicted_life"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editlife.plans.history.edits import EditHistory, read_history
 from editlife.plans.models import bad_actors, outlook, queries, segments
-from editlife.plans.models.fitting import load_model, with_risk
+from editlife.plans.models.fitting import fit_classifier, formula, load_model, require_finite, save_model, with_risk
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
 from editlife.sources.tables import read_table
@@ -133,3 +133,27 @@ def test_effects_are_within_a_percent_of_the_exact_fit(request, session, data):
 def test_odd_rows_get_finite_predictions(spark, odd_data, name):
     predictions = getattr(queries, name)(spark, odd_data).toPandas().iloc[:, -1]
     assert len(predictions) and np.isfinite(predictions).all()
+
+
+def test_from_ten_thousand_edits_on_lifetimes_are_predicted_better(spark, small_data, tmp_path):
+    report = RunReport("test")
+    history = read_history(spark, small_data.replace("sf0.01", "sf0.1"), text=True)
+    outlook.predicted_lives(history, str(tmp_path), report)
+    assert report.figures["rows"] >= 10_000 and report.figures["Spearman correlation"] >= 0.25
+
+
+@pytest.mark.parametrize("labels, risk", [([], 0.5), ([True] * 3, 0.8), ([True, False, False, False] * 2, 0.25)])
+def test_a_classifier_learns_from_the_given_rows_alone(spark, tmp_path, labels, risk):
+    rows = spark.createDataFrame([(float(n // 4), label) for n, label in enumerate(labels)], "x double, label boolean")
+    save_model(spark, fit_classifier(rows, ["x"], "label"), str(tmp_path))
+    unseen = spark.createDataFrame([(0.0,)], "x double")
+    assert with_risk(load_model(spark, str(tmp_path)), unseen).first().risk == pytest.approx(risk)
+
+
+@pytest.mark.parametrize("value", ["nan", "inf"])
+def test_a_model_that_is_not_finite_raises(spark, value):
+    with pytest.raises(ArithmeticError):
+        require_finite(1.0, float(value))
+    with pytest.raises(Exception, match="not finite"):
+        outlook.with_predicted_life(formula("median", f"double('{value}')"), spark.range(1)).collect()
+    assert outlook.with_predicted_life(formula("median", "1e6D"), spark.range(1)).first().predicted_life > 3e13
