@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from editlife.functions.aggregates import count_where
 from editlife.operators.groups import salted_join
-from editlife.sources.folders import materialize, materialize_with
+from editlife.sources.folders import materialize, materialize_with, release
 
 ROOTED, ORPHANED, CYCLIC = "rooted", "orphaned", "cyclic"
 
@@ -35,8 +35,9 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     entries, (left,) = materialize_with(state.join(wanted, _NODE, "semi"), count_where(pending))
     before = None
     while left and left != before:
-        before = left
+        before, earlier = left, entries
         entries, (left,) = materialize_with(_jumped(entries, entries), count_where(pending))
+        release(earlier)
 
     traced = _jumped(state, entries)
     ends = F.col("status").isin(ROOTED, ORPHANED)

@@ -1,14 +1,14 @@
 """Communities of a weighted graph by modularity, after the Louvain method (Blondel et al., 2008)."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlife.operators.graphs import composed, relabelled
 from editlife.operators.groups import Groups, salted_join
-from editlife.sources.folders import materialize, materialize_with
-
-_MAX_SWEEPS_PER_LEVEL = 12
-_LINK = ["node", "mover", "degree", "weight"]
+from editlife.operators.lookups import MAX_BROADCAST_ROWS
+from editlife.sources.folders import materialize, materialize_with, release
 
 # Nodes move at the same time, each as if the others stayed. Letting only this share move keeps pairs from swapping.
 _MOVING_SHARE = 0.7
@@ -17,65 +17,89 @@ _MOVING_SHARE = 0.7
 def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``node`` and its community's ``label``, for symmetric edges ``(node, other, weight)`` with integer weights.
 
-    Nodes move to the neighbouring community that raises modularity most, until their moves promise less than
-    ``min_gain``. Only then does each community become a node, since that cannot be undone. The same is done again
-    until a level gains less than ``min_gain``. The result is the same on every run.
+    Nodes move to the neighbouring community that raises modularity most, for as many sweeps as it takes until their
+    moves promise less than ``min_gain``. Only then does each community become a node, since that cannot be undone.
+    The same is done again until a level gains less than ``min_gain``. The result is the same on every run.
     """
-    graph = materialize(edges)
-    nodes, total, quality = _alone(graph)
-    labels = nodes.select("node", "label")
-    level = 0
-    while total:
+    graph, labels = materialize(edges), None
+    for level in count():
         by_node = Groups.measure(graph, "node")
-        between = by_node.join(graph.where(F.col("node") != F.col("other")), nodes)
-        links = materialize(between.select("other", "node", "degree", "weight").toDF(*_LINK))
-        for sweep in range(_MAX_SWEEPS_PER_LEVEL):
-            moved = _moved(links, by_node, nodes, total, seed=level * _MAX_SWEEPS_PER_LEVEL + sweep)
-            nodes, (promised,) = materialize_with(moved, F.sum("promised"))
-            if promised < min_gain:
-                break
-        graph = materialize(
-            relabelled(graph, by_node, nodes).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+        settled, gain = _settled(graph, by_node, min_gain, level)
+        spent = [graph, settled, labels] if level else [graph]
+        labels = materialize(composed(labels, settled)) if level else settled
+        if gain < min_gain:
+            release(*spent)
+            return labels.select("node", "label")
+        merged = relabelled(graph, by_node, settled).groupBy("node", "other")
+        graph = materialize(merged.agg(F.sum("weight").alias("weight")))
+        release(*spent)
+
+
+def _settled(graph: DataFrame, by_node: Groups, min_gain: float, level: int) -> tuple[DataFrame, float]:
+    """The ``label`` at which each node comes to rest, and the modularity gained over every node being alone.
+
+    Each sweep measures the labels that it starts from. Moves that did not raise modularity are taken back and tried
+    again by half as many nodes, but always by one, so the sweeps end on any graph.
+    """
+    degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
+    best, (size, total) = materialize_with(degrees.withColumn("label", F.col("node")), F.count("*"), F.sum("degree"))
+    if not total:
+        return best, 0.0
+    between = by_node.join(graph.where(F.col("node") != F.col("other")), best)
+    links = materialize(between.select("other", "node", "degree", "weight").toDF("node", "mover", "degree", "weight"))
+    nodes, share, reached = best, _MOVING_SHARE, []
+    for sweep in count():
+        choices = _choices(_offers(links, by_node, nodes, size), total)
+        lot = F.when(F.col("promised") > 0, _lot("node", F.lit(level), F.lit(sweep)))
+        judged, (quality, *outlook) = materialize_with(
+            choices.withColumn("lot", lot), F.sum("held"), F.sum("promised") * (2 / total), F.min("lot")
         )
-        merged, _, reached = _alone(graph)
-        if reached > quality:
-            labels = materialize(composed(labels, nodes)) if level else nodes.select("node", "label")
-        if reached - quality < min_gain:
-            break
-        nodes, quality, level = merged, reached, level + 1
-    return labels
-
-
-def _alone(graph: DataFrame) -> tuple[DataFrame, int, float]:
-    """Every node as a community of its own, the sum of their degrees, and the modularity of that partition."""
-    loops = F.sum(F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0))
-    nodes, (total, inside, squares) = materialize_with(
-        graph.groupBy("node").agg(F.col("node").alias("label"), F.sum("weight").alias("degree"), loops.alias("loops")),
-        F.sum("degree"),
-        F.sum("loops"),
-        F.sum(F.pow("degree", 2)),
-    )
-    return (nodes, total, inside / total - squares / total**2) if total else (nodes, 0, 0.0)
+        if not reached or quality > reached[-1]:
+            release(best)
+            best, (promised, first_lot), share = judged, outlook, _MOVING_SHARE
+            reached.append(quality)
+        else:
+            release(judged)
+            share /= 2
+        if promised * share < min_gain:
+            release(links)
+            return best, float(reached[-1] - reached[0]) / total
+        moves = F.col("lot") <= max(share, first_lot)
+        nodes = best.withColumn("label", F.when(moves, F.col("choice")).otherwise(F.col("label")))
+
 
+def _offers(links: DataFrame, by_node: Groups, nodes: DataFrame, size: int) -> DataFrame:
+    """Each ``node`` offers its community, of that ``volume``, to every neighbouring ``mover`` and to itself.
 
-def _moved(links: DataFrame, by_node: Groups, nodes: DataFrame, total: int, seed: int) -> DataFrame:
-    """One sweep. Over ``links`` each ``node`` offers its community to a neighbouring ``mover`` of that ``degree``."""
+    While the nodes are few enough to broadcast, the links stay where they lie and are summed up there.
+    """
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = salted_join(nodes.select("node", "label", "degree"), volumes, ["label"])
-    offers = by_node.join(links.where(_lot("mover", seed) < _MOVING_SHARE), placed.drop("degree"))
-    own = placed.withColumns({"mover": F.col("node"), "weight": F.lit(0)})
-    options = (
-        offers.unionByName(own)
-        .groupBy("mover", "degree", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("mover") == F.col("node")).alias("is_own"))
+    members = nodes.select("node", "label", "degree")
+    if size <= MAX_BROADCAST_ROWS:
+        placed = members.join(F.broadcast(volumes), "label")
+        offers = links.join(F.broadcast(placed.drop("degree")), "node")
+    else:
+        placed = salted_join(members, volumes, ["label"])
+        offers = by_node.join(links, placed.drop("degree"))
+    return offers.unionByName(placed.withColumns({"mover": F.col("node"), "weight": F.lit(0)}))
+
+
+def _choices(offers: DataFrame, total: int) -> DataFrame:
+    """Each node's best ``choice``, the weight beyond chance that it has ``held`` at home, and what is ``promised``."""
+    options = offers.groupBy("mover", "degree", "label", "volume").agg(
+        F.sum("weight").alias("weight"), F.bool_or(F.col("mover") == F.col("node")).alias("is_own")
     )
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total)
+    # Decimals add up to the same in any order.
+    gain = (F.col("weight") - F.col("degree") * (others / total)).cast("decimal(24, 9)")
+    held = F.max(F.when(F.col("is_own"), gain))
     return options.groupBy(F.col("mover").alias("node"), "degree").agg(
-        F.max_by("label", F.struct(gain, "is_own", _lot("label", seed), "label")).alias("label"),
-        ((F.max(gain) - F.max(F.when(F.col("is_own"), gain))) * (2 / total)).alias("promised"),
+        F.max(F.when(F.col("is_own"), F.col("label"))).alias("label"),
+        F.max_by("label", F.struct(gain, "is_own", _lot("label"), "label")).alias("choice"),
+        held.alias("held"),
+        (F.max(gain) - held).alias("promised"),
     )
 
 
-def _lot(name: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64(name, F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+def _lot(*seeds: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*seeds), F.lit(1 << 20)) / (1 << 20)

@@ -1,7 +1,7 @@
 """Iterative algorithms on a table of edges ``(node, other, weight)``.
 
 Each pass joins the edges to a table of nodes, with hubs salted, and writes its result to the shared folder. So the
-plans stay short and a lost executor costs one pass at most.
+plans stay short and a lost executor costs one pass at most. A pass is freed once the next has been written.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlife.operators.groups import Groups, salted_join
-from editlife.sources.folders import materialize, materialize_with
+from editlife.sources.folders import materialize, materialize_with, release
 
 _RANK_STEPS_PER_PASS = 4
 
@@ -53,14 +53,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     # The first pass starts from nothing and so finds the intakes. After it, ranks are kept at a mean of 1.
     given = 1.0
     ranks = advanced(nodes.withColumn("before", F.lit(0.0)), given).withColumn("intake", rank)
+    release(edges)
+    state = nodes
     while True:
+        earlier = state
         state, (total, stranded, moved) = materialize_with(
             ranks,
             F.sum(rank),
             F.sum(F.when(F.col("outflow") == 0, rank).otherwise(0)),
             F.max(F.abs(rank - F.col("before")) / F.col("intake")),
         )
+        release(earlier)
         if not size or moved <= given * tolerance / 2:
+            release(steps)
             return state.select("node", (rank / (total or 1)).alias("rank"))
         given = 1 - damping + damping * stranded / total
         ranks = advanced(state.select("node", "outflow", "intake", (rank * (size / total)).alias("before")), given)
@@ -94,8 +99,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(
             materialize(nearby.groupBy("node").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("label")))
         )
-        merged = relabelled(edges, Groups.measure(edges, "node"), levels[-1])
+        earlier, merged = edges, relabelled(edges, Groups.measure(edges, "node"), levels[-1])
         edges, (left,) = materialize_with(merged.where(F.col("node") != F.col("other")).distinct(), F.count("*"))
+        release(earlier)
         if not left:
             break
     labels = levels.pop()

@@ -1,48 +1,46 @@
-"""Exact Jaccard self-join of sets that are stored one member per row."""
+"""Exact Jaccard self-join of sets that are stored one member per row.
+
+With the items ordered rarest first, the first m + 1 items that two similar sets share lie among the first few of
+each. If items are dealt into m classes, two of those are in one class (Wang et al., 2016). So sets meet only on such
+pairs of items, which even popular items rarely form. A pair that meets is first held against a bit sketch of both
+sets (Sandes, Teodoro and Melo, 2020), and only then counted. No pair is missed, and no set is gathered into one row.
+"""
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editlife.functions.aggregates import count_where, each_between
+from editlife.functions.epochs import floor_div
 from editlife.operators.groups import Groups, salted_join, scan
 from editlife.operators.running import group_size, position
 from editlife.sources.folders import materialize
 
+_SIGNATURE = ["tier", "first", "second"]
+_SKETCH = ["sketch_low", "sketch_high"]
+
+# The pairs of one signature are spread over as many tasks as it takes to give each about this many.
+_PAIRS_PER_SALT = 100_000
+
 
 def similar_sets(
     members: DataFrame, threshold: Fraction, min_size: int = 1, by_item: Groups | None = None
 ) -> DataFrame:
-    """``owner_a < owner_b``, ``shared`` and ``similarity`` of all similar sets among distinct ``(owner, item)`` rows.
+    """``owner_a < owner_b``, ``shared`` and ``similarity`` of all similar sets in distinct ``(owner, item)`` rows."""
+    members = materialize(members)
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *_sketches()).where(F.col("size") >= min_size)
+    sized = materialize(salted_join(members, sets, ["owner"]))
+    counted = (by_item or Groups.measure(sized, "item")).scan(sized, ["owner"], owners=group_size())
+    ranked = scan(counted, ["owner"], ["owners", "item"], place=position())
+    ranked = materialize(ranked.where(F.col("owners") > 1).drop("owners"))
 
-    Prefix filtering (Xiao et al., 2008): with the items ordered rarest first, two similar sets must share one of
-    their first few. Pairs meet only on those, so an item that is in a third of all sets pairs up nobody unless
-    their sets consist of such items. No pair is missed, and no set is ever gathered into one row.
-    """
-    if by_item is None:
-        members = materialize(members)
-        by_item = Groups.measure(members, "item")
-    counted = by_item.scan(members, ["owner"], owners=group_size())
-    ranked = scan(counted, ["owner"], ["owners", "item"], place=position(), size=group_size())
-    ranked = materialize(ranked.where((F.col("size") >= min_size) & (F.col("owners") > 1)).drop("owners"))
-
-    def side(name: str, overlap: Fraction) -> DataFrame:
-        from_here = F.col("size") - F.col("place") + 1
-        prefix = ranked.where(_at_least(from_here, overlap, F.col("size")))
-        return prefix.select(
-            "item", F.col("owner").alias(name), F.col("size").alias(f"{name}_size"), from_here.alias(f"{name}_left")
-        )
-
-    def by_size(name: str) -> Column:
-        return F.struct(F.col(f"{name}_size").alias("size"), F.col(name).alias("owner"))
-
-    sizes = F.col("small_size") + F.col("large_size")
-    needed = threshold / (1 + threshold)
+    needed, sizes = threshold / (1 + threshold), F.col("small.size") + F.col("large.size")
+    differing = sum(F.bit_count(F.col("small")[name].bitwiseXOR(F.col("large")[name])) for name in _SKETCH)
     candidates = materialize(
-        salted_join(side("large", threshold), side("small", 2 * needed), ["item"])
-        .where(by_size("small") < by_size("large"))
-        .where(_at_least(F.least("small_left", "large_left"), needed, sizes))
-        .select("small", "large", "small_size", "large_size")
+        meetings(_signatures(ranked, threshold))
+        .where((F.col("small") < F.col("large")) & _at_least(sizes - differing, 2 * needed, sizes))
+        .select(F.col("small.owner").alias("small"), F.col("large.owner").alias("large"), sizes.alias("sizes"))
         .distinct()
     )
     shared = (
@@ -51,12 +49,74 @@ def similar_sets(
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
     )
-    return shared.where(_at_least(F.col("shared"), needed, sizes)).select(
+    return shared.where(_at_least(F.col("shared"), needed, F.col("sizes"))).select(
         F.least("small", "large").alias("owner_a"),
         F.greatest("small", "large").alias("owner_b"),
         "shared",
-        (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"),
+        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
+    )
+
+
+def meetings(signatures: DataFrame) -> DataFrame:
+    """The sets ``small`` and ``large`` that share a signature, salted by the product of the two sides' counts."""
+    is_small, salts = F.col("is_small"), F.col("salts")
+    pairs = count_where(is_small).cast("double") * F.count("*")
+    loads = signatures.groupBy(*_SIGNATURE).agg(F.count("*").alias("sets"), pairs.alias("pairs"))
+    useful = loads.where(F.col("pairs") > 1).select(
+        *_SIGNATURE, F.least(F.ceil(F.col("pairs") / _PAIRS_PER_SALT), F.ceil(F.sqrt("sets"))).alias("salts")
     )
+    loaded = materialize(salted_join(signatures, useful, _SIGNATURE))
+    large = loaded.select(*_SIGNATURE, F.pmod(F.xxhash64("set"), salts).alias("salt"), F.col("set").alias("large"))
+    every_salt = each_between(F.lit(0).cast("long"), salts - 1).alias("salt")
+    small = loaded.where(is_small).select(*_SIGNATURE, every_salt, F.col("set").alias("small"))
+    # The number of tasks is fixed because adaptive execution goes by the bytes that enter, not the pairs that leave.
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return large.repartition(tasks, *_SIGNATURE, "salt").join(small.hint("merge"), [*_SIGNATURE, "salt"])
+
+
+def _signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``set``'s pairs of early items of one class, for the ``tier`` of every set that it could be the larger of.
+
+    The smaller set's size decides the tier, and with it the number of classes. The smaller set must share more of its
+    items, so only the signatures that ``is_small`` marks serve for that side. A tier without classes pairs each item
+    with itself.
+    """
+    size, small_share = F.col("size"), 2 * threshold / (1 + threshold)
+    classes = F.floor(F.pow(2, F.col("tier")))
+
+    def tier_of(small_size: Column) -> Column:
+        overlap = _share_of(small_size, small_share)
+        return F.when(overlap < 2, -1).otherwise(F.greatest(F.floor(F.log2(overlap)) - 2, F.lit(0)))
+
+    def is_early(share: Fraction) -> Column:
+        return F.col("place") <= size - _share_of(size, share) + classes + 1
+
+    tiered = ranked.withColumn("tier", each_between(tier_of(_share_of(size, threshold)), tier_of(size)))
+    entry = F.struct("place", "item", ((F.col("tier") == tier_of(size)) & is_early(small_share)).alias("is_small"))
+    item_class = F.pmod(F.xxhash64("item"), F.greatest(classes, F.lit(1)))
+    by_class = (
+        tiered.where(is_early(threshold))
+        .groupBy(F.struct(size, "owner", *_SKETCH).alias("set"), "tier", item_class)
+        .agg(F.collect_list(entry).alias("entries"))
+    )
+    paired = by_class.withColumn("first", F.explode("entries")).withColumn("second", F.explode("entries"))
+    gap = F.col("second.place") - F.col("first.place")
+    items = (F.col(name)["item"].alias(name) for name in ("first", "second"))
+    in_order = paired.where(F.when(classes > 0, gap > 0).otherwise(gap == 0))
+    return materialize(in_order.select("tier", *items, "set", "second.is_small"))
+
+
+def _sketches() -> list[Column]:
+    """Each item flips one bit, so two sketches differ in no more bits than their sets do in items."""
+    spot = F.hash("item")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot)
+    word = F.pmod(F.shiftright(spot, 6), F.lit(len(_SKETCH)))
+    return [F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_SKETCH)]
+
+
+def _share_of(whole: Column, share: Fraction) -> Column:
+    """Rounded up."""
+    return -floor_div(whole * -share.numerator, share.denominator)
 
 
 def _at_least(count: Column, share: Fraction, whole: Column) -> Column:

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from editlife.operators import communities
 from editlife.operators.chains import trace_to_roots
 from editlife.operators.communities import modularity_communities
 from editlife.operators.graphs import both_ways, connected_components, pagerank
+from editlife.operators.groups import Groups
 from editlife.operators.similarity import similar_sets
 from editlife.plans.network import queries
 from editlife.session import session_settings
@@ -125,3 +127,15 @@ def test_communities_cover_everybody_and_are_denser_than_chance(spark, small_dat
             inside[name] += edge["replacements"] * (members[name].community == members[other].community)
     assert all(members[name].inside_share == pytest.approx(inside[name] / degree[name]) for name in degree)
     assert inside.total() / degree.total() - sum((part / degree.total()) ** 2 for part in volume.values()) > 0.25
+
+
+def test_a_level_takes_as_many_sweeps_as_it_needs_and_frees_them(spark, tmp_path, monkeypatch):
+    sweeps, choices = [], communities._choices
+    monkeypatch.setattr(communities, "_MOVING_SHARE", 0.05)
+    monkeypatch.setattr(communities, "_choices", lambda *arguments: sweeps.append(1) or choices(*arguments))
+    monkeypatch.setattr("editlife.sources.folders.shared_folder", lambda _: str(tmp_path))
+    edges = [(f"{group} {a}", f"{group} {b}", 1) for group in "abcdef" for a, b in combinations(range(4), 2)]
+    settled, _ = communities._settled(both_ways(spark.createDataFrame(edges, EDGES)), Groups(("node",)), 1e-6, 0)
+    found = {(row.node[0], row.label) for row in settled.collect()}
+    assert len(sweeps) > 12 and len(found) == len({label for _, label in found}) == 6
+    assert len(list(tmp_path.iterdir())) == 1
