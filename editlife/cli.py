@@ -21,8 +21,8 @@ from editlife.plans.store import compaction, updates
 from editlife.reporting import RunReport
 from editlife.session import get_session
 from editlife.sources.commits import Versions
-from editlife.sources.database import open_database
-from editlife.sources.dumps import read_dump_lines
+from editlife.sources.database import CONNECTIONS, Database, open_database
+from editlife.sources.dumps import dump_groups, read_dump_lines
 from editlife.sources.page_store import PageStore, read_pages
 from editlife.sources.page_xml import read_page_files
 from editlife.streaming.alerts import Watchlist
@@ -42,6 +42,10 @@ _OUTPUT = "--output", {"required": True, "help": "the folder to write"}
 _TARGET = "--output", {"help": "the store to write; by default the store itself"}
 _RESULT = "--output", {"help": "a new Parquet folder for the result; without it the first rows are shown"}
 _DATABASE = "--database", {"required": True, "help": "a jdbc: URL, or a folder for Parquet tables"}
+_JDBC_OPTIONS = [
+    ("--jdbc-class", {"help": "the class that implements the jdbc: URL, such as org.postgresql.Driver"}),
+    ("--connections", {"type": int, "default": CONNECTIONS, "help": "the most database connections at a time"}),
+]
 _DUMP_TIME = "--dump-time", {"required": True, "type": int, "help": "when the dump was made, in epoch seconds"}
 _END_TIME = "--end-time", {"type": int, "default": FEED_END_TIME, "help": "up to when lives count, in epoch seconds"}
 _FILES = "files", {"help": "a folder of single-page XML files, or the output of split"}
@@ -52,7 +56,7 @@ _MODEL = "--model", {"required": True, "help": "the folder of the model's versio
 
 def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
     def register(handler: Handler) -> Handler:
-        _COMMANDS[name] = handler, arguments
+        _COMMANDS[name] = handler, [*arguments, *(_JDBC_OPTIONS if _DATABASE in arguments else [])]
         return handler
 
     return register
@@ -65,6 +69,10 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show()
 
 
+def _database(spark: SparkSession, options: Namespace, location: str | None = None) -> Database:
+    return open_database(spark, location or options.database, options.jdbc_class, options.connections)
+
+
 def _history(spark: SparkSession, options: Namespace) -> EditHistory:
     return EditHistory(read_pages(spark, *options.stores, text=True), options.dump_time)
 
@@ -84,7 +92,7 @@ def _audit_dumps(spark: SparkSession, options: Namespace) -> None:
 @_command("audit-ranges", _DUMPS, _RESULT)
 def _audit_ranges(spark: SparkSession, options: Namespace) -> None:
     """Check dumps for pages outside the id range in their name, and for overlaps."""
-    _deliver(splitting.audit_id_ranges(read_dump_lines(spark, *options.dumps)), options.output)
+    _deliver(splitting.audit_id_ranges(*dump_groups(spark, *options.dumps)), options.output)
 
 
 @_command("split", _DUMPS, _OUTPUT)
@@ -149,13 +157,13 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score the contributors of page stores and publish the table."""
     rules = ScoringRules(**{rule.name: getattr(options, rule.name) for rule in fields(ScoringRules)})
-    publishing.publish_scores(spark, options.stores, open_database(spark, options.database), options.table, rules)
+    publishing.publish_scores(spark, options.stores, _database(spark, options), options.table, rules)
 
 
 @_command("flag", _STORES, _DUMP_TIME, _DATABASE, ("--table", {"default": publishing.SCORE_TABLE}))
 def _flag(spark: SparkSession, options: Namespace) -> None:
     """Flag likely bad actors from the published scores, with their shortest-lived edits as evidence."""
-    database = open_database(spark, options.database)
+    database = _database(spark, options)
     publishing.publish_flags(publishing.read_scores(database, options.table), database, _history(spark, options))
 
 
@@ -165,19 +173,19 @@ def _update_scores(spark: SparkSession, options: Namespace) -> None:
     running = incremental.RunningScores(spark, options.output, options.end_time)
     feed = spark.read.schema(schemas.FEED_REVISION).parquet(options.feed)
     incremental.apply_feed_by_month(running, _history(spark, options), feed)
-    open_database(spark, options.database).overwrite(publishing.RUNNING_TABLE, running.scores())
+    _database(spark, options).overwrite(publishing.RUNNING_TABLE, running.scores())
 
 
 @_command("export", _STORES, _DATABASE, ("--table", {"default": publishing.REVISION_TABLE}))
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write one row per article revision to a working table."""
-    publishing.export_revisions(spark, options.stores, open_database(spark, options.database), options.table)
+    publishing.export_revisions(spark, options.stores, _database(spark, options), options.table)
 
 
 @_command("rank", _DUMPS, _DUMP_TIME, _OUTPUT, _DATABASE, ("--table", {"default": ranked_run.RANKED_TABLE}))
 def _rank(spark: SparkSession, options: Namespace) -> None:
     """Go from dumps to the published ranking; run it again to resume."""
-    database = open_database(spark, options.database)
+    database = _database(spark, options)
     ranked_run.rank_from_dumps(spark, options.dumps, options.dump_time, options.output, database, options.table)
 
 
@@ -190,7 +198,7 @@ def _rank(spark: SparkSession, options: Namespace) -> None:
 )
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the listing, histograms, summary, leaders and rug sample from the published scores."""
-    source, target = open_database(spark, options.database), open_database(spark, options.target or options.database)
+    source, target = _database(spark, options), _database(spark, options, options.target)
     refresh.refresh_dashboard(source, target, options.metrics, options.table)
 
 

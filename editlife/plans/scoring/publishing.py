@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.scoring.flags import low_persistence, shortest_replaced_edits
@@ -28,12 +29,10 @@ def publish_scores(
 ) -> RunReport:
     """Score all page stores as one and overwrite the score table."""
     report = RunReport("score")
-    with report.stage("load"):
-        pages = read_pages(spark, *stores)
-    with report.stage("score and write"):
-        database.overwrite(table, contributor_scores(pages, rules))
+    with report.stage("load, score and write"):
+        database.overwrite(table, contributor_scores(read_pages(spark, *stores), rules))
     with report.stage("read back"):
-        report.preview(database.read(table))
+        report.preview(database.read(table), [F.desc("score_sum")])
         report.record({"rows": database.count(table)})
     return report
 

@@ -1,12 +1,12 @@
 """What a job tells its operator: counts and elapsed times."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from time import perf_counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 log = logging.getLogger("editlife")
 
@@ -18,22 +18,26 @@ class RunReport:
     job: str
     figures: dict[str, object] = field(default_factory=dict)
     seconds: dict[str, float] = field(default_factory=dict)
+    # From the report's making to the end of its latest stage, so including what lies between stages.
+    total_seconds: float = 0.0
+    _began: float = field(default_factory=perf_counter, repr=False)
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Time a block. Spark is lazy, so the block has to contain the action that does the stage's work."""
         started = perf_counter()
         yield
-        self.seconds[name] = perf_counter() - started
-        log.info("%s: %s took %.2f s", self.job, name, self.seconds[name])
+        ended = perf_counter()
+        self.seconds[name], self.total_seconds = ended - started, ended - self._began
+        log.info("%s: %s took %.2f s; %.2f s in total", self.job, name, self.seconds[name], self.total_seconds)
 
     def record(self, figures: Mapping[str, object]) -> None:
         self.figures.update(figures)
         for name, value in figures.items():
             log.info("%s: %s = %s", self.job, name, value)
 
-    def preview(self, rows: DataFrame, count: int = 20) -> None:
-        """Show a table's first rows, one per line."""
-        self.figures["first rows"] = first = rows.take(count)
+    def preview(self, rows: DataFrame, order: Sequence[Column] = (), count: int = 20) -> None:
+        """Show a table's first rows, one per line. Ties in ``order`` are broken by all columns."""
+        self.figures["first rows"] = first = rows.orderBy(*order, *rows.columns).take(count)
         lines = (" | ".join(map(str, row)) for row in [rows.columns, *first])
         log.info("%s: first rows\n%s", self.job, "\n".join(lines))

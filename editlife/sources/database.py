@@ -2,21 +2,26 @@
 
 import os
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlife.reporting import log
 from editlife.sources.commits import Versions
-from editlife.sources.folders import materialize_with, scratch_folder
+from editlife.sources.folders import materialize_with, release, scratch_folder
 
 DATABASE_SETTING = "spark.editlife.database"
 USER_VARIABLE = "EDITLIFE_DB_USER"
 PASSWORD_VARIABLE = "EDITLIFE_DB_PASSWORD"
 
+CONNECTIONS = 8
+
 _WRITE_ATTEMPTS = 3
+_DERBY = "jdbc:derby:"
 
 
 class Database(Protocol):
@@ -37,19 +42,40 @@ class JdbcDatabase:
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Fill a table beside the live one and then swap them, so that no reader sees half a table."""
         # A task that commits and then loses its executor runs again and inserts its rows twice. Counting finds that.
         staged, (expected,) = materialize_with(rows, F.count("*"))
         writer = staged.write.options(batchsize=10_000, numPartitions=self.connections)
+        staging = f"{table}_{uuid4().hex[:8]}"
         for _ in range(_WRITE_ATTEMPTS):
-            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-            found = self.count(table)
+            writer.jdbc(self.url, staging, "overwrite", dict(self.properties))
+            found = self.count(staging)
             if found == expected:
-                return
-            log.warning("%s holds %d rows where %d were written; writing it again", table, found, expected)
-        raise RuntimeError(f"could not write exactly {expected} rows to {table}")
+                release(staged)
+                return self._swap(staging, table)
+            log.warning("%s holds %d rows where %d were written; writing it again", staging, found, expected)
+        raise RuntimeError(f"could not write exactly {expected} rows to {staging}; {table} is unchanged")
+
+    def _swap(self, staging: str, table: str) -> None:
+        """Drop and rename in one transaction, which databases such as PostgreSQL and Derby make atomic."""
+        jvm, name = self.spark._jvm, table.rpartition(".")[2]
+        settings = jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(self.url, table, settings)
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith(_DERBY) else "ALTER TABLE {} RENAME TO {}"
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            is_there = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.tableExists(connection, options)
+            connection.setAutoCommit(False)
+            try:
+                if is_there:
+                    connection.createStatement().execute(f"DROP TABLE {table}")
+                connection.createStatement().execute(rename.format(staging, name))
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         shares = None
@@ -88,16 +114,23 @@ class FolderDatabase:
         return Versions(self.spark, f"{self.root}/{table}")
 
 
-def open_database(spark: SparkSession, location: str) -> Database:
-    """The database at a ``jdbc:`` URL, with credentials from the environment, or the one in a folder."""
+def open_database(
+    spark: SparkSession, location: str, driver_class: str | None = None, connections: int = CONNECTIONS
+) -> Database:
+    """The database at a ``jdbc:`` URL, with credentials from the environment, or the one in a folder.
+
+    ``driver_class`` is needed for a JDBC jar that does not register itself.
+    """
     if not location.startswith("jdbc:"):
         return FolderDatabase(spark, location)
     variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE}
     properties = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-    if location.startswith("jdbc:derby:"):
+    if driver_class:
+        properties["driver"] = driver_class
+    if location.startswith(_DERBY):
         # Strings are CLOBs in Derby, and it cannot compare those.
         properties["pushDownPredicate"] = "false"
-    return JdbcDatabase(spark, location, properties)
+    return JdbcDatabase(spark, location, properties, connections)
 
 
 def output_database(spark: SparkSession) -> Database:

@@ -185,3 +185,22 @@ def test_merging_a_dump_again_changes_nothing(spark, odd_data, tmp_path):
     table.advance(history, DUMP_TIME)
     assert sorted(tmp_path.rglob("*")) == files
     assert_same_rows(table.scores(), current)
+
+
+def test_two_deliveries_of_equal_size_in_one_month_both_count(spark, tmp_path):
+    history, running = EditHistory(as_frame(spark, "page_histories", [])), RunningScores(spark, str(tmp_path), 1000)
+    for at, name in [(400, "bo"), (900, "cy")]:
+        row = {"page_id": 1, "ns": 0, "revision_id": at, "contributor": {"ip": None, "username": name}}
+        row |= dict.fromkeys(["edited_at", "published_at"], instant(at))
+        apply_feed_by_month(running, history, as_frame(spark, "revision_feed", [row]))
+    assert_same_rows(running.scores().select("contributor", "score_sum"), [("bo", 500), ("cy", 100)])
+
+
+def test_a_report_previews_in_a_total_order_and_adds_up_its_time(spark):
+    report = RunReport("test")
+    rows = spark.createDataFrame([("cy", 1), ("bo", 2), ("di", 0), ("ana", 1)], "name string, total long")
+    for name in ("first", "second"):
+        with report.stage(name):
+            report.preview(rows, [F.desc("total")], count=3)
+    assert report.figures["first rows"] == [("bo", 2), ("ana", 1), ("cy", 1)]
+    assert report.total_seconds >= sum(report.seconds.values()) > 0

@@ -146,3 +146,21 @@ def test_a_cluster_has_to_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=folders.SHARED_FOLDER_SETTING):
         folders.shared_folder(spark)
+
+
+def test_readers_see_the_old_table_until_the_new_one_is_complete(spark, jdbc_url, monkeypatch):
+    trial = database.open_database(spark, jdbc_url, "org.apache.derby.iapi.jdbc.AutoloadedDriver", connections=2)
+    trial.overwrite("numbers", spark.range(3))
+    write, seen = DataFrameWriter.jdbc, []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *given: write(*given) or seen.append(trial.count("numbers")))
+    trial.overwrite("numbers", spark.range(5))
+    assert seen == [3] and trial.read("numbers", split_on="id").rdd.glom().map(len).collect() == [3, 2]
+
+
+def test_only_parts_of_one_size_are_merged_and_removals_survive_that(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key int", upserted("key"), snapshot_every=2)
+    for n in range(6):
+        table.merge(n, spark.sql(f"SELECT {n % 5} AS key, {n == 5} AS is_removed"))
+    assert_same_rows(table.read(), [(1,), (2,), (3,), (4,)])
+    parts = {Path(name).parent.name.partition("--")[0] for name in table.read().inputFiles()}
+    assert sorted(int(part.rpartition("-")[2]) for part in parts) == [2, 4]
