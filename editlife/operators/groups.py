@@ -117,6 +117,21 @@ class Groups:
         repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
 
+    def join_both_hot(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """An inner join in which a key may be hot on either side or on both, even as exact copies of one row.
+
+        A hot key gets a square grid of tasks. Each left row goes to one row of it and each right row to one column.
+        """
+        side = F.ceil(F.sqrt(self._slice_count(_key_hash(self.keys)))).cast("int")
+
+        def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+            # Written down, the random numbers stay the same on retries.
+            drawn = materialize(rows.withColumn(_TIE, F.rand())).withColumn(own, (F.col(_TIE) * side).cast("int"))
+            return drawn.withColumn(every, F.explode(F.sequence(F.lit(0), side - 1))).drop(_TIE)
+
+        cell = [_SALT, _SLICE]
+        return dealt(left, *cell).join(dealt(right, *reversed(cell)), [*self.keys, *cell]).drop(*cell)
+
     @property
     def _is_mixed(self) -> bool:
         return bool(self.slices) and not self.only_hot
@@ -136,7 +151,8 @@ class Groups:
         """Window each slice on its own, between two stand-in rows that sum up the slices before and after it."""
         # The random last sort key lets even exact copies be cut apart; writing it down keeps it the same on retries.
         order = [*order, _TIE]
-        stored = materialize(hot.withColumns({_KEY: _key_hash(self.keys), _TIE: F.rand()}))
+        keyed = hot.withColumn(_KEY, _key_hash(self.keys))
+        stored = keyed if _TIE in hot.columns else materialize(keyed.withColumn(_TIE, F.rand()))
         sliced = self._with_slice(stored, F.struct(*order))
         group = [_KEY, *self.keys]
         summaries = sliced.groupBy(*group, _SLICE).agg(
@@ -180,8 +196,8 @@ class Groups:
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """``Groups.scan`` for rows that have not been measured. They are computed once, then measured and scanned."""
-    rows = materialize(rows)
-    return Groups.measure(rows, *keys).scan(rows, order, **columns)
+    rows = materialize(rows if keys else rows.withColumn(_TIE, F.rand()))
+    return Groups.measure(rows, *keys).scan(rows, order, **columns).drop(_TIE)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

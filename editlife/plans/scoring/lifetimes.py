@@ -41,5 +41,7 @@ def parent_child_pairs(revisions: DataFrame, dump_time: int) -> DataFrame:
         F.col("start_epoch").alias("end_epoch"),
     ).dropna(subset=REVISION_KEY)
     parents = revisions.select(*REVISION_KEY, "contributor", "start_epoch")
-    pairs = Groups.measure(children, *REVISION_KEY).join(children, parents)
+    either_id = revisions.select("page_id", F.explode(F.array_compact(F.array("revision_id", "parent_id"))))
+    by_parent = Groups.measure(either_id.toDF(*REVISION_KEY), *REVISION_KEY)
+    pairs = by_parent.join_both_hot(children, parents) if by_parent.slices else children.join(parents, REVISION_KEY)
     return pairs.select(*REVISION_KEY, "child_id", "contributor", "start_epoch", "end_epoch", life(dump_time))
