@@ -35,7 +35,7 @@ def expected_targets(sizes):
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(1)
-    counts = {"big": 600, "Z": 90, "a": 3, "ﬁ": 40, "𝒳": 70, "": 25, None: 60}
+    counts = {"big": 600, "Z": 300, "a": 3, "ﬁ": 40, "𝒳": 170, "": 25, None: 360}
     sources = [source for source, count in counts.items() for _ in range(count)]
     made = [(n, prose(chance, chance.randint(1, 80)), source) for n, source in enumerate(sources)]
     return made + [(*row, "big") for row in odd_rows()] + [(8000, None, "no words"), (0, made[0][1], None)]
