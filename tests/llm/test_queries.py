@@ -81,7 +81,7 @@ def test_contamination_matches_its_sql(spark, small_data):
     assert_same_rows(queries.benchmark_contamination(spark, small_data), expected)
 
 
-def test_repeated_spans(spark, tiny_data):
+def test_removed_bytes_and_digests(spark, tiny_data):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in test_repeated_spans.brute_force(texts_of(tiny_data), 200)
