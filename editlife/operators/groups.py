@@ -45,13 +45,15 @@ class Groups:
     hot_ids: Sequence[int | None] = ()
     # Whether the ordinary groups have been taken out of the rows.
     only_hot: bool = False
+    # For groups whose rows were weighed, how many actual rows make a slice.
+    weighed_slice_rows: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str) -> "Groups":
+    def measure(cls, rows: DataFrame, *keys: str, weight: Column | None = None) -> "Groups":
         """Find the hot keys with one pass over the key columns. No keys make all rows one group, which is always hot.
 
         The result serves for any rows with the same key columns and no larger groups, so measure the cheapest
-        such rows at hand and reuse it.
+        such rows at hand and reuse it. With a ``weight``, each row counts as that many, and all rows are looked at.
         """
         spark = rows.sparkSession
         min_hot_rows, shares = _min_hot_rows(spark), _shares(spark)
@@ -62,12 +64,14 @@ class Groups:
             return cls(keys)
 
         are_ids = [kind for _, kind in rows.select(*keys).dtypes] == ["bigint"]
-        rate = min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / min_hot_rows)
+        rate = min(1.0, _SLICES_PER_SHARE * _SAMPLES_PER_SLICE / min_hot_rows) if weight is None else 1.0
+        facts = _key_hash(keys), F.col(keys[0]) if are_ids else F.lit(0), F.lit(1) if weight is None else weight
         largest = (
-            rows.select(_key_hash(keys).alias("hash"), (F.col(keys[0]) if are_ids else F.lit(0)).alias("id"))
+            rows.select(*facts)
+            .toDF("hash", "id", "weight")
             .sample(rate, seed=1)
             .rollup("hash")
-            .agg((F.count("*") / rate).alias("size"), F.first("id").alias("id"))
+            .agg((F.sum("weight") / rate).alias("size"), F.count("*").alias("rows"), F.first("id").alias("id"))
             .where(F.col("size") > min_hot_rows)
             .orderBy(F.desc("size"))
             .take(shares + 1)
@@ -76,7 +80,8 @@ class Groups:
         hot = [group for group in largest if group.hash is not None and group.size > share]
         slice_rows = math.ceil(share / _SLICES_PER_SHARE)
         slices = {group.hash: math.ceil(group.size / slice_rows) for group in hot}
-        return cls(keys, slices, slice_rows, [group.id for group in hot if are_ids])
+        weighed = {group.hash: math.ceil(group.rows / slices[group.hash]) for group in hot if weight is not None}
+        return cls(keys, slices, slice_rows, [group.id for group in hot if are_ids], weighed_slice_rows=weighed)
 
     def split(self, rows: DataFrame, step: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
         """Apply ``step``, which must treat each group on its own, to the ordinary and to the hot groups apart.
@@ -122,12 +127,11 @@ class Groups:
 
         A hot key gets a square grid of tasks. Each left row goes to one row of it and each right row to one column.
         """
-        side = F.ceil(F.sqrt(self._slice_count(_key_hash(self.keys)))).cast("int")
+        side = F.ceil(F.sqrt(self._slice_count(F.col(_KEY)))).cast("int")
 
         def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
-            # Written down, the random numbers stay the same on retries.
-            drawn = materialize(rows.withColumn(_TIE, F.rand())).withColumn(own, (F.col(_TIE) * side).cast("int"))
-            return drawn.withColumn(every, F.explode(F.sequence(F.lit(0), side - 1))).drop(_TIE)
+            drawn = _stored_with_ties(rows, self.keys).withColumn(own, (F.col(_TIE) * side).cast("int"))
+            return drawn.withColumn(every, F.explode(F.sequence(F.lit(0), side - 1))).drop(_KEY, _TIE)
 
         cell = [_SALT, _SLICE]
         return dealt(left, *cell).join(dealt(right, *reversed(cell)), [*self.keys, *cell]).drop(*cell)
@@ -144,15 +148,12 @@ class Groups:
         return is_listed | key.isNull() if None in self.hot_ids else is_listed
 
     def _slice_count(self, key_hash: Column) -> Column:
-        counts = F.map_from_arrays(F.lit(list(self.slices)).cast("array<long>"), F.lit(list(self.slices.values())))
-        return F.coalesce(F.try_element_at(counts, key_hash), F.lit(1))
+        return _looked_up(self.slices, key_hash, 1)
 
     def _scan_in_slices(self, hot: DataFrame, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
         """Window each slice on its own, between two stand-in rows that sum up the slices before and after it."""
-        # The random last sort key lets even exact copies be cut apart; writing it down keeps it the same on retries.
         order = [*order, _TIE]
-        keyed = hot.withColumn(_KEY, _key_hash(self.keys))
-        stored = keyed if _TIE in hot.columns else materialize(keyed.withColumn(_TIE, F.rand()))
+        stored = hot if _TIE in hot.columns else _stored_with_ties(hot, self.keys)
         sliced = self._with_slice(stored, F.struct(*order))
         group = [_KEY, *self.keys]
         summaries = sliced.groupBy(*group, _SLICE).agg(
@@ -175,9 +176,10 @@ class Groups:
 
     def _with_slice(self, hot: DataFrame, sort_key: Column) -> DataFrame:
         """Number each row's slice by binary search among sampled quantiles of its group's sort keys."""
+        slice_rows = _looked_up(self.weighed_slice_rows, F.col(_KEY), self.slice_rows)
         sample = (
             hot.select(_KEY, sort_key.alias("point"), F.xxhash64(_TIE).alias("lot"))
-            .where(F.pmod("lot", F.lit(self.slice_rows)) < _SAMPLES_PER_SLICE)
+            .where(F.pmod("lot", slice_rows) < _SAMPLES_PER_SLICE)
             .orderBy("lot")
             .limit(4 * _SAMPLES_PER_SLICE * sum(self.slices.values()))
         )
@@ -196,8 +198,8 @@ class Groups:
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """``Groups.scan`` for rows that have not been measured. They are computed once, then measured and scanned."""
-    rows = materialize(rows if keys else rows.withColumn(_TIE, F.rand()))
-    return Groups.measure(rows, *keys).scan(rows, order, **columns).drop(_TIE)
+    rows = materialize(rows) if keys else _stored_with_ties(rows, keys)
+    return Groups.measure(rows, *keys).scan(rows, order, **columns).drop(_KEY, _TIE)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -215,6 +217,18 @@ def _shares(spark: SparkSession) -> int:
     return min(max(tasks, _MIN_SHARES), _MAX_SHARES)
 
 
+def _stored_with_ties(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A random number lets even exact copies be dealt apart; writing it down keeps it the same on retries."""
+    return materialize(rows.withColumns({_KEY: _key_hash(keys), _TIE: F.rand()}))
+
+
+def _looked_up(numbers: Mapping[int, int], key_hash: Column, default: int) -> Column:
+    if not numbers:
+        return F.lit(default)
+    table = F.map_from_arrays(F.lit(list(numbers)).cast("array<long>"), F.lit(list(numbers.values())))
+    return F.coalesce(F.try_element_at(table, key_hash), F.lit(default))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 

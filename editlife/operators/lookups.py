@@ -7,15 +7,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlife.operators.groups import Groups
 from editlife.sources.folders import materialize_with
 
 # A table of a few short values per row is broadcast up to this many rows.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 # A Bloom filter has one 64-bit word for this many keys, until it has as many words as can be broadcast.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 3
 
+# With more keys than this in a word, most rows would pass the filter anyway.
+_USELESS_KEYS_PER_WORD = 48
+
 # ``Spans.covering`` fetches at most this many stretches of values, and joins them into at most that many spans.
 _MAX_STRETCHES, _MAX_SPANS = 65_536, 48
 
@@ -34,20 +36,21 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self._keys, (self._size,) = materialize_with(keys, F.count("*"))
+        self._can_filter = self._size <= _USELESS_KEYS_PER_WORD * MAX_BROADCAST_ROWS
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All ``rows`` that have one of the keys, and perhaps some others, without a shuffle."""
         if self._size <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(self._keys), self._keys.columns, "semi")
-        return self._filtered(rows, passing=True)
+        return self._filtered(rows, passing=True) if self._can_filter else rows
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Exactly the ``rows`` that have none of the keys."""
         names = self._keys.columns
         if self._size <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(self._keys), names, "anti")
-        let_off = Groups.measure(rows, *names).join(self.candidates(rows), self._keys, "anti")
-        return self._filtered(rows, passing=False).unionByName(let_off)
+        let_off = self.candidates(rows).join(self._keys, names, "anti")
+        return self._filtered(rows, passing=False).unionByName(let_off) if self._can_filter else let_off
 
     def _filtered(self, rows: DataFrame, passing: bool) -> DataFrame:
         key = F.xxhash64(*self._keys.columns)

@@ -14,7 +14,7 @@ from editlife.operators.lookups import KeySet
 from editlife.operators.partitioning import spread
 from editlife.operators.running import Running, following, position
 from editlife.plans.scoring.lifetimes import life
-from editlife.plans.scoring.revisions import REVISION_KEY, article_revisions, articles, measure_histories
+from editlife.plans.scoring.revisions import REVISION_KEY, article_revisions, articles, measure_histories, measure_texts
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
 from editlife.sources.folders import materialize, materialize_with
@@ -84,7 +84,7 @@ class EditHistory:
 
     @cached_property
     def by_page(self) -> Groups:
-        return measure_histories(articles(self.pages))
+        return (measure_texts if self.whole_texts else measure_histories)(articles(self.pages))
 
     def per_page(self, step: Callable[[Timelines], DataFrame]) -> DataFrame:
         """The rows that ``step`` makes of the pages' histories. It has to treat each page on its own.

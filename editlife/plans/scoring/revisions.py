@@ -12,6 +12,9 @@ REVISION_KEY = ["page_id", "revision_id"]
 
 _FIELDS = ["id", "parentid", "timestamp", "contributor"]
 
+# This much text weighs like one more revision.
+_BYTES_PER_ROW = 4096
+
 
 def articles(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("ns") == ARTICLE_NAMESPACE)
@@ -70,3 +73,9 @@ def measure_histories(pages: DataFrame, *keys: str) -> Groups:
     """Find the pages with hot histories. Of the nested fields this reads the revision ids alone."""
     slots = pages.select(F.col("id").alias("page_id"), "ns", F.explode("revision.id"))
     return Groups.measure(slots, *(keys or ["page_id"]))
+
+
+def measure_texts(pages: DataFrame) -> Groups:
+    """Find the pages with hot histories for work that moves their texts, where a few huge revisions are hot too."""
+    texts = pages.select(F.col("id").alias("page_id"), F.explode("revision.text").alias("text"))
+    return Groups.measure(texts, "page_id", weight=1 + F.coalesce(F.octet_length("text"), F.lit(0)) / _BYTES_PER_ROW)

@@ -8,7 +8,7 @@ from editlife.functions.aggregates import fields_of, least_row
 from editlife.operators.groups import Groups
 from editlife.operators.partitioning import source_bytes
 from editlife.plans.ingest.conversion import stored_revisions
-from editlife.plans.scoring.revisions import REVISION_KEY, measure_histories, unnest
+from editlife.plans.scoring.revisions import REVISION_KEY, measure_texts, unnest
 from editlife.plans.store.nesting import ROW_BYTES, nest
 from editlife.reporting import RunReport
 from editlife.session import session_settings
@@ -51,7 +51,7 @@ def compacted(pages: DataFrame, row_bytes: int = ROW_BYTES) -> DataFrame:
         rows = nest(kept.select(*REVISION_KEY, author, *values), groups, row_bytes)
         return groups.join(rows, headers, "left", spread_by=F.col("first_position"))
 
-    histories = measure_histories(identified).split(copies.where(F.col("revision_id").isNotNull()), nested)
+    histories = measure_texts(identified).split(copies.where(F.col("revision_id").isNotNull()), nested)
     merged = histories.unionByName(headers.where("is_empty"), allowMissingColumns=True)
     return merged.withColumnRenamed("page_id", "id").select(*schemas.PAGE.names, "first_position")
 

@@ -115,18 +115,18 @@ class FolderDatabase:
 
 
 def open_database(
-    spark: SparkSession, location: str, driver_class: str | None = None, connections: int = CONNECTIONS
+    spark: SparkSession, location: str, jdbc_class: str | None = None, connections: int = CONNECTIONS
 ) -> Database:
     """The database at a ``jdbc:`` URL, with credentials from the environment, or the one in a folder.
 
-    ``driver_class`` is needed for a JDBC jar that does not register itself.
+    ``jdbc_class`` is needed for a JDBC jar that does not register itself.
     """
     if not location.startswith("jdbc:"):
         return FolderDatabase(spark, location)
     variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE}
     properties = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-    if driver_class:
-        properties["driver"] = driver_class
+    if jdbc_class:
+        properties["driver"] = jdbc_class
     if location.startswith(_DERBY):
         # Strings are CLOBs in Derby, and it cannot compare those.
         properties["pushDownPredicate"] = "false"

@@ -55,7 +55,7 @@ def heavy_store(spark, heavy_pages, tmp_path):
 
 
 def chained_edits(spark, first, end):
-    """One edit a minute, going round 300 pages and 70 contributors."""
+    """One edit a minute, on 300 pages and by 70 contributors in turn."""
     number = F.col("id")
     return spark.range(first, end, numPartitions=2).select(
         F.pmod(number, F.lit(300)).alias("page_id"),

@@ -1,7 +1,7 @@
 """Scans, joins and ranks give the same whether or not groups are split, and hot groups really are spread."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from editlife.operators.groups import Groups, salted_join
 from editlife.operators.lookback import BLOCK, IS_OWN, overlapping_blocks
 from editlife.operators.partitioning import spread
 from editlife.operators.ranking import exact_quantile, leaders, with_places, with_standing
+from editlife.session import session_settings
 from tests.comparing import assert_same_rows
 
 
@@ -113,7 +114,9 @@ def test_hot_ids_lose_no_rows(hot_spark, hot):
 
 def test_only_small_sources_are_spread(spark):
     rows = spark.range(100_000_000, numPartitions=1)
-    assert spread(rows, enough_per_core=2**30).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    # Adaptive execution would run the whole shuffle just to tell its partitions.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert spread(rows, enough_per_core=2**30).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(rows, enough_per_core=1) is rows
 
 
@@ -147,3 +150,21 @@ def test_blocks_hold_every_row_within_reach(spark, reach):
     for row in (row for row in blocks if row[IS_OWN]):
         wanted = {near for near in range(-12, 13) if 0 <= (row.id - near) / reach <= 1}
         assert wanted <= {other.id for other in blocks if other[BLOCK] == row[BLOCK]}
+
+
+def test_a_group_of_few_but_heavy_rows_is_split(spark):
+    key, weight = F.when(F.col("id") < 200, -1).otherwise(F.col("id")), F.when(F.col("id") < 200, 5000).otherwise(1)
+    rows = spark.range(100_000).withColumn("key", key)
+    assert not Groups.measure(rows, "key").slices
+    placed = Groups.measure(rows, "key", weight=weight).scan(rows, ["id"], place=running.position())
+    heavy = placed.select("id", "place", F.spark_partition_id().alias("task")).where("id < 200").collect()
+    assert all(row.place == row.id + 1 for row in heavy) and max(Counter(row.task for row in heavy).values()) < 100
+
+
+def test_copies_on_both_sides_of_a_join_meet_once_and_in_many_tasks(hot_spark):
+    copies = hot_spark.range(300).select(F.when(F.col("id") < 100, 0).otherwise(F.col("id")).alias("key"))
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(hot_spark, shuffled):
+        joined = Groups.measure(copies, "key").join_both_hot(copies, copies)
+        per_task = Counter(map(tuple, joined.select("key", F.spark_partition_id()).collect()))
+    assert per_task.total() == 100 * 100 + 200 and max(per_task.values()) < 6000

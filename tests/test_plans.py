@@ -55,7 +55,8 @@ def test_ordinary_pages_are_read_and_shuffled_once_beside_a_hot_one(hot_spark, o
 
 
 def test_whole_table_ranks_use_no_single_partition(spark, tiny_data, plan_of):
-    assert "SinglePartition" not in plan_of(ranked_by_total(contributor_scores(read_histories(spark, tiny_data))))
+    plan = plan_of(ranked_by_total(contributor_scores(read_histories(spark, tiny_data))))
+    assert "SinglePartition" not in plan and "NestedLoop" not in plan
 
 
 def test_reverts_shuffle_digests_and_not_texts(spark, tiny_data, plan_of):
