@@ -1,11 +1,12 @@
 """Language-model scores by stupid backoff (Brants et al., 2007), as joins between n-grams and their counts.
 
 A word scores the relative frequency of the longest n-gram that ends in it and that the model has seen, times a
-constant for each word of context that had to be dropped. Words and n-grams are represented by 64-bit hashes.
+constant for each word of context that had to be dropped.
 
-The count tables are partitioned by a hash of an n-gram's last two words, which it shares with everything that it
-backs off to except the single word. Shards are counted and joined one after the other, so only one shard's shuffle
-is on disk at a time. Counts are combined map-side, and adaptive execution splits the joins of very frequent n-grams.
+The exploded n-grams are joined to the count tables from the longest down. One that is not found goes on without its
+first word; one that is found goes on without its last, and so fetches the count of its context. The longest table is
+partitioned by hash into shards, which are joined one after the other, so only one shard's shuffle is on disk at a
+time. Adaptive execution splits the joins of very frequent n-grams.
 """
 
 import math
@@ -17,25 +18,28 @@ from pyspark.sql import functions as F
 
 from editlife.llm.corpus import freeing_shuffles, union_of
 from editlife.llm.expressions import whole_text, words_of
+from editlife.llm.ngram_counts import START, gram_hash, ngram_counts
 from editlife.sources.folders import materialize, materialize_with, release
 
-# Stands for the words before a document's first.
-_START = 0
-
 # Logarithms are whole millionths, so that their sums do not depend on the order of the rows.
 _UNITS = 1_000_000
 
-# The table of single words is broadcast up to this many rows of two numbers, and shuffled beyond.
-_MAX_BROADCAST_WORDS = 2_000_000
+# The counts of this many words, the most frequent, are broadcast. The other words are joined after summing up.
+_FREQUENT_WORDS = 250_000
+
+_FIGURES = ["n_words", "n_backoffs", "score"]
 
 
 @dataclass(frozen=True)
 class Backoff:
-    """N-grams of up to ``order`` lower-cased words, the ``factor`` for each step back, and the number of ``shards``."""
+    """N-grams of up to ``order`` lower-cased words, and the ``factor`` for each step back.
+
+    The number of ``shards`` trades passes for disk space, and does not affect the result.
+    """
 
     order: int = 3
     factor: float = 0.4
-    shards: int = 6
+    shards: int = 9
 
     def __post_init__(self) -> None:
         if self.order < 2 or self.shards < 1 or not 0 < self.factor <= 1:
@@ -44,7 +48,7 @@ class Backoff:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """By n-gram length, a table of ``gram``, ``shard`` and ``score``: its count's share of its context's, as a log."""
+    """For each n-gram length a table of ``gram`` and ``count``, and the number of words that were counted."""
 
     backoff: Backoff
     tables: Mapping[int, DataFrame]
@@ -54,9 +58,9 @@ class NgramModel:
 def count_ngrams(corpus: DataFrame, backoff: Backoff = Backoff()) -> NgramModel:
     """The model of all n-grams in all rows of ``corpus``. A repeated row counts again; no rows give an empty model."""
     with freeing_shuffles(corpus.sparkSession):
-        words = _stored_words(corpus)
-        model = _model(words, backoff, left_out=0)
-    release(words)
+        texts, n_words = _stored_words(corpus)
+        model = _model(texts, n_words, backoff, left_out=0)
+    release(texts)
     return model
 
 
@@ -68,7 +72,7 @@ def backoff_scores(docs: DataFrame, model: NgramModel) -> DataFrame:
     documents give no rows. The scores are not probabilities, so perplexities compare only within one model.
     """
     with freeing_shuffles(docs.sparkSession):
-        return _scores(_stored_words(docs), model)
+        return _scores(_stored_words(docs)[0], model)
 
 
 def leave_one_out_scores(docs: DataFrame, backoff: Backoff = Backoff()) -> DataFrame:
@@ -77,99 +81,103 @@ def leave_one_out_scores(docs: DataFrame, backoff: Backoff = Backoff()) -> DataF
     Otherwise every n-gram would have been seen, and nonsense would score best for being so predictable.
     """
     with freeing_shuffles(docs.sparkSession):
-        words = _stored_words(docs)
-        model = _model(words, backoff, left_out=1)
-        scores = _scores(words, model)
+        texts, n_words = _stored_words(docs)
+        model = _model(texts, n_words, backoff, left_out=1)
+        scores = _scores(texts, model)
     release(*model.tables.values())
     return scores
 
 
-def _stored_words(docs: DataFrame) -> DataFrame:
+def _stored_words(docs: DataFrame) -> tuple[DataFrame, int]:
     hashes = F.transform(words_of(F.lower(whole_text())), lambda word: F.xxhash64(word))
-    return materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("words")))
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("words"))
+    stored, (n_words,) = materialize_with(texts, F.sum(F.size("words")))
+    return stored, n_words or 0
+
+
+def _model(texts: DataFrame, n_words: int, backoff: Backoff, left_out: int) -> NgramModel:
+    def counts(length: int) -> DataFrame:
+        counted = ngram_counts(texts, length, n_words).withColumn("count", F.col("count") - left_out)
+        return counted.where(F.col("count") > 0)
+
+    longest = materialize(counts(backoff.order).withColumn("shard", _shard(F.col("gram"), backoff)), "shard")
+    shorter = {length: materialize(counts(length)) for length in range(1, backoff.order)}
+    return NgramModel(backoff, {**shorter, backoff.order: longest}, max(n_words - left_out, 1))
 
 
-def _names(length: int) -> list[str]:
-    """The columns of an n-gram's words, from the last word backwards."""
-    return [f"back_{steps}" for steps in range(length)]
+def _shard(gram: Column, backoff: Backoff) -> Column:
+    return F.shiftright(F.shiftrightunsigned(gram, 32) * backoff.shards, 32)
 
 
-def _ngrams(words: DataFrame, length: int) -> DataFrame:
-    """``row`` and the n-gram that ends at each of its words."""
-    last, *earlier = _names(length)
-    each = words.select("row", "words", F.posexplode("words").alias("at", last))
-    before = (
-        F.coalesce(F.get("words", F.col("at") - steps), F.lit(_START)).alias(name)
-        for steps, name in enumerate(earlier, 1)
+def _scores(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """Look up the rare words that the shards left open, and sum up per document. The stored ``texts`` are freed."""
+    frequent = materialize(model.tables[1].orderBy(F.desc("count"), "gram").limit(_FREQUENT_WORDS))
+    shards = (_joined_down_to_words(texts, model, shard) for shard in range(model.backoff.shards))
+    parts = [materialize(_summed(ngrams, frequent, model.n_words)) for ngrams in shards]
+
+    rest = _with_count(union_of(parts), model.tables[1], ["rare_word"])
+    is_unknown = F.isnotnull("rare_word") & F.isnull("count")
+    sums = rest.groupBy("row").agg(
+        F.sum("n_words").alias("n_words"),
+        F.sum(F.col("n_backoffs") + F.when(is_unknown, F.col("n_open")).otherwise(0)).alias("n_backoffs"),
+        F.sum(F.col("score") + F.col("power") * _log("count")).alias("score"),
     )
-    return each.select("row", last, *before)
-
-
-def _shard(backoff: Backoff) -> Column:
-    return F.pmod(F.xxhash64(*_names(2)), F.lit(backoff.shards))
-
-
-def _model(words: DataFrame, backoff: Backoff, left_out: int) -> NgramModel:
-    """Count all n-grams, less ``left_out`` occurrences of each, and relate every count to that of its context."""
-    n_words, n_texts = words.agg(F.sum(F.size("words")), F.count_if(F.size("words") > 0)).first()
-    n_words, n_texts = max((n_words or 0) - left_out, 1), max(n_texts - left_out, 1)
-
-    def counts(ngrams: DataFrame, length: int, shard: int) -> DataFrame:
-        names = _names(length)
-        seen = ngrams.groupBy(*names).agg((F.count("*") - left_out).alias("count")).where(F.col("count") > 0)
-        context = F.xxhash64(*names[1:]) if length > 1 else F.lit(_START)
-        keys = F.xxhash64(*names).alias("gram"), context.alias("context"), F.lit(shard).alias("shard")
-        return materialize(seen.select(*keys, "count"))
-
-    def table(counted: DataFrame, total: Column) -> DataFrame:
-        score = F.rint(F.log10(F.col("count") / total) * _UNITS).cast("int")
-        return materialize(counted.select("gram", score.alias("score"), "shard"), "shard")
-
-    shorter = [counts(_ngrams(words, 1), 1, 0)]
-    tables = {1: table(shorter[0], F.lit(n_words))}
-    for length in range(2, backoff.order + 1):
-        ngrams = _ngrams(words, length)
-        longer = [counts(ngrams.where(_shard(backoff) == shard), length, shard) for shard in range(backoff.shards)]
-        totals = union_of(shorter).select(F.col("gram").alias("context"), F.col("count").alias("total"))
-        # The one context that is no n-gram itself is the start of a text.
-        related = union_of(longer).join(totals.hint("shuffle_hash"), "context", "left")
-        tables[length] = table(related, F.coalesce("total", F.lit(n_texts)))
-        release(*shorter)
-        shorter = longer
-    release(*shorter)
-    return NgramModel(backoff, tables, n_words)
-
-
-def _scores(words: DataFrame, model: NgramModel) -> DataFrame:
-    """Sum the shards' scores per document. The stored ``words`` are freed."""
-    vocabulary = model.tables[1]
-    if vocabulary.count() <= _MAX_BROADCAST_WORDS:
-        vocabulary = F.broadcast(vocabulary)
-    parts = [materialize(_shard_scores(words, model, vocabulary, shard)) for shard in range(model.backoff.shards)]
-    figures = ["n_words", "n_backoffs", "score"]
-    sums = union_of(parts).groupBy("row").agg(*(F.sum(name).alias(name) for name in figures))
-    totals = materialize(words.select("row", "doc_id").join(sums, "row", "left").fillna(0, figures))
-    release(words, *parts)
+    totals = materialize(texts.select("row", "doc_id").join(sums, "row", "left").fillna(0, _FIGURES))
+    release(texts, frequent, *parts)
     log_score = F.col("score") / _UNITS + F.col("n_backoffs") * math.log10(model.backoff.factor)
     perplexity = F.pow(10.0, F.try_divide(-log_score, "n_words"))
-    return totals.select("doc_id", *figures[:2], log_score.alias("log10_score"), perplexity.alias("perplexity"))
-
-
-def _shard_scores(words: DataFrame, model: NgramModel, vocabulary: DataFrame, shard: int) -> DataFrame:
-    """Join one shard's n-grams to the tables from the longest down, and add up what each document gets."""
-    order, is_open = model.backoff.order, F.isnull("found")
-    ngrams = _ngrams(words, order).where(_shard(model.backoff) == shard)
-    ngrams = ngrams.withColumns({"found": F.lit(None).cast("int"), "steps": F.lit(0)})
-    for length in range(order, 0, -1):
-        table = model.tables[length].where(F.col("shard") == shard).hint("shuffle_hash") if length > 1 else vocabulary
-        # A word that has its score needs no partner. It travels by its row, so frequent n-grams do not pile up again.
-        gram = F.when(is_open, F.xxhash64(*_names(length))).otherwise(F.col("row"))
-        joined = ngrams.join(table, gram == F.col("gram"), "left").withColumn("found", F.coalesce("found", "score"))
-        still_needed = (F.when(is_open, F.col(name)).alias(name) for name in _names(length - 1))
-        ngrams = joined.select("row", (F.col("steps") + is_open.cast("int")).alias("steps"), "found", *still_needed)
-    unknown = round(-math.log10(model.n_words) * _UNITS)
-    return ngrams.groupBy("row").agg(
+    return totals.select("doc_id", *_FIGURES[:2], log_score.alias("log10_score"), perplexity.alias("perplexity"))
+
+
+def _joined_down_to_words(texts: DataFrame, model: NgramModel, shard: int) -> DataFrame:
+    """One row per n-gram of a shard: its ``steps`` back, the counts ``found`` and in ``total`` as far as they are
+    known, and the single word ``back_0`` whose count is still needed, if any.
+    """
+    names = [f"back_{steps}" for steps in range(model.backoff.order)]
+    each = texts.select("row", "words", F.posexplode("words").alias("at", names[0]))
+    before = {name: F.coalesce(F.get("words", F.col("at") - n), F.lit(START)) for n, name in enumerate(names) if n}
+    ngrams = each.withColumns(before).where(_shard(gram_hash(names), model.backoff) == shard)
+    ngrams = ngrams.withColumns({"steps": F.lit(0), **dict.fromkeys(["found", "total"], F.lit(None).cast("long"))})
+
+    was_open, count = F.isnull("found"), F.col("count")
+    while len(names) > 1:
+        table = model.tables[len(names)]
+        table = table.where(F.col("shard") == shard) if "shard" in table.columns else table
+        ngrams = _with_count(ngrams, table, names).select(
+            "row",
+            (F.col("steps") + (was_open & count.isNull()).cast("int")).alias("steps"),
+            F.coalesce("found", count).alias("found"),
+            F.coalesce("total", F.when(~was_open, count)).alias("total"),
+            *(
+                F.when(was_open, F.nvl2(count, F.col(earlier), F.col(name))).alias(name)
+                for name, earlier in zip(names, names[1:])
+            ),
+        )
+        names = names[:-1]
+    return ngrams
+
+
+def _with_count(ngrams: DataFrame, table: DataFrame, names: list[str]) -> DataFrame:
+    """Add the ``count`` of the words in ``names``. A row without words needs none, and must not pile up with others."""
+    key = F.coalesce(gram_hash(names), "row")
+    joined = ngrams.join(table.hint("shuffle_hash"), key == F.col("gram"), "left")
+    return joined.withColumn("count", F.when(F.isnotnull(names[0]), F.col("count")))
+
+
+def _summed(ngrams: DataFrame, frequent: DataFrame, n_words: int) -> DataFrame:
+    """Sums by ``row`` and ``rare_word``. That word's count is still to be multiplied in, to the given ``power``."""
+    is_open = F.isnull("found")
+    power = F.when(is_open, 1).otherwise(-1)
+    known = _log("found") - F.when(is_open, round(math.log10(n_words) * _UNITS)).otherwise(_log("total"))
+    joined = ngrams.join(F.broadcast(frequent), F.col("back_0") == F.col("gram"), "left")
+    return joined.groupBy("row", F.when(F.isnull("count"), F.col("back_0")).alias("rare_word")).agg(
         F.count("*").alias("n_words"),
+        F.count_if(is_open).alias("n_open"),
         F.sum("steps").alias("n_backoffs"),
-        F.sum(F.coalesce("found", F.lit(unknown))).alias("score"),
+        F.sum(known + power * _log("count")).alias("score"),
+        F.sum(power).alias("power"),
     )
+
+
+def _log(count: str) -> Column:
+    return F.coalesce(F.rint(F.log10(count) * _UNITS).cast("long"), F.lit(0))
