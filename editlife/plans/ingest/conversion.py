@@ -47,9 +47,12 @@ def parse_dumps(lines: DataFrame, revisions_per_piece: int = REVISIONS_PER_PIECE
 
 
 def _parse_whole(documents: DataFrame) -> DataFrame:
+    return _judged_alone(parse_pages(spread_for_parsing(documents), F.col("page_xml")))
+
+
+def _judged_alone(parsed: DataFrame) -> DataFrame:
     return (
-        parse_pages(spread_for_parsing(documents), F.col("page_xml"))
-        .withColumn("reason", F.when(F.col("closes"), F.col("reason")).otherwise(CUT_OFF))
+        parsed.withColumn("reason", F.when(F.col("closes"), F.col("reason")).otherwise(CUT_OFF))
         .withColumn("page_xml", F.when(F.col("reason").isNotNull(), F.col("page_xml")))
         .select(*_PARSED)
     )
@@ -57,10 +60,13 @@ def _parse_whole(documents: DataFrame) -> DataFrame:
 
 def _parse_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of a page share its header and its fate."""
-    pieces, (any_left_open,) = materialize_with(
+    pieces, (any_cut, any_left_open) = materialize_with(
         parse_pages(spread_for_parsing(documents), standalone_xml()).withColumns(_signs_of_a_bad_cut()),
+        F.bool_or(F.col("piece_no") > 0),
         F.bool_or("leaves_open"),
     )
+    if not any_cut:
+        return _judged_alone(pieces)
     if any_left_open:
         pieces = _rejoined(pieces)
     reason = F.when(F.bool_or("closes"), F.max("reason")).otherwise(CUT_OFF).alias("reason")

@@ -114,9 +114,8 @@ class BatchTable:
         size = 1
         while count % (size * self._snapshot_every) == 0:
             size *= self._snapshot_every
-        parts = self._live_parts(batch_no + 1)
-        smaller = [folder for label, folder in parts.items() if _last_and_size(label)[1] < size]
-        if smaller:
+        smaller = _pop_last(self._live_parts(batch_no + 1), size)
+        if len(smaller) > 1:
             self._write(batch_no, size, self._fold(self._stored(smaller)))
             # What was merged just now stays until the next merge, for readers that are still at work on it.
             needed = {*self._live_parts(batch_no), _label(batch_no, 1), *self._live_parts(None)}
@@ -133,9 +132,8 @@ class BatchTable:
         for label, folder in self._commits.finished().items():
             last, size = _last_and_size(label)
             if before is None or last < before:
-                replaced = 0
-                while size > 1 and replaced < size:
-                    replaced += _last_and_size(parts.popitem()[0])[1]
+                if size > 1:
+                    _pop_last(parts, size)
                 parts[label] = folder
         return parts
 
@@ -143,6 +141,16 @@ class BatchTable:
         return read_folders(self._spark, self._stored_schema, folders)
 
 
+def _pop_last(parts: dict[str, str], batches: int) -> list[str]:
+    """Take out the last parts, which hold this many batches, and return their folders."""
+    folders = []
+    while batches > 0:
+        label, folder = parts.popitem()
+        folders.append(folder)
+        batches -= _last_and_size(label)[1]
+    return folders
+
+
 def _label(last: int, size: int) -> str:
     """The name of the part that holds the ``size`` batches up to number ``last``."""
     return f"batch-{last:012d}-of-{size:012d}"

@@ -164,3 +164,14 @@ def test_only_parts_of_one_size_are_merged_and_removals_survive_that(spark, tmp_
     assert_same_rows(table.read(), [(1,), (2,), (3,), (4,)])
     parts = {Path(name).parent.name.partition("--")[0] for name in table.read().inputFiles()}
     assert sorted(int(part.rpartition("-")[2]) for part in parts) == [2, 4]
+
+
+def test_a_merge_that_a_stop_skipped_doubles_nothing(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "id long", snapshot_every=3)
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_merge_tier", lambda *_: None)
+        for n in range(3):
+            table.merge(n, spark.range(n, n + 1))
+    for n in range(3, 6):
+        table.merge(n, spark.range(n, n + 1))
+    assert_same_rows(table.read(), spark.range(6).collect())
