@@ -1,9 +1,11 @@
-"""What Spark's tasks read and shuffle while a block runs, from the counters that its scheduler keeps."""
+"""What Spark's tasks read and shuffle while a block runs, from an event log that is kept for just that long."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -19,17 +21,31 @@ class Work:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """The totals are filled in when the block ends."""
-    context, group, work = spark.sparkContext, uuid4().hex, Work()
-    context.setJobGroup(group, "measured")
+    work = Work()
+    with TemporaryDirectory() as folder:
+        with _event_log(spark, Path(folder)):
+            yield work
+        events = map(json.loads, Path(folder, "events").read_text(encoding="utf-8").splitlines())
+    for task in (event["Task Metrics"] for event in events if event.get("Task Metrics")):
+        work.rows_read += task["Input Metrics"]["Records Read"]
+        work.bytes_read += task["Input Metrics"]["Bytes Read"]
+        work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
     try:
-        yield work
+        yield
     finally:
-        context._jsc.clearJobGroup()
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-        work.rows_read += stage.inputRecords()
-        work.bytes_read += stage.inputBytes()
-        work.rows_shuffled += stage.shuffleWriteRecords()
-        work.bytes_shuffled += stage.shuffleWriteBytes()
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
