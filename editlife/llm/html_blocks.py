@@ -71,7 +71,8 @@ _FURNITURE_WORDS = set(
 )
 _HEADER_WORDS = {"header", "head"}
 _MAIN_WORDS = {"article", "content", "entry", "main", "post", "story"}
-_LAYOUT_WORDS = {"has", "no", "with", "without"}
+# A name with one of these words tells what an element has or is about, not what it is.
+_DESCRIBING_WORDS = {"category", "has", "layout", "no", "tag", "with", "without"}
 
 _HIDDEN, _LINK, _FURNITURE, _FORM, _IN_MAIN, _IN_ARTICLE = (1 << bit for bit in range(6))
 
@@ -186,7 +187,7 @@ def _naming_words(values: dict[str, str], role: int) -> set[str]:
     keys = ("class", "role", "itemprop") if role >= Role.SUBHEADING else ("class", "role", "itemprop", "id")
     names = (name for key in keys for name in values.get(key, "").split())
     parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
-    return set().union(*(words for words in parts if not words & _LAYOUT_WORDS))
+    return set().union(*(words for words in parts if not words & _DESCRIBING_WORDS))
 
 
 def _placed(blocks: list[tuple[Block, int]]) -> list[Block]:

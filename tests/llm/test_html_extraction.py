@@ -28,6 +28,7 @@ PAGES = {
         f'<div id="mainContent">{STORY}<div class="post-comments"><p>{OTHER}</div></div><div>{OTHER}</div></div>',
         TOLD,
     ),
+    "names that only describe": (f'<div class="layout-sidebar"><div class="post tag-social">{STORY}', TOLD),
     "no marks at all": (f"<ul>{MENU}</ul>{STORY}<ul>{MENU}</ul><div>&copy; 2020 Example</div>", TOLD),
     "a form around everything": (f"<form><div>Sign in</div><article>{STORY}</article></form>", TOLD),
     "an advert between paragraphs": (
