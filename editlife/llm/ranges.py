@@ -26,7 +26,7 @@ def range_ends(docs: DataFrame) -> list[int]:
     if not size:
         return []
     drawn = ids.sample(min(1.0, tasks * _SAMPLES_PER_RANGE / size), seed=1)
-    sample = sorted(drawn.toArrow()["doc_id"].to_pylist()) + [largest]
+    sample = sorted(doc_id for (doc_id,) in drawn.collect()) + [largest]
     return sorted({sample[(len(sample) - 1) * part // tasks] for part in range(1, tasks + 1)})
 
 

@@ -109,7 +109,8 @@ def _candidate_segments(texts: DataFrame, anchor_bytes: int, window: int) -> Dat
     anchored = materialize(texts.mapInArrow(cut, schema))
     shared = anchored.groupBy("anchor").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1).select("anchor")
     candidates = salted_join(anchored.drop("uses"), shared, ["anchor"], "left_semi").groupBy("key")
-    wanted = materialize(candidates.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts")))
+    cuts = F.sort_array(F.collect_set(F.struct("offset", "size", "anchor")))
+    wanted = materialize(candidates.agg(cuts.alias("cuts")))
     release(anchored)
 
     def pieces(data: Column) -> Column:
