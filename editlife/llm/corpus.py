@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from editlife.llm.expressions import whole_text
 from editlife.session import session_settings
-from editlife.sources.folders import materialize_with
-
-# A table of a few numbers per row is broadcast up to this many rows, which is some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
 
 
 def document_key(*also: Column) -> Column:
@@ -20,12 +16,6 @@ def document_key(*also: Column) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text(), *also).alias("digest")).alias("key")
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store and count narrow ``rows``, so that a join broadcasts them if they are few and shuffles otherwise."""
-    stored, (size,) = materialize_with(rows, F.count("*"))
-    return F.broadcast(stored) if size <= MAX_BROADCAST_ROWS else stored
-
-
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """``key`` and the whole document as the struct ``row``, where no column of it can clash with one joined to it."""
     return docs.select(key, F.struct("*").alias("row"))

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlife.llm.corpus import document_key, keyed_rows, lookup_table, union_of
+from editlife.llm.corpus import document_key, keyed_rows, union_of
 from editlife.llm.expressions import ascii_lower, once, sliding, whole_text, word_count, words_of
 from editlife.operators.groups import salted_join
+from editlife.operators.lookups import KeySet
 from editlife.sources.folders import materialize, materialize_with
 
 # Everything in ASCII but letters and digits.
@@ -60,8 +61,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``contamination`` does not find contaminated."""
-    found = lookup_table(_hits(docs, benchmark, rule).where(rule.is_met()).select("key"))
-    return keyed_rows(docs, document_key()).join(found, "key", "left_anti").select("row.*")
+    found = KeySet(_hits(docs, benchmark, rule).where(rule.is_met()).select("key"))
+    return found.others(keyed_rows(docs, document_key())).select("row.*")
 
 
 def winnowed(words: Column, gram_words: int, span_words: int) -> Column:

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlife.llm.corpus import document_key, keyed_rows, lookup_table, shuffle_tasks
+from editlife.llm.corpus import document_key, keyed_rows, shuffle_tasks
 from editlife.llm.expressions import whole_text, word_count
 from editlife.operators.groups import scan
+from editlife.operators.lookups import sized
 from editlife.operators.running import position
 from editlife.sources.folders import materialize, materialize_with
 
@@ -79,7 +80,7 @@ def mix_plan(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFr
 
 def mixed(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as ``mix_plan`` says."""
-    taken = lookup_table(_planned(docs, mix, quality).where(F.col("copies") > 0).select("key", "copies"))
+    taken = sized(_planned(docs, mix, quality).where(F.col("copies") > 0).select("key", "copies"))
     rows = keyed_rows(docs, _key()).join(taken, "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
@@ -140,8 +141,8 @@ def _drawn(docs: DataFrame, seed: int, quality: Column) -> DataFrame:
     """
     least, most = map(F.lit, _QUALITY_RANGE)
     usable = F.least(F.greatest(F.nanvl(quality.cast("double"), least), least), most)
-    sized = docs.select(_key(), "source", word_count(whole_text()).alias("size"), usable.alias("quality"))
-    distinct = sized.groupBy("key", "source", "size").agg(F.count("*").alias("rows"), F.max("quality").alias("quality"))
+    sizes = docs.select(_key(), "source", word_count(whole_text()).alias("size"), usable.alias("quality"))
+    distinct = sizes.groupBy("key", "source", "size").agg(F.count("*").alias("rows"), F.max("quality").alias("quality"))
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
     drawn = distinct.withColumn("draw", -F.log(uniform) / F.col("quality")).drop("quality")
     return drawn.withColumn("slice", F.floor(F.log("draw") * shuffle_tasks(docs.sparkSession)))

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlife.llm.corpus import document_key, field_of, keyed_rows, lookup_table, union_of
+from editlife.llm.corpus import document_key, field_of, keyed_rows, union_of
 from editlife.llm.expressions import shingle_hashes, whole_text
 from editlife.operators.graphs import both_ways, connected_components
 from editlife.operators.groups import salted_join
+from editlife.operators.lookups import KeySet
 from editlife.sources.folders import materialize, materialize_with, release
 
 _BITS = 64
@@ -56,13 +57,14 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
 def without_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One row, with all its columns, of each of the ``near_duplicate_groups``: one with the least id."""
-    leaders = _members(docs, simhash).where(F.col("key") == F.col("leader"))
-    kept = lookup_table(leaders.groupBy("key").agg((F.count("*") > 1).alias("is_repeated")))
-    rows, repeated = keyed_rows(docs, document_key()), kept.where("is_repeated")
-    unique = rows.join(kept.where(~F.col("is_repeated")), "key", "left_semi")
+    documents = materialize(_members(docs, simhash).groupBy("key", "leader").count())
+    leads, is_repeated = F.col("key") == F.col("leader"), F.col("count") > 1
+    rows, repeated = keyed_rows(docs, document_key()), documents.where(leads & is_repeated)
+    kept = KeySet(documents.where(~leads | is_repeated).select("key")).others(rows)
     if not repeated.isEmpty():
-        unique = unique.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
-    return unique.select("row.*")
+        copies = KeySet(repeated.select("key")).candidates(rows).dropDuplicates(["key"])
+        kept = kept.unionByName(copies.join(repeated, "key", "left_semi"))
+    return kept.select("row.*")
 
 
 def covering_masks(agreed: int, radius: int) -> list[int]:
