@@ -112,13 +112,14 @@ class Groups:
     ) -> DataFrame:
         """``rows.join(lookup, keys, how)`` for an inner or left kind of join, with the hot keys of ``rows`` salted.
 
-        The salt is a hash of ``spread_by``, by default the whole row, so a task that runs again deals the same way.
+        The salt is a hash of ``spread_by``, by default the whole row, plus the number of the row's task. So exact
+        copies from different tasks part ways, and a task that runs again deals the same way.
         """
         if not self.slices:
             return rows.join(lookup, list(self.keys), how)
         salts = self._slice_count(_key_hash(self.keys))
         spread = F.xxhash64(*rows.columns) if spread_by is None else F.xxhash64(spread_by)
-        salted = rows.withColumn(_SALT, F.pmod(spread, salts).cast("int"))
+        salted = rows.withColumn(_SALT, F.pmod(F.shiftright(spread, 1) + F.spark_partition_id(), salts).cast("int"))
         repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
 

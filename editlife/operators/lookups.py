@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editlife.operators.groups import Groups
 from editlife.sources.folders import materialize_with
 
 # A table of a few short values per row is broadcast up to this many rows.
@@ -28,6 +29,16 @@ def sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_ROWS else stored
 
 
+def join_narrow(
+    rows: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Column | None = None
+) -> DataFrame:
+    """Join a ``narrow`` table to ``rows``: by a broadcast if it is counted as small, and else by ``Groups.join``."""
+    stored, (size,) = materialize_with(narrow, F.count("*"))
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return Groups.measure(rows, *keys).join(rows, stored, how, spread_by)
+
+
 class KeySet:
     """The rows of a narrow table, as keys by which to filter rows that are too heavy to shuffle.
 

@@ -168,3 +168,12 @@ def test_copies_on_both_sides_of_a_join_meet_once_and_in_many_tasks(hot_spark):
         joined = Groups.measure(copies, "key").join_both_hot(copies, copies)
         per_task = Counter(map(tuple, joined.select("key", F.spark_partition_id()).collect()))
     assert per_task.total() == 100 * 100 + 200 and max(per_task.values()) < 6000
+
+
+def test_exact_copies_of_a_hot_row_are_joined_in_many_tasks(hot_spark):
+    copies = hot_spark.range(800, numPartitions=16).select(F.lit(7).cast("long").alias("key"))
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(hot_spark, shuffled):
+        joined = salted_join(copies, hot_spark.range(10).toDF("key"), ["key"])
+        per_task = Counter(joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 800 and max(per_task.values()) <= 400
