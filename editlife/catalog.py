@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from editlife.plans.content import authorship, removals, reverts, wording
 from editlife.plans.content import queries as content
 from editlife.plans.dashboard import queries as dashboard
-from editlife.plans.history import activity, contributors, pages
+from editlife.plans.history import activity, contributors, pages, reliability
 from editlife.plans.history import queries as history
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.ingest import queries as ingest
@@ -56,6 +56,7 @@ ANALYSES: dict[str, Callable[[EditHistory], DataFrame]] = {
     "page_relative_scores": contributors.page_relative_scores,
     "ip_range_scores": contributors.ip_range_scores,
     "year_end_scores": contributors.year_end_scores,
+    "score_reliability": reliability.score_reliability,
     "page_stability": pages.page_stability,
     "page_main_holders": pages.main_holders,
     "articles_as_of": pages.new_year_snapshots,

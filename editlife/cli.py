@@ -15,6 +15,7 @@ from editlife.plans.dashboard.metrics import DEFAULT_METRICS
 from editlife.plans.history.edits import EditHistory, write_clean_edits
 from editlife.plans.ingest import conversion, inspection, ranked_run, shards, splitting
 from editlife.plans.models import bad_actors, outlook, segments
+from editlife.plans.moderation import rollback
 from editlife.plans.scoring import incremental, publishing
 from editlife.plans.scoring.scores import METRICS, ScoringRules
 from editlife.plans.store import compaction, updates
@@ -79,7 +80,7 @@ def _history(spark: SparkSession, options: Namespace) -> EditHistory:
 
 def _verdicts(spark: SparkSession, options: Namespace) -> DataFrame:
     if not options.verdicts:
-        raise SystemExit(f"{options.name} needs --verdicts")
+        raise SystemExit(f"{getattr(options, 'name', options.command)} needs --verdicts")
     return spark.read.schema(schemas.VERDICT).parquet(options.verdicts)
 
 
@@ -167,6 +168,14 @@ def _flag(spark: SparkSession, options: Namespace) -> None:
     publishing.publish_flags(publishing.read_scores(database, options.table), database, _history(spark, options))
 
 
+@_command("rollback", _STORES, _FEED, _VERDICTS, _DUMP_TIME, _END_TIME, _DATABASE)
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    """Publish the version to restore on each article whose last edit is by a confirmed bad actor."""
+    feed, verdicts = spark.read.schema(schemas.FEED_REVISION).parquet(options.feed), _verdicts(spark, options)
+    history, database = _history(spark, options), _database(spark, options)
+    rollback.publish_rollback_plan(history, feed, verdicts, database, options.end_time)
+
+
 @_command("update-scores", _STORES, _FEED, _DUMP_TIME, _END_TIME, _OUTPUT, _DATABASE)
 def _update_scores(spark: SparkSession, options: Namespace) -> None:
     """Add what is new in the feed to the running scores, month by month, and publish those."""

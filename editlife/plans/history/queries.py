@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editlife.plans.history import activity, contributors, pages
+from editlife.plans.history import activity, contributors, pages, reliability
 from editlife.plans.history.edits import read_history, write_clean_edits
 from editlife.reporting import RunReport
 from editlife.sources.commits import Versions
@@ -79,3 +79,8 @@ def peak_edit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_lived_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sprees of three or more edits in a row that others quickly overwrote."""
     return activity.short_lived_streaks(read_history(spark, data_dir))
+
+
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well scores from two halves of a contributor's articles agree, by their number of articles."""
+    return reliability.score_reliability(read_history(spark, data_dir))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlife.plans.history.edits import read_history
-from editlife.plans.moderation import names, patrol, rules, verdicts
+from editlife.plans.moderation import names, patrol, rollback, rules, verdicts
 from editlife.plans.scoring.scores import contributor_scores
+from editlife.sources.database import output_database
 from editlife.sources.tables import read_histories, read_table
 
 
@@ -33,3 +34,11 @@ def revert_delays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusable_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose name differs from an earlier one only in case or Unicode form."""
     return names.confusable_names(read_history(spark, data_dir))
+
+
+def rollback_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version to restore on each article that a bad actor edited last, as published to a database."""
+    feed, judged = read_table(spark, data_dir, "revision_feed"), read_table(spark, data_dir, "moderator_verdicts")
+    database = output_database(spark)
+    rollback.publish_rollback_plan(read_history(spark, data_dir, text=True), feed, judged, database)
+    return database.read(rollback.ROLLBACK_TABLE, split_on="page_id")

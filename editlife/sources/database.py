@@ -15,6 +15,8 @@ from editlife.sources.commits import Versions
 from editlife.sources.folders import materialize_with, release, scratch_folder
 
 DATABASE_SETTING = "spark.editlife.database"
+JDBC_CLASS_SETTING = "spark.editlife.jdbcClass"
+CONNECTIONS_SETTING = "spark.editlife.connections"
 USER_VARIABLE = "EDITLIFE_DB_USER"
 PASSWORD_VARIABLE = "EDITLIFE_DB_PASSWORD"
 
@@ -135,4 +137,6 @@ def open_database(
 
 def output_database(spark: SparkSession) -> Database:
     """The database that the session names. If it names none, Parquet tables that last as long as the application."""
-    return open_database(spark, spark.conf.get(DATABASE_SETTING, None) or scratch_folder(spark, "database"))
+    location = spark.conf.get(DATABASE_SETTING, None) or scratch_folder(spark, "database")
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
+    return open_database(spark, location, spark.conf.get(JDBC_CLASS_SETTING, None), connections)

@@ -61,6 +61,16 @@ def test_keeping_a_store(spark, run, tmp_path, odd_data):
     assert_same_rows(holders, [(1, "bo", 600), (1, "ana", 300), (2, "cy", 50)])
 
 
+def test_publishing_the_rollback_plan(spark, run, tmp_path, odd_data):
+    store, feed = table_path(odd_data, "page_histories"), table_path(odd_data, "revision_feed")
+    command = f"rollback {store} {feed} --dump-time {DUMP_TIME} --database @database --connections 2"
+    with pytest.raises(SystemExit, match="rollback needs --verdicts"):
+        run(command)
+    run(f"{command} --verdicts {table_path(odd_data, 'moderator_verdicts')}")
+    published = FolderDatabase(spark, str(tmp_path / "database")).read("rollback_plan")
+    assert assert_matches_statement(published, odd_data, "rollback_plan") > 0
+
+
 def test_ranking_following_and_the_sample(spark, run, tmp_path, odd_data):
     run("rank @dump.xml --dump-time 1000 --output @run --database @database")
     ranked = FolderDatabase(spark, str(tmp_path / "database")).read("ranked_contributors")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from editlife.functions.epochs import DAY
 from editlife.plans.history.edits import EditHistory
+from editlife.plans.history.reliability import score_reliability
 from editlife.plans.models.typical import typical_lives
-from editlife.plans.moderation import names, patrol, queries, rules, verdicts
+from editlife.plans.moderation import names, patrol, queries, rollback, rules, verdicts
 from tests.comparing import assert_same_rows, sql_rows
 from tests.made_up_wiki import as_frame, instant, linear_page
 
@@ -92,3 +93,42 @@ def test_revert_delays_count_by_the_hour_in_which_the_undone_edit_was_saved(spar
     pages = [undone(1, 3599, 10), undone(2, DAY + 5, 110), undone(3, 3600, 7200), undone(4, 3600, 1, "vandal")]
     found = patrol.revert_delays_by_hour(EditHistory(as_frame(spark, "page_histories", pages)))
     assert_same_rows(found, [(0, 2, 60.0, 100.0), (1, 1, 7200.0, 7200.0)])
+
+
+def test_rollbacks_go_back_to_the_latest_text_by_somebody_not_bad(hot_spark):
+    decisions = [("vandal", 5, False), ("vandal", 5, True), ("vandal", 9, None), ("bo", 1, True), ("bo", 2, False)]
+    judged = [
+        {"verdict_id": number, "contributor": name, "decided_at": instant(at), "is_bad": is_bad}
+        for number, (name, at, is_bad) in enumerate(decisions)
+    ]
+    pages = [
+        linear_page(1, (1, "ana", "old"), (2, None, ""), (3, "ana", None), (4, "vandal", "junk")),
+        linear_page(2, (1, "bo", "same"), (2, "vandal", "junk"), (2, "vandal", "same")),
+        linear_page(3, (1, "ana", None), (2, "vandal", "junk")),
+        linear_page(4, (1, "vandal", "junk")),
+        linear_page(5, (1, "ana", "stored")),
+        linear_page(6, (1, "ana", "sound")),
+    ]
+    delivered = [(4002, 50, "bo", "mended"), (5001, 70, "ana", "held already"), (6002, 101, "vandal", "too late")]
+    feed = [
+        {"page_id": n // 1000, "revision_id": n, "ns": 0, "edited_at": instant(at), "text": text}
+        | {"contributor": {"ip": None, "username": name}}
+        for n, at, name, text in delivered + 2 * [(5002, 60, "vandal", None)]
+    ]
+    history = EditHistory(as_frame(hot_spark, "page_histories", pages))
+    tables = as_frame(hot_spark, "revision_feed", feed), as_frame(hot_spark, "moderator_verdicts", judged)
+    expected = [
+        (1, 1004, "vandal", "restore", 1002, "", 2),
+        (2, 2003, "vandal", "keep", 2001, "same", 2),
+        (3, 3002, "vandal", "review", None, None, None),
+        (5, 5002, "vandal", "restore", 5001, "stored", 1),
+    ]
+    assert_same_rows(rollback.rollback_plan(history, *tables, end_time=100), expected)
+
+
+def test_reliability_is_the_rank_correlation_of_alternate_pages(hot_spark):
+    lives = {"ana": [10, 5], "bo": [5, 6, 15], "cy": [30, 7], "di": [1, 2, 3, 4, 5], "once": [9], None: [1, 2]}
+    edits = [(100 - life, name) for name, own in lives.items() for life in own]
+    pages = as_frame(hot_spark, "page_histories", [linear_page(n, edit) for n, edit in enumerate(edits)])
+    # The ranks 1.5, 1.5, 3 against 1, 2, 3.
+    assert_same_rows(score_reliability(EditHistory(pages, dump_time=100)), [(2, 3, math.sqrt(3) / 2), (4, 1, None)])

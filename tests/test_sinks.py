@@ -20,6 +20,7 @@ PUBLISHING = {
     "score_contributors": "contributor_scores",
     "export_working_revisions": "article_revisions",
     "low_persistence_flags": "flagged_contributors",
+    "rollback_plan": "rollback_plan",
     "dashboard_score_table": "dashboard_listing",
     "dashboard_histograms": "dashboard_histograms",
 }
@@ -44,6 +45,12 @@ def test_queries_publish_to_the_database_that_the_session_names(spark, odd_data,
     assert database.open_database(spark, jdbc_url).count(PUBLISHING[name]) == rows
 
 
+def test_the_session_names_the_jdbc_class_and_the_connections(spark, jdbc_url):
+    settings = {database.JDBC_CLASS_SETTING: "org.example.Jdbc", database.CONNECTIONS_SETTING: "3"}
+    with session_settings(spark, {database.DATABASE_SETTING: jdbc_url, **settings}):
+        assert database.output_database(spark) == database.open_database(spark, jdbc_url, "org.example.Jdbc", 3)
+
+
 def test_tables_are_overwritten_and_read_back_whole(spark, any_database):
     any_database.overwrite("scores", spark.range(3))
     any_database.overwrite("scores", spark.createDataFrame(ROWS, COLUMNS))
