@@ -1,12 +1,16 @@
-"""Cutting a corpus into ranges of ``doc_id``, so that work in id order can run in many tasks."""
+"""Cutting a corpus into ranges of its ``document_key``, so that work in id order can run in many tasks.
+
+The key holds a hash of the text after the id, so rows that share an id, or lack one, are divided like any others.
+"""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from editlife.llm.corpus import shuffle_tasks
+from editlife.llm.corpus import document_key, shuffle_tasks
 
 _SAMPLES_PER_RANGE = 32
 
@@ -16,25 +20,35 @@ def long_array(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
 
 
-def range_ends(docs: DataFrame) -> list[int]:
-    """Ascending ids of ``docs`` that cut them into about equal ranges, one per shuffle task. The last is the largest.
+def key_array(keys: Sequence[Row]) -> Column:
+    """Like ``long_array``, of document keys."""
+    return F.from_json(F.lit(json.dumps([key.asDict() for key in keys])), "array<struct<doc_id long, digest long>>")
+
+
+def range_ends(docs: DataFrame) -> list[Row]:
+    """Ascending keys of ``docs`` that cut them into about equal ranges, one per shuffle task. The last is the largest.
 
-    The ids come from a sample whose size follows the number of tasks, not the corpus. It only divides the work.
+    A row whose copies fill several ranges ends each of them. The keys come from a sample whose size follows the number
+    of tasks, not the corpus. It only divides the work.
     """
-    ids, tasks = docs.select("doc_id").dropna(), shuffle_tasks(docs.sparkSession)
-    size, largest = ids.agg(F.count("*"), F.max("doc_id")).first()
+    size, tasks = docs.count(), shuffle_tasks(docs.sparkSession)
     if not size:
         return []
-    drawn = ids.sample(min(1.0, tasks * _SAMPLES_PER_RANGE / size), seed=1)
-    sample = sorted(doc_id for (doc_id,) in drawn.collect()) + [largest]
-    return sorted({sample[(len(sample) - 1) * part // tasks] for part in range(1, tasks + 1)})
+    lots = docs.select(document_key(), F.rand(seed=1).alias("lot"))
+    drawn = F.collect_list(F.when(F.col("lot") < tasks * _SAMPLES_PER_RANGE / size, F.col("key")))
+    (sample,) = lots.agg(F.array_append(F.sort_array(drawn), F.max("key"))).first()
+    return [sample[(len(sample) - 1) * part // tasks] for part in range(1, tasks + 1)]
 
 
-def with_range(rows: DataFrame, ends: Sequence[int]) -> DataFrame:
-    """Add ``range``: how many of the ``ends`` lie below the row's ``doc_id``, by binary search. Null ids get 0."""
-    table, found = long_array(ends), F.col("range")
+def with_range(rows: DataFrame, ends: Sequence[Row]) -> DataFrame:
+    """Add ``range``: how many of the ``ends`` lie below the row's ``key``, by binary search.
+
+    Copies of a row that ends several ranges go to one of these by the number of their task, which a retry keeps.
+    """
+    table, found, repeats = key_array(ends), F.col("range"), Counter(ends)
     rows = rows.withColumn("range", F.lit(0))
     for power in reversed(range(len(ends).bit_length())):
-        is_beyond = F.get(table, found + (2**power - 1)) < F.col("doc_id")
+        is_beyond = F.get(table, found + (2**power - 1)) < F.col("key")
         rows = rows.withColumn("range", found + F.when(is_beyond, 2**power).otherwise(0))
-    return rows
+    turn = F.spark_partition_id() % F.get(long_array([repeats[end] for end in ends]), found).cast("int")
+    return rows.withColumn("range", found + F.when(F.get(table, found) == F.col("key"), turn).otherwise(0))

@@ -12,12 +12,12 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from editlife.llm.batches import as_binaries, flat_bytes, in_parts, run_starts
-from editlife.llm.corpus import freeing_shuffles
+from editlife.llm.corpus import document_key, field_of, freeing_shuffles
 from editlife.llm.ranges import long_array, range_ends, with_range
 from editlife.llm.token_format import RANKS_FILE, SUFFIX, TokenBlock, read_blocks
 from editlife.llm.tokenizing import PART_BYTES, TokenizerFile, worker_encoder
@@ -32,16 +32,17 @@ def write_token_files(
     """Write every row's whole text and then ``end_id`` to the new ``folder``, in blocks of about ``block_tokens``.
 
     A null or empty text is just the end id. Rows with null ids come first. Rows with one id are all written, in the
-    order of their stored ids, so a document that a mix repeats is repeated. No documents give a folder without token
-    files. The ranks cover the ids that occur, with the smaller id first on a tie.
+    order of their texts' hashes, so a document that a mix repeats is repeated. No documents give a folder without
+    token files. The ranks cover the ids that occur, with the smaller id first on a tie.
     """
     spark = docs.sparkSession
     refuse_existing(spark, folder)
     n_ids = max(end_id, *Tokenizer.from_str(tokenizer.definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     with freeing_shuffles(spark):
-        ends = range_ends(docs)
-        ordered = materialize(_in_ranges(_encoded(docs, tokenizer, end_id, id_type), ends))
+        ends = range_ends(texts)
+        ordered = materialize(_in_ranges(_encoded(texts, tokenizer, end_id, id_type), ends))
     ids_by_rank = _ids_by_frequency(ordered, n_ids, id_type)
     rank_of = np.zeros(n_ids, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
@@ -88,18 +89,18 @@ def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, id_type: np
         for batch in in_parts(batches, "text", PART_BYTES):
             ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
-            columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": as_binaries(ids, bounds)}
-            yield pa.record_batch(columns)
+            yield pa.record_batch({"key": batch["key"], "n_tokens": np.diff(bounds), "ids": as_binaries(ids, bounds)})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    texts = docs.select(document_key(), "text")
+    return texts.mapInArrow(encode, f"{field_of(texts, 'key')}, n_tokens long, ids binary")
 
 
-def _in_ranges(encoded: DataFrame, ends: list[int]) -> DataFrame:
+def _in_ranges(encoded: DataFrame, ends: list[Row]) -> DataFrame:
     """Sort each range of ids in a task of its own, and add the ``offset`` of each document within its range."""
-    so_far = Window.partitionBy("range").orderBy("doc_id", "ids").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     apart = with_range(encoded, ends).repartitionById(max(len(ends), 1), "range")
-    return apart.withColumn("offset", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
+    offset = F.sum("n_tokens").over(so_far) - F.col("n_tokens")
+    return apart.select("key.doc_id", "range", offset.alias("offset"), "n_tokens", "ids")
 
 
 def _with_starts(ordered: DataFrame, n_ranges: int) -> DataFrame:

@@ -63,6 +63,16 @@ def test_documents_come_back_in_order(spark, tokenizer, tmp_path, end_id):
     assert sum(path.stat().st_size for path in files) < 1.5 * uses.total()
 
 
+@pytest.mark.parametrize("doc_id, texts", [(7, 900), (None, 900), (7, 1)], ids=["one id", "no id", "one row"])
+def test_rows_that_share_an_id_are_written_by_many_tasks(spark, tokenizer, tmp_path, doc_id, texts):
+    rows = [(doc_id, f"text {n % texts}") for n in range(900)] + [(n, "other") for n in range(100)]
+    write_token_files(frame(spark, rows).repartition(24), str(tmp_path / "tokens"), tokenizer, 2)
+    found = sorted(read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda row: row.start)
+    assert [row.doc_id for row in found] == sorted((n for n, _ in rows), key=lambda n: -1 if n is None else n)
+    assert [row.start for row in found] == np.cumsum([0, *(row.n_tokens for row in found[:-1])]).tolist()
+    assert max(Counter(row.file for row in found).values()) < len(rows) / 2
+
+
 def test_no_documents_give_a_finished_folder_that_is_not_overwritten(spark, tokenizer, tmp_path):
     folder = str(tmp_path / "tokens")
     with pytest.raises(FileNotFoundError):
