@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlife.llm.corpus import document_key, keyed_rows, shuffle_tasks
+from editlife.llm.corpus import document_key, shuffle_tasks
 from editlife.llm.expressions import whole_text, word_count
 from editlife.operators.groups import scan
-from editlife.operators.lookups import sized
+from editlife.operators.lookups import join_narrow
 from editlife.operators.running import position
 from editlife.sources.folders import materialize, materialize_with
 
@@ -68,21 +68,30 @@ def mix_plan(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFr
     """For each row of ``docs``: ``doc_id``, ``source``, ``size`` in words, its source's ``source_size`` and
     ``target``, and the number of ``copies`` that the mix takes of it.
 
-    ``quality`` is an expression on ``docs``, by default ``plain_prose_quality``; a document whose quality is null,
-    NaN or not positive is drawn last. Documents are taken whole, so a source misses its target by at most half a
-    document. A null source is a source, and a null id is an id. A text without words has size 0 and is drawn like
-    any other, unless its source has no words at all. Rows that agree in id, text and source all count and are drawn
-    together. Keys are hashes, so every run and every partitioning gives the same mix. No documents give no rows.
+    ``quality`` is a deterministic expression on ``docs``, by default ``plain_prose_quality``; a document whose quality
+    is null, NaN or not positive is drawn last. Documents are taken whole, so a source misses its target by at most half
+    a document. A null source is a source, and a null id is an id. A text without words has size 0 and is drawn like any
+    other, unless its source has no words at all. Rows that agree in id, text, source and quality all count and are
+    drawn together. Keys are hashes, so every run and every partitioning gives the same mix. No documents give no rows.
     """
     plan = _planned(docs, mix, quality).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-    return plan.select("key.doc_id", "source", "size", "source_size", "target", "copies")
+    copies = (F.col("epochs") + F.col("is_sampled").cast("long")).alias("copies")
+    return plan.select("key.doc_id", "group.source", "size", "source_size", "target", copies)
 
 
 def mixed(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as ``mix_plan`` says."""
-    taken = sized(_planned(docs, mix, quality).where(F.col("copies") > 0).select("key", "copies"))
-    rows = keyed_rows(docs, _key()).join(taken, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The rows of ``docs``, with all their columns, each as often as ``mix_plan`` says.
+
+    A source's sample is all its documents up to some key. So each row finds its copies from one row per source, and
+    however many documents there are, no text is shuffled while the sources are few enough to broadcast.
+    """
+    last_sampled = F.max(F.when(F.col("is_sampled"), F.struct("draw", "key"))).alias("last_sampled")
+    cutoffs = _planned(docs, mix, quality).groupBy("group", "epochs").agg(last_sampled)
+    turn = F.struct(_draw(mix.seed, quality), _key()).alias("turn")
+    rows = _by_source(docs.select("source", turn, F.struct("*").alias("row")))
+    copies = F.col("epochs") + F.when(F.col("turn") <= F.col("last_sampled"), 1).otherwise(0)
+    judged = join_narrow(rows, cutoffs, ["group"], spread_by=F.col("turn"))
+    return judged.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -115,7 +124,7 @@ def _key() -> Column:
 
 def _planned(docs: DataFrame, mix: Mix, quality: Column | None) -> DataFrame:
     """The plan by document key. The running sum has two levels, so that no task sorts a whole source."""
-    drawn = materialize(_drawn(docs, mix.seed, plain_prose_quality() if quality is None else quality))
+    drawn = materialize(_drawn(docs, _draw(mix.seed, quality)))
     words = F.col("size") * F.col("rows")
     slices = materialize(drawn.groupBy("source", "slice").agg(F.sum(words).alias("words")))
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), mix)
@@ -129,22 +138,25 @@ def _planned(docs: DataFrame, mix: Mix, quality: Column | None) -> DataFrame:
     midpoint = F.col("offset") + F.sum(words).over(in_slice) - words / 2
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     is_sampled = midpoint < F.col("target") - epochs * F.col("source_size")
-    copies = (epochs + is_sampled.cast("long")).alias("copies")
-    return placed.select("key", "rows", "group.source", "size", "source_size", "target", copies)
+    return placed.withColumns({"epochs": epochs, "is_sampled": is_sampled})
+
+
+def _draw(seed: int, quality: Column | None) -> Column:
+    """A document's exponential key, divided by its quality."""
+    least, most = map(F.lit, _QUALITY_RANGE)
+    given = plain_prose_quality() if quality is None else quality.cast("double")
+    uniform = (F.shiftrightunsigned(F.xxhash64(_key(), F.lit(seed)), 12) + 0.5) / 2.0**52
+    return (-F.log(uniform) / F.least(F.greatest(F.nanvl(given, least), least), most)).alias("draw")
 
 
-def _drawn(docs: DataFrame, seed: int, quality: Column) -> DataFrame:
-    """Each document's exponential key ``draw``, and the ``slice`` of its source's order in which that falls.
+def _drawn(docs: DataFrame, draw: Column) -> DataFrame:
+    """Each document's ``draw``, and the ``slice`` of its source's order in which that falls.
 
     Slices are equally wide in the logarithm of the key, whose density is at most 1/e whatever the qualities are.
     So a slice is expected to hold less than a task's share, even of a source that is the whole corpus.
     """
-    least, most = map(F.lit, _QUALITY_RANGE)
-    usable = F.least(F.greatest(F.nanvl(quality.cast("double"), least), least), most)
-    sizes = docs.select(_key(), "source", word_count(whole_text()).alias("size"), usable.alias("quality"))
-    distinct = sizes.groupBy("key", "source", "size").agg(F.count("*").alias("rows"), F.max("quality").alias("quality"))
-    uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
-    drawn = distinct.withColumn("draw", -F.log(uniform) / F.col("quality")).drop("quality")
+    sizes = docs.select(_key(), "source", word_count(whole_text()).alias("size"), draw)
+    drawn = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows"))
     return drawn.withColumn("slice", F.floor(F.log("draw") * shuffle_tasks(docs.sparkSession)))
 
 

@@ -12,6 +12,7 @@ from editlife.llm.mixing import Mix, mix_plan, mixed, named_weights, plain_prose
 from editlife.session import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.made_up_corpus import frame, odd_rows, prose, with_clashing
+from tests.measuring import measured
 
 CYCLE = Mix(repeating_weights([1, 2, 3]))
 
@@ -71,6 +72,23 @@ def test_rows_are_repeated_as_planned_however_the_work_is_divided(spark, rows, p
     assert_same_rows(found, [with_clashing(r) for r in rows for _ in range(copies[r[0], size_of(r[1]), r[2]])])
 
 
+def test_sources_too_many_to_broadcast_give_the_same_rows(hot_spark, rows, plan, monkeypatch):
+    monkeypatch.setattr("editlife.operators.lookups.MAX_BROADCAST_ROWS", 2)
+    found = mixed(frame(hot_spark, rows), CYCLE).select("doc_id", "source")
+    assert_same_rows(found, [(row.doc_id, row.source) for row in plan for _ in range(row.copies)])
+
+
+def test_no_text_is_shuffled_for_more_documents_than_can_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("editlife.operators.lookups.MAX_BROADCAST_ROWS", 8)
+    chance, folder = random.Random(1), str(tmp_path / "documents")
+    # Random hex digits, which no shuffle can compress.
+    frame(spark, [(n, chance.randbytes(5000).hex(), "abc"[n % 3]) for n in range(300)]).write.parquet(folder)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        found = mixed(spark.read.parquet(folder), CYCLE).collect()
+    assert Counter(row.source for row in found) == {"a": 50, "b": 100, "c": 150}
+    assert work.bytes_shuffled < 300 * 10_000 / 10
+
+
 def test_chances_follow_quality(spark):
     docs = frame(spark, [(n, "word", None if n < 9000 else "unnamed") for n in range(10_000)])
     unusable = F.get(F.lit([None, math.nan, -1.0, 0.0]), (F.col("doc_id") % 4).cast("int"))
@@ -89,3 +107,4 @@ def test_symbols_lower_the_default_quality(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert mix_plan(frame(spark, []), CYCLE).collect() == []
+    assert mixed(frame(spark, []), CYCLE).collect() == []
