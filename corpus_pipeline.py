@@ -1,14 +1,18 @@
 """From raw documents to token files for training.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR TOKEN_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all that the stage
-before it kept, and its result is written to the shared folder before the next begins, so a lost executor costs part
-of one stage. In every stage a null text is an empty one, and no documents give no rows. All stages but the last
-return whole input rows with whatever columns they have.
+before it kept, and its result is written as Parquet before the next begins. So a lost executor costs part of one
+stage, and the same command resumes a stopped run. In every stage a null text is an empty one, and no documents give
+no rows. All stages but the last return whole input rows with whatever columns they have.
 """
 
 import argparse
+import logging
+import zlib
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +22,12 @@ from editlife.llm.decontamination import decontaminated
 from editlife.llm.mixing import mixed
 from editlife.llm.quality import of_good_quality
 from editlife.llm.simhash import without_near_duplicates
-from editlife.session import get_session
-from editlife.sources.folders import materialize, release
+from editlife.reporting import RunReport, log
+from editlife.session import get_session, session_settings
+from editlife.sources.commits import Commits, pin
+from editlife.sources.folders import LARGE_ROWS, as_uri, scratch_folder, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,22 +65,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return what the last one does."""
-    docs = queries.corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(earlier)
-    return docs
+    """Apply all stages to the folder's documents in scratch space, and return what the last one does."""
+    return _rows_in(spark, run_in(spark, sf_dir, scratch_folder(spark, "pipeline")))
+
+
+def run_in(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Apply the stages that have not finished in ``output``, and return the last one's folder.
+
+    That folder has the stage's ``rows`` and, unless the session names another place for them, the token files in
+    ``tokens``. A stage's scratch tables go when it ends, and so does its input if this run wrote it.
+    """
+    pin(spark, output, "input", zlib.crc32(as_uri(spark, sf_dir).encode()))
+    commits, report, folder = Commits(spark, output), RunReport("corpus pipeline"), None
+    for number, (name, stage) in enumerate(STAGES, 1):
+        label = f"{number}-{name}"
+        with report.stage(name):
+            folder = commits.once(label, partial(_write_stage, spark, sf_dir, stage, folder))
+        commits.discard_own(keep=[label])
+    return folder
+
+
+def _write_stage(spark: SparkSession, sf_dir: str, stage: Stage, earlier: str | None, folder: str) -> None:
+    docs = _rows_in(spark, earlier) if earlier else queries.corpus_table(spark, sf_dir, "documents")
+    with scratch_scope(), session_settings(spark, {queries.TOKEN_FOLDER_SETTING: _tokens_in(spark, folder)}):
+        stage(spark, docs, sf_dir).write.options(**LARGE_ROWS).parquet(f"{folder}/rows", compression="zstd")
+    log.info("corpus pipeline: %d rows are in %s", _rows_in(spark, folder).count(), folder)
+
+
+def _rows_in(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/rows")
+
+
+def _tokens_in(spark: SparkSession, folder: str) -> str:
+    return spark.conf.get(queries.TOKEN_FOLDER_SETTING, None) or f"{folder}/tokens"
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
-    parser.add_argument("token_folder", help="a new folder for the token files")
+    parser.add_argument("output", help="a new folder, or that of a stopped run on the same, unchanged tables")
     options = parser.parse_args()
-    spark = get_session("corpus pipeline", settings={queries.TOKEN_FOLDER_SETTING: options.token_folder})
-    n_documents, n_tokens = run(spark, options.data_dir).agg(F.count("*"), F.sum("n_tokens")).first()
-    print(f"{n_documents} documents with {n_tokens or 0} tokens are in {options.token_folder}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = get_session("corpus pipeline")
+    folder = run_in(spark, options.data_dir, options.output)
+    n_documents, n_tokens = _rows_in(spark, folder).agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{n_documents} documents with {n_tokens or 0} tokens are in {_tokens_in(spark, folder)}")
 
 
 if __name__ == "__main__":
