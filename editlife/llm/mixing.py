@@ -3,12 +3,15 @@
 A source's target is met by as many complete epochs as fit into it, and then by a sample. For the sample, every
 document draws an exponential key that is divided by its quality; documents are taken in the order of their keys
 until the running sum of their sizes reaches what is left of the target. Only DataFrame functions are used.
+
+The running sum has two levels, so that no task sorts a whole source: first over slices of the order, which are summed
+map-side, and then over the documents of the one slice in which the target is reached. That gives a cut-off per source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editlife.llm.corpus import document_key, shuffle_tasks
@@ -16,7 +19,7 @@ from editlife.llm.expressions import whole_text, word_count
 from editlife.operators.groups import scan
 from editlife.operators.lookups import join_narrow
 from editlife.operators.running import position
-from editlife.sources.folders import materialize, materialize_with
+from editlife.sources.folders import materialize, materialize_with, release
 
 # Adds the column ``weight`` to a table that has one row per ``source``.
 SourceWeights = Callable[[DataFrame], DataFrame]
@@ -74,9 +77,9 @@ def mix_plan(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFr
     other, unless its source has no words at all. Rows that agree in id, text, source and quality all count and are
     drawn together. Keys are hashes, so every run and every partitioning gives the same mix. No documents give no rows.
     """
-    plan = _planned(docs, mix, quality).withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-    copies = (F.col("epochs") + F.col("is_sampled").cast("long")).alias("copies")
-    return plan.select("key.doc_id", "group.source", "size", "source_size", "target", copies)
+    drawn = _drawn(docs, _turn(mix.seed, quality))
+    plan = _with_copies(drawn, _cutoffs(drawn, mix))
+    return plan.select("turn.key.doc_id", "group.source", "size", "source_size", "target", "copies")
 
 
 def mixed(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFrame:
@@ -85,13 +88,11 @@ def mixed(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFrame
     A source's sample is all its documents up to some key. So each row finds its copies from one row per source, and
     however many documents there are, no text is shuffled while the sources are few enough to broadcast.
     """
-    last_sampled = F.max(F.when(F.col("is_sampled"), F.struct("draw", "key"))).alias("last_sampled")
-    cutoffs = _planned(docs, mix, quality).groupBy("group", "epochs").agg(last_sampled)
-    turn = F.struct(_draw(mix.seed, quality), _key()).alias("turn")
-    rows = _by_source(docs.select("source", turn, F.struct("*").alias("row")))
-    copies = F.col("epochs") + F.when(F.col("turn") <= F.col("last_sampled"), 1).otherwise(0)
-    judged = join_narrow(rows, cutoffs, ["group"], spread_by=F.col("turn"))
-    return judged.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")
+    turn = _turn(mix.seed, quality)
+    drawn = _drawn(docs, turn)
+    judged = _with_copies(docs.select(_group(), turn, F.struct("*").alias("row")), _cutoffs(drawn, mix))
+    release(drawn)
+    return judged.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -118,48 +119,60 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     return weighed.select("source", size, F.least(weight * per_weight, most).alias("target"))
 
 
-def _key() -> Column:
-    return document_key(F.col("source"), F.isnull("source"))
+def _group() -> Column:
+    """``source`` inside a struct, where a null source joins like any other."""
+    return F.struct("source").alias("group")
 
 
-def _planned(docs: DataFrame, mix: Mix, quality: Column | None) -> DataFrame:
-    """The plan by document key. The running sum has two levels, so that no task sorts a whole source."""
-    drawn = materialize(_drawn(docs, _draw(mix.seed, quality)))
-    words = F.col("size") * F.col("rows")
-    slices = materialize(drawn.groupBy("source", "slice").agg(F.sum(words).alias("words")))
-    targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), mix)
+def _turn(seed: int, quality: Column | None) -> Column:
+    """A document's place in its source's order: the exponential ``draw`` divided by its quality, then its ``key``."""
+    least, most = map(F.lit, _QUALITY_RANGE)
+    key = document_key(F.col("source"), F.isnull("source"))
+    given = plain_prose_quality() if quality is None else quality.cast("double")
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + 0.5) / 2.0**52
+    draw = -F.log(uniform) / F.least(F.greatest(F.nanvl(given, least), least), most)
+    return F.struct(draw.alias("draw"), key).alias("turn")
 
-    earlier_slices = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
-    offsets = _by_source(slices.select("source", "slice", earlier_slices.alias("offset")))
-    budgets = offsets.join(_by_source(targets), "group")
-    placed = _by_source(drawn).join(budgets, ["group", "slice"])
 
-    in_slice = Window.partitionBy("group", "slice").orderBy("draw", "key").rowsBetween(Window.unboundedPreceding, 0)
-    midpoint = F.col("offset") + F.sum(words).over(in_slice) - words / 2
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    is_sampled = midpoint < F.col("target") - epochs * F.col("source_size")
-    return placed.withColumns({"epochs": epochs, "is_sampled": is_sampled})
+def _slice(spark: SparkSession) -> Column:
+    """The slice of its source's order in which a ``turn`` falls.
 
+    Slices are equally wide in the logarithm of the draw, whose density is at most 1/e whatever the qualities are.
+    So a slice is expected to hold less than a task's share, even of a source that is the whole corpus.
+    """
+    return F.floor(F.log("turn.draw") * shuffle_tasks(spark))
 
-def _draw(seed: int, quality: Column | None) -> Column:
-    """A document's exponential key, divided by its quality."""
-    least, most = map(F.lit, _QUALITY_RANGE)
-    given = plain_prose_quality() if quality is None else quality.cast("double")
-    uniform = (F.shiftrightunsigned(F.xxhash64(_key(), F.lit(seed)), 12) + 0.5) / 2.0**52
-    return (-F.log(uniform) / F.least(F.greatest(F.nanvl(given, least), least), most)).alias("draw")
 
+def _drawn(docs: DataFrame, turn: Column) -> DataFrame:
+    return materialize(docs.select(_group(), turn, word_count(whole_text()).alias("size")))
 
-def _drawn(docs: DataFrame, draw: Column) -> DataFrame:
-    """Each document's ``draw``, and the ``slice`` of its source's order in which that falls.
 
-    Slices are equally wide in the logarithm of the key, whose density is at most 1/e whatever the qualities are.
-    So a slice is expected to hold less than a task's share, even of a source that is the whole corpus.
+def _cutoffs(drawn: DataFrame, mix: Mix) -> DataFrame:
+    """Each source's ``source_size``, ``target`` and whole ``epochs``, and where its sample, if it has one, ends:
+    in ``last_slice``, of which it takes the turns up to ``last_sampled``.
     """
-    sizes = docs.select(_key(), "source", word_count(whole_text()).alias("size"), draw)
-    drawn = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows"))
-    return drawn.withColumn("slice", F.floor(F.log("draw") * shuffle_tasks(docs.sparkSession)))
+    words, room = F.col("words"), F.col("room")
+    sliced = drawn.withColumn("slice", _slice(drawn.sparkSession))
+    slices = materialize(sliced.groupBy("group", "slice").agg(F.sum("size").alias("words")))
+    targets = source_targets(slices.groupBy("group.source").agg(F.sum(words).alias("source_size")), mix)
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).alias("epochs")
+    budgets = targets.select(_group(), "source_size", "target", epochs)
+
+    left = F.col("target") - F.col("epochs") * F.col("source_size") - _words_before("slice")
+    last_slices = slices.join(budgets, "group").withColumn("room", left).where((room > 0) & (room <= words))
+    inside = join_narrow(sliced, last_slices.select("group", "slice", room), ["group", "slice"])
+    turns = inside.groupBy("group", "slice", room, "turn").agg(F.sum("size").alias("words"))
+    judged = turns.withColumn("sampled", F.when(_words_before("turn") + words / 2 < room, F.col("turn")))
+    ends = judged.groupBy("group").agg(F.max("slice").alias("last_slice"), F.max("sampled").alias("last_sampled"))
+    return budgets.join(ends, "group", "left")
 
 
-def _by_source(rows: DataFrame) -> DataFrame:
-    """Wrap ``source`` in the struct ``group``, in which a null source joins like any other."""
-    return rows.withColumn("group", F.struct("source")).drop("source")
+def _words_before(order: str) -> Column:
+    so_far = Window.partitionBy("group").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("words").over(so_far) - F.col("words")
+
+
+def _with_copies(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    is_sampled = (_slice(rows.sparkSession) < F.col("last_slice")) | (F.col("turn") <= F.col("last_sampled"))
+    judged = join_narrow(rows, cutoffs, ["group"], spread_by=F.col("turn"))
+    return judged.withColumn("copies", F.col("epochs") + F.when(is_sampled, 1).otherwise(0))

@@ -89,6 +89,16 @@ def test_no_text_is_shuffled_for_more_documents_than_can_be_broadcast(spark, tmp
     assert work.bytes_shuffled < 300 * 10_000 / 10
 
 
+def test_only_the_documents_near_a_cutoff_are_shuffled(spark):
+    # One source, in which a third of the rows are copies of one.
+    doc_id = F.greatest(F.col("id"), F.lit(20_000)).alias("doc_id")
+    docs = spark.range(60_000).select(doc_id, F.lit("two words").alias("text"), F.lit("web").alias("source"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}), measured(spark) as work:
+        plan = mix_plan(docs, Mix(named_weights({"web": 1}), budget=1.5)).select("doc_id", "copies").collect()
+    assert len(plan) == 60_000 and len(set(plan)) == 40_000 and {row.copies for row in plan} == {1, 2}
+    assert work.rows_shuffled < 60_000 / 5
+
+
 def test_chances_follow_quality(spark):
     docs = frame(spark, [(n, "word", None if n < 9000 else "unnamed") for n in range(10_000)])
     unusable = F.get(F.lit([None, math.nan, -1.0, 0.0]), (F.col("doc_id") % 4).cast("int"))
