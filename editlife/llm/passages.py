@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from editlife.llm.batches import flat_bytes, places_within, run_starts, scrambled
+from editlife.llm.batches import flat_bytes, part_bounds, places_within, run_starts, scrambled
 
 PASSAGE_WORDS = 64
 
@@ -19,8 +19,11 @@ _WORD_LENGTHS, _WORD_BUCKETS = 16, 64
 
 N_FEATURES = _N_KINDS**2 + _WORD_LENGTHS + _WORD_BUCKETS + 3
 
+# Describing takes dozens of bytes for each one of text, so even a single text is described this much at a time.
+_BLOCK_BYTES = 1024 * 1024
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+def passage_features(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the number of passages of each text.
 
     A text is cut into equal passages of at most ``PASSAGE_WORDS`` words; one without words is a single passage. The
@@ -30,19 +33,28 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(texts)
     # A line feed before each text and after the last keeps the texts apart.
     data, bounds = np.insert(data, bounds, ord("\n")), bounds + np.arange(len(bounds))
-    kinds = _KIND_OF.take(data)
-    is_word = kinds >= _N_BLANK_KINDS
-    edges = np.flatnonzero(is_word[1:] != is_word[:-1])
-    before_words, word_lengths = edges[::2], edges[1::2] - edges[::2]
+    before_words = _word_edges(_KIND_OF[data] >= _N_BLANK_KINDS)[::2]
 
     first_words, n_passages = _cut(np.searchsorted(before_words, bounds))
     first_bytes = np.append(before_words, 0)[first_words]
     first_bytes[np.cumsum(n_passages) - n_passages] = bounds[:-1]
     n_words, n_bytes = np.diff(first_words, append=len(before_words)), np.diff(first_bytes, append=bounds[-1])
 
-    hashes = _word_hashes(np.where(is_word, data, 0), edges)
+    features = np.empty((len(n_words), N_FEATURES), np.float32)
+    for first, length in part_bounds(n_bytes, block_bytes):
+        block, start = slice(first, first + length), first_bytes[first]
+        features[block] = _described(data[start : start + n_bytes[block].sum() + 1], n_bytes[block], n_words[block])
+    return features, n_passages
+
+
+def _described(data: np.ndarray, n_bytes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The features of consecutive passages. Each begins with a blank byte, and one more follows the last."""
+    kinds = _KIND_OF.take(data)
+    is_word = kinds >= _N_BLANK_KINDS
+    edges = _word_edges(is_word)
+    hashes, word_lengths = _word_hashes(np.where(is_word, data, 0), edges), edges[1::2] - edges[::2]
     earlier = np.roll(hashes, 1)
-    earlier[first_words[n_words > 0]] = 0
+    earlier[(np.cumsum(n_words) - n_words)[n_words > 0]] = 0
     shares = np.column_stack([
         _shares(kinds[:-1] * _N_KINDS + kinds[1:], _N_KINDS**2, n_bytes),
         _shares(np.minimum(word_lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS, n_words),
@@ -51,7 +63,12 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _repeated_share(scrambled(earlier) + hashes, n_words),
         n_words / PASSAGE_WORDS,
     ])
-    return np.sqrt(shares, dtype=np.float32), n_passages
+    return np.sqrt(shares, dtype=np.float32)
+
+
+def _word_edges(is_word: np.ndarray) -> np.ndarray:
+    """Word by word, the place of the byte before it and of its last byte."""
+    return np.flatnonzero(is_word[1:] != is_word[:-1])
 
 
 def _cut(word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +80,7 @@ def _cut(word_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """A hash of the byte pairs of each word. ``edges`` lists, word by word, the byte before it and its last byte."""
+    """A hash of the byte pairs of each word."""
     of_pair = scrambled(scrambled(np.arange(2**16, dtype=np.uint64))).astype(np.uint32)
     pairs = of_pair.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     running = np.concatenate([np.zeros(1, np.uint32), np.cumsum(pairs, dtype=np.uint32)])

@@ -1,6 +1,7 @@
 """The quality model on held-out documents. The texts, the spam in them and the labels are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +88,19 @@ def test_gradients_are_the_slopes_of_the_loss():
     for name, slope in gradients(weights, instances, sizes, labels).items():
         step = 1e-6 * chance.normal(size=slope.shape)
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 700, 20_000])
+def test_features_do_not_depend_on_the_blocks(rows, block_bytes):
+    texts = pa.array([text for _, text in odd_rows() + rows[:20]])
+    for found, expected in zip(passage_features(texts, block_bytes), passage_features(texts, 2**40)):
+        assert np.array_equal(found, expected)
+
+
+def test_a_huge_text_takes_only_a_few_times_its_size():
+    texts = pa.array([prose(random.Random(5), 20_000) * 100])
+    tracemalloc.start()
+    passage_features(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
