@@ -94,7 +94,7 @@ class Spans:
         found = found.sort_by("low")
         lows, highs = found["low"].to_numpy(), np.maximum.accumulate(found["high"].to_numpy())
         gaps = np.flatnonzero(lows[1:] > highs[:-1])
-        widest = np.sort(gaps[np.argsort(highs[gaps].astype(float) - lows[gaps + 1])[: _MAX_SPANS - 1]])
+        widest = np.sort(gaps[_worth_skipping(lows[gaps + 1].astype(float) - highs[gaps])])
         return cls(list(zip(lows[[0, *widest + 1]].tolist(), highs[[*widest, -1]].tolist())))
 
     def widened(self, reach: int) -> "Spans":
@@ -104,3 +104,13 @@ class Spans:
         """Whether the value of ``first``, or the range from it to ``last``, meets one of the spans."""
         tests = (f"(`{last or first}` >= {low}L AND `{first}` <= {high}L)" for low, high in self.bounds)
         return F.expr(" OR ".join(tests) or "false")
+
+
+def _worth_skipping(widths: np.ndarray) -> np.ndarray:
+    """The places of the widest gaps, down to the last that is a fair part of all the gaps from it on.
+
+    Every span is one more test on each row that is read, so among many like gaps none saves what it costs.
+    """
+    order = np.argsort(widths)
+    is_wide = widths[order] * _MAX_SPANS >= np.cumsum(widths[order])
+    return order[1 - _MAX_SPANS :][np.logical_or.accumulate(is_wide[1 - _MAX_SPANS :])]

@@ -79,6 +79,17 @@ def test_a_batch_reads_no_more_against_ten_times_the_history(spark, tmp_path, ki
     assert rows_read(200_000) <= 1.5 * rows_read(20_000)
 
 
+def test_late_edits_read_the_histories_of_their_pages_once(no_broadcasts, tmp_path):
+    edits, is_late = chained_edits(no_broadcasts, 0, 120_000), F.col("revision_id").between(119_000, 119_299)
+    job, at_once = (RunningScores(no_broadcasts, str(tmp_path / name)) for name in ("late", "at once"))
+    job.apply(0, edits.where(~is_late))
+    with measured(no_broadcasts) as work:
+        job.apply(1, chained_edits(no_broadcasts, 118_900, 119_400))
+    assert work.rows_read < 1.5 * 120_000 and work.rows_shuffled < 0.25 * 120_000
+    at_once.apply(0, edits)
+    assert_same_rows(job.scores(), at_once.scores().collect())
+
+
 def test_snapshots_shuffle_only_the_texts_that_they_show(no_broadcasts, heavy_store, any_number_of_keys):
     with measured(no_broadcasts) as work:
         assert len(new_year_snapshots(EditHistory(heavy_store.pages(text=True))).collect()) == PAGES
@@ -134,6 +145,11 @@ def test_spans_cover_all_values_and_leave_out_the_widest_gaps(spark, monkeypatch
     assert rows.where(Spans.covering(rows.limit(0), "value").meet("value")).isEmpty()
 
 
+def test_spans_leave_out_no_gap_that_saves_next_to_nothing(spark):
+    rows = spark.range(0, 30_000, 3).union(spark.range(90_000, 90_001))
+    assert Spans.covering(rows, "id").bounds == [(0, 29_997), (90_000, 90_000)]
+
+
 def test_key_sets_split_rows_exactly(spark, any_number_of_keys):
     keys, rows = KeySet(spark.range(0, 300, 3)), spark.range(300).union(spark.sql("SELECT NULL"))
     assert set(range(0, 300, 3)) <= {row.id for row in keys.candidates(rows).collect()}

@@ -130,6 +130,13 @@ def test_a_late_edit_takes_its_life_from_the_one_before(spark, tmp_path):
     assert_same_rows(RunningScores(spark, str(tmp_path), end_time=1000).scores(), expected)
 
 
+def test_an_old_edit_that_comes_again_under_a_later_time_is_ignored(spark, tmp_path):
+    scores = RunningScores(spark, str(tmp_path), end_time=1000)
+    scores.apply(1, edits(spark, (1, 8, 100, "ana"), (1, 2, 200, "bo"), (1, 3, 300, "cy"), (1, 4, 700, "ana")))
+    scores.apply(2, edits(spark, (1, 8, 900, "di"), (1, 5, 600, "bo")))
+    assert_same_rows(scores.scores().select("contributor", "score_sum"), [("ana", 400), ("bo", 200), ("cy", 300)])
+
+
 def test_running_scores_refuse_another_end_time(spark, tmp_path):
     RunningScores(spark, str(tmp_path), end_time=1000)
     with pytest.raises(ValueError, match="begun with end_time 1000"):
