@@ -4,6 +4,7 @@ Each pass joins the edges to a table of nodes, with hubs salted, and writes its
 plans stay short and a lost executor costs one pass at most. A pass is freed once the next has been written.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -21,19 +22,36 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("node", "other")))
 
 
+def partitioned(nodes: DataFrame) -> DataFrame:
+    """Have a table of nodes joined by a shuffle. Broadcasts go through the driver, and in a loop they add up."""
+    return nodes.hint("shuffle_hash")
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """``node`` and ``rank`` for weighted edges from ``node`` to ``other``, each rank within a relative ``tolerance``.
 
     Ranks add up to 1, and a node without outgoing edges gives to all. A node's ``intake`` is what one pass brings it
     of the amount that every node is given. Once no rank moves by more than a share of that, each is within the same
     share of its limit. This rule for stopping asks no more of a hub than of a leaf, however large the graph is.
+
+    The edges are partitioned by their source once. A step shuffles only ranks and the partial sums of what flows.
     """
     edges = materialize(edges)
     by_source = Groups.measure(edges, "node")
     ends = edges.select("node", "weight").union(edges.select("other", F.lit(0)))
     nodes, (size,) = materialize_with(ends.groupBy("node").agg(F.sum("weight").alias("outflow")), F.count("*"))
     share = damping * F.col("weight") / F.col("outflow")
-    steps = materialize(by_source.join(edges, nodes).select("node", "other", share.alias("share")))
+    steps = materialize(by_source.join(edges, partitioned(nodes)).select("node", "other", share.alias("share")))
+    release(edges)
+    with by_source.joining(steps) as along_edges:
+        ranks = _converged(along_edges, nodes, size, damping, tolerance)
+    release(steps)
+    return ranks
+
+
+def _converged(
+    along_edges: Callable[[DataFrame], DataFrame], nodes: DataFrame, size: int, damping: float, tolerance: float
+) -> DataFrame:
     rank = F.col("rank")
 
     def advanced(state: DataFrame, given: float) -> DataFrame:
@@ -42,7 +60,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
         ranks = state.withColumn("rank", F.col("before"))
         for _ in range(_RANK_STEPS_PER_PASS):
             ranks = (
-                by_source.join(steps, ranks.select("node", "rank"))
+                along_edges(ranks.select("node", "rank"))
                 .select(F.col("other").alias("node"), (F.col("share") * rank).alias("inflow"))
                 .unionByName(state.withColumn("inflow", F.lit(given)), allowMissingColumns=True)
                 .groupBy("node")
@@ -53,7 +71,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     # The first pass starts from nothing and so finds the intakes. After it, ranks are kept at a mean of 1.
     given = 1.0
     ranks = advanced(nodes.withColumn("before", F.lit(0.0)), given).withColumn("intake", rank)
-    release(edges)
     state = nodes
     while True:
         earlier = state
@@ -65,7 +82,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
         )
         release(earlier)
         if not size or moved <= given * tolerance / 2:
-            release(steps)
             return state.select("node", (rank / (total or 1)).alias("rank"))
         given = 1 - damping + damping * stranded / total
         ranks = advanced(state.select("node", "outflow", "intake", (rank * (size / total)).alias("before")), given)

@@ -7,7 +7,8 @@ hot, the plan is the plain window or join.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,13 +116,23 @@ class Groups:
         The salt is a hash of ``spread_by``, by default the whole row, plus the number of the row's task. So exact
         copies from different tasks part ways, and a task that runs again deals the same way.
         """
-        if not self.slices:
-            return rows.join(lookup, list(self.keys), how)
-        salts = self._slice_count(_key_hash(self.keys))
-        spread = F.xxhash64(*rows.columns) if spread_by is None else F.xxhash64(spread_by)
-        salted = rows.withColumn(_SALT, F.pmod(F.shiftright(spread, 1) + F.spark_partition_id(), salts).cast("int"))
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
+        return self._salted(rows, spread_by).join(self._per_salt(lookup), self._join_keys, how).drop(_SALT)
+
+    @contextmanager
+    def joining(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A block with a function that does the inner ``join`` of the same ``rows`` to one lookup after another.
+
+        The rows are shuffled and sorted once and then cached. Each join moves only its lookup, and never through the
+        driver. A lost part of the cache is computed again, so ``rows`` have to stay readable until the block ends.
+        """
+        keys = self._join_keys
+        placed = self._salted(rows).repartition(_tasks(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+        try:
+            # The planner relies on a cache's partitioning only once it is filled.
+            placed.count()
+            yield lambda lookup: placed.join(self._per_salt(lookup).hint("merge"), keys).drop(_SALT)
+        finally:
+            placed.unpersist()
 
     def join_both_hot(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """An inner join in which a key may be hot on either side or on both, even as exact copies of one row.
@@ -141,6 +152,22 @@ class Groups:
     def _is_mixed(self) -> bool:
         return bool(self.slices) and not self.only_hot
 
+    @property
+    def _join_keys(self) -> list[str]:
+        return [*self.keys, _SALT] if self.slices else list(self.keys)
+
+    def _salted(self, rows: DataFrame, spread_by: Column | None = None) -> DataFrame:
+        if not self.slices:
+            return rows
+        salts = self._slice_count(_key_hash(self.keys))
+        spread = F.xxhash64(*rows.columns) if spread_by is None else F.xxhash64(spread_by)
+        return rows.withColumn(_SALT, F.pmod(F.shiftright(spread, 1) + F.spark_partition_id(), salts).cast("int"))
+
+    def _per_salt(self, lookup: DataFrame) -> DataFrame:
+        if not self.slices:
+            return lookup
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slice_count(_key_hash(self.keys)) - 1)))
+
     def _is_hot(self) -> Column:
         if not self.hot_ids:
             return _key_hash(self.keys).isin(list(self.slices))
@@ -212,10 +239,13 @@ def _min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
 
 
-def _shares(spark: SparkSession) -> int:
+def _tasks(spark: SparkSession) -> int:
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    tasks = max(int(partitions) if partitions.isdigit() else 0, spark.sparkContext.defaultParallelism)
-    return min(max(tasks, _MIN_SHARES), _MAX_SHARES)
+    return max(int(partitions) if partitions.isdigit() else 0, spark.sparkContext.defaultParallelism)
+
+
+def _shares(spark: SparkSession) -> int:
+    return min(max(_tasks(spark), _MIN_SHARES), _MAX_SHARES)
 
 
 def _stored_with_ties(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from editlife.operators.similarity import similar_sets
 from editlife.plans.network import queries
 from editlife.session import session_settings
 from tests.comparing import assert_same_rows, sql_rows
+from tests.measuring import measured
 
 EDGES = "node string, other string, weight long"
 
@@ -45,6 +46,15 @@ def test_pagerank_with_a_hub_a_chain_and_dead_ends(hot_spark):
     assert_ranks(pagerank(hot_spark.createDataFrame(edges, EDGES)), edges)
 
 
+def test_pagerank_does_not_shuffle_the_edges_in_every_step(spark):
+    edges = [(f"node {a}", f"node {b}", 1 + a * b % 7) for a in range(200) for b in range(a + 2)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        ranks = pagerank(spark.createDataFrame(edges, EDGES))
+    assert_ranks(ranks, edges)
+    partial_sums = 32 * 200 * spark.sparkContext.defaultParallelism
+    assert work.rows_shuffled < 3 * len(edges) + partial_sums
+
+
 def test_authority(spark, small_data):
     edges = [
         (row["replaced"], row["replacer"], row["replacements"]) for row in sql_rows(small_data, "replacement_graph")
