@@ -1,13 +1,13 @@
 """Communities of a weighted graph by modularity, after the Louvain method (Blondel et al., 2008)."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlife.operators.graphs import composed, relabelled
+from editlife.operators.graphs import composed, partitioned, relabelled
 from editlife.operators.groups import Groups, salted_join
-from editlife.operators.lookups import MAX_BROADCAST_ROWS
 from editlife.sources.folders import materialize, materialize_with, release
 
 # Nodes move at the same time, each as if the others stayed. Letting only this share move keeps pairs from swapping.
@@ -45,59 +45,55 @@ def _settled(graph: DataFrame, by_node: Groups, min_gain: float, level: int) ->
     best, (size, total) = materialize_with(degrees.withColumn("label", F.col("node")), F.count("*"), F.sum("degree"))
     if not total:
         return best, 0.0
-    between = by_node.join(graph.where(F.col("node") != F.col("other")), best)
-    links = materialize(between.select("other", "node", "degree", "weight").toDF("node", "mover", "degree", "weight"))
+    between = by_node.join(graph.where(F.col("node") != F.col("other")), partitioned(best))
+    itself = best.select("node", F.col("node").alias("mover"), "degree", F.lit(0).alias("weight"))
+    links = materialize(itself.union(between.select("other", "node", "degree", "weight")))
     nodes, share, reached = best, _MOVING_SHARE, []
-    for sweep in count():
-        choices = _choices(_offers(links, by_node, nodes, size), total)
-        lot = F.when(F.col("promised") > 0, _lot("node", F.lit(level), F.lit(sweep)))
-        judged, (quality, *outlook) = materialize_with(
-            choices.withColumn("lot", lot), F.sum("held"), F.sum("promised") * (2 / total), F.min("lot")
-        )
-        if not reached or quality > reached[-1]:
-            release(best)
-            best, (promised, first_lot), share = judged, outlook, _MOVING_SHARE
-            reached.append(quality)
-        else:
-            release(judged)
-            share /= 2
-        if promised * share < min_gain:
-            release(links)
-            return best, float(reached[-1] - reached[0]) / total
-        moves = F.col("lot") <= max(share, first_lot)
-        nodes = best.withColumn("label", F.when(moves, F.col("choice")).otherwise(F.col("label")))
-
-
-def _offers(links: DataFrame, by_node: Groups, nodes: DataFrame, size: int) -> DataFrame:
-    """Each ``node`` offers its community, of that ``volume``, to every neighbouring ``mover`` and to itself.
-
-    While the nodes are few enough to broadcast, the links stay where they lie and are summed up there.
-    """
+    with by_node.joining(links) as along_links:
+        for sweep in count():
+            offers = _offers(along_links, nodes)
+            choices = by_node.split(offers, lambda some, groups: _choices(groups.gathered(some), total))
+            lot = F.when(F.col("promised") > 0, _lot("node", F.lit(level), F.lit(sweep)))
+            judged, (quality, *outlook) = materialize_with(
+                choices.withColumn("lot", lot), F.sum("held"), F.sum("promised") * (2 / total), F.min("lot")
+            )
+            if not reached or quality > reached[-1]:
+                release(best)
+                best, (promised, first_lot), share = judged, outlook, _MOVING_SHARE
+                reached.append(quality)
+            else:
+                release(judged)
+                share /= 2
+            if promised * share < min_gain:
+                break
+            moves = F.col("lot") <= max(share, first_lot)
+            nodes = best.withColumn("label", F.when(moves, F.col("choice")).otherwise(F.col("label")))
+    release(links)
+    return best, float(reached[-1] - reached[0]) / total
+
+
+def _offers(along_links: Callable[[DataFrame], DataFrame], nodes: DataFrame) -> DataFrame:
+    """The communities, each of some ``volume``, that a ``node`` is offered by its neighbours and by itself."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-    members = nodes.select("node", "label", "degree")
-    if size <= MAX_BROADCAST_ROWS:
-        placed = members.join(F.broadcast(volumes), "label")
-        offers = links.join(F.broadcast(placed.drop("degree")), "node")
-    else:
-        placed = salted_join(members, volumes, ["label"])
-        offers = by_node.join(links, placed.drop("degree"))
-    return offers.unionByName(placed.withColumns({"mover": F.col("node"), "weight": F.lit(0)}))
+    offers = along_links(salted_join(nodes.select("node", "label"), partitioned(volumes), ["label"]))
+    is_own = (F.col("mover") == F.col("node")).alias("is_own")
+    return offers.select(F.col("mover").alias("node"), "degree", "label", "volume", "weight", is_own)
 
 
 def _choices(offers: DataFrame, total: int) -> DataFrame:
     """Each node's best ``choice``, the weight beyond chance that it has ``held`` at home, and what is ``promised``."""
-    options = offers.groupBy("mover", "degree", "label", "volume").agg(
-        F.sum("weight").alias("weight"), F.bool_or(F.col("mover") == F.col("node")).alias("is_own")
+    options = offers.groupBy("node", "degree", "label", "volume").agg(
+        F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own")
     )
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     # Decimals add up to the same in any order.
     gain = (F.col("weight") - F.col("degree") * (others / total)).cast("decimal(24, 9)")
-    held = F.max(F.when(F.col("is_own"), gain))
-    return options.groupBy(F.col("mover").alias("node"), "degree").agg(
+    held = F.max(F.when(F.col("is_own"), F.col("gain")))
+    return options.withColumn("gain", gain).groupBy("node", "degree").agg(
         F.max(F.when(F.col("is_own"), F.col("label"))).alias("label"),
-        F.max_by("label", F.struct(gain, "is_own", _lot("label"), "label")).alias("choice"),
+        F.max_by("label", F.struct("gain", "is_own", _lot("label"), "label")).alias("choice"),
         held.alias("held"),
-        (F.max(gain) - held).alias("promised"),
+        (F.max("gain") - held).alias("promised"),
     )
 
 

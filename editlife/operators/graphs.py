@@ -89,7 +89,7 @@ def _converged(
 
 def relabelled(edges: DataFrame, by_node: Groups, labels: DataFrame) -> DataFrame:
     """Symmetric ``edges`` with both ends replaced by their ``label``; ``by_node`` is measured on the edges."""
-    labels = labels.select("node", "label")
+    labels = partitioned(labels.select("node", "label"))
     rest = [name for name in edges.columns if name not in ("node", "other")]
     one_end = by_node.join(edges, labels).select(F.col("other").alias("node"), F.col("label").alias("other"), *rest)
     return by_node.join(one_end, labels).select(F.col("label").alias("node"), "other", *rest)
@@ -98,7 +98,7 @@ def relabelled(edges: DataFrame, by_node: Groups, labels: DataFrame) -> DataFram
 def composed(finer: DataFrame, coarser: DataFrame) -> DataFrame:
     """``finer``'s nodes with the label that ``coarser`` gives their label; one it does not know stays as it is."""
     renamed = coarser.select(F.col("node").alias("label"), F.col("label").alias("coarser"))
-    joined = salted_join(finer.select("node", "label"), renamed, ["label"], "left")
+    joined = salted_join(finer.select("node", "label"), partitioned(renamed), ["label"], "left")
     return joined.select("node", F.coalesce("coarser", "label").alias("label"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editlife.defaults import QUICK_SECONDS
 from editlife.functions.aggregates import count_where, ratio
 from editlife.operators.communities import modularity_communities
-from editlife.operators.graphs import both_ways, connected_components, pagerank
+from editlife.operators.graphs import both_ways, connected_components, pagerank, partitioned
 from editlife.operators.groups import Groups, salted_join
 from editlife.plans.history.edits import EditHistory
 from editlife.sources.folders import materialize
@@ -54,7 +54,7 @@ def communities(history: EditHistory) -> DataFrame:
     follows = edits.where(F.col("contributor") != F.col("next_contributor"))
     ties = both_ways(follows.select(F.col("contributor").alias("node"), F.col("next_contributor").alias("other")))
     ties = materialize(ties.groupBy("node", "other").agg(F.count("*").alias("weight")))
-    labels = modularity_communities(ties)
+    labels = partitioned(modularity_communities(ties))
 
     by_node = Groups.measure(ties, "node")
     far_ends = (
@@ -67,7 +67,7 @@ def communities(history: EditHistory) -> DataFrame:
         F.sum("life").alias("seconds"), F.count("*").alias("edits")
     )
     # A label is some member's name, so somebody without ties cannot be taken for a community by bearing their own.
-    members = lives.join(tied, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members = lives.join(partitioned(tied), "node", "left").withColumn("label", F.coalesce("label", "node"))
     grouped = _with_group_facts(members, ratio(F.sum("seconds"), F.sum("edits")).alias("community_avg"))
     score_avg = ratio("seconds", "edits")
     return grouped.select(
@@ -86,4 +86,4 @@ def _with_group_facts(members: DataFrame, *aggregates) -> DataFrame:
     groups = (
         members.groupBy("label").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"), *aggregates)
     )
-    return salted_join(members, groups, ["label"])
+    return salted_join(members, partitioned(groups), ["label"])

@@ -9,6 +9,9 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
+# Every task reports up to about this much about itself, whatever rows it returns.
+_TASK_REPORT_BYTES = 32 * 1024
+
 
 @dataclass
 class Work:
@@ -16,6 +19,7 @@ class Work:
     bytes_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    bytes_to_driver: int = 0
 
 
 @contextmanager
@@ -31,6 +35,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.bytes_read += task["Input Metrics"]["Bytes Read"]
         work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         work.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        work.bytes_to_driver += max(task["Result Size"] - _TASK_REPORT_BYTES, 0)
 
 
 @contextmanager

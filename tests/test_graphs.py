@@ -139,6 +139,18 @@ def test_communities_cover_everybody_and_are_denser_than_chance(spark, small_dat
     assert inside.total() / degree.total() - sum((part / degree.total()) ** 2 for part in volume.values()) > 0.25
 
 
+def test_communities_send_no_table_of_nodes_to_the_driver(spark):
+    def name(number):
+        return F.sha2(number.cast("string"), 512)
+
+    ends = name(F.col("id")), name(F.col("id") + 20_000 - F.col("id") % 4), F.lit(1)
+    stars = both_ways(spark.range(16_000).select(*ends).toDF("node", "other", "weight"))
+    with measured(spark) as work:
+        labels = modularity_communities(stars, min_gain=0.2)
+    assert labels.count() == 20_000 and labels.select("label").distinct().count() < 15_000
+    assert work.bytes_to_driver < 100_000
+
+
 def test_a_level_takes_as_many_sweeps_as_it_needs_and_frees_them(spark, tmp_path, monkeypatch):
     sweeps, choices = [], communities._choices
     monkeypatch.setattr(communities, "_MOVING_SHARE", 0.05)
