@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from editlife.llm.batches import as_binaries, flat_bytes
 from editlife.llm.overlaps import Chunking, splices
@@ -20,6 +23,7 @@ PART_BYTES = 4 * 1024 * 1024
 
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _PIECES_PER_CALL = 64
+_PLAIN_WORDS_PER_CALL = 256
 
 # A split pattern that keeps contractions, letters, single digits and runs of other signs, and drops white space.
 _WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -43,6 +47,19 @@ _SPLITTING_STEPS = [
 
 _LAST_SPACE = 0x3000
 
+# These steps, in this order, hand a plain word to the model in lower case and without the white space before it.
+_PLAIN_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORDS_ONLY}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False},
+]
+_PLAIN_WORD = r"^[ \n]*[A-Za-z]{1,100}$"
+
+# Under those steps a pre-token ends between a letter and one of these, and between either and a line break.
+_CLOSING_SIGNS = b'.,;:!?)"'
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -67,6 +84,7 @@ class Encoder:
 
     Most of the library's time goes into splitting text and tracking offsets. So where the definition allows it, each
     distinct word goes through the library once, with the white space before it, and its ids are remembered.
+    Plain words, of nothing but ASCII letters, may even go straight to the library's model: see ``_PlainWords``.
     """
 
     def __init__(self, file: TokenizerFile, chunking: Chunking = Chunking()):
@@ -76,6 +94,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._is_word_by_word, self._chunking = file.is_word_by_word, chunking
+        has_plain_words = file.is_word_by_word and _has_plain_words(json.loads(file.definition))
+        self._plain = _PlainWords(self.tokenizer) if has_plain_words else None
         self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +105,8 @@ class Encoder:
         is_cut[bounds] = True
         if self._is_word_by_word:
             is_cut[_spaces_after_words(data)] = True
+        if self._plain:
+            is_cut[_signs_after_words(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = as_binaries(data, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
@@ -98,11 +120,17 @@ class Encoder:
         wanted_at = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *self._encoded(new.cast(pa.string()).to_pylist())])
-        self._known, self._ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places)
+        missing = others = np.flatnonzero(places < 0)
+        ids = [self._ids]
+        if self._plain:
+            is_plain = np.asarray(pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD))
+            plain, others = missing[is_plain], missing[~is_plain]
+            missing = np.concatenate([plain, others])
+            ids.append(self._plain.encode(distinct.take(plain)))
+        ids.extend(self._encoded(distinct.take(others).cast(pa.string()).to_pylist()))
+        places[missing] = len(self._known) + np.arange(len(missing))
+        self._known, self._ids = pa.concat_arrays([self._known, distinct.take(missing)]), pa.concat_arrays(ids)
+        return self._ids.take(places)
 
     def _encoded(self, pieces: list[str]) -> Iterator[pa.Array]:
         for first in range(0, len(pieces), _PIECES_PER_CALL):
@@ -114,6 +142,27 @@ class Encoder:
             yield pa.array(ids, self._ids.type)
 
 
+class _PlainWords:
+    """A tokenizer's model without its other steps, given many words per call. It marks the last token of each."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(words)
+        spaced = np.insert(data, bounds[1:], ord(" ")).tobytes().decode().lower()
+        cuts = [*(bounds + np.arange(len(bounds)))[:-1:_PLAIN_WORDS_PER_CALL], len(spaced)]
+        found = []
+        for first, end in zip(cuts, cuts[1:]):
+            found += self._bare.encode_batch_fast([spaced[first:end]], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._is_last[ids]) + 1), ids)
+
+
 def worker_encoder(spark: SparkSession, file: TokenizerFile, chunking: Chunking = Chunking()) -> Callable[[], Encoder]:
     """A function for tasks that returns their Python worker's encoder.
 
@@ -129,24 +178,53 @@ def worker_encoder(spark: SparkSession, file: TokenizerFile, chunking: Chunking
     return encoder
 
 
-def _is_word_by_word(definition: dict) -> bool:
+def _steps(definition: dict) -> list[dict]:
     def steps(stage: dict | None) -> list[dict]:
         if stage and stage["type"] == "Sequence":
             return [step for part in stage.get("normalizers", stage.get("pretokenizers")) for step in steps(part)]
         return [stage] if stage else []
 
-    def is_among(step: dict, kinds: list[dict]) -> bool:
-        return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
+    return steps(definition["normalizer"]) + steps(definition["pre_tokenizer"])
+
+
+def _is_among(step: dict, kinds: list[dict]) -> bool:
+    return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
 
-    pipeline = steps(definition["normalizer"]) + steps(definition["pre_tokenizer"])
+
+def _is_word_by_word(definition: dict) -> bool:
+    pipeline = _steps(definition)
     return (
-        all(is_among(step, _LOCAL_STEPS + _SPLITTING_STEPS) for step in pipeline)
-        and any(is_among(step, _SPLITTING_STEPS) for step in pipeline)
+        all(_is_among(step, _LOCAL_STEPS + _SPLITTING_STEPS) for step in pipeline)
+        and any(_is_among(step, _SPLITTING_STEPS) for step in pipeline)
         and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 
 
+def _has_plain_words(definition: dict) -> bool:
+    """Whether a plain word reaches the model whole and ends in a marked token, and no added token can interfere."""
+    pipeline, model = _steps(definition), definition["model"]
+    return (
+        len(pipeline) == len(_PLAIN_WORD_STEPS)
+        and all(_is_among(step, [kind]) for step, kind in zip(pipeline, _PLAIN_WORD_STEPS))
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII) for token in definition["added_tokens"])
+        and model.get("end_of_word_suffix") == "</w>"
+        and not model.get("continuing_subword_prefix")
+        and not model.get("ignore_merges")
+        and all(f"{letter}</w>" in model["vocab"] for letter in string.ascii_lowercase)
+    )
+
+
+def _signs_after_words(data: np.ndarray) -> np.ndarray:
+    """The places of closing signs after an ASCII letter, and of line breaks after either."""
+    letters, signs = list(string.ascii_letters.encode()), list(_CLOSING_SIGNS)
+    parts = np.zeros((256, 256), bool)
+    parts[np.ix_(letters, signs)] = parts[letters + signs, ord("\n")] = True
+    later = data[1:]
+    places = np.flatnonzero((later <= max(signs)) & (later != ord(" "))) + 1
+    return places[parts[data[places - 1], data[places]]]
+
+
 def _spaces_after_words(data: np.ndarray) -> np.ndarray:
     """The places of spaces in UTF-8 bytes, but for those after something that ends like a white-space character."""
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2

@@ -42,6 +42,22 @@ def test_remembered_words_give_the_ids_of_the_whole(encoder, batch):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [whole(encoder, t) for t in batch]
 
 
+def test_words_between_any_signs_give_the_ids_of_the_whole(encoder):
+    chance, fragments = random.Random(5), [*FRAGMENTS, *map(chr, range(128)), "</w>", "aB" * 60]
+    batch = ["".join(chance.choices(fragments, k=30)) for _ in range(2000)]
+    ids, bounds = encoder.encode(pa.array(batch))
+    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [whole(encoder, t) for t in batch]
+
+
+def test_plain_words_do_not_pass_the_whole_tokenizer_one_by_one(monkeypatch):
+    encoder, chance, singly = Encoder(TokenizerFile.named("word_bpe_49k.json")), random.Random(6), []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda pieces: singly.extend(pieces) or encoded(pieces))
+    text = "".join("".join(chance.choices("abcdEfgh", k=7)) + chance.choice([" ", ", ", ".\n"]) for _ in range(2000))
+    assert encoder.encode(pa.array([text]))[0].tolist() == whole(encoder, text)
+    assert len(singly) < 10
+
+
 def test_chunks_cut_anywhere_give_the_ids_of_the_whole(encoder):
     chance = random.Random(2)
     for _ in range(200):
