@@ -3,31 +3,35 @@
 A word scores the relative frequency of the longest n-gram that ends in it and that the model has seen, times a
 constant for each word of context that had to be dropped.
 
-The exploded n-grams are joined to the count tables from the longest down. One that is not found goes on without its
-first word; one that is found goes on without its last, and so fetches the count of its context. The longest table is
-partitioned by hash into shards, which are joined one after the other, so only one shard's shuffle is on disk at a
-time. Adaptive execution splits the joins of very frequent n-grams.
+Texts are stored in parts of bounded size. The distinct n-grams of each part are joined to the count tables, which are
+partitioned by hash, and their counts go back to the part. There each word takes its longest n-gram with a count;
+the context of an n-gram is the shorter one that ends a word earlier, so it needs no join of its own. The parts are
+dealt to shards, which are joined one after the other, so only one shard's shuffle is on disk at a time.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlife.llm.corpus import freeing_shuffles, union_of
+from editlife.llm.batches import as_binaries, part_bounds
+from editlife.llm.corpus import field_of, freeing_shuffles, union_of
 from editlife.llm.expressions import whole_text, words_of
-from editlife.llm.ngram_counts import START, gram_hash, ngram_counts
+from editlife.llm.ngram_counts import BucketedCounts, counts_of, first_words, gram_hashes, ngram_counts, unpacked
 from editlife.sources.folders import materialize, materialize_with, release
 
 # Logarithms are whole millionths, so that their sums do not depend on the order of the rows.
 _UNITS = 1_000_000
 
-# The counts of this many words, the most frequent, are broadcast. The other words are joined after summing up.
-_FREQUENT_WORDS = 250_000
-
-_FIGURES = ["n_words", "n_backoffs", "score"]
+# Texts are scored in parts of about this many words.
+_PART_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class NgramModel:
 def count_ngrams(corpus: DataFrame, backoff: Backoff = Backoff()) -> NgramModel:
     """The model of all n-grams in all rows of ``corpus``. A repeated row counts again; no rows give an empty model."""
     with freeing_shuffles(corpus.sparkSession):
-        texts, n_words = _stored_words(corpus)
+        texts, n_words = _stored_words(corpus, shards=1)
         model = _model(texts, n_words, backoff, left_out=0)
     release(texts)
     return model
@@ -72,7 +76,8 @@ def backoff_scores(docs: DataFrame, model: NgramModel) -> DataFrame:
     documents give no rows. The scores are not probabilities, so perplexities compare only within one model.
     """
     with freeing_shuffles(docs.sparkSession):
-        return _scores(_stored_words(docs)[0], model)
+        texts, n_words = _stored_words(docs, model.backoff.shards)
+        return _scores(texts, BucketedCounts(model.tables, n_words // model.backoff.shards), model)
 
 
 def leave_one_out_scores(docs: DataFrame, backoff: Backoff = Backoff()) -> DataFrame:
@@ -81,18 +86,34 @@ def leave_one_out_scores(docs: DataFrame, backoff: Backoff = Backoff()) -> DataF
     Otherwise every n-gram would have been seen, and nonsense would score best for being so predictable.
     """
     with freeing_shuffles(docs.sparkSession):
-        texts, n_words = _stored_words(docs)
+        texts, n_words = _stored_words(docs, backoff.shards)
         model = _model(texts, n_words, backoff, left_out=1)
-        scores = _scores(texts, model)
-    release(*model.tables.values())
-    return scores
-
+        counts = BucketedCounts(model.tables, n_words // backoff.shards)
+        release(*model.tables.values())
+        return _scores(texts, counts, model)
+
+
+def _stored_words(docs: DataFrame, shards: int) -> tuple[DataFrame, int]:
+    """Each row's ``doc_id``, ``part``, ``shard`` and the packed hashes of its ``words``; and the number of words."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = count(TaskContext.get().partitionId())
+        for batch in batches:
+            for first, length in part_bounds(batch["words"].value_lengths().to_numpy(), _PART_WORDS):
+                doc_ids, rows, words = batch.slice(first, length).columns
+                bounds = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
+                yield pa.record_batch({
+                    "doc_id": doc_ids,
+                    "part": pa.repeat(rows[0], length),
+                    "words": as_binaries(words.flatten().to_numpy(), bounds),
+                    "shard": pa.repeat(next(turns) % shards, length),
+                })
 
-def _stored_words(docs: DataFrame) -> tuple[DataFrame, int]:
     hashes = F.transform(words_of(F.lower(whole_text())), lambda word: F.xxhash64(word))
-    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("words"))
-    stored, (n_words,) = materialize_with(texts, F.sum(F.size("words")))
-    return stored, n_words or 0
+    hashed = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("words"))
+    texts = hashed.mapInArrow(pack, f"{field_of(hashed, 'doc_id')}, part long, words binary, shard long")
+    stored, (n_bytes,) = materialize_with(texts, F.sum(F.length("words")), folder_columns=["shard"])
+    return stored, (n_bytes or 0) // 8
 
 
 def _model(texts: DataFrame, n_words: int, backoff: Backoff, left_out: int) -> NgramModel:
@@ -100,84 +121,40 @@ def _model(texts: DataFrame, n_words: int, backoff: Backoff, left_out: int) -> N
         counted = ngram_counts(texts, length, n_words).withColumn("count", F.col("count") - left_out)
         return counted.where(F.col("count") > 0)
 
-    longest = materialize(counts(backoff.order).withColumn("shard", _shard(F.col("gram"), backoff)), "shard")
-    shorter = {length: materialize(counts(length)) for length in range(1, backoff.order)}
-    return NgramModel(backoff, {**shorter, backoff.order: longest}, max(n_words - left_out, 1))
-
-
-def _shard(gram: Column, backoff: Backoff) -> Column:
-    return F.shiftright(F.shiftrightunsigned(gram, 32) * backoff.shards, 32)
+    tables = {length: materialize(counts(length)) for length in range(backoff.order, 0, -1)}
+    return NgramModel(backoff, tables, max(n_words - left_out, 1))
 
 
-def _scores(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Look up the rare words that the shards left open, and sum up per document. The stored ``texts`` are freed."""
-    frequent = materialize(model.tables[1].orderBy(F.desc("count"), "gram").limit(_FREQUENT_WORDS))
-    shards = (_joined_down_to_words(texts, model, shard) for shard in range(model.backoff.shards))
-    parts = [materialize(_summed(ngrams, frequent, model.n_words)) for ngrams in shards]
-
-    rest = _with_count(union_of(parts), model.tables[1], ["rare_word"])
-    is_unknown = F.isnotnull("rare_word") & F.isnull("count")
-    sums = rest.groupBy("row").agg(
-        F.sum("n_words").alias("n_words"),
-        F.sum(F.col("n_backoffs") + F.when(is_unknown, F.col("n_open")).otherwise(0)).alias("n_backoffs"),
-        F.sum(F.col("score") + F.col("power") * _log("count")).alias("score"),
-    )
-    totals = materialize(texts.select("row", "doc_id").join(sums, "row", "left").fillna(0, _FIGURES))
-    release(texts, frequent, *parts)
+def _scores(texts: DataFrame, counts: BucketedCounts, model: NgramModel) -> DataFrame:
+    """Score the stored ``texts`` shard by shard. They are freed, and so are the model's bucketed ``counts``."""
+    shards = (texts.where(F.col("shard") == shard) for shard in range(model.backoff.shards))
+    sums = [materialize(_summed(shard, counts.of_parts(shard), model)) for shard in shards]
+    totals = materialize(union_of(sums))
+    counts.release()
+    release(texts, *sums)
     log_score = F.col("score") / _UNITS + F.col("n_backoffs") * math.log10(model.backoff.factor)
-    perplexity = F.pow(10.0, F.try_divide(-log_score, "n_words"))
-    return totals.select("doc_id", *_FIGURES[:2], log_score.alias("log10_score"), perplexity.alias("perplexity"))
-
-
-def _joined_down_to_words(texts: DataFrame, model: NgramModel, shard: int) -> DataFrame:
-    """One row per n-gram of a shard: its ``steps`` back, the counts ``found`` and in ``total`` as far as they are
-    known, and the single word ``back_0`` whose count is still needed, if any.
-    """
-    names = [f"back_{steps}" for steps in range(model.backoff.order)]
-    each = texts.select("row", "words", F.posexplode("words").alias("at", names[0]))
-    before = {name: F.coalesce(F.get("words", F.col("at") - n), F.lit(START)) for n, name in enumerate(names) if n}
-    ngrams = each.withColumns(before).where(_shard(gram_hash(names), model.backoff) == shard)
-    ngrams = ngrams.withColumns({"steps": F.lit(0), **dict.fromkeys(["found", "total"], F.lit(None).cast("long"))})
-
-    was_open, count = F.isnull("found"), F.col("count")
-    while len(names) > 1:
-        table = model.tables[len(names)]
-        table = table.where(F.col("shard") == shard) if "shard" in table.columns else table
-        ngrams = _with_count(ngrams, table, names).select(
-            "row",
-            (F.col("steps") + (was_open & count.isNull()).cast("int")).alias("steps"),
-            F.coalesce("found", count).alias("found"),
-            F.coalesce("total", F.when(~was_open, count)).alias("total"),
-            *(
-                F.when(was_open, F.nvl2(count, F.col(earlier), F.col(name))).alias(name)
-                for name, earlier in zip(names, names[1:])
-            ),
-        )
-        names = names[:-1]
-    return ngrams
-
-
-def _with_count(ngrams: DataFrame, table: DataFrame, names: list[str]) -> DataFrame:
-    """Add the ``count`` of the words in ``names``. A row without words needs none, and must not pile up with others."""
-    key = F.coalesce(gram_hash(names), "row")
-    joined = ngrams.join(table.hint("shuffle_hash"), key == F.col("gram"), "left")
-    return joined.withColumn("count", F.when(F.isnotnull(names[0]), F.col("count")))
-
-
-def _summed(ngrams: DataFrame, frequent: DataFrame, n_words: int) -> DataFrame:
-    """Sums by ``row`` and ``rare_word``. That word's count is still to be multiplied in, to the given ``power``."""
-    is_open = F.isnull("found")
-    power = F.when(is_open, 1).otherwise(-1)
-    known = _log("found") - F.when(is_open, round(math.log10(n_words) * _UNITS)).otherwise(_log("total"))
-    joined = ngrams.join(F.broadcast(frequent), F.col("back_0") == F.col("gram"), "left")
-    return joined.groupBy("row", F.when(F.isnull("count"), F.col("back_0")).alias("rare_word")).agg(
-        F.count("*").alias("n_words"),
-        F.count_if(is_open).alias("n_open"),
-        F.sum("steps").alias("n_backoffs"),
-        F.sum(known + power * _log("count")).alias("score"),
-        F.sum(power).alias("power"),
-    )
-
-
-def _log(count: str) -> Column:
-    return F.coalesce(F.rint(F.log10(count) * _UNITS).cast("long"), F.lit(0))
+    perplexity = F.pow(10.0, F.try_divide(-log_score, "n_words")).alias("perplexity")
+    return totals.select("doc_id", "n_words", "n_backoffs", log_score.alias("log10_score"), perplexity)
+
+
+def _summed(texts: DataFrame, counts: DataFrame, model: NgramModel) -> DataFrame:
+    """Each text's ``n_words``, ``n_backoffs`` and the ``score`` of its relative frequencies alone."""
+    order, log_words = model.backoff.order, round(math.log10(model.n_words) * _UNITS)
+
+    def add_up(part: pa.Table, known: pa.Table) -> pa.Table:
+        words, bounds = unpacked(part["words"])
+        firsts = first_words(bounds)
+        context = np.full(len(words), log_words)
+        steps, scores = np.full(len(words), order), -context
+        for length in range(1, order + 1):
+            found = counts_of(gram_hashes(words, bounds, length), known.filter(pc.equal(known["length"], length)))
+            logs, of_starts = np.split(np.rint(np.log10(np.maximum(found, 1)) * _UNITS).astype(np.int64), [len(words)])
+            is_seen = found[: len(words)] > 0
+            steps, scores = np.where(is_seen, order - length, steps), np.where(is_seen, logs - context, scores)
+            context = np.roll(logs, 1)
+            context[firsts] = of_starts
+        steps, scores = (np.diff(np.append(0, np.cumsum(each))[bounds]) for each in (steps, scores))
+        return pa.table({"doc_id": part["doc_id"], "n_words": np.diff(bounds), "n_backoffs": steps, "score": scores})
+
+    met = texts.drop("shard").groupBy("part").cogroup(counts.groupBy("part"))
+    return met.applyInArrow(add_up, f"{field_of(texts, 'doc_id')}, n_words long, n_backoffs long, score long")

@@ -2,17 +2,19 @@
 
 Most long n-grams occur once, so combining them map-side saves little, and as single rows they would cost several
 times their own size. Tasks therefore count their own n-grams, and ship them as one packed row per hash bucket.
+They are joined to their counts in the same form.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from editlife.llm.batches import as_binaries, flat_bytes, part_bounds, run_starts
+from editlife.llm.batches import as_binaries, flat_bytes, in_parts, run_starts, scrambled
+from editlife.llm.corpus import union_of
+from editlife.sources.folders import materialize, release
 
 # Stands for each word before a text's first. The n-gram of nothing else has this hash too.
 START = 0
@@ -20,38 +22,27 @@ START = 0
 # About this many n-grams are counted at a time, before and after the shuffle.
 _NGRAMS_AT_ONCE = 1_000_000
 
-
-def gram_hash(backwards: Sequence[str]) -> Column:
-    """The hash of the words in these columns, last word first: each is rotated by one more bit, and all are xored."""
-    combined = F.col(backwards[0])
-    for steps, word in enumerate(backwards[1:], 1):
-        combined = combined.bitwiseXOR(F.shiftleft(word, steps).bitwiseOR(F.shiftrightunsigned(word, 64 - steps)))
-    return combined
+_PACKED = "length int, bucket long, grams binary"
 
 
 def ngram_counts(texts: DataFrame, length: int, n_words: int) -> DataFrame:
-    """``gram`` and ``count`` of the n-grams that end at each of the ``n_words`` hashes in the arrays ``words``.
+    """``gram`` and ``count`` of the n-grams that end at each of the ``n_words`` hashes packed in ``words``.
 
     The n-gram just before a text's first word counts too, so that every context has a count.
     """
-    # A hot n-gram adds one entry per part to its bucket, so buckets stay even.
-    bucket_bits = math.ceil(n_words / _NGRAMS_AT_ONCE).bit_length()
+    bucket_bits = _bucket_bits(n_words)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, size in part_bounds(batch["words"].value_lengths().to_numpy(), _NGRAMS_AT_ONCE):
-                grams = np.sort(_gram_hashes(batch["words"].slice(first, size), length))
-                starts = run_starts(grams)
-                grams, counts = grams[starts], np.diff(starts, append=len(grams)).astype(np.uint32)
-                buckets = grams >> (64 - max(bucket_bits, 1))
-                bounds = np.append(run_starts(buckets), len(grams))
-                packed = {"grams": as_binaries(grams, bounds), "counts": as_binaries(counts, bounds)}
-                yield pa.record_batch({"bucket": buckets[bounds[:-1]], **packed})
+        for batch in in_parts(batches, "words", 8 * _NGRAMS_AT_ONCE):
+            grams = np.sort(gram_hashes(*unpacked(batch["words"]), length))
+            starts = run_starts(grams)
+            grams, counts = grams[starts], np.diff(starts, append=len(grams)).astype(np.uint32)
+            yield pa.record_batch(_in_buckets(bucket_bits, grams, counts=counts))
 
     def total(bucket: pa.Table) -> pa.Table:
-        grams, counts = (flat_bytes(bucket[name].combine_chunks())[0] for name in ("grams", "counts"))
-        order = np.argsort(grams.view(np.int64))
-        grams, counts = grams.view(np.int64)[order], counts.view(np.uint32)[order]
+        grams, counts = unpacked(bucket["grams"])[0], unpacked(bucket["counts"], np.uint32)[0]
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
         starts = run_starts(grams)
         return pa.table({"gram": grams[starts], "count": np.add.reduceat(counts, starts, dtype=np.int64)})
 
@@ -59,13 +50,119 @@ def ngram_counts(texts: DataFrame, length: int, n_words: int) -> DataFrame:
     return partial.groupBy("bucket").applyInArrow(total, "gram long, count long")
 
 
-def _gram_hashes(texts: pa.Array, length: int) -> np.ndarray:
-    sizes = texts.value_lengths().to_numpy()
-    firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    earlier = texts.flatten().to_numpy().view(np.uint64)
+class BucketedCounts:
+    """Count ``tables`` by n-gram length, in hash buckets that suit joins to about ``n_words`` words at a time."""
+
+    def __init__(self, tables: Mapping[int, DataFrame], n_words: int):
+        self._bits = {length: _bucket_bits(table.count() + n_words) for length, table in tables.items()}
+        self._buckets = materialize(union_of(_packed(tables[length], length, n) for length, n in self._bits.items()))
+
+    def of_parts(self, texts: DataFrame) -> DataFrame:
+        """For each ``part`` of the ``texts`` and each ``length``, its ``grams`` that were counted and their ``counts``.
+
+        A part asks for each n-gram once, so that a very frequent one does not swell its bucket.
+        """
+        bits = self._bits
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                firsts = run_starts(batch["part"].to_numpy())
+                for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+                    words, bounds = unpacked(batch["words"][first:end])
+                    for length, bucket_bits in bits.items():
+                        grams = np.sort(gram_hashes(words, bounds, length))
+                        asked = _with_length(length, _in_buckets(bucket_bits, grams[run_starts(grams)]))
+                        yield asked.append_column("part", pa.repeat(batch["part"][first], len(asked)))
+
+        def answer(asked: pa.Table, bucket: pa.Table) -> pa.Table:
+            grams, bounds = unpacked(asked["grams"])
+            counts = counts_of(grams, bucket)
+            found = np.flatnonzero(counts)
+            bounds = np.searchsorted(found, bounds)
+            packed = {"grams": as_binaries(grams[found], bounds), "counts": as_binaries(counts[found], bounds)}
+            return pa.table({"part": asked["part"], "length": asked["length"], **packed})
+
+        wanted = texts.select("part", "words").mapInArrow(ask, f"{_PACKED}, part long")
+        met = wanted.groupBy("length", "bucket").cogroup(self._buckets.groupBy("length", "bucket"))
+        return met.applyInArrow(answer, "part long, length int, grams binary, counts binary")
+
+    def release(self) -> None:
+        release(self._buckets)
+
+
+def counts_of(grams: np.ndarray, known: pa.Table) -> np.ndarray:
+    """The count of each of the ``grams`` among the packed ``grams`` and ``counts`` that are ``known``, or else 0.
+
+    The low bits of a hash name a slot. Known n-grams that lose their slot to another are left for the next, smaller
+    table, which only the n-grams of such contested slots have to try.
+    """
+    keys, counts = unpacked(known["grams"])[0], unpacked(known["counts"])[0]
+    return _looked_up(grams.view(np.uint64), keys.view(np.uint64), counts)
+
+
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    if not len(keys) or not len(wanted):
+        return np.zeros(len(wanted), np.int64)
+    size = 2 << len(keys).bit_length()
+    homes, tried = (each.view(np.int64) & (size - 1) for each in (keys, wanted))
+    slots, is_contested = np.zeros(size, np.int32), np.zeros(size, bool)
+    slots[homes] = np.arange(len(keys), dtype=np.int32)
+    lost = np.flatnonzero(keys.take(slots.take(homes)) != keys)
+    is_contested[homes[lost]] = True
+    places = slots.take(tried)
+    is_found = keys.take(places) == wanted
+    found, again = counts.take(places) * is_found, np.flatnonzero(is_contested.take(tried) & ~is_found)
+    found[again] = _looked_up(scrambled(wanted[again]), scrambled(keys[lost]), counts[lost])
+    return found
+
+
+def unpacked(packed: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in binaries end to end, and the offsets at which each one's begin and the last one's end."""
+    data, bounds = flat_bytes(packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
+def gram_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each word, and after these one ``START`` for each text that has words.
+
+    From the last word backwards, each word's hash is rotated by one more bit, and all are xored.
+    """
+    firsts = first_words(bounds)
+    earlier = words.view(np.uint64)
     grams = earlier.copy()
     for steps in range(1, length):
         earlier = np.roll(earlier, 1)
         earlier[firsts] = START
         grams ^= earlier << steps | earlier >> (64 - steps)
     return np.append(grams.view(np.int64), np.full(len(firsts), START))
+
+
+def first_words(bounds: np.ndarray) -> np.ndarray:
+    return bounds[:-1][np.diff(bounds) > 0]
+
+
+def _bucket_bits(n_grams: int) -> int:
+    # A hot n-gram adds one entry per part to its bucket, so buckets stay even.
+    return max(math.ceil(n_grams / _NGRAMS_AT_ONCE).bit_length(), 1)
+
+
+def _in_buckets(bucket_bits: int, grams: np.ndarray, **beside: np.ndarray) -> dict:
+    """Sorted ``grams``, and any numbers ``beside`` them, as the columns of one packed row per ``bucket``."""
+    buckets = grams >> (64 - bucket_bits)
+    bounds = np.append(run_starts(buckets), len(grams))
+    packed = {name: as_binaries(values, bounds) for name, values in {"grams": grams, **beside}.items()}
+    return {"bucket": buckets[bounds[:-1]], **packed}
+
+
+def _with_length(length: int, columns: dict) -> pa.RecordBatch:
+    return pa.record_batch({"length": np.full(len(columns["bucket"]), length, np.int32), **columns})
+
+
+def _packed(table: DataFrame, length: int, bucket_bits: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, counts = (column.to_numpy() for column in batch.columns)
+            order = np.argsort(grams, kind="stable")
+            yield _with_length(length, _in_buckets(bucket_bits, grams[order], counts=counts[order].astype(np.int64)))
+
+    return table.select("gram", "count").mapInArrow(pack, f"{_PACKED}, counts binary")

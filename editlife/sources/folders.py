@@ -153,10 +153,13 @@ def release(*stored: DataFrame) -> None:
             folder.remove()
 
 
-def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+def materialize_with(
+    rows: DataFrame, *aggregates: Column, folder_columns: Sequence[str] = ()
+) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some ``aggregates`` over the rows, taken while they are written."""
     observation = Observation()
     named = {f"figure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items()))
+    stored = materialize(observed, *folder_columns)
     figures = observation.get
     return stored, [figures[name] for name in named]

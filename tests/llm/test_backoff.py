@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 
 from editlife.llm.backoff import Backoff, backoff_scores, count_ngrams, leave_one_out_scores
+from editlife.session import session_settings
 from tests.llm.made_up_corpus import frame, odd_rows, prose
+from tests.measuring import measured
 
 
 def ngrams_of(text, order):
@@ -66,5 +68,22 @@ def test_a_small_case_by_hand(spark):
     assert_scores(backoff_scores(frame(spark, [(7, "a b a z")]), model), [(7, 4, 3, by_hand)])
 
 
+def test_ngrams_are_not_shuffled_as_a_row_each(spark):
+    chance, backoff = random.Random(3), Backoff(shards=2)
+    rows = [(n, prose(chance, 1000)) for n in range(40)]
+    with measured(spark) as work:
+        scores = leave_one_out_scores(frame(spark, rows), backoff)
+    assert_scores(scores, brute_force(rows, rows, backoff, 1))
+    assert work.rows_shuffled < 4000
+
+
+def test_many_buckets_and_parts_that_are_read_in_pieces(spark, corpus, monkeypatch):
+    monkeypatch.setattr("editlife.llm.backoff._PART_WORDS", 60)
+    monkeypatch.setattr("editlife.llm.ngram_counts._NGRAMS_AT_ONCE", 50)
+    backoff = Backoff(shards=1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_scores(leave_one_out_scores(frame(spark, corpus), backoff), brute_force(corpus, corpus, backoff, 1))
+
+
 def test_no_documents_give_no_rows(spark):
     assert leave_one_out_scores(frame(spark, []), Backoff(order=2, shards=1)).collect() == []
