language_model_scores: shuffle only the lookups and their counts

Symptom: Scoring a corpus shuffled over 17 times its size.
Evidence: On 0.51 GB, each of the nine shards shuffled the whole count table again (271 MB), its texts (about 85 MB), and answers that carried the asked hashes back (about 170 MB), beside about 220 MB of lookups.
Fix: Leave in place what the joins already have. Texts and count tables are stored bucketed on their join keys, and counts come back in the order asked, without their hashes. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 810 -> 889 s, shuffle 9.86 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.32 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5066 -> 5707 s, shuffle 97.33 -> 52.10 GB, spill 0.00 -> 0.00 GB, read 57.84 -> 58.16 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 273 -> 271 MB; with hot keys, at 0.6 GB of input CPU 430 -> 625 s, shuffle 2.73 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.80 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,7 @@ Texts are stored in parts of bounded size. The distinct n-grams of each part are
 partitioned by hash, and their counts go back to the part. There each word takes its longest n-gram with a count;
 the context of an n-gram is the shorter one that ends a word earlier, so it needs no join of its own. The parts are
 dealt to shards, which are joined one after the other, so only one shard's shuffle is on disk at a time.
+Texts and count tables are stored bucketed on their join keys, so that shuffle holds neither of them.
 """
 
 import math
@@ -16,7 +17,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from editlife.llm.batches import as_binaries, part_bounds
 from editlife.llm.corpus import field_of, freeing_shuffles, union_of
 from editlife.llm.expressions import whole_text, words_of
-from editlife.llm.ngram_counts import BucketedCounts, counts_of, first_words, gram_hashes, ngram_counts, unpacked
+from editlife.llm.ngram_counts import BucketedCounts, answered, first_words, gram_hashes, ngram_counts, unpacked
 from editlife.sources.folders import materialize, materialize_with, release
 
 # Logarithms are whole millionths, so that their sums do not depend on the order of the rows.
@@ -112,7 +112,7 @@ def _stored_words(docs: DataFrame, shards: int) -> tuple[DataFrame, int]:
     hashes = F.transform(words_of(F.lower(whole_text())), lambda word: F.xxhash64(word))
     hashed = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("words"))
     texts = hashed.mapInArrow(pack, f"{field_of(hashed, 'doc_id')}, part long, words binary, shard long")
-    stored, (n_bytes,) = materialize_with(texts, F.sum(F.length("words")), folder_columns=["shard"])
+    stored, (n_bytes,) = materialize_with(texts, F.sum(F.length("words")), folder_columns=["shard"], bucket_by=["part"])
     return stored, (n_bytes or 0) // 8
 
 
@@ -141,13 +141,13 @@ def _summed(texts: DataFrame, counts: DataFrame, model: NgramModel) -> DataFrame
     """Each text's ``n_words``, ``n_backoffs`` and the ``score`` of its relative frequencies alone."""
     order, log_words = model.backoff.order, round(math.log10(model.n_words) * _UNITS)
 
-    def add_up(part: pa.Table, known: pa.Table) -> pa.Table:
+    def add_up(part: pa.Table, answers: pa.Table) -> pa.Table:
         words, bounds = unpacked(part["words"])
         firsts = first_words(bounds)
         context = np.full(len(words), log_words)
         steps, scores = np.full(len(words), order), -context
         for length in range(1, order + 1):
-            found = counts_of(gram_hashes(words, bounds, length), known.filter(pc.equal(known["length"], length)))
+            found = answered(gram_hashes(words, bounds, length), length, answers)
             logs, of_starts = np.split(np.rint(np.log10(np.maximum(found, 1)) * _UNITS).astype(np.int64), [len(words)])
             is_seen = found[: len(words)] > 0
             steps, scores = np.where(is_seen, order - length, steps), np.where(is_seen, logs - context, scores)

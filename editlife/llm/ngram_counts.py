@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from editlife.llm.batches import as_binaries, flat_bytes, in_parts, run_starts, scrambled
@@ -55,41 +56,50 @@ class BucketedCounts:
 
     def __init__(self, tables: Mapping[int, DataFrame], n_words: int):
         self._bits = {length: _bucket_bits(table.count() + n_words) for length, table in tables.items()}
-        self._buckets = materialize(union_of(_packed(tables[length], length, n) for length, n in self._bits.items()))
+        packed = union_of(_packed(tables[length], length, n) for length, n in self._bits.items())
+        self._buckets = materialize(packed, bucket_by=["length", "bucket"])
 
     def of_parts(self, texts: DataFrame) -> DataFrame:
-        """For each ``part`` of the ``texts`` and each ``length``, its ``grams`` that were counted and their ``counts``.
+        """For each ``part`` of the ``texts``, ``length`` and ``bucket``, the ``counts`` of the part's n-grams in it.
 
-        A part asks for each n-gram once, so that a very frequent one does not swell its bucket.
+        A part asks for each n-gram once, so that a very frequent one does not swell its bucket. The counts come in
+        the order of the hashes, with 0 for an unknown one, so the hashes need not travel back; see ``answered``.
         """
         bits = self._bits
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                firsts = run_starts(batch["part"].to_numpy())
-                for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-                    words, bounds = unpacked(batch["words"][first:end])
-                    for length, bucket_bits in bits.items():
-                        grams = np.sort(gram_hashes(words, bounds, length))
-                        asked = _with_length(length, _in_buckets(bucket_bits, grams[run_starts(grams)]))
-                        yield asked.append_column("part", pa.repeat(batch["part"][first], len(asked)))
+        def ask(part: pa.Table) -> pa.Table:
+            words, bounds = unpacked(part["words"])
+            asked = pa.Table.from_batches(
+                _with_length(length, _in_buckets(bucket_bits, _distinct(gram_hashes(words, bounds, length))))
+                for length, bucket_bits in bits.items()
+            )
+            return asked.append_column("part", pa.repeat(part["part"][0], len(asked)))
 
         def answer(asked: pa.Table, bucket: pa.Table) -> pa.Table:
             grams, bounds = unpacked(asked["grams"])
-            counts = counts_of(grams, bucket)
-            found = np.flatnonzero(counts)
-            bounds = np.searchsorted(found, bounds)
-            packed = {"grams": as_binaries(grams[found], bounds), "counts": as_binaries(counts[found], bounds)}
-            return pa.table({"part": asked["part"], "length": asked["length"], **packed})
+            return asked.drop_columns("grams").append_column("counts", as_binaries(counts_of(grams, bucket), bounds))
 
-        wanted = texts.select("part", "words").mapInArrow(ask, f"{_PACKED}, part long")
+        wanted = texts.select("part", "words").groupBy("part").applyInArrow(ask, f"{_PACKED}, part long")
         met = wanted.groupBy("length", "bucket").cogroup(self._buckets.groupBy("length", "bucket"))
-        return met.applyInArrow(answer, "part long, length int, grams binary, counts binary")
+        return met.applyInArrow(answer, "length int, bucket long, part long, counts binary")
 
     def release(self) -> None:
         release(self._buckets)
 
 
+def answered(grams: np.ndarray, length: int, answers: pa.Table) -> np.ndarray:
+    """The count of each of the ``grams``, which are all of one part and ``length``, from its rows of ``of_parts``."""
+    in_order = answers.filter(pc.equal(answers["length"], length)).sort_by("bucket")
+    counts = unpacked(in_order["counts"])[0]
+    known = np.flatnonzero(counts)
+    return _looked_up(grams.view(np.uint64), _distinct(grams)[known].view(np.uint64), counts[known])
+
+
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    in_order = np.sort(grams)
+    return in_order[run_starts(in_order)]
+
+
 def counts_of(grams: np.ndarray, known: pa.Table) -> np.ndarray:
     """The count of each of the ``grams`` among the packed ``grams`` and ``counts`` that are ``known``, or else 0.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editlife.session import is_single_process
+from editlife.session import is_single_process, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -131,20 +131,40 @@ def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def materialize(rows: DataFrame, *folder_columns: str) -> DataFrame:
+def materialize(rows: DataFrame, *folder_columns: str, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. A later filter on ``folder_columns`` reads only what it keeps.
 
     They go to Parquet in the shared folder. That survives lost executors, lets later passes read single columns,
-    and gives the planner a measured size on which to decide about broadcasts.
+    and gives the planner a measured size on which to decide about broadcasts. Later groupings and joins on the
+    columns ``bucket_by`` read the rows where they are, without a shuffle.
     """
     folder = _scratch(rows.sparkSession, "rows")
     path = f"{folder.path}/data"
-    rows.write.options(**LARGE_ROWS).parquet(path, partitionBy=list(folder_columns) or None, compression="zstd")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if bucket_by:
+        stored = _bucketed(rows, path, bucket_by, folder_columns)
+    else:
+        rows.write.options(**LARGE_ROWS).parquet(path, partitionBy=list(folder_columns) or None, compression="zstd")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _folder_of[stored] = folder
     return stored
 
 
+def _bucketed(rows: DataFrame, path: str, keys: Sequence[str], folder_columns: Sequence[str]) -> DataFrame:
+    """Write ``rows`` with one bucket per shuffle partition, and read them back.
+
+    Spark learns of buckets only from a catalog table. With the folders listed from ``path`` and not from the catalog,
+    the entry is needed just until the table has been opened. Dropping it leaves the files.
+    """
+    spark, name = rows.sparkSession, f"editlife_rows_{uuid4().hex}"
+    writer = rows.write.options(**LARGE_ROWS).bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    try:
+        with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            writer.saveAsTable(name, "parquet", partitionBy=list(folder_columns) or None, path=path, compression="zstd")
+            return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def release(*stored: DataFrame) -> None:
     """Free the folders behind results of ``materialize`` that nothing will read again. Other tables are left alone."""
     for rows in stored:
@@ -154,12 +174,12 @@ def release(*stored: DataFrame) -> None:
 
 
 def materialize_with(
-    rows: DataFrame, *aggregates: Column, folder_columns: Sequence[str] = ()
+    rows: DataFrame, *aggregates: Column, folder_columns: Sequence[str] = (), bucket_by: Sequence[str] = ()
 ) -> tuple[DataFrame, list]:
     """``materialize``, and the values of some ``aggregates`` over the rows, taken while they are written."""
     observation = Observation()
     named = {f"figure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
     observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items()))
-    stored = materialize(observed, *folder_columns)
+    stored = materialize(observed, *folder_columns, bucket_by=bucket_by)
     figures = observation.get
     return stored, [figures[name] for name in named]

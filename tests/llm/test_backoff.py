@@ -9,6 +9,7 @@ import pytest
 
 from editlife.llm.backoff import Backoff, backoff_scores, count_ngrams, leave_one_out_scores
 from editlife.session import session_settings
+from editlife.sources.folders import materialize
 from tests.llm.made_up_corpus import frame, odd_rows, prose
 from tests.measuring import measured
 
@@ -77,6 +78,36 @@ def test_ngrams_are_not_shuffled_as_a_row_each(spark):
     assert work.rows_shuffled < 4000
 
 
+def test_scoring_does_not_shuffle_the_model(spark):
+    chance, backoff = random.Random(4), Backoff(shards=3)
+    rows = [(n, prose(chance, 1000)) for n in range(40)]
+    with measured(spark) as counting:
+        model = count_ngrams(frame(spark, rows), backoff)
+    with measured(spark) as scoring:
+        scores = backoff_scores(frame(spark, rows[:1]), model)
+    assert_scores(scores, brute_force(rows[:1], rows, backoff, 0))
+    assert scoring.bytes_shuffled < 0.1 * counting.bytes_shuffled
+
+
+def test_scoring_shuffles_each_hash_once(spark):
+    chance, backoff = random.Random(5), Backoff(shards=1)
+    # Made-up words that never repeat, so that no shuffle can compress their hashes.
+    rows = [(n, " ".join(chance.randbytes(8).hex() for _ in range(1000))) for n in range(20)]
+    docs = materialize(frame(spark, rows))
+    model = count_ngrams(docs, backoff)
+    with measured(spark) as work:
+        backoff_scores(docs, model)
+    assert work.bytes_shuffled < 1.2 * 8 * backoff.order * model.n_words
+
+
+def test_null_empty_and_repeated_rows_in_parts_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr("editlife.llm.backoff._PART_WORDS", 1)
+    rows, backoff = [(1, None), (2, ""), (3, " "), (None, "a b"), (None, None), *[(4, "a b c")] * 2], Backoff(shards=2)
+    tables = spark.catalog.listTables()
+    assert_scores(leave_one_out_scores(frame(spark, rows), backoff), brute_force(rows, rows, backoff, 1))
+    assert spark.catalog.listTables() == tables
+
+
 def test_many_buckets_and_parts_that_are_read_in_pieces(spark, corpus, monkeypatch):
     monkeypatch.setattr("editlife.llm.backoff._PART_WORDS", 60)
     monkeypatch.setattr("editlife.llm.ngram_counts._NGRAMS_AT_ONCE", 50)
