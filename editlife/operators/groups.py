@@ -95,6 +95,10 @@ class Groups:
         ordinary = step(rows.where(~is_hot), Groups(self.keys))
         return ordinary.unionByName(step(rows.where(is_hot), replace(self, only_hot=True)))
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether ``split`` hands the row to the step for which ``only_hot`` holds."""
+        return rows.withColumn(name, self._is_hot())
+
     def scan(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         """Add ``columns`` along each group in ascending ``order``, nulls first. Null is a key like any other."""
         if self._is_mixed:

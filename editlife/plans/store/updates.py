@@ -14,7 +14,7 @@ from editlife.operators.lookups import KeySet
 from editlife.plans.ingest.conversion import accepted, parse_files, rejected
 from editlife.plans.scoring.revisions import REVISION_KEY, revision_keys, unnest
 from editlife.plans.store.nesting import nest
-from editlife.sources.folders import materialize
+from editlife.sources.folders import materialize, unsorted_writes
 from editlife.sources.page_store import SOURCE, PageStore
 
 
@@ -103,14 +103,18 @@ def merge_feed(source: PageStore, feed: DataFrame, target: PageStore) -> DataFra
     """
     stored = source.pages(text=True)
     held = revision_keys(source.pages()).distinct().withColumn("is_held", F.lit(True))
-    delivered = materialize(
+    pages = Groups.measure(feed, "page_id", "ns", "title")
+    distinct = (
         feed.drop("published_at")
         .dropDuplicates(REVISION_KEY)
         .join(held, REVISION_KEY, "left")
         .fillna(False, ["is_held"])
     )
+    # Each later step opens only the folders that it needs, so a delivered revision is read back once.
+    with unsorted_writes(feed.sparkSession, folders=4):
+        delivered = materialize(pages.marked(distinct, "is_hot"), "is_held", "is_hot")
     fresh = delivered.where(~F.col("is_held")).withColumnRenamed("edited_at", "saved_at")
-    nested = Groups.measure(fresh, "page_id", "ns", "title").split(fresh, nest)
+    nested = pages.split(fresh, lambda rows, groups: nest(rows.where(F.col("is_hot") == groups.only_hot), groups))
     added = nested.withColumnRenamed("page_id", "id").select(*schemas.PAGE.names)
     if target.root != source.root:
         target.replace(stored.unionByName(added))
@@ -120,16 +124,17 @@ def merge_feed(source: PageStore, feed: DataFrame, target: PageStore) -> DataFra
     after = (
         unnest(target.pages())
         .groupBy("page_id", F.col("revision.id").alias("revision_id"))
-        .agg(F.max("revision.timestamp").alias("saved_at"))
+        .agg(F.max("revision.timestamp").alias("saved_at"), F.count("*").alias("copies_after"))
     )
+    copies_before = F.coalesce(F.array_size("revision.id"), F.lit(0)).alias("copies_before")
     facts = _stacked(
-        delivered.select("page_id", "is_held"),
-        stored.select(F.col("id").alias("page_id"), F.lit(1).alias("old")),
+        delivered.where("is_held").select("page_id", "is_held"),
+        stored.select(F.col("id").alias("page_id"), copies_before),
         after,
     )
     per_page = facts.groupBy("page_id").agg(
-        (F.count("old") == 0).alias("is_new_page"),
-        count_where(~F.col("is_held")).alias("inserted"),
+        (F.count("copies_before") == 0).alias("is_new_page"),
+        (F.zeroifnull(F.sum("copies_after")) - F.zeroifnull(F.sum("copies_before"))).alias("inserted"),
         count_where(F.col("is_held")).alias("already_stored"),
         F.count("revision_id").alias("revisions_after"),
         epoch_seconds(F.max("saved_at")).alias("last_epoch"),

@@ -165,6 +165,20 @@ def _bucketed(rows: DataFrame, path: str, keys: Sequence[str], folder_columns: S
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """A block in which a task that writes to so few ``folders`` keeps a file open for each, and does not sort.
+
+    The choice is made when a write runs and not when it is planned, so that another thread's write is sound even if
+    the block ends in between.
+    """
+    with (
+        session_settings(spark, {"spark.sql.optimizer.plannedWrite.enabled": "false"}),
+        session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)}),
+    ):
+        yield
+
+
 def release(*stored: DataFrame) -> None:
     """Free the folders behind results of ``materialize`` that nothing will read again. Other tables are left alone."""
     for rows in stored:

@@ -10,7 +10,8 @@ from editlife.sources.page_store import PageStore, read_pages
 from editlife.sources.tables import SCHEMAS, read_table, table_path
 from tests import plain_xml
 from tests.comparing import assert_same_rows, sql_rows
-from tests.made_up_wiki import HOT_PAGE, as_frame, document, instant, linear_page, page
+from tests.made_up_wiki import HOT_PAGE, as_frame, document, instant, linear_page, page, revision, write_data_folder
+from tests.measuring import measured
 
 
 @pytest.fixture(params=[("hot_spark", "odd_data"), ("spark", "small_data")], ids=["odd", "generated"])
@@ -101,6 +102,39 @@ def test_merging_the_feed_again_changes_nothing(spark, odd_data, source, target)
     assert {row.text for row in feed.where("page_id >= 200").collect()} <= stored_texts
 
 
+def test_merging_counts_null_and_repeated_ids(spark, target):
+    stored = [
+        *[page(1, [revision(11, 100), revision(None, 150), None])] * 2,
+        page(2, None),
+        page(3, []),
+        page(4, [revision(41, 100)]),
+        page(None, [revision(91, 100)]),
+    ]
+    keys = [(1, 11), (1, 11), (1, 12), (1, 12), (1, None), (2, 21), (3, 31), (5, 51), (None, 91)]
+    rows = [{"page_id": page_id, "revision_id": number, "edited_at": instant(200)} for page_id, number in keys]
+    target.add("first", as_frame(spark, "page_histories", stored))
+    assert updates.merge_feed(target, as_frame(spark, "revision_feed", []), target).isEmpty()
+    expected = [
+        (1, False, 2, 1, 2, 200),
+        (2, False, 1, 0, 1, 200),
+        (3, False, 1, 0, 1, 200),
+        (5, True, 1, 0, 1, 200),
+        (None, False, 1, 0, 1, 200),
+    ]
+    assert_same_rows(updates.merge_feed(target, as_frame(spark, "revision_feed", rows), target), expected)
+
+
+def test_merging_reads_delivered_revisions_back_once(hot_spark, target, tmp_path):
+    rows = [{"page_id": n % 500 if n % 5 else 0, "revision_id": n, "edited_at": instant(n)} for n in range(10_000)]
+    data = write_data_folder(tmp_path, {"revision_feed": rows, "page_histories": [page(0, [revision(5, 5)])]})
+    source = PageStore(hot_spark, table_path(data, "page_histories"))
+    with measured(hot_spark) as work:
+        outcome = updates.merge_feed(source, read_table(hot_spark, data, "revision_feed"), target).collect()
+    assert min(outcome) == (0, False, 1999, 1, 2000, 9995) and sum(row.inserted for row in outcome) == len(rows) - 1
+    # The feed twice, its distinct revisions once, and the hot fifth three more times to slice it.
+    assert work.rows_read < 4 * len(rows)
+
+
 def test_compaction_bounds_rows_and_can_be_repeated(spark, odd_data, source, target):
     compaction.compact_store(source, target, row_bytes=20_000)
     expected = [tuple(row.values()) for row in sql_rows(odd_data, "compact_page_store")]
