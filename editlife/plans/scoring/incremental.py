incremental_scores: let waiting months share their reads

Symptom: Adding eight months of feed, 0.86 million rows, read 21.4 million.
Evidence: Every month began from nothing. It scanned the feed for its rows, read them four times over, and opened up to all 771,134 edits of the history again for its few late pages.
Fix: Prepare the waiting months together: one pass stores their edits by month, and one finds their page ranges and the held edits that they can meet. A month then needs a single join to find its pages' last edits. Each month is still its own recorded, resumable batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 1084 s, shuffle 2.91 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 2.98 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 206 -> 218 MB; at 6 GB of input CPU 4295 -> 4238 s, shuffle 19.54 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 18.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 1362 -> 1338 s, shuffle 3.11 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 243 MB.

@@ -1,5 +1,6 @@
 """Scores that are kept current, batch by batch, without scoring the whole history again."""
 
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,17 @@ from editlife.sources.folders import materialize, scratch_scope
 _EDIT_COLUMNS = [*REVISION_KEY, "start_epoch", "contributor"]
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """Stored ``edits`` that wait to be applied from ``first_batch`` on, and the ``held`` edits that they can meet."""
+
+    edits: DataFrame
+    first_batch: int
+    held: DataFrame
+    # These cover the pages of all its batches.
+    spans: Spans
+
+
 class RunningScores:
     """Edits and scores under ``root``, with lives counted up to ``end_time``.
 
@@ -33,6 +45,7 @@ class RunningScores:
     Most edits follow their page's last one, which is kept as the page's tail. Only a page with a late or repeated
     edit has its held edits opened. Tails and edits are sorted by page, so those of other pages are not read. An
     opened history is read once per batch, and only its end, from the edit before the earliest new one, goes further.
+    Batches that wait together can share that one reading through a ``backlog``.
     """
 
     def __init__(self, spark: SparkSession, root: str, end_time: int = FEED_END_TIME):
@@ -49,60 +62,70 @@ class RunningScores:
     def applied_batches(self) -> list[int]:
         return self._totals.batches()
 
+    def applied_labels(self) -> set[str]:
+        return set(self._deliveries.finished())
+
     def scores(self) -> DataFrame:
         mean = ratio("score_sum", "score_count").alias("score_avg")
         return self._totals.read().select("contributor", "score_sum", mean, "score_count")
 
-    def apply(self, batch_no: int, edits: DataFrame) -> None:
-        """Add a batch of dated edits. Edits that are held already, and batches that were applied, are ignored."""
+    def backlog(self, edits: DataFrame, batch_column: str) -> Backlog:
+        """Store the edits of the next batches, in a folder per ``batch_column``, and open the histories for all."""
+        batch_no = self._next_batch(edits)
+        waiting = materialize(edits.select(*_EDIT_COLUMNS, batch_column), batch_column)
+        earliest = materialize(_earliest(waiting))
+        spans = Spans.covering(earliest, "page_id")
+        tails = self._tails_met(batch_no, earliest, spans)
+        held = tails.select(*_EDIT_COLUMNS).unionByName(_opened_ends(self._edits.read(batch_no), tails))
+        return Backlog(waiting, batch_no, materialize(held), spans)
+
+    def apply(self, batch_no: int, edits: DataFrame, backlog: Backlog | None = None) -> None:
+        """Add a batch of dated edits. Edits that are held already, and batches that were applied, are ignored.
+
+        With a ``backlog``, the batch has to be a selection of its edits.
+        """
         if batch_no in self.applied_batches():
             return
         offered = edits.where(F.col("start_epoch") <= self._end_time).select(*_EDIT_COLUMNS)
-        offered = offered.dropDuplicates(REVISION_KEY)
         with scratch_scope():
-            is_settled = self._edits.is_first(batch_no) or batch_no in self._edits.batches()
-            offered = self._edits.merge(batch_no, offered) if is_settled else materialize(offered)
-            tails = self._tails_met(batch_no, offered)
-            held = self._held_near(batch_no, tails)
+            if self._edits.is_first(batch_no) or batch_no in self._edits.batches():
+                offered = self._edits.merge(batch_no, offered.dropDuplicates(REVISION_KEY))
+            elif not backlog:
+                offered = materialize(offered.dropDuplicates(REVISION_KEY))
+            tails = self._tails_met(batch_no, _earliest(offered), backlog.spans if backlog else None)
+            held = self._held_near(batch_no, tails, backlog)
             fresh = self._edits.merge(batch_no, lambda: unseen(offered, held, REVISION_KEY))
             self._tails.merge(batch_no, _new_tails(tails, fresh))
             self._totals.merge(batch_no, self._score_changes(held, fresh))
 
-    def apply_once(self, label: str, edits: DataFrame) -> None:
+    def apply_once(self, label: str, edits: DataFrame, backlog: Backlog | None = None) -> None:
         """Add edits as the next batch and record their ``label``, unless it is recorded already."""
+        self._deliveries.once(label, lambda _: self.apply(self._next_batch(edits), edits, backlog))
 
-        def apply_next(_: str) -> None:
-            last = max(self._edits.batches(), default=-1)
-            if last >= 0:
-                # If a stopped run left this batch's edits stored but not scored, this scores them.
-                self.apply(last, edits.limit(0))
-            self.apply(last + 1, edits)
+    def _next_batch(self, edits: DataFrame) -> int:
+        last = max(self._edits.batches(), default=-1)
+        if last >= 0:
+            # If a stopped run left this batch's edits stored but not scored, this scores them.
+            self.apply(last, edits.limit(0))
+        return last + 1
 
-        self._deliveries.once(label, apply_next)
-
-    def _tails_met(self, batch_no: int, offered: DataFrame) -> DataFrame:
-        """The tails of the ``offered`` pages, each with the ``first`` place and the ``least_id`` on offer for it."""
-        earliest = offered.groupBy("page_id").agg(
-            F.min(F.struct(*EDIT_ORDER)).alias("first"), F.min("revision_id").alias("least_id")
-        )
-        tails = self._tails.read(batch_no, lambda stored: _around(stored, offered).join(offered, "page_id", "semi"))
-        met = tails.join(earliest, "page_id")
-        return met if self._edits.is_first(batch_no) else materialize(met)
+    def _tails_met(self, batch_no: int, earliest: DataFrame, spans: Spans | None) -> DataFrame:
+        """The tails of the pages on offer, each with what is ``earliest`` on offer for it."""
+        if self._edits.is_first(batch_no):
+            return self._tails.read(batch_no).join(earliest, "page_id")
+        met = self._tails.read(batch_no, lambda stored: _around(stored, earliest, spans).join(earliest, "page_id"))
+        return materialize(met)
 
-    def _held_near(self, batch_no: int, tails: DataFrame) -> DataFrame:
+    def _held_near(self, batch_no: int, tails: DataFrame, backlog: Backlog | None) -> DataFrame:
         """The held edits that a batch can meet: those that it may repeat or precede, and the last of the others."""
         if self._edits.is_first(batch_no):
             return tails.select(*_EDIT_COLUMNS)
-        is_reached = (F.col("first") <= F.struct(*EDIT_ORDER)) | (F.col("least_id") <= F.col("greatest_id"))
-        late = tails.where(is_reached).select("page_id", "first", "least_id")
-        opened = join_narrow(_around(self._edits.read(batch_no), late), late, ["page_id"])
-        ends = (
-            opened.withColumn("greatest_id", F.col("revision_id"))
-            .groupBy("page_id", F.when(is_reached, F.col("revision_id")))
-            .agg(_last_edit())
-            .select("page_id", "last.*")
-        )
-        return materialize(tails.where(~is_reached).select(*_EDIT_COLUMNS).unionByName(ends))
+        if backlog:
+            stored = backlog.held.unionByName(self._edits.appended_since(backlog.first_batch, batch_no))
+            ends = _opened_ends(stored, tails, backlog.spans)
+        else:
+            ends = _opened_ends(self._edits.read(batch_no), tails)
+        return materialize(tails.where(~_is_reached()).select(*_EDIT_COLUMNS).unionByName(ends))
 
     def _score_changes(self, held: DataFrame, fresh: DataFrame) -> DataFrame:
         by_page = Groups.measure(held.unionByName(fresh), "page_id")
@@ -119,9 +142,35 @@ class RunningScores:
         )
 
 
-def _around(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``stored`` rows of the ``wanted`` pages, and of those others that it would not pay to skip."""
-    return stored.where(Spans.covering(wanted, "page_id").meet("page_id"))
+def _earliest(offered: DataFrame) -> DataFrame:
+    """For each page the ``first`` place and the ``least_id`` among its ``offered`` edits."""
+    return offered.groupBy("page_id").agg(
+        F.min(F.struct(*EDIT_ORDER)).alias("first"), F.min("revision_id").alias("least_id")
+    )
+
+
+def _is_reached() -> Column:
+    return (F.col("first") <= F.struct(*EDIT_ORDER)) | (F.col("least_id") <= F.col("greatest_id"))
+
+
+def _opened_ends(stored: DataFrame, tails: DataFrame, spans: Spans | None = None) -> DataFrame:
+    """Of pages whose tail is reached, the ``stored`` edits that are reached and the last of the others, once each."""
+    late = tails.where(_is_reached()).select("page_id", "first", "least_id")
+    return (
+        join_narrow(_around(stored, late, spans), late, ["page_id"])
+        .withColumn("greatest_id", F.col("revision_id"))
+        .groupBy("page_id", F.when(_is_reached(), F.col("revision_id")))
+        .agg(_last_edit())
+        .select("page_id", "last.*")
+    )
+
+
+def _around(stored: DataFrame, wanted: DataFrame, spans: Spans | None) -> DataFrame:
+    """The ``stored`` rows of the ``wanted`` pages, and of those others that it would not pay to skip.
+
+    Given ``spans`` that are known to cover these pages, ``wanted`` is not read.
+    """
+    return stored.where((spans or Spans.covering(wanted, "page_id")).meet("page_id"))
 
 
 def _last_edit() -> Column:
@@ -174,16 +223,35 @@ def apply_feed_by_month(running: RunningScores, history: EditHistory, feed: Data
     report = RunReport("incremental scores")
     with report.stage("history"):
         running.apply_once("history", history.copies)
-    published = F.col("published_at")
-    keys = F.sum(F.xxhash64(*REVISION_KEY).cast("decimal(28, 0)"))
-    for month, digest in sorted(feed.groupBy(utc_month(epoch_seconds(published))).agg(keys).collect()):
-        next_month = (month + timedelta(days=31)).replace(day=1)
-        batch = feed.where((published >= _midnight(month)) & (published < _midnight(next_month)))
-        with report.stage(f"{month:%Y-%m}"):
-            running.apply_once(f"{month:%Y-%m}-{int(digest) % 2**64:016x}", feed_edits(batch))
+    due = _months_due(running, feed)
+    if not due:
+        return report
+    # Parquet can skip rows by the range, but not by the months.
+    published, end = F.col("published_at"), (max(due) + timedelta(days=31)).replace(day=1)
+    waiting = feed.where((published >= _midnight(min(due))) & (published < _midnight(end)))
+    edits = feed_edits(waiting).withColumn("month", _month_published()).where(F.col("month").isin(list(due)))
+    with scratch_scope():
+        with report.stage("backlog"):
+            backlog = running.backlog(edits, "month") if len(due) > 1 else None
+        for month, label in due.items():
+            batch = backlog.edits.where(F.col("month") == month) if backlog else edits
+            with report.stage(f"{month:%Y-%m}"):
+                running.apply_once(label, batch, backlog)
     return report
 
 
+def _months_due(running: RunningScores, feed: DataFrame) -> dict[date, str]:
+    """The label of each month that has not been applied as the feed now has it, oldest first."""
+    keys = F.sum(F.xxhash64(*REVISION_KEY).cast("decimal(28, 0)"))
+    digests, applied = feed.groupBy(_month_published()).agg(keys).collect(), running.applied_labels()
+    labels = {month: f"{month:%Y-%m}-{int(digest) % 2**64:016x}" for month, digest in sorted(digests)}
+    return {month: label for month, label in labels.items() if label not in applied}
+
+
+def _month_published() -> Column:
+    return utc_month(epoch_seconds(F.col("published_at")))
+
+
 def _midnight(day: date) -> Column:
     return F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc))
 

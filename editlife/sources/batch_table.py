@@ -87,12 +87,19 @@ class BatchTable:
 
         ``narrow`` picks among the stored changes before they are folded, so that reading a few keys does not shuffle
         all. If it keeps any change of a key, it has to keep the later ones too. Without changes it is not called.
+        Columns that it joins on are folded and returned like the table's own.
         """
         parts = self._live_parts(before)
         stored = self._stored(list(parts.values()))
         if narrow and parts:
             stored = narrow(stored)
-        return (self._fold(stored) if len(parts) > 1 else stored).where(~F.col(REMOVED)).select(*self._columns)
+        joined = [name for name in stored.columns if name not in self._stored_schema.names]
+        return (self._fold(stored) if len(parts) > 1 else stored).where(~F.col(REMOVED)).select(*self._columns, *joined)
+
+    def appended_since(self, first: int, before: int) -> DataFrame:
+        """The rows of batch ``first`` and those after it but ``before`` another, and older ones merged with them."""
+        folders = [folder for label, folder in self._live_parts(before).items() if _last_and_size(label)[0] >= first]
+        return self._stored(folders).select(*self._columns)
 
     def merge(self, batch_no: int, changes: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Apply a batch that holds each key at most once, and return it as stored. Batch numbers have to rise.

@@ -6,12 +6,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from editlife.functions.epochs import DAY
 from editlife.operators import similarity
 from editlife.operators.lookups import KeySet, Spans
 from editlife.plans.history.edits import EditHistory
 from editlife.plans.history.pages import new_year_snapshots
 from editlife.plans.ingest import conversion, splitting
-from editlife.plans.scoring.incremental import RunningScores
+from editlife.plans.scoring.incremental import RunningScores, apply_feed_by_month
 from editlife.plans.store import compaction, updates
 from editlife.session import session_settings
 from editlife.sources import folders
@@ -22,7 +23,7 @@ from editlife.streaming.activity import BusyPages
 from editlife.streaming.alerts import Reverts
 from editlife.streaming.contributors import EditSessions
 from tests.comparing import assert_same_rows
-from tests.made_up_wiki import as_frame, document, dump_lines, linear_page, write_data_folder
+from tests.made_up_wiki import as_frame, document, dump_lines, instant, linear_page, write_data_folder
 from tests.measuring import measured
 
 PAGES, REVISIONS, TEXT_BYTES = 50, 20, 4000
@@ -90,6 +91,20 @@ def test_late_edits_read_the_histories_of_their_pages_once(no_broadcasts, tmp_pa
     assert_same_rows(job.scores(), at_once.scores().collect())
 
 
+def test_months_with_late_edits_share_one_reading_of_the_histories(spark, tmp_path):
+    late = [
+        {"page_id": n % 300, "ns": 0, "revision_id": n, "contributor": {"ip": None, "username": "ana"}}
+        | {"edited_at": instant(-DAY), "published_at": instant(n // 300 * 31 * DAY)}
+        for n in range(900)
+    ]
+    job, no_pages = RunningScores(spark, str(tmp_path)), EditHistory(as_frame(spark, "page_histories", []))
+    job.apply_once("history", chained_edits(spark, -120_000, 0))
+    with measured(spark) as work:
+        apply_feed_by_month(job, no_pages, as_frame(spark, "revision_feed", late))
+    assert work.rows_read < 1.5 * 120_000
+    assert job.scores().agg(F.sum("score_count")).first()[0] == 120_900
+
+
 def test_snapshots_shuffle_only_the_texts_that_they_show(no_broadcasts, heavy_store, any_number_of_keys):
     with measured(no_broadcasts) as work:
         assert len(new_year_snapshots(EditHistory(heavy_store.pages(text=True))).collect()) == PAGES

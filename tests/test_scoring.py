@@ -1,9 +1,12 @@
 """Lifetimes and scores on a history that is small enough to work out by hand."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from editlife.defaults import DUMP_TIME, EARLIER_DUMP_TIME
+from editlife.functions.epochs import DAY
 from editlife.plans.history.edits import EditHistory, read_history, write_clean_edits
 from editlife.plans.scoring.incremental import DumpScoreTable, RunningScores, apply_feed_by_month
 from editlife.plans.scoring.lifetimes import parent_child_pairs
@@ -184,6 +187,46 @@ def test_a_month_that_grew_after_a_stop_is_taken_up_again(spark, tmp_path, monke
     assert totals_after(3) == totals_after(3) == ({"ana": 100, "cy": 200, "bo": 500, "di": 100}, [0, 1, 2, 3])
 
 
+@pytest.mark.parametrize("snapshot_every", [2, 16])
+def test_a_backlog_scores_odd_rows_like_single_batches(spark, tmp_path, monkeypatch, snapshot_every):
+    table = partial(BatchTable, snapshot_every=snapshot_every)
+    monkeypatch.setattr("editlife.plans.scoring.incremental.BatchTable", table)
+    held = edits(spark, (1, 1, 100, "ana"), (1, 2, 200, None), (1, 5, 500, "bo"), (2, 3, 100, "cy"), (3, 4, 0, "di"))
+    first = edits(spark, *[(1, 9, 900, "cy")] * 2, (1, 5, 950, "eve"), (2, 8, 800, "bo"), (None, 6, 600, "ana"))
+    second = edits(spark, (1, 10, 300, "di"), (1, 9, 900, "cy"), (2, 7, 700, None), (3, None, 400, "eve"))
+    together, single = (RunningScores(spark, str(tmp_path / name), 1000) for name in ("together", "single"))
+    for batch_no, batch in enumerate([held, first, second]):
+        single.apply(batch_no, batch)
+    together.apply(0, held)
+    backlog = together.backlog(first.withColumn("turn", F.lit(1)).union(second.withColumn("turn", F.lit(2))), "turn")
+    for turn in (1, 2):
+        together.apply(turn, backlog.edits.where(F.col("turn") == turn), backlog)
+    assert_same_rows(together.scores(), single.scores().collect())
+
+
+def test_a_stop_amid_several_months_is_resumed(spark, tmp_path, monkeypatch):
+    history = EditHistory(as_frame(spark, "page_histories", [page(1, [revision(1, 100, "ana")])]), 150)
+    deliveries = [
+        {"page_id": 1, "ns": ns, "revision_id": at, "contributor": {"ip": None, "username": name}}
+        | {"edited_at": instant(at), "published_at": instant(month * 31 * DAY)}
+        for month, (ns, at, name) in enumerate([(0, 400, "bo"), (0, 900, "di"), (1, 500, "eve"), (0, 200, "cy")])
+    ]
+    feed, running = as_frame(spark, "revision_feed", deliveries), RunningScores(spark, str(tmp_path), 1000)
+
+    def stop(*_):
+        raise InterruptedError
+
+    apply_feed_by_month(running, history, feed.limit(0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("editlife.plans.scoring.incremental._new_tails", stop)
+        apply_feed_by_month(running, history, feed)
+    apply_feed_by_month(running, history, feed)
+    expected = [("ana", 100), ("cy", 200), ("bo", 500), ("di", 100)]
+    assert_same_rows(running.scores().select("contributor", "score_sum"), expected)
+    # The history, the batch that was stopped before its month was recorded, and the four months.
+    assert running.applied_batches() == [0, 1, 2, 3, 4, 5]
+
+
 def test_merging_a_dump_again_changes_nothing(spark, odd_data, tmp_path):
     history, table = read_history(spark, odd_data), DumpScoreTable(spark, str(tmp_path))
     table.advance(history, EARLIER_DUMP_TIME)
